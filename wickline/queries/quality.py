@@ -24,7 +24,7 @@ BAR_VALIDATION_SQL = sql.statement(
                count(*) OVER (PARTITION BY date_trunc('second', ts), symbol, instrument_type) AS n
         FROM bars),
     tested AS (
-        SELECT ts, symbol, unnest([
+        SELECT ts, symbol, n, unnest([
             {rule: 'missing_key', fails: keyless},
             {rule: 'missing_price', fails: len(prices) < 4},
             {rule: 'non_positive_price', fails: list_min(prices) <= 0},
@@ -33,10 +33,11 @@ BAR_VALIDATION_SQL = sql.statement(
             {rule: 'missing_volume', fails: volume IS NULL},
             {rule: 'negative_size', fails: volume < 0 OR open_interest < 0},
             {rule: 'repeated_key', fails: NOT keyless AND n > 1}], recursive := true)
-        FROM counted)
+        FROM (FROM counted UNION ALL BY NAME SELECT NULL AS n))
     """,
     """
-    SELECT rule, count(*) FILTER (fails) AS n_rows, count(DISTINCT symbol) FILTER (fails) AS n_symbols,
+    SELECT rule, count(n) FILTER (fails) AS n_rows,
+           count(DISTINCT symbol) FILTER (fails) AS n_symbols,
            min(ts) FILTER (fails) AS first_ts, max(ts) FILTER (fails) AS last_ts
     FROM tested GROUP BY rule
     """,

@@ -2,12 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The indicator table generates more classes than the default cache of 100 holds. Without
+    # these two, every streaming batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Bars compress well and are costly per byte, so even small inputs are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 def session_builder(app_name: str = "wickline") -> SparkSession.Builder:
     """A builder that leaves the master, memory and partition counts to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        # Recording the Python call site of every column expression slows down building plans.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    return SparkSession.builder.appName(app_name).config(map=_SETTINGS)

@@ -12,7 +12,7 @@ Nothing is ever deleted or changed in place. A store has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +43,9 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
     def parts(self, table: str) -> list[str]:
         """The labels of a table's parts, in order; none if there is no such table."""
         return sorted(self._tables[table]["parts"]) if table in self else []
@@ -67,6 +70,24 @@ class Store:
         """Like ``read``, but None for a table that was never written."""
         return self.read(table, parts) if table in self else None
 
+    def unused_paths(self) -> list[str]:
+        """Folders that were superseded or never committed, for a retention job to clean up.
+
+        They are safe to remove once no writer is running and no reader has an older commit open.
+        """
+        in_use = {path for table in self._tables for path in self.paths(table)}
+        unused = []
+        for name in Folder(self.spark, self.root).names("*"):
+            for write_id in Folder(self.spark, f"{self.root}/{name}").names("[0-9a-f]" * 32):
+                folder = f"{self.root}/{name}/{write_id}"
+                parts = {f"{folder}/{part}" for part in Folder(self.spark, folder).names("part=*")}
+                unused += sorted((parts if parts & in_use else {folder}) - in_use)
+        return unused
+
+    def declare(self, table: str, schema: StructType) -> None:
+        """Make a table readable before it has rows."""
+        self._register(table, schema, {})
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.forget(table)

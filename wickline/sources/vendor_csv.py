@@ -10,7 +10,6 @@ with the name URL-encoded.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wickline.functions.prices import finite_or_null
 from wickline.schemas import BAR_SCHEMA, PRICES
@@ -29,7 +28,10 @@ _INFERRED_NAMES = {"bigint": "bigint", "double": "double", "timestamp_ntz": "tim
 _EXPECTED = {"bigint": ["bigint"], "double": ["bigint", "double"], "timestamp_ntz": ["timestamp"]}
 
 _TYPES = {field.name: field.dataType.simpleString() for field in BAR_SCHEMA}
-_MISSHAPEN = "misshapen"
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_BAR_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(BAR_SCHEMA) - 1}}}\z"
+_EMPTY_OR_HEADER = r'(?i)\A(?:\z|("?)timestamp\1(?:,|\z))'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +77,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for name, kind in _TYPES.items()
         if kind in _FORMATS
     )
-    defect = F.coalesce(F.when(_is_misshapen(), "wrong_field_count"), *unreadable)
-    outcome = F.when(_is_filler(), SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
+    defect = F.coalesce(F.when(F.isnull("fields"), "wrong_field_count"), *unreadable)
+    is_filler = F.col("is_filler")
+    outcome = F.when(is_filler, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
     return (
-        typed.withColumn("reason", F.when(~_is_filler(), defect))
+        typed.withColumn("reason", F.when(~is_filler, defect))
         .withColumns({"outcome": outcome, **{name: finite_or_null(name) for name in PRICES}})
-        .drop("fields")
+        .drop("fields", "is_filler")
     )
 
 
@@ -89,7 +92,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Only lines with nine fields count. A column has drifted if the bar schema cannot hold its type.
     """
-    is_data = ~_is_filler() & ~_is_misshapen()
+    is_data = ~F.col("is_filler") & F.isnotnull("fields")
     fields = F.array(*(F.col("fields")[name] for name in _TYPES))
     has_value = F.col("is_data") & F.isnotnull("text")
     counts = (
@@ -137,18 +140,14 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the unquoted text of the bar's nine columns, null where empty."""
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in (*_TYPES, _MISSHAPEN)])
-    options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISSHAPEN}
-    return lines.withColumn("fields", F.from_csv("line_text", as_text.simpleString(), options))
-
-
-def _is_filler() -> Column:
-    return (F.col("line_text") == "") | F.lower("fields.ts").eqNullSafe("timestamp")
+    """Add ``is_filler`` and, if the line has nine fields, their unquoted text as ``fields``.
 
-
-def _is_misshapen() -> Column:
-    return F.col("fields")[_MISSHAPEN].isNotNull()
+    The fields are counted first, because ``from_csv`` fails the job on a line with very many.
+    """
+    line = F.col("line_text")
+    as_text = ", ".join(f"{name} string" for name in _TYPES)
+    fields = F.when(line.rlike(_BAR_LINE), F.from_csv(line, as_text, {"escape": '"'}))
+    return lines.withColumns({"is_filler": line.rlike(_EMPTY_OR_HEADER), "fields": fields})
 
 
 def _read_as(text: Column, kind: str) -> Column:
