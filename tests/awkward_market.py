@@ -56,9 +56,7 @@ _SCHEMAS = {
 }
 
 # Five weeks of weekdays. On Sunday 9 March, New York's clocks skip from 02:00 to 03:00.
-_DAYS = [
-    day for n in range(35) if (day := dt.date(2025, 2, 10) + dt.timedelta(n)).weekday() < 5
-]
+_DAYS = [dt.date(2025, 2, 10) + dt.timedelta(n) for n in range(35) if n % 7 < 5]
 _SKIPPED_HOUR = dt.datetime(2025, 3, 9, 2)
 
 # The last two sort differently by code points than by UTF-16 units.
@@ -120,14 +118,15 @@ def _bars(rng: random.Random) -> Iterator[list]:
     tide = [rng.gauss(0, 3) for _ in grid]
     hourly = [grid[30] + dt.timedelta(hours=n, minutes=7) for n in range(600)]
     every_second = [_SKIPPED_HOUR + dt.timedelta(seconds=n - 600) for n in range(2600)]
-    weeks_apart = [dt.datetime(1969, 9, 1, 23, 59, 59) + dt.timedelta(days=9 * n) for n in range(40)]
+    weeks_apart = [dt.datetime(1969, 9, 1, 23, 59, 59) + dt.timedelta(9 * n) for n in range(40)]
+    options = [(symbol, kind) for _, symbol, kind, *_ in _INSTRUMENTS if kind in ("CE", "PE")]
 
     series = [
         _walk(rng, BENCHMARK_SYMBOL, "Index", grid, tide),
         _walk(rng, "Memberless", "Index", [*grid[::3], *hourly[::50]]),
         *(_walk(rng, symbol, "N50_CONS", grid, tide) for symbol in _SHARES[:5]),
         *(_walk(rng, symbol, "N50_CONS", grid[200:]) for symbol in _SHARES[5:]),
-        *(_walk(rng, row[1], row[2], grid, level=60) for row in _INSTRUMENTS if row[2] in ("CE", "PE")),
+        *(_walk(rng, symbol, kind, grid, level=60) for symbol, kind in options),
         _walk(rng, "Unlisted", "PE", grid[-90:], level=3),
         _walk(rng, "Busy", "FUT", sorted([*every_second, *grid[::2]])),
         _walk(rng, "Rare", "EQ", [*weeks_apart, grid[-1]]),
@@ -163,7 +162,8 @@ def _walk(
     bars, interest, pushes = [], 5000, iter(tide)
     for ts in times:
         close = level + round(16 * (next(pushes, 0) + rng.gauss(0, 2))) / 16
-        high, low = max(level, close) + rng.randrange(8) / 4, min(level, close) - rng.randrange(8) / 4
+        high = max(level, close) + rng.randrange(8) / 4
+        low = min(level, close) - rng.randrange(8) / 4
         interest += rng.randrange(-2, 3) * 10
         bars.append([ts, symbol, kind, level, high, low, close, rng.randrange(300), interest])
         level = close
@@ -241,9 +241,9 @@ def _updates(rng: random.Random, bars: list[list]) -> Iterator[list]:
 
 
 def _ticks(rng: random.Random) -> Iterator[tuple]:
+    starts = [dt.datetime(2025, 3, 7, 15, 5), _SKIPPED_HOUR - dt.timedelta(minutes=20)]
     for tick_id in range(1200):
-        start = rng.choice([dt.datetime(2025, 3, 7, 15, 5), _SKIPPED_HOUR - dt.timedelta(minutes=20)])
-        ts = start + dt.timedelta(seconds=7.5 * rng.randrange(400))
+        ts = rng.choice(starts) + dt.timedelta(seconds=7.5 * rng.randrange(400))
         delay = dt.timedelta(seconds=rng.choice([0, 1, 1, 599, 600, 600.000001, 4000, -3600]))
         price = rng.choice([*[990 + rng.randrange(80) / 4] * 20, None, 0.0, math.nan, math.inf])
         quantity = rng.choice([*range(1, 20), None, 0, -5])

@@ -32,7 +32,10 @@ class Bar(NamedTuple):
 
 
 def flat_bars(
-    prices: Iterable[float | None], step: dt.timedelta = MINUTE, start: dt.datetime = START, **fields
+    prices: Iterable[float | None],
+    step: dt.timedelta = MINUTE,
+    start: dt.datetime = START,
+    **fields: object,
 ) -> list[Bar]:
     """Bars whose four prices are equal, so that the smoothed close is that price too."""
     return [

@@ -8,16 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = ("bars", "bar_lines", "bar_updates", "ticks", "instruments", "index_members", "trading_days")
-
 
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run a statement in DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 

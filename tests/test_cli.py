@@ -2,7 +2,8 @@ import pytest
 
 from tests.builders import START, columns, flat_bars, table
 from wickline.cli import main
-from wickline.streaming import ordered
+from wickline.streaming.ordered import MACD
+from wickline.streaming.output import results
 
 
 def test_the_indicator_table_can_be_read_as_plain_parquet(spark, tmp_path, capsys):
@@ -19,7 +20,7 @@ def test_a_stream_takes_what_has_arrived_and_ends(spark, tmp_path):
     inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
     table(spark, flat_bars([1, 2])).write.parquet(inbox)
     main(["stream", "macd", "--inbox", inbox, "--store", store])
-    assert columns(ordered.results(spark, store, ordered.MACD))["bar_index"] == [1, 2]
+    assert columns(results(spark, store, MACD))["bar_index"] == [1, 2]
 
 
 def test_a_listed_query_writes_its_result(spark, awkward_dir, tmp_path, capsys):

@@ -42,7 +42,8 @@ def test_every_implied_volatility_prices_its_option(request, spark, tables):
         SELECT o.series, o.ts, o.instrument_type, o.close, u.close AS spot, o.strike,
                date_diff('second', o.ts, o.expiry + TIME '15:30') / (365 * 86400) AS years
         FROM known o JOIN known u ON u.instrument_id = o.underlying_id AND u.ts = o.ts
-        WHERE o.instrument_type IN ('CE', 'PE') AND isfinite(o.strike) AND o.strike > 0 AND years > 0
+        WHERE o.instrument_type IN ('CE', 'PE')
+          AND isfinite(o.strike) AND o.strike > 0 AND years > 0
     """
     known = "known AS (FROM market JOIN listed USING (series, instrument_type) WHERE close > 0)"
     options = run_sql(sql.statement(sql.MARKET, sql.LISTED, known, select), data_dir).to_pylist()
@@ -55,7 +56,8 @@ def test_every_implied_volatility_prices_its_option(request, spark, tables):
         assert (row.close, row.spot, row.strike) == (close, spot, strike)
         intrinsic = max(spot - strike if kind == "CE" else strike - spot, 0)
         if intrinsic + 0.001 <= close <= textbook_price(kind, spot, strike, years, 5):
-            assert textbook_price(kind, spot, strike, years, row.iv) == pytest.approx(close, abs=1e-8)
+            repriced = textbook_price(kind, spot, strike, years, row.iv)
+            assert repriced == pytest.approx(close, abs=1e-8)
         else:
             assert row.iv is None
 

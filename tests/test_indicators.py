@@ -126,7 +126,8 @@ def test_several_histograms_at_once(spark):
     bars = with_smoothed_close(prepared(spark, flat_bars(prices, DAY)))
     rows = columns(with_histograms(bars, [5, 9, 10]))
     for interval in (5, 9, 10):
-        assert rows[f"macd_hist_{interval}"] == close_to(sequential_histogram(prices, interval), 1e-9)
+        expected = sequential_histogram(prices, interval)
+        assert rows[f"macd_hist_{interval}"] == close_to(expected, 1e-9)
 
 
 def test_an_interval_below_two_is_refused(spark):

@@ -4,7 +4,17 @@ import math
 
 import pytest
 
-from tests.builders import DAY, MINUTE, START, Bar, columns, flat_bars, prepared, random_prices, table
+from tests.builders import (
+    DAY,
+    MINUTE,
+    START,
+    Bar,
+    columns,
+    flat_bars,
+    prepared,
+    random_prices,
+    table,
+)
 from tests.compare import assert_same_rows
 from tests.failures import stopped_at_commit
 from wickline.jobs import bar_store, indicator_store, ingest, publish
@@ -51,7 +61,8 @@ def test_a_chart_lookup_reads_one_part_in_time_order(spark, tmp_path):
 
 
 def test_one_instruments_chart_comes_in_time_order_with_market_wide_volume(spark, tmp_path):
-    write_csv(tmp_path / "bars.csv", [*small_market()[::-1], Bar(START, "Y", "N50_CONS", volume=11)])
+    second_member = Bar(START, "Y", "N50_CONS", volume=11)
+    write_csv(tmp_path / "bars.csv", [*small_market()[::-1], second_member])
     rows = publish.instrument_chart_from_csv(spark, str(tmp_path), "X|Index").collect()
     assert [row.ts for row in rows] == [START + n * DAY for n in range(42)]
     assert [row.volume for row in rows[:2]] == [111, 100]
@@ -60,8 +71,8 @@ def test_one_instruments_chart_comes_in_time_order_with_market_wide_volume(spark
 def test_options_and_other_bars_go_to_separate_tables(spark, tmp_path):
     publish.split_options(table(spark, small_market(1)), tmp_path)
     store = Store(spark, tmp_path)
-    assert columns(store.read("option_bars"), "series")["series"] == ["X|CE", "X|PE"]
-    assert columns(store.read("other_bars"), "series")["series"] == ["X|EQ", "X|Index", "X|N50_CONS"]
+    assert sorted(columns(store.read("option_bars"))["series"]) == ["X|CE", "X|PE"]
+    assert sorted(columns(store.read("other_bars"))["series"]) == ["X|EQ", "X|Index", "X|N50_CONS"]
 
 
 def test_missing_and_short_arrays_unpack_to_null(spark, tmp_path):
@@ -88,8 +99,10 @@ def test_validation_accounts_for_every_row(spark, tmp_path):
 
 def test_bad_ticks_are_quarantined_once_with_a_reason(spark, tmp_path):
     trades = [(1, 5.0, 2), (1, 4.0, 3), (1, math.nan, 1), (1, 5.0, 0), (2, 5.0, 1)]
-    ticks = [(n, id_, START, START, price, size, None) for n, (id_, price, size) in enumerate(trades)]
-    listed = table(spark, [(1, "X", "EQ")], "instrument_id long, symbol string, instrument_type string")
+    ticks = [(n, id_, START, START, *terms, None) for n, (id_, *terms) in enumerate(trades)]
+    listed = table(
+        spark, [(1, "X", "EQ")], "instrument_id bigint, symbol string, instrument_type string"
+    )
     bars = ingest.build_bars_from_ticks(table(spark, ticks * 2, TICK_SCHEMA), listed, tmp_path)
     assert list(map(tuple, bars.collect())) == [(START, "X", "EQ", 5, 5, 4, 4, 5, None, 2)]
     reasons = columns(Store(spark, tmp_path).read("rejected_ticks"), "tick_id")["reason"]
@@ -108,7 +121,8 @@ def test_corrections_survive_stops_repeats_and_any_order(spark, tmp_path):
     bar_store.load_bars(table(spark, [first, second, third]), tmp_path)
     untouched_week = Store(spark, tmp_path).paths(bar_store.BARS)[0]
 
-    newer = [(8, "delete", second), (9, "upsert", third._replace(close=None)), (10, "notice", first)]
+    blanked = third._replace(close=None)
+    newer = [(8, "delete", second), (9, "upsert", blanked), (10, "notice", first)]
     with stopped_at_commit(committed=False):
         apply(*newer)
     assert closes() == [1, 2, 3]

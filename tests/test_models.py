@@ -32,7 +32,8 @@ def test_small_tiles_give_the_same_peers_and_clusters(spark, awkward_dir):
     assert_same_rows(clusters, run_sql(models.CORRELATION_CLUSTERS_SQL, awkward_dir))
 
 
-def test_the_market_factor_is_the_leading_eigenvector(spark, data_dir):
+@pytest.mark.parametrize("subspace", [512, 6], ids=["one pass", "several passes"])
+def test_the_market_factor_is_the_leading_eigenvector(spark, data_dir, subspace):
     select = "SELECT * FROM daily WHERE instrument_type = 'N50_CONS'"
     returns = run_sql(sql.statement(sql.MARKET, sql.DAILY, select), data_dir).to_pandas()
     wide = returns.pivot(index="trade_date", columns="series", values="log_return")
@@ -41,10 +42,11 @@ def test_the_market_factor_is_the_leading_eigenvector(spark, data_dir):
     scaled = centred / np.linalg.norm(centred, axis=0)
     strengths, vectors = np.linalg.eigh(scaled.T @ scaled)
 
-    found = columns(models.market_factor(spark, data_dir), "series")
+    bars = inputs.of_type(spark, data_dir, CONSTITUENT)
+    found = columns(correlation.market_factor(bars, subspace=subspace), "series")
     assert found["series"] == list(wide.columns)
     assert found["loading"] == pytest.approx(vectors[:, -1] * np.sign(vectors[:, -1].sum()))
-    assert found["explained_share"] == pytest.approx([strengths[-1] / wide.shape[1]] * wide.shape[1])
+    np.testing.assert_allclose(found["explained_share"], strengths[-1] / len(wide.columns))
 
 
 def recall_against_brute_force(found, keys, closes):
@@ -143,7 +145,8 @@ def test_features_do_not_look_ahead(spark, awkward_dir):
     with_future = forecasts.direction_examples(bars).where(F.col("ts") <= now)
     assert_same_rows(with_future.drop(*outcome), forecasts.direction_examples(past).drop(*outcome))
 
-    other_volume_now = past.withColumn("volume", F.col("volume") * (1 + (F.col("ts") == now).cast("int")))
+    factor = F.when(F.col("ts") == now, 2).otherwise(1)
+    other_volume_now = past.withColumn("volume", F.col("volume") * factor)
     assert_same_rows(
         forecasts.volume_examples(bars).where(F.col("ts") <= now).drop("log_volume"),
         forecasts.volume_examples(other_volume_now).drop("log_volume"),
@@ -157,7 +160,8 @@ def test_planted_regimes_are_recovered_at_any_level_of_volatility(spark):
     def series(symbol, calm, factor):
         for day, is_stressed in enumerate(stressed):
             moves = rng.normal(0, calm * (factor if is_stressed else 1), 100)
-            yield from flat_bars(100 * np.exp(moves.cumsum()), MINUTE, START + day * DAY, symbol=symbol)
+            prices = 100 * np.exp(moves.cumsum())
+            yield from flat_bars(prices, MINUTE, START + day * DAY, symbol=symbol)
 
     bars = [*series("quiet", 1e-4, 2.5), *series("wild", 1e-2, 2.5), *series("steady", 1e-3, 1)]
     bars += [*flat_bars([5] * 9, DAY / 4, symbol="flat"), *flat_bars([None], symbol="blank")]

@@ -43,11 +43,12 @@ def whole_series():
 
 @st.composite
 def histories(draw):
-    """Series of all lengths, whose steps range from a second to weeks and whose values may be null."""
+    """Series of all lengths, with steps from a second to weeks and with some null values."""
     rng = random.Random(draw(st.integers()))
     rows = []
     for series, length in enumerate([1, 2, 3, 8, 40, 150]):
-        seconds = rng.choices([1, 900, 200_000, 2_000_000], [20, 20, 5, rng.randint(1, 30)], k=length)
+        odds = [20, 20, 5, rng.randint(1, 30)]
+        seconds = rng.choices([1, 900, 200_000, 2_000_000], odds, k=length)
         for elapsed in itertools.accumulate(seconds):
             value = rng.choice([None, -1.0, 0.0, 2.0, 2.0, 2.0])
             rows.append((str(series), START + dt.timedelta(seconds=elapsed), value))
@@ -105,8 +106,9 @@ def test_runs_equal_grouping_neighbours(spark, rows):
 @given(histories())
 def test_the_as_of_join_finds_the_latest_value(spark, rows):
     observations, probes = rows[1::2], [row[:2] for row in rows[::3]]
+    newest_first = [row for row in reversed(observations) if row[2] is not None]
     expected = [
-        next((x for s, t, x in observations[::-1] if s == series and t <= ts and x is not None), None)
+        next((x for s, t, x in newest_first if s == series and t <= ts), None)
         for series, ts in probes
     ]
     joined = join_latest(
@@ -167,7 +169,7 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(24), 24)
     links = [*itertools.pairwise(chain), *((150, leaf) for leaf in range(100, 110)), (200, 200)]
     roots = dict(connected_components(table(spark, links, "node int, other int")).collect())
-    assert roots == {**dict.fromkeys(range(1, 24), 0), **dict.fromkeys([*range(101, 110), 150], 100)}
+    assert roots == dict.fromkeys(range(1, 24), 0) | dict.fromkeys([*range(101, 110), 150], 100)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -18,7 +18,8 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     def run(name: str, data_dir: str):
         return QUERIES[name].run(spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -45,6 +45,16 @@ def test_parts_are_replaced_one_by_one_and_old_ones_can_be_cleaned_up(spark, tmp
     assert ids(reader.read("t", [])) == []
 
 
+def test_compaction_merges_appended_parts_only(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.put_parts("weekly", spark.range(3), F.col("id"))
+    for start in range(4):
+        store.append("log", spark.range(start, start + 1))
+        store.compact(threshold=3)
+    assert (len(store.parts("log")), ids(store.read("log"))) == (2, [0, 1, 2, 3])
+    assert store.parts("weekly") == ["0", "1", "2"]
+
+
 def test_of_two_writers_the_second_fails(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()

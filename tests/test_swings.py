@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 
 from tests.builders import DAY, START, columns, flat_bars, prepared
 from wickline.functions.zigzag import Zigzag
-from wickline.operators.swings import chart_patterns, swing_points
+from wickline.operators.patterns import chart_patterns
+from wickline.operators.swings import swing_points
 
 
 def sequential_swings(prices):
@@ -21,11 +22,11 @@ def sequential_swings(prices):
 
 
 # Many of these are apart by almost or exactly 2%, up or down.
-NEAR_THRESHOLDS = [9799, 9800, 9801, 9996, 9997, 9999, 10000, 10001, 10100, 10199, 10200, 10202, 10205]
+PRICES = [9799, 9800, 9801, 9996, 9997, 9999, 10000, 10001, 10100, 10199, 10200, 10202, 10205]
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(NEAR_THRESHOLDS), min_size=1), max_size=6))
+@given(st.lists(st.lists(st.sampled_from(PRICES), min_size=1), max_size=6))
 def test_blocks_give_the_swings_of_the_whole_series(blocks):
     rule, clock = Zigzag(50), itertools.count()
     timed = [(prices, [next(clock) for _ in prices]) for prices in blocks]
@@ -64,7 +65,7 @@ def test_textbook_formations_are_found_and_a_plain_trend_is_not(spark):
     for name, original in mirror_images.items():
         shapes[name] = [400, *(220 - price for price in shapes[original])]
 
-    bars = [bar for name, prices in shapes.items() for bar in flat_bars(prices, 3 * DAY, symbol=name)]
+    bars = [bar for name in shapes for bar in flat_bars(shapes[name], 3 * DAY, symbol=name)]
     found = chart_patterns(swing_points(prepared(spark, bars))).collect()
     own = {row.pattern: row for row in found if row.series == f"{row.pattern}|EQ"}
     assert set(own) == set(shapes) - {"trend"}
@@ -73,4 +74,5 @@ def test_textbook_formations_are_found_and_a_plain_trend_is_not(spark):
     top, bottom = own["double_top"], own["double_bottom"]
     assert (top.bias, top.breakout_level, top.height) == ("bearish", 105, 16)
     assert (bottom.bias, bottom.breakout_level, bottom.height) == ("bullish", 115, 16)
-    assert (own["ascending_triangle"].bias, own["descending_triangle"].bias) == ("bullish", "bearish")
+    assert own["ascending_triangle"].bias == "bullish"
+    assert own["descending_triangle"].bias == "bearish"

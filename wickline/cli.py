@@ -48,7 +48,8 @@ def _indicators(options: argparse.Namespace) -> None:
 
 def _chart(options: argparse.Namespace) -> None:
     """Compute one series' chart rows from CSV files."""
-    rows = publish.instrument_chart_from_csv(_spark(), options.csv, options.series, options.interval)
+    spark = _spark()
+    rows = publish.instrument_chart_from_csv(spark, options.csv, options.series, options.interval)
     _deliver(rows, options.output)
 
 
@@ -131,7 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_")
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         return sub
 

@@ -31,10 +31,11 @@ def beta_and_correlation(
     """
     covariance = over(F.covar_pop(x, y))
     x_variance, y_variance = over(F.var_pop(x)), over(F.var_pop(y))
-    enough = over(F.count(x)) >= min_pairs
+    x_varies, y_varies = (over(F.min(name)) < over(F.max(name)) for name in (x, y))
+    has_slope = (over(F.count(x)) >= min_pairs) & x_varies
     beta = F.try_divide(covariance, x_variance)
     correlation = F.try_divide(covariance, F.sqrt(x_variance * y_variance))
-    return F.when(enough, beta), F.when(enough, correlation)
+    return F.when(has_slope, beta), F.when(has_slope & y_varies, correlation)
 
 
 def _time_if(where: Column | None) -> Column:

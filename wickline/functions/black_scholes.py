@@ -16,7 +16,8 @@ _MAX_STEPS = 200
 def time_value(spot: np.ndarray, strike: np.ndarray, deviation: np.ndarray) -> np.ndarray:
     """Black-Scholes price less intrinsic value, for ``deviation = volatility * sqrt(years)``.
 
-    By put-call parity it is the same for a call and a put: the price of whichever is out of the money.
+    By put-call parity it is the same for a call and a put: the price of whichever is out of the
+    money.
     """
     near, far = np.minimum(spot, strike), np.maximum(spot, strike)
     upper = np.log(near / far) / deviation + deviation / 2

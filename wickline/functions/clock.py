@@ -49,3 +49,13 @@ def minute_of_day(ts: Column | str = "ts") -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds on the wall clock from ``start`` to ``end``."""
     return (end - start).cast("long")
+
+
+def to_epoch_seconds(ts: str) -> Column:
+    """Whole seconds on the wall clock since the start of 1970."""
+    return seconds_between(wall_time(EPOCH), F.col(ts))
+
+
+def from_epoch_seconds(seconds: str) -> Column:
+    """The inverse of ``to_epoch_seconds``."""
+    return wall_time(EPOCH) + F.col(seconds).cast("interval second")

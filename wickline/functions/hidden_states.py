@@ -53,7 +53,8 @@ def _posterior(likelihood: np.ndarray, transition: np.ndarray) -> tuple[np.ndarr
         forward[:, step] = _normalised(predicted * likelihood[:, step])
         ahead = likelihood[:, -step] * backward[:, -step]
         backward[:, -step - 1] = _normalised(np.einsum("sij,sj->si", transition, ahead))
-    moves = np.einsum("sti,sij,stj->stij", forward[:, :-1], transition, (likelihood * backward)[:, 1:])
+    arrivals = (likelihood * backward)[:, 1:]
+    moves = np.einsum("sti,sij,stj->stij", forward[:, :-1], transition, arrivals)
     return _normalised(forward * backward), moves / moves.sum(axis=(2, 3), keepdims=True)
 
 

@@ -25,16 +25,23 @@ _MAX_FILES = 100_000
 
 
 def number_bars(bars: DataFrame) -> DataFrame:
-    """Add ``row_no``, the position by series and time among all bars, and ``bar_index``."""
+    """Add ``row_no``, the position by series and time among all bars, and ``bar_index``.
+
+    The result is sorted. Only the weeks' sizes are ranked; the bars then move once, week by week,
+    to their sorted places. ``bars`` is read several times.
+    """
     block = ["series", BLOCK]
-    sizes = SERIES.label(bars).groupBy(*block).agg(F.count("*").alias("n"))
+    labelled = SERIES.label(bars)
+    sizes = labelled.groupBy(*block).agg(F.count("*").alias("n"))
     offsets = add_count_before(sizes, block).withColumn(
         "n_before_series", F.min("n_before").over(Window.partitionBy("series"))
     )
+    ranges = min(int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
     return (
-        SERIES.split(bars)
-        .withColumn("in_block", F.row_number().over(SERIES.window))
-        .join(offsets, block)
+        labelled.join(materialize(offsets), block)
+        .repartitionByRange(ranges, "n_before")
+        .withColumn("in_block", F.row_number().over(Window.partitionBy("n_before").orderBy("ts")))
+        .sortWithinPartitions("n_before", "ts")
         .selectExpr(
             "n_before + in_block AS row_no",
             *BAR_KEY,
@@ -45,16 +52,9 @@ def number_bars(bars: DataFrame) -> DataFrame:
 
 
 def export_sorted_csv(bars: DataFrame, output_dir: str) -> None:
-    """Write ``number_bars`` to a new folder, as files whose names sort in the order of their rows."""
-    files = min(int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
+    """Write ``number_bars`` to a new folder, as files whose names sort in the order of the rows."""
     with scratch_scope():
-        (
-            number_bars(materialize(bars))
-            .repartitionByRange(files, "row_no")
-            .sortWithinPartitions("row_no")
-            .write.options(**_DIALECT)
-            .csv(str(output_dir))
-        )
+        number_bars(materialize(bars)).write.options(**_DIALECT).csv(str(output_dir))
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ Each job writes its tables to a ``Store`` at ``output`` in one commit; a rerun r
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.jobs.transaction import transaction
 from wickline.operators.quality import rule_report, with_failed_rules
 from wickline.operators.ticks import BAR_LENGTH, rejected_ticks, ticks_to_bars
-from wickline.plans.scratch import scratch_scope
 from wickline.schemas import BAR_SCHEMA
 from wickline.sources.store import Store
 from wickline.sources.vendor_csv import ACCEPTED, REJECTED, SKIPPED, parse_lines, read_lines
@@ -27,7 +27,7 @@ _LINE_TABLES = {
 def file_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Parse CSV lines once and append each to the accepted, rejected or skipped lines.
 
-    Returns the newly accepted ones as raw bars with their ``file_name``. The caller commits.
+    Returns the newly accepted ones as raw bars with their ``file_name``.
     """
     label = store.route(parse_lines(lines), F.concat("outcome", F.lit("_lines")), _LINE_TABLES)
     return store.read(ACCEPTED_LINES, [label])
@@ -42,22 +42,18 @@ def refile_folder(store: Store, input_dir: str) -> DataFrame:
 
 def load_csv(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Load the CSV files under ``input_dir`` into a typed table, and return that table."""
-    store = Store(spark, output)
-    accepted = refile_folder(store, input_dir)
-    store.commit()
-    return accepted
+    with transaction(spark, output) as store:
+        return refile_folder(store, input_dir)
 
 
 def validate_bars(raw: DataFrame, output: str) -> DataFrame:
     """Split raw bars into ``passed_bars`` and ``quarantined_bars``; return the report by rule."""
-    store = Store(raw.sparkSession, output)
     tables = {"passed_bars": raw.columns, "quarantined_bars": [*raw.columns, "failed_rules"]}
-    for table in tables:
-        store.forget(table)
     verdict = F.when(F.size("failed_rules") == 0, "passed_bars").otherwise("quarantined_bars")
-    with scratch_scope():
+    with transaction(raw.sparkSession, output) as store:
+        for table in tables:
+            store.forget(table)
         store.route(with_failed_rules(raw), verdict, tables)
-    store.commit()
     return rule_report(store.read("quarantined_bars"))
 
 
@@ -65,8 +61,7 @@ def build_bars_from_ticks(
     ticks: DataFrame, instruments: DataFrame, output: str, length: str = BAR_LENGTH
 ) -> DataFrame:
     """Write ``tick_bars`` and ``rejected_ticks``, and return the bars."""
-    store = Store(ticks.sparkSession, output)
-    store.replace("tick_bars", ticks_to_bars(ticks, instruments, length))
-    store.replace("rejected_ticks", rejected_ticks(ticks, instruments))
-    store.commit()
+    with transaction(ticks.sparkSession, output) as store:
+        store.replace("tick_bars", ticks_to_bars(ticks, instruments, length))
+        store.replace("rejected_ticks", rejected_ticks(ticks, instruments))
     return store.read("tick_bars")

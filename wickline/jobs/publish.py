@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.jobs.ingest import refile_folder
+from wickline.jobs.transaction import transaction
 from wickline.operators.averages import INTERVAL
 from wickline.operators.chart import chart_dataset
 from wickline.operators.corrections import version_history
@@ -21,9 +22,10 @@ from wickline.operators.prepare import (
     select_instrument,
     with_smoothed_close,
 )
-from wickline.plans.scratch import materialize, new_workspace, scratch_scope
+from wickline.plans.scratch import materialize
 from wickline.schemas import BAR_KEY
 from wickline.sources.store import Store
+from wickline.sources.vendor_csv import ACCEPTED, parse_lines, read_lines
 
 INDICATORS = "indicators"
 CHART = "chart"
@@ -31,15 +33,16 @@ CHART = "chart"
 
 def build_indicator_table(raw: DataFrame, output: str, interval: int = INTERVAL) -> DataFrame:
     """From raw typed bars to the table ``indicators``."""
-    return _publish_indicators(Store(raw.sparkSession, output), raw, interval)
+    with transaction(raw.sparkSession, output) as store:
+        return _write_indicators(store, raw, interval)
 
 
 def build_indicator_table_from_csv(
     spark: SparkSession, input_dir: str, output: str, interval: int = INTERVAL
 ) -> DataFrame:
     """From the vendor's CSV files to ``indicators``, with bad lines in ``rejected_lines``."""
-    store = Store(spark, output)
-    return _publish_indicators(store, refile_folder(store, input_dir), interval)
+    with transaction(spark, output) as store:
+        return _write_indicators(store, refile_folder(store, input_dir), interval)
 
 
 def instrument_chart_from_csv(
@@ -47,9 +50,11 @@ def instrument_chart_from_csv(
 ) -> DataFrame:
     """From the vendor's CSV files to one series' chart rows, in time order.
 
-    Index volume and sentiment need all instruments; the other indicators run for this one alone.
+    Nothing is stored, and malformed lines are passed over. Index volume and sentiment need all
+    instruments; the other indicators run for this one alone.
     """
-    raw = refile_folder(Store(spark, new_workspace(spark, "chart-lines")), input_dir)
+    parsed = materialize(parse_lines(read_lines(spark, input_dir)).drop("file_name", "line_text"))
+    raw = parsed.where(F.col("outcome") == ACCEPTED)
     rows = select_instrument(chart_dataset(market_bars(raw), interval), series)
     return materialize(rows).orderBy("ts")
 
@@ -61,13 +66,11 @@ def build_chart_dataset(
 
     A series lies in one of ``buckets`` parts, in files that are sorted by series and time.
     """
-    store = Store(raw.sparkSession, output)
-    store.forget(CHART)
-    with scratch_scope():
+    with transaction(raw.sparkSession, output) as store:
         rows = chart_dataset(market_bars(raw), interval)
+        store.forget(CHART)
         store.put_parts(CHART, rows, F.crc32(F.encode("series", "UTF-8")) % buckets, BAR_KEY)
-    store.notes["chart_buckets"] = buckets
-    store.commit()
+        store.notes["chart_buckets"] = buckets
     return store.read(CHART)
 
 
@@ -80,37 +83,31 @@ def lookup_chart(spark: SparkSession, output: str, series: str) -> DataFrame:
 
 def split_options(raw: DataFrame, output: str) -> DataFrame:
     """Write smoothed candles with VWAP as ``option_bars`` and ``other_bars``; return both."""
-    store = Store(raw.sparkSession, output)
-    with scratch_scope():
+    with transaction(raw.sparkSession, output) as store:
         candles = candles_with_vwap(market_bars(raw))
         tables = dict.fromkeys(["option_bars", "other_bars"], candles.columns)
         for table in tables:
             store.forget(table)
         store.route(candles, F.expr("if(is_option, 'option_bars', 'other_bars')"), tables)
-    store.commit()
     return store.read("option_bars").unionByName(store.read("other_bars"))
 
 
 def build_version_history(raw: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Write every version of each bar as ``bar_versions``."""
-    store = Store(raw.sparkSession, output)
-    with scratch_scope():
+    with transaction(raw.sparkSession, output) as store:
         store.replace("bar_versions", version_history(all_bars(raw), updates))
-    store.commit()
     return store.read("bar_versions")
 
 
 def build_packed_closes(bars: DataFrame, output: str) -> DataFrame:
     """Write each prepared series' smoothed closes as one array, in ``packed_closes``."""
-    store = Store(bars.sparkSession, output)
-    store.replace("packed_closes", pack_series(with_smoothed_close(bars), "ha_close", "ha_closes"))
-    store.commit()
+    arrays = pack_series(with_smoothed_close(bars), "ha_close", "ha_closes")
+    with transaction(bars.sparkSession, output) as store:
+        store.replace("packed_closes", arrays)
     return store.read("packed_closes")
 
 
-def _publish_indicators(store: Store, raw: DataFrame, interval: int) -> DataFrame:
-    with scratch_scope():
-        store.replace(INDICATORS, indicator_table(market_bars(raw), interval))
+def _write_indicators(store: Store, raw: DataFrame, interval: int) -> DataFrame:
+    store.replace(INDICATORS, indicator_table(market_bars(raw), interval))
     store.notes["interval"] = interval
-    store.commit()
     return store.read(INDICATORS)

@@ -55,16 +55,16 @@ def direction_examples(bars: DataFrame) -> DataFrame:
         return F.tanh(F.try_divide(difference, F.col("unit")))
 
     close_in_range = F.greatest("low", F.least("high", "close"))
-    features = (
-        in_units(close_in_range - price),
-        in_units(close_in_range - F.col("open")),
-        in_units(price - F.col("ha_open")),
-        in_units(F.col("change")),
-        in_units((price - F.col("sma_partial")) / 3),
-        F.col("rsi") / 50 - 1,
-    )
-    named = (feature.alias(name) for name, feature in zip(DIRECTION_FEATURES, features, strict=True))
-    return rows.select(*BAR_KEY, *outcome, *named).fillna(0.0, list(DIRECTION_FEATURES))
+    return rows.select(
+        *BAR_KEY,
+        *outcome,
+        in_units(close_in_range - price).alias("close_lead"),
+        in_units(close_in_range - F.col("open")).alias("body"),
+        in_units(price - F.col("ha_open")).alias("smoothed_body"),
+        in_units(F.col("change")).alias("step"),
+        in_units((price - F.col("sma_partial")) / 3).alias("stretch"),
+        (F.col("rsi") / 50 - 1).alias("strength"),
+    ).fillna(0.0, list(DIRECTION_FEATURES))
 
 
 def train_direction_model(examples: DataFrame, before: dt.date, model_dir: str) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.derivatives import CHAIN, chain_members
 from wickline.operators.prepare import option_bars, with_listing, with_smoothed_close
+from wickline.plans.lookup import join_lookup
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import SERIES, Frames, add_frames
 from wickline.schemas import BAR_KEY, SIZES
@@ -57,18 +58,18 @@ def chain_norms(measured: DataFrame) -> DataFrame:
 def unusual_option_activity(bars: DataFrame, instruments: DataFrame, places: int = 20) -> DataFrame:
     """A top list per chain: its most unusual bars, with ``place`` 1 for the highest ``score``.
 
-    ``<measure>_excess`` is the number of spreads by which a measure exceeds its chain's median, or 0.
-    The score is the length of the three together, and ``main_cause`` names the largest.
+    ``<measure>_excess`` is the number of spreads by which a measure exceeds its chain's median, or
+    0. The score is the length of the three together, and ``main_cause`` names the largest.
     """
     measured = materialize(activity(bars, instruments))
     excesses = {
         f"{name}_excess": F.expr(f"greatest(({name}_activity - {name}_median) / {name}_spread, 0D)")
         for name in MEASURES
     }
-    causes = (F.struct(F.col(f"{n}_excess").alias("size"), F.lit(n).alias("name")) for n in MEASURES)
+    causes = (F.expr(f"struct({name}_excess AS size, '{name}' AS name)") for name in MEASURES)
     most_unusual_first = Window.partitionBy(*CHAIN).orderBy(F.desc("score"), *BAR_KEY)
     return (
-        measured.join(materialize(chain_norms(measured)), list(CHAIN))
+        join_lookup(measured, materialize(chain_norms(measured)), CHAIN)
         .withColumns(excesses)
         .withColumn("score", F.sqrt(sum(F.col(name) ** 2 for name in excesses)))
         .where("score > 0")

@@ -37,14 +37,16 @@ def indicator_regression(
         .where(F.col("n_examples") >= min_examples)
     )
 
+    # The normal equations in the covariances of m(acd), h(istogram) and y, by Cramer's rule.
     mm, mh, my, hh, hy, yy = map(F.col, ("mm", "mh", "my", "hh", "hy", "yy"))
     is_sound = (F.least(mm, hh, yy) >= MIN_DEVIATION**2) & (mh * mh <= MAX_CORRELATION**2 * mm * hh)
     determinant = F.when(is_sound, mm * hh - mh * mh)
     on_macd, on_hist = (my * hh - hy * mh) / determinant, (hy * mm - my * mh) / determinant
+    intercept = F.col("mean_y") - on_macd * F.col("mean_m") - on_hist * F.col("mean_h")
     return moments.select(
         "series",
         "n_examples",
-        (F.col("mean_y") - on_macd * F.col("mean_m") - on_hist * F.col("mean_h")).alias("intercept"),
+        intercept.alias("intercept"),
         on_macd.alias("macd_weight"),
         on_hist.alias("hist_weight"),
         F.try_divide(on_macd * my + on_hist * hy, yy).alias("r_squared"),

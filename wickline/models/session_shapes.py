@@ -35,13 +35,14 @@ def volume_profiles(bars: DataFrame) -> DataFrame:
 
 
 def group_profiles(profiles: DataFrame, groups: int = 4, restarts: int = 3) -> DataFrame:
-    """Add ``cluster_no`` from the best of several k-means runs, each iterated until it is stable."""
+    """Add ``cluster_no`` from the best of several k-means runs, each iterated until stable."""
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     kmeans = KMeans(k=groups, maxIter=100, tol=1e-6, predictionCol="cluster_no")
     models = (kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def build_session_groups(bars: DataFrame, output: str, groups: int = 4) -> DataFrame:
@@ -58,8 +59,10 @@ def build_session_groups(bars: DataFrame, output: str, groups: int = 4) -> DataF
             F.count("*").alias("n_sessions"), mean.alias("mean_profile")
         )
         store.replace(GROUPS, means)
-        distance = F.sqrt(sum((F.get("profile", n) - F.get("mean_profile", n)) ** 2 for n in places))
-        sessions = grouped.join(store.read(GROUPS), "cluster_no").select(
+        gaps = (F.get("profile", place) - F.get("mean_profile", place) for place in places)
+        distance = F.sqrt(sum(gap * gap for gap in gaps))
+        one_row_per_group = F.broadcast(store.read(GROUPS))
+        sessions = grouped.join(one_row_per_group, "cluster_no").select(
             "series", "trade_date", "day_volume", "cluster_no", distance.alias("distance")
         )
         store.replace(SESSIONS, sessions)

@@ -1,8 +1,8 @@
 """Nearest neighbours among the price paths of trading days, through an inverted-file index.
 
 A random draw of sessions serves as pivots. Every session is filed in the cell of its nearest pivot
-and is compared only with the members of its nearest few cells. How many cells that takes is measured
-on another draw of sessions, whose true neighbours are found by a full scan.
+and is compared only with the members of its nearest few cells. How many cells that takes is
+measured on another draw of sessions, whose true neighbours are found by a full scan.
 """
 
 import math
@@ -27,7 +27,7 @@ _MATCH = "series string, trade_date date, match_series string, match_date date,
 
 
 def full_sessions(bars: DataFrame) -> DataFrame:
-    """Per series and day with a close at all ``SESSION_MINUTES``, not all equal: those ``closes``."""
+    """Per series and day: the ``closes`` at all ``SESSION_MINUTES``, if they exist and vary."""
     on_grid = minute_of_day().isin(*SESSION_MINUTES) & (F.second("ts") == 0)
     return (
         bars.where(on_grid & F.isnotnull("close"))
@@ -79,7 +79,8 @@ def _shapes(closes: pd.Series) -> np.ndarray:
 def _without_surplus_copies(sessions: DataFrame, keep: int) -> DataFrame:
     """Of sessions with one shape, any ``keep`` answer a search as well as all of them."""
     lowest, highest = F.array_min("closes"), F.array_max("closes")
-    outline = F.transform("closes", lambda close: F.rint((close - lowest) / (highest - lowest) * 1e10))
+    step = (highest - lowest) / 1e10
+    outline = F.transform("closes", lambda close: F.rint(F.try_divide(close - lowest, step)))
     copies = Window.partitionBy("outline").orderBy("draw")
     return (
         sessions.withColumn("outline", outline)
@@ -90,7 +91,7 @@ def _without_surplus_copies(sessions: DataFrame, keep: int) -> DataFrame:
 
 
 def _matches(queries: pd.DataFrame, members: pd.DataFrame, places: int) -> pd.DataFrame:
-    """Each query's nearest members other than itself; one more than ``places`` if it is no member."""
+    """At least the ``places`` nearest members of each query, other than itself."""
     own = match = np.empty(0, dtype=int)
     distance = np.empty(0)
     if len(queries) and len(members):
@@ -112,8 +113,9 @@ def _matches(queries: pd.DataFrame, members: pd.DataFrame, places: int) -> pd.Da
 
 
 def _nearest(matches: DataFrame, places: int) -> DataFrame:
-    order = Window.partitionBy("series", "trade_date").orderBy("distance", "match_series", "match_date")
-    return matches.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+    session = Window.partitionBy("series", "trade_date")
+    place = F.row_number().over(session.orderBy("distance", "match_series", "match_date"))
+    return matches.withColumn("place", place).where(F.col("place") <= places)
 
 
 def _probes_for_recall(
@@ -135,7 +137,9 @@ def _probes_for_recall(
     return int(np.quantile(ranks, recall, method="higher"))
 
 
-def _cell_columns(sessions: DataFrame, pivots: pd.DataFrame, n_probes: int) -> tuple[Column, Column]:
+def _cell_columns(
+    sessions: DataFrame, pivots: pd.DataFrame, n_probes: int
+) -> tuple[Column, Column]:
     """A session's home cell, and the array of cells that it searches."""
     context = sessions.sparkSession.sparkContext
     shared = context.broadcast((pivots["draw"].to_numpy(), _shapes(pivots["closes"])))
@@ -155,7 +159,7 @@ def _cell_columns(sessions: DataFrame, pivots: pd.DataFrame, n_probes: int) -> t
 
 
 def _in_tiles(probes: DataFrame, members: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
-    """Cut a cell's members into shards and its probes into chunks, and pair every shard and chunk."""
+    """Cut a cell's members into shards and its probes into chunks; each chunk meets each shard."""
     probes, members = materialize(probes), materialize(members)
     both = probes.selectExpr("cell", "true AS is_probe").union(members.selectExpr("cell", "false"))
     layout = materialize(

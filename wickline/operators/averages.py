@@ -45,7 +45,7 @@ def with_vwap(bars: DataFrame, length: int = VWAP_BARS, price: str = "ha_close")
 def with_moving_averages(
     bars: DataFrame, interval: int = INTERVAL, price: str = "ha_close"
 ) -> DataFrame:
-    """Add ``sma_partial`` over up to ``interval + 1`` bars and ``sma`` over exactly ``interval``."""
+    """Add ``sma`` over exactly ``interval`` bars, and ``sma_partial`` over up to one more."""
     return add_frames(
         bars, partial_sma_frames(interval + 1, price), strict_sma_frames(interval, price)
     )

@@ -97,7 +97,8 @@ def macd_round_trips(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
             F.min("ts").alias("ts"),
         )
     )
-    earlier_legs = Window.partitionBy(*trip).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    by_leg = Window.partitionBy(*trip).orderBy("ts")
+    earlier_legs = by_leg.rowsBetween(Window.unboundedPreceding, -1)
     across_legs = F.max("peak").over(earlier_legs) - F.col("trough")
     entry, leave = earliest("entry_price"), latest("exit_price")
     return (
@@ -123,10 +124,10 @@ def interval_sweep(bars: DataFrame, spans: Sequence[int] = SWEEP_SPANS) -> DataF
         *(F.count(f"earned_{span}").alias(f"held_{span}") for span in spans),
         *(sum_or_zero(f"earned_{span}").alias(f"profit_{span}") for span in spans),
     )
-    best = _best_span({span: {"profit": F.col(f"profit_{span}")} for span in spans})
     results = {
         span: {"n_held": F.col(f"held_{span}"), "profit": F.col(f"profit_{span}")} for span in spans
     }
+    best = _best_span(results, by="profit")
     return (
         totals.select("series", best["span"].alias("best_span"), _one_row_each("span", results))
         .withColumn("is_best", F.col("span") == F.col("best_span"))
@@ -160,9 +161,8 @@ def walk_forward_interval(
         for span in spans
     }
     return (
-        weekly.withColumns(
-            {"best": _best_span(choices), "first_week": F.min("held_from").over(by_week)}
-        )
+        weekly.withColumn("best", _best_span(choices, by="train_profit"))
+        .withColumn("first_week", F.min("held_from").over(by_week))
         .where("week_start > first_week")
         .selectExpr(
             "series",
@@ -178,27 +178,25 @@ def walk_forward_interval(
 def _positions(bars: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Priced bars with ``earned_<span>``: the move to the next close where the bar is held."""
     following = {f"next_{name}": F.lead(name).over(SERIES.window) for name in ("ts", "close")}
-    rows = with_histograms(add_frames(SERIES.split(priced(bars)), Frames(following, after=1)), spans)
+    rows = add_frames(SERIES.split(priced(bars)), Frames(following, after=1))
     move = F.col("next_close") - F.col("close")
-    return rows.withColumns(
+    return with_histograms(rows, spans).withColumns(
         {f"earned_{n}": F.when(macd_lean(f"macd_hist_{n}") == "bullish", move) for n in spans}
     )
 
 
-def _best_span(choices: dict[int, dict[str, Column]]) -> Column:
-    """The ``span`` and fields of the choice with the greatest first field; ties go to the least."""
-    return F.greatest(
-        F.lit(None),
-        *(
-            F.struct(
-                next(iter(fields.values())).alias("score"),
-                F.lit(-span).alias("preference"),
-                F.lit(span).alias("span"),
-                *(value.alias(name) for name, value in fields.items()),
-            )
-            for span, fields in choices.items()
-        ),
+def _best_span(choices: dict[int, dict[str, Column]], by: str) -> Column:
+    """The ``span`` and fields of the greatest choice ``by`` a field; ties go to the least span."""
+    ranked = (
+        F.struct(
+            fields[by].alias("score"),
+            F.lit(-span).alias("preference"),
+            F.lit(span).alias("span"),
+            *(value.alias(name) for name, value in fields.items()),
+        )
+        for span, fields in choices.items()
     )
+    return F.array_max(F.array(*ranked))
 
 
 def _one_row_each(key: str, cases: dict[int, dict[str, Column]]) -> Column:

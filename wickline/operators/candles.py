@@ -19,7 +19,7 @@ def candle_frames() -> Frames:
 
 
 def with_heikin_ashi(bars: DataFrame) -> DataFrame:
-    """Add the indicator table's smoothed candle as ``ha_open``, ``ha_high``, ``ha_low``, ``ha_close``.
+    """Add the indicator table's smoothed candle as the four ``HA_PRICES``.
 
     The open is the mean of the previous bar's *traded* open and smoothed close, or the bar's own
     open where that is unknown. ``with_recursive_heikin_ashi`` is the textbook form.
@@ -46,7 +46,7 @@ def as_smoothed_candles(candles: DataFrame) -> DataFrame:
 def with_volume_direction(
     candles: DataFrame, opened: str = "ha_open", closed: str = "ha_close"
 ) -> DataFrame:
-    """Add ``volume_direction``, which colours volume: ``'up'`` unless the candle fell or is null."""
+    """Add ``volume_direction``, the volume's colour: ``'up'`` unless the candle fell or is null."""
     return candles.withColumn("volume_direction", up_or_down(F.col(closed) >= F.col(opened)))
 
 

@@ -119,7 +119,8 @@ def max_pain(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 def implied_volatility(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """``iv``, the Black-Scholes volatility of each unexpired option bar, or null if there is none.
 
-    The ``spot`` is the close of the underlying's bar at the same time; bars without one are dropped.
+    The ``spot`` is the close of the underlying's bar at the same time; bars without one are
+    dropped.
     """
     traded = bars.where("close > 0")
     contracts = chain_members(instruments).where(is_finite("strike") & (F.col("strike") > 0))
@@ -131,7 +132,9 @@ def implied_volatility(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
     @F.pandas_udf("double")
-    def solve(premium: pd.Series, spot: pd.Series, strike: pd.Series, years: pd.Series) -> pd.Series:
+    def solve(
+        premium: pd.Series, spot: pd.Series, strike: pd.Series, years: pd.Series
+    ) -> pd.Series:
         arrays = (column.to_numpy() for column in (premium, spot, strike, years))
         return pd.Series(black_scholes.implied_volatility(*arrays))
 

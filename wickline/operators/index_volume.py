@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.prepare import of_type
+from wickline.plans.lookup import join_lookup
 from wickline.schemas import CONSTITUENT, INDEX
 
 
@@ -21,14 +22,18 @@ def index_bars_with_volume(bars: DataFrame) -> DataFrame:
 
     Every index gets the same total. An index bar at a time without constituents is dropped.
     """
-    joined = _one_type(bars, INDEX).drop("volume").join(constituent_volume(bars), "ts")
+    joined = join_lookup(_one_type(bars, INDEX).drop("volume"), constituent_volume(bars), ["ts"])
     return joined.select(*bars.columns, "n_constituents")
 
 
-def merge_index_bars(bars: DataFrame) -> DataFrame:
-    """Prepared bars in which the index bars carry their constituents' volume."""
-    others = bars.where(F.col("instrument_type") != INDEX)
-    return others.unionByName(index_bars_with_volume(bars).drop("n_constituents"))
+def merge_index_bars(bars: DataFrame, indexes: DataFrame | None = None) -> DataFrame:
+    """Prepared bars in which the index bars carry their constituents' volume.
+
+    ``indexes`` can supply their ``index_bars_with_volume`` if those are already computed.
+    """
+    if indexes is None:
+        indexes = index_bars_with_volume(bars)
+    return bars.where(F.col("instrument_type") != INDEX).unionByName(indexes.select(*bars.columns))
 
 
 def _one_type(bars: DataFrame, instrument_type: str) -> DataFrame:

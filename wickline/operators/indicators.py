@@ -17,6 +17,8 @@ from wickline.plans.scratch import materialize
 from wickline.plans.timeline import SERIES, Frames, Timeline, add_frames, latest_rows
 from wickline.schemas import BAR_KEY, OPTIONS, SIZES
 
+MARKET_COLUMNS = ("ts_index", "adr_ema")
+
 INDICATOR_COLUMNS = (
     "ts",
     "series",
@@ -30,8 +32,7 @@ INDICATOR_COLUMNS = (
     "volume",
     "bar_index",
     *MACD_COLUMNS,
-    "ts_index",
-    "adr_ema",
+    *MARKET_COLUMNS,
 )
 
 _CARRIED_COLUMNS = (
@@ -41,13 +42,12 @@ _CARRIED_COLUMNS = (
     "volume",
     "bar_index",
     *MACD_STATE,
-    "ts_index",
-    "adr_ema",
+    *MARKET_COLUMNS,
 )
 
 
 def candles_with_vwap(bars: DataFrame) -> DataFrame:
-    """The table's first stage alone: smoothed candles and VWAP, with options marked ``is_option``."""
+    """The table's first stage alone: smoothed candles and VWAP, and the flag ``is_option``."""
     merged = materialize(merge_index_bars(bars))
     return add_frames(with_smoothed_close(merged), candle_frames(), vwap_frames()).select(
         *BAR_KEY,
@@ -68,51 +68,67 @@ def indicator_table(
     Index bars carry their constituents' volume and vanish at times without constituents.
     ``extra`` frames over ``ha_close`` are computed in the same pass and add their columns.
     """
-    return indicator_rows(bars, interval, extra=extra).drop("traded_open")
+    merged = materialize(merge_index_bars(bars))
+    own = series_indicators(merged, interval, extra=extra)
+    rows = join_market_series(own, materialize(market_indicators(merged, interval)))
+    return rows.select(*INDICATOR_COLUMNS, *(name for frame in extra for name in frame.columns))
 
 
-def indicator_rows(
-    bars: DataFrame,
+def series_indicators(
+    merged: DataFrame,
     interval: int = INTERVAL,
     *,
     carried: DataFrame | None = None,
     extra: Sequence[Frames] = (),
 ) -> DataFrame:
-    """The indicator table plus ``traded_open``, which makes its rows enough to continue from.
+    """The table's columns that depend on one series only, for rows of ``merge_index_bars``.
 
-    ``carried`` is the ``carry_over`` of all such rows that precede ``bars``.
+    With the further column ``traded_open``, finished rows are enough to continue a series from:
+    ``carried`` is the ``carry_over`` of those that precede each series' bars.
     """
-    frames = [*table_frames(interval), *extra]
-    history = series_start = market_start = None
-    if carried is not None:
-        history = carried.selectExpr(*BAR_KEY, "traded_open AS open", "close AS ha_close", "volume")
-        series_start, market_start = macd_state(carried), sentiment_state(carried)
-
-    merged = materialize(merge_index_bars(bars))
-    sentiment = smooth_ratio(flow_ratio(merged, history), interval, market_start)
-    market = materialize(sentiment.select("ts", "ts_index", "adr_ema"))
-
+    frames = [*_table_frames(interval), *extra]
     blocks = SERIES.split(with_smoothed_close(merged))
-    rows = with_macd(add_frames(blocks, *frames, history=history), interval, start=series_start)
-    rows = as_smoothed_candles(rows.withColumn("traded_open", F.col("open")))
-    return join_market_series(rows, market).select(
-        *INDICATOR_COLUMNS, *(name for frame in extra for name in frame.columns), "traded_open"
+    framed = add_frames(blocks, *frames, history=_as_bars(carried))
+    rows = with_macd(framed, interval, start=None if carried is None else macd_state(carried))
+    return as_smoothed_candles(rows.withColumn("traded_open", F.col("open"))).select(
+        *(name for name in INDICATOR_COLUMNS if name not in MARKET_COLUMNS),
+        *(name for frame in extra for name in frame.columns),
+        "traded_open",
     )
 
 
+def market_indicators(
+    merged: DataFrame, interval: int = INTERVAL, carried: DataFrame | None = None
+) -> DataFrame:
+    """The ``MARKET_COLUMNS`` for every ``ts`` of the rows of ``merge_index_bars``.
+
+    ``carried`` is the ``carry_over`` of the finished rows at all earlier times.
+    """
+    start = None if carried is None else sentiment_state(carried)
+    ratios = flow_ratio(merged, _as_bars(carried))
+    return smooth_ratio(ratios, interval, start).select("ts", *MARKET_COLUMNS)
+
+
 def carry_over(rows: DataFrame, interval: int = INTERVAL) -> DataFrame:
-    """The few of the ``indicator_rows`` that later bars depend on.
+    """The few finished rows of the table, with ``traded_open``, that later bars depend on.
 
     Those are each series' last rows, as far back as a frame reaches. Rows with and without averages
     are counted apart, so the latest averages survive any stretch of bars without prices. An earlier
     carry-over may stand in for the rows that it was taken from.
     """
-    reach = max(frame.before for frame in table_frames(interval))
+    reach = max(frame.before for frame in _table_frames(interval))
     marked = rows.select(*_CARRIED_COLUMNS, F.isnull("ema_fast").alias("_unpriced"))
     return latest_rows(marked, reach, Timeline(("series", "_unpriced"))).select(*_CARRIED_COLUMNS)
 
 
-def table_frames(interval: int) -> list[Frames]:
+def _as_bars(carried: DataFrame | None) -> DataFrame | None:
+    """Finished rows turned back into the inputs that frames look at."""
+    if carried is None:
+        return None
+    return carried.selectExpr(*BAR_KEY, "traded_open AS open", "close AS ha_close", "volume")
+
+
+def _table_frames(interval: int) -> list[Frames]:
     """The table's frames hold the current bar and ``interval`` more."""
     if interval < 2:
         raise ValueError(f"the interval must be at least 2, not {interval}")

@@ -72,7 +72,9 @@ def macd_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_histograms(bars: DataFrame, intervals: Sequence[int], price: str = "ha_close") -> DataFrame:
+def with_histograms(
+    bars: DataFrame, intervals: Sequence[int], price: str = "ha_close"
+) -> DataFrame:
     """Add ``macd_hist_<interval>`` for several intervals, sharing one pass and its averages."""
     blended = [n for n in intervals if SIGNAL_SPAN not in (n, 2 * n)]
     spans = sorted({SIGNAL_SPAN, *blended, *(2 * n for n in blended)})
@@ -84,7 +86,7 @@ def with_histograms(bars: DataFrame, intervals: Sequence[int], price: str = "ha_
 
     for n in sorted(set(intervals) - set(blended)):
         own_pass = with_macd(bars, n, price)
-        bars = materialize(own_pass.select(*bars.columns, F.col("macd_hist").alias(f"macd_hist_{n}")))
+        bars = materialize(own_pass.selectExpr(*bars.columns, f"macd_hist AS macd_hist_{n}"))
     histograms = {f"macd_hist_{n}": histogram(n) for n in blended}
     return add_averages(bars, averages).withColumns(histograms).drop(*averages)
 
@@ -115,8 +117,8 @@ def estimate_latest_macd(
     def advance(state: Column, price: Column) -> Column:
         ema_fast = price * fast.weight + state["ema_fast"] * fast.decay
         ema_slow = price * slow.weight + state["ema_slow"] * slow.decay
-        line = ema_fast - ema_slow
-        return _state(ema_fast, ema_slow, line * signal.weight + state["macd_signal"] * signal.decay)
+        macd_signal = (ema_fast - ema_slow) * signal.weight + state["macd_signal"] * signal.decay
+        return _state(ema_fast, ema_slow, macd_signal)
 
     first = F.col("prices")[0]
     latest = (

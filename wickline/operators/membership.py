@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.prices import is_finite
-from wickline.operators.prepare import of_type, with_listing, with_trade_date
+from wickline.operators.prepare import of_type, with_listing, with_series, with_trade_date
 from wickline.operators.rollups import daily_returns
 from wickline.plans.scratch import materialize
 from wickline.schemas import BAR_KEY, CONSTITUENT, INDEX
@@ -13,12 +13,13 @@ from wickline.schemas import BAR_KEY, CONSTITUENT, INDEX
 def index_volume_by_membership(
     bars: DataFrame, instruments: DataFrame, index_members: DataFrame
 ) -> DataFrame:
-    """Per listed index bar: its members that day, those with a bar at its time, and their volume."""
-    indexes = materialize(
-        with_trade_date(with_listing(of_type(bars, INDEX), instruments, "instrument_id")).selectExpr(
-            *BAR_KEY, "trade_date", "instrument_id AS index_id"
-        )
-    )
+    """Per listed index bar: the day's members, those with a bar at its time, and their volume."""
+
+    def identified(instrument_type: str, id_name: str) -> DataFrame:
+        listed = with_listing(of_type(bars, instrument_type), instruments, "instrument_id")
+        return with_trade_date(listed).withColumnRenamed("instrument_id", id_name)
+
+    indexes = materialize(identified(INDEX, "index_id").select(*BAR_KEY, "trade_date", "index_id"))
     members = materialize(
         _days_in_force(index_members, indexes)
         .select("index_id", "member_id", "trade_date")
@@ -26,8 +27,7 @@ def index_volume_by_membership(
     )
     sizes = members.groupBy("index_id", "trade_date").agg(F.count("*").alias("n_members"))
     reports = (
-        with_trade_date(with_listing(of_type(bars, CONSTITUENT), instruments, "instrument_id"))
-        .withColumnRenamed("instrument_id", "member_id")
+        identified(CONSTITUENT, "member_id")
         .join(members, ["member_id", "trade_date"])
         .groupBy("index_id", "ts")
         .agg(F.count("*").alias("n_reporting"), F.sum("volume").alias("volume"))
@@ -48,14 +48,10 @@ def index_contribution(
     Where periods overlap, the weight that took effect last wins, then the largest.
     """
     daily = daily_returns(of_type(bars, CONSTITUENT)).where(F.isnotnull("log_return"))
-    returns = materialize(
-        with_listing(
-            daily.withColumn("instrument_type", F.lit(CONSTITUENT)),
-            instruments.withColumnRenamed("instrument_id", "member_id").fillna({"sector": "unknown"}),
-            "member_id",
-            "sector",
-        ).drop("series", "instrument_type")
+    listed = with_series(of_type(instruments, CONSTITUENT)).selectExpr(
+        "series", "instrument_id AS member_id", "coalesce(sector, 'unknown') AS sector"
     )
+    returns = materialize(daily.join(listed, "series").drop("series"))
     weights = (
         _days_in_force(index_members.where(is_finite("weight")), returns)
         .groupBy("index_id", "member_id", "trade_date")
@@ -77,7 +73,7 @@ def _days_in_force(index_members: DataFrame, dated: DataFrame) -> DataFrame:
 
     This turns a join on a date range into a join on a date.
     """
-    span = dated.agg(F.struct(F.min("trade_date").alias("first"), F.max("trade_date").alias("last")))
+    span = dated.selectExpr("struct(min(trade_date) AS first, max(trade_date) AS last)")
     return (
         index_members.withColumn("span", span.scalar())
         .withColumns(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import whole_second_or_null
 from wickline.functions.prices import finite_or_null, is_finite
+from wickline.plans.lookup import join_lookup
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import SERIES, Frames, add_frames
 from wickline.schemas import BAR_KEY, BAR_SCHEMA, BAR_VALUES, PRICES, require_columns
@@ -34,7 +35,6 @@ def with_failed_rules(raw: DataFrame) -> DataFrame:
     require_columns(raw, BAR_SCHEMA.names, "the bars")
     key = ["_second", "symbol", "instrument_type"]
     keyed = raw.withColumn("_second", whole_second_or_null())
-    # As a written table, the repeated keys are either broadcast or open to Spark's skew join.
     repeated = materialize(
         keyed.dropna(subset=list(_RAW_KEY))
         .groupBy(*key)
@@ -53,10 +53,12 @@ def with_failed_rules(raw: DataFrame) -> DataFrame:
         "bad_range": reduce(and_, map(is_finite, PRICES)) & outside,
         "missing_volume": F.isnull("volume"),
         "negative_size": F.expr("volume < 0 OR open_interest < 0"),
-        "repeated_key": F.col("_is_repeated") & F.isnotnull("ts"),
+        "repeated_key": F.col("_is_repeated"),
     }
-    failed = F.array_compact(F.array(*(F.when(broken[rule], rule) for rule in RULES)))
-    return keyed.join(repeated, key, "left").select(*raw.columns, failed.alias("failed_rules"))
+    names = F.concat_ws(",", *(F.when(broken[rule], rule) for rule in RULES))
+    failed = F.when(names != "", F.split(names, ",")).otherwise(F.array())
+    flagged = join_lookup(keyed, repeated, key, "left")
+    return flagged.select(*raw.columns, failed.alias("failed_rules"))
 
 
 def rule_report(checked: DataFrame) -> DataFrame:
@@ -90,18 +92,18 @@ def distinct_bars(raw: DataFrame) -> DataFrame:
     """
     require_columns(raw, BAR_SCHEMA.names, "the bars")
     tidied = {"ts": whole_second_or_null(), **{name: finite_or_null(name) for name in PRICES}}
-    salt = F.pmod(F.xxhash64(*BAR_VALUES), _VERSION_SALTS)
     versions = materialize(
         raw.withColumns(tidied).groupBy(*BAR_SCHEMA.names).agg(F.count("*").alias("n_copies"))
-    ).withColumn("_group", F.struct(*_RAW_KEY, salt.alias("salt")))
+    ).withColumn("salt", F.pmod(F.xxhash64(*BAR_VALUES), _VERSION_SALTS))
+    salted_key = [*_RAW_KEY, "salt"]
     contested = materialize(
-        versions.groupBy(*_RAW_KEY, salt.alias("salt"))
+        versions.groupBy(*salted_key)
         .count()
-        .withColumn("n_versions", F.sum("count").over(Window.partitionBy(*_RAW_KEY)))
+        .select(*salted_key, F.sum("count").over(Window.partitionBy(*_RAW_KEY)).alias("n_versions"))
         .where("n_versions > 1")
-        .select(F.struct(*_RAW_KEY, "salt").alias("_group"), "n_versions")
     )
-    return versions.join(contested, "_group", "left").drop("_group").fillna({"n_versions": 1})
+    counted = join_lookup(versions, contested, salted_key, "left")
+    return counted.drop("salt").fillna({"n_versions": 1})
 
 
 def price_spikes(bars: DataFrame, reach: int = 7, threshold: float = 10.0) -> DataFrame:
@@ -109,16 +111,21 @@ def price_spikes(bars: DataFrame, reach: int = 7, threshold: float = 10.0) -> Da
 
     A neighbourhood is the bar and the ``reach`` bars with a close on each side, and must be whole.
     """
-    around = F.collect_list("close").over(SERIES.window.rowsBetween(-reach, reach))
-    neighbourhood = Frames({"closes": F.sort_array(around)}, before=reach, after=reach)
-    closes = [F.get("closes", position) for position in range(2 * reach + 1)]
-    median = closes[reach]
-    # The median distance is the least one that covers reach + 1 neighbouring sorted closes.
-    spans = zip(closes[: reach + 1], closes[reach:])
-    mad = F.least(*(F.greatest(median - low, high - median) for low, high in spans))
+    offsets = range(-reach, reach + 1)
+    around = {f"close_{reach + n}": F.lead("close", n).over(SERIES.window) for n in offsets}
+    # Spark sorts an array much faster if it knows that no element is null.
+    closes = [F.coalesce(name, F.lit(0.0)) for name in around]
+
+    def median_of(values: list[Column]) -> Column:
+        # Unlike a plain column, a generator's is not copied into every expression that uses it.
+        return F.explode(F.slice(F.sort_array(F.array(*values)), reach + 1, 1))
+
     return (
-        add_frames(bars.where(F.isnotnull("close")), neighbourhood)
-        .where(F.size("closes") == len(closes))
-        .select(*BAR_KEY, "close", median.alias("median_close"), mad.alias("mad"))
-        .where(f"mad > 0 AND abs(close - median_close) > double({threshold}) * mad")
+        add_frames(bars.where(F.isnotnull("close")), Frames(around, before=reach, after=reach))
+        .where(f"close_0 IS NOT NULL AND close_{2 * reach} IS NOT NULL")
+        .withColumn("median_close", median_of(closes))
+        .withColumn("mad", median_of([F.abs(close - F.col("median_close")) for close in closes]))
+        .where(F.expr("abs(close - median_close)") > threshold * F.col("mad"))
+        .where("mad > 0")
+        .select(*BAR_KEY, "close", "median_close", "mad")
     )

@@ -40,7 +40,8 @@ def resample(bars: DataFrame) -> DataFrame:
             for grain, start in starts.items()
         )
     )
-    return hours.select("*", F.inline(periods)).groupBy("series", "grain", "start_ts").agg(*_candle())
+    in_periods = hours.select("*", F.inline(periods))
+    return in_periods.groupBy("series", "grain", "start_ts").agg(*_candle())
 
 
 def daily_closes(bars: DataFrame, *also_by: str) -> DataFrame:
@@ -73,9 +74,8 @@ def average_daily_range(bars: DataFrame, days: int = INTERVAL) -> DataFrame:
         .groupBy("series", trade_date().alias("trade_date"))
         .agg(F.max("high").alias("day_high"), F.min("low").alias("day_low"))
         .withColumn("day_range", F.col("day_high") - F.col("day_low"))
-        .withColumns(
-            {"avg_daily_range": F.avg("day_range").over(recent), "n_days": F.count("*").over(recent)}
-        )
+        .withColumn("avg_daily_range", F.avg("day_range").over(recent))
+        .withColumn("n_days", F.count("*").over(recent))
     )
 
 
@@ -97,6 +97,7 @@ def volume_profile(bars: DataFrame, bins: int = 20, price: str = "ha_close") ->
     Volume is summed per distinct price first, so a month's window holds price levels, not bars.
     """
     month = Window.partitionBy("series", "month_start")
+    busiest_first = month.orderBy(F.desc("volume"), "price_bin")
     lo, hi = F.col("lo"), F.col("hi")
     level = F.floor(F.try_divide(bins * (F.col(price) - lo), hi - lo))
     price_bin = F.least(F.coalesce(level, F.lit(0)), F.lit(bins - 1)).cast("int")
@@ -114,7 +115,7 @@ def volume_profile(bars: DataFrame, bins: int = 20, price: str = "ha_close") ->
             (lo + F.col("price_bin") * (hi - lo) / bins).alias("bin_low"),
             "volume",
             (F.col("volume") / F.sum("volume").over(month)).alias("volume_share"),
-            (F.row_number().over(month.orderBy(F.desc("volume"), "price_bin")) == 1).alias("is_peak"),
+            (F.row_number().over(busiest_first) == 1).alias("is_peak"),
         )
     )
 

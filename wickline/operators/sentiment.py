@@ -75,5 +75,5 @@ def sentiment_state(rows: DataFrame) -> DataFrame:
 
 
 def with_own_sentiment(rows: DataFrame, span: int = INTERVAL) -> DataFrame:
-    """Add ``adr_ema`` smoothed over each series' own bars, to rows that have the market's ``adr``."""
+    """To rows with the market's ``adr``, add ``adr_ema`` smoothed over each series' own bars."""
     return add_averages(rows, {"adr_ema": Average.of_span("adr", span)})

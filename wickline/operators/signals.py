@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wickline.functions.aggregates import earliest, latest
 from wickline.functions.clock import trade_date
 from wickline.functions.prices import zone_of
-from wickline.operators.averages import INTERVAL, partial_sma_frames, vwap_frames
+from wickline.operators.averages import INTERVAL
 from wickline.operators.candles import with_heikin_ashi, with_volume_direction
 from wickline.operators.index_volume import merge_index_bars
+from wickline.operators.indicators import series_indicators
 from wickline.operators.macd import with_macd
 from wickline.operators.prepare import priced, with_smoothed_close
 from wickline.operators.rollups import by_day
@@ -38,7 +39,8 @@ def macd_crossovers(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
     )
     values = ("close", "macd", "macd_hist")
     runs = collapse_runs(decided, "direction", {name: Total(earliest, name) for name in values})
-    return runs.where("NOT opens_series").selectExpr("series", "start_ts AS ts", "direction", *values)
+    crossings = runs.where("NOT opens_series")
+    return crossings.selectExpr("series", "start_ts AS ts", "direction", *values)
 
 
 def rsi_zone_episodes(bars: DataFrame, length: int = INTERVAL) -> DataFrame:
@@ -64,7 +66,7 @@ def rsi_alerts(
     frames = Frames({"rsi": rsi, "prev_rsi": F.lag(rsi).over(SERIES.window)}, before=length + 1)
     zoned = with_rsi_zone(add_frames(with_smoothed_close(bars), frames, history=history))
     entered = ~F.equal_null("rsi_zone", zone_of(F.col("prev_rsi")))
-    return zoned.where(entered & (F.col("rsi_zone") != "neutral")).select(*BAR_KEY, "rsi_zone", "rsi")
+    return zoned.where(entered).where("rsi_zone <> 'neutral'").select(*BAR_KEY, "rsi_zone", "rsi")
 
 
 def candle_trend_runs(bars: DataFrame) -> DataFrame:
@@ -87,7 +89,8 @@ def candle_trend_runs(bars: DataFrame) -> DataFrame:
 def rsi_divergence(bars: DataFrame, shoulder: int = 3, length: int = INTERVAL) -> DataFrame:
     """Lower troughs with a higher RSI (bullish) and higher peaks with a lower RSI (bearish).
 
-    A trough or peak lies strictly beyond the ``shoulder`` bars on each side, which all have a price.
+    A trough or peak lies strictly beyond the ``shoulder`` bars on each side, which all have a
+    price.
     """
     price = F.col("ha_close")
     offsets = [offset for offset in range(-shoulder, shoulder + 1) if offset]
@@ -105,9 +108,8 @@ def rsi_divergence(bars: DataFrame, shoulder: int = 3, length: int = INTERVAL) -
     return (
         add_frames(extremes, Frames(previous, before=1), timeline=same_kind)
         .where(f"sign * (ha_close - prev_ha_close) < 0 AND sign * (rsi - prev_rsi) > {RSI_NOISE}")
-        .selectExpr(
-            *BAR_KEY, "if(sign > 0, 'bullish', 'bearish') AS direction", "ha_close", "rsi", *previous
-        )
+        .withColumn("direction", F.expr("if(sign > 0, 'bullish', 'bearish')"))
+        .select(*BAR_KEY, "direction", "ha_close", "rsi", *previous)
     )
 
 
@@ -117,16 +119,12 @@ def indicator_screener(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
     The four are the smoothed close against VWAP and SMA, the MACD line and its histogram. A series
     ``is_new_pick`` on the day on which all four first agree.
     """
-    merged = with_smoothed_close(merge_index_bars(bars)).select(*BAR_KEY, "ha_close", "volume")
-    blocks = SERIES.split(materialize(merged))
-    rows = with_macd(add_frames(blocks, vwap_frames(), partial_sma_frames(interval + 1)), interval)
-
     values = ("close", "vwap", "sma_partial", "macd", "macd_hist")
     margins = ("close - vwap", "close - sma_partial", "macd", "macd_hist")
     n_bullish = sum(F.when(F.expr(margin) > PRICE_NOISE, 1).otherwise(0) for margin in margins)
     all_agree = F.lit(len(margins))
     return (
-        rows.withColumnRenamed("ha_close", "close")
+        series_indicators(materialize(merge_index_bars(bars)), interval)
         .where(F.isnotnull("close"))
         .groupBy("series", trade_date().alias("trade_date"))
         .agg(F.max("ts").alias("ts"), *(latest(name).alias(name) for name in values))

@@ -1,15 +1,15 @@
-"""Swing points, and the chart patterns that they form."""
+"""Swing points: a series' alternating peaks and troughs."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import EPOCH, seconds_between, wall_time
+from wickline.functions.clock import from_epoch_seconds, to_epoch_seconds
 from wickline.functions.zigzag import Zigzag
 from wickline.operators.prepare import with_smoothed_close
 from wickline.plans.scratch import materialize
-from wickline.plans.timeline import BLOCK, SERIES, Frames, add_frames
+from wickline.plans.timeline import BLOCK, SERIES
 
 _CANDIDATE = "struct<rising: boolean, price: double, time: bigint>"
 _GATE = f"struct<rising: boolean, price: double, leaves: {_CANDIDATE}>"
@@ -17,29 +17,29 @@ _SWING = "struct<is_peak: boolean, price: double, time: bigint, confirmed_time:
 
 
 def swing_points(bars: DataFrame, reversal_parts: int = 50) -> DataFrame:
-    """Alternating peaks and troughs of the positive smoothed closes of prepared bars.
+    """The confirmed peaks and troughs of the positive smoothed closes of prepared bars.
 
-    A point is confirmed by a reversal of one part in ``reversal_parts``, so 2% by default. Each week
-    of a series is summed up in a few gates, a walk over the gates finds the candidate that every
-    week inherits, and then the weeks are scanned independently.
+    A point is confirmed by a reversal of one part in ``reversal_parts``, so 2% by default. Each
+    week of a series is summed up in a few gates, a walk over the gates finds the candidate that
+    every week inherits, and then the weeks are scanned independently.
     """
     rule = Zigzag(reversal_parts)
-    gates_of = _per_row(rule.gates, f"array<{_GATE}>")
-    inherited = _per_row(rule.inherited, f"array<{_CANDIDATE}>")
-    swings_of = _per_row(rule.swings, f"array<{_SWING}>")
+    gates_of = _on_arrays(rule.gates, f"array<{_GATE}>")
+    inherited = _on_arrays(rule.inherited, f"array<{_CANDIDATE}>")
+    swings_of = _on_arrays(rule.swings, f"array<{_SWING}>")
 
-    time = seconds_between(wall_time(EPOCH), F.col("ts")).alias("time")
+    point = F.struct(to_epoch_seconds("ts").alias("time"), "ha_close")
     weeks = materialize(
         SERIES.split(with_smoothed_close(bars).where("ha_close > 0"))
         .groupBy(BLOCK, "series")
-        .agg(F.sort_array(F.collect_list(F.struct(time, "ha_close"))).alias("bars"))
-        .selectExpr(BLOCK, "series", "bars.ha_close AS prices", "bars.time AS times")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .selectExpr(BLOCK, "series", "points.ha_close AS prices", "points.time AS times")
         .withColumn("gates", gates_of("prices", "times"))
     )
     candidates = (
         weeks.groupBy("series")
         .agg(F.sort_array(F.collect_list(F.struct(BLOCK, "gates"))).alias("weeks"))
-        .select("series", F.col("weeks")[BLOCK].alias(BLOCK), inherited("weeks.gates").alias("start"))
+        .withColumns({BLOCK: F.col("weeks")[BLOCK], "start": inherited("weeks.gates")})
         .select("series", F.inline(F.arrays_zip(BLOCK, "start")))
     )
     return (
@@ -47,104 +47,14 @@ def swing_points(bars: DataFrame, reversal_parts: int = 50) -> DataFrame:
         .select("series", F.inline(swings_of("start", "prices", "times")))
         .select(
             "series",
-            _as_wall_time("time").alias("ts"),
+            from_epoch_seconds("time").alias("ts"),
             F.when(F.col("is_peak"), "peak").otherwise("trough").alias("kind"),
             F.col("price").alias("ha_close"),
-            _as_wall_time("confirmed_time").alias("confirmed_ts"),
+            from_epoch_seconds("confirmed_time").alias("confirmed_ts"),
         )
     )
 
 
-def chart_patterns(points: DataFrame, tolerance: float = 0.15) -> DataFrame:
-    """Classic formations among consecutive ``swing_points``, one row per formation.
-
-    Two points are level if they differ by at most ``tolerance`` times the formation's ``height``.
-    ``bias`` is the move that the formation is said to announce, once the price passes
-    ``breakout_level``. Nothing after ``confirmed_ts`` is used, so a formation can be traded from then.
-
-    * ``double_top``, ``double_bottom``: two level extremes, reached from beyond the valley between.
-    * ``head_and_shoulders`` and its ``inverse_``: a middle extreme beyond two level ones, over a level
-      neckline.
-    * ``ascending_``, ``descending_``, ``symmetrical_triangle``: five points whose lows rise, highs
-      fall or both, any other side being level.
-    """
-    recent = F.collect_list(F.struct("ts", "ha_close")).over(SERIES.window.rowsBetween(-4, 0))
-    rows = add_frames(materialize(points), Frames({"recent": F.reverse(recent)}, before=4))
-
-    # Prices count back from the latest point, mirrored where needed so that it is a peak.
-    at_peak = F.col("kind") == "peak"
-    mirror = F.when(at_peak, 1).otherwise(-1)
-    rows = rows.withColumns({f"p{n}": F.get("recent", n)["ha_close"] * mirror for n in range(5)})
-    p0, p1, p2, p3, p4 = (F.col(f"p{n}") for n in range(5))
-
-    def either(if_peak: str, if_trough: str) -> Column:
-        return F.when(at_peak, if_peak).otherwise(if_trough)
-
-    def formation(fits: Column, name: Column, bias: Column, size: int, breakout: Column) -> Column:
-        found = F.struct(
-            name.alias("pattern"),
-            bias.alias("bias"),
-            F.get("recent", size - 1)["ts"].alias("start_ts"),
-            (breakout * mirror).alias("breakout_level"),
-            height(size).alias("height"),
-        )
-        return F.when(fits, found)
-
-    def height(size: int) -> Column:
-        prices = (p0, p1, p2, p3, p4)[:size]
-        return F.greatest(*prices) - F.least(*prices)
-
-    def level(one: Column, other: Column, size: int = 5) -> Column:
-        return F.abs(one - other) <= tolerance * height(size)
-
-    def above(one: Column, other: Column) -> Column:
-        return one - other > tolerance * height(5)
-
-    reversal, continuation = either("bearish", "bullish"), either("bullish", "bearish")
-    highs_level, highs_fall = level(p4, p2) & level(p2, p0), above(p4, p2) & above(p2, p0)
-    lows_level, lows_rise = level(p3, p1), above(p1, p3)
-    has_head = above(p2, p0) & above(p2, p4) & level(p0, p4)
-    formations = F.array(
-        formation(level(p0, p2, 3) & (p3 < p1), either("double_top", "double_bottom"), reversal, 3, p1),
-        formation(
-            has_head & lows_level,
-            either("head_and_shoulders", "inverse_head_and_shoulders"),
-            reversal,
-            5,
-            (p1 + p3) / 2,
-        ),
-        formation(
-            highs_level & lows_rise,
-            either("ascending_triangle", "descending_triangle"),
-            continuation,
-            5,
-            F.greatest(p0, p2, p4),
-        ),
-        formation(
-            highs_fall & lows_level,
-            either("descending_triangle", "ascending_triangle"),
-            reversal,
-            5,
-            F.least(p1, p3),
-        ),
-        formation(highs_fall & lows_rise, F.lit("symmetrical_triangle"), F.lit("neutral"), 5, p0),
-    )
-    return rows.select("*", F.inline(F.array_compact(formations))).selectExpr(
-        "series",
-        "pattern",
-        "bias",
-        "start_ts",
-        "ts AS end_ts",
-        "confirmed_ts",
-        "breakout_level",
-        "height",
-    )
-
-
-def _per_row(function: Callable, result_type: str) -> Callable[..., Column]:
+def _on_arrays(function: Callable, result_type: str) -> Callable[..., Column]:
     """A Python function over Arrow batches, for rows that each pack a week or more of a series."""
     return F.udf(lambda *values: function(*values), result_type, useArrow=True)
-
-
-def _as_wall_time(seconds: str) -> Column:
-    return wall_time(EPOCH) + F.col(seconds).cast("interval second")

@@ -36,9 +36,9 @@ def rejected_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def summarise_ticks(ticks: DataFrame, length: str = BAR_LENGTH) -> DataFrame:
-    """One bar per ``instrument_id`` and clock period of distinct, usable ticks; ``ts`` is its start.
+    """One bar per ``instrument_id`` and clock period of distinct, usable ticks.
 
-    Trades in the same microsecond are ordered by ``tick_id``.
+    ``ts`` is the period's start. Trades in the same microsecond are ordered by ``tick_id``.
     """
     trade = F.struct("ts", "tick_id", "price")
     interest = F.when(F.isnotnull("open_interest"), F.struct("ts", "tick_id", "open_interest"))

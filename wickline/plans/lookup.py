@@ -1,0 +1,20 @@
+"""Joining a large table to a smaller one on a key that may be hot."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Add the other columns of ``lookup`` to the rows with the same ``keys``; nulls match nulls.
+
+    Spark broadcasts the lookup if it measures small, and otherwise splits an oversized partition of
+    ``rows`` over many tasks. It forgoes that split when an aggregate or window next to the join
+    shares the join's partitioning, so the join runs on a key column that nothing else sees.
+    """
+    key = F.struct(*keys)
+    keyed = lookup.withColumn("_key", key).drop(*keys)
+    return rows.withColumn("_key", key).join(keyed, "_key", how).drop("_key")

@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.plans.lookup import join_lookup
 from wickline.plans.scratch import materialize
 
 # Histogram bins per doubling of a value's size. All doubles fit into about a million bins.
 _BINS_PER_OCTAVE = 256
 
 
-def add_count_before(
-    counts: DataFrame, order: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def add_count_before(counts: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``n_before``: the sum of the column ``n`` over a group's earlier rows in ``order``.
 
     The rows are cut into sorted ranges, so that only one total per range meets in a task.
@@ -50,7 +49,7 @@ def exact_median(rows: DataFrame, value: str, by: Sequence[str], name: str) -> D
         .select(*by, "_bin", "_total", F.col("n_before").alias("_below_bin"))
     )
     candidates = (
-        binned.join(middle_bins, [*by, "_bin"])
+        join_lookup(binned, middle_bins, [*by, "_bin"])
         .groupBy(*middle_bins.columns, value)
         .agg(F.count("*").alias("n"))
     )

@@ -134,7 +134,7 @@ def _cut_into_segments(
 def _summarise_segments(
     stepped: DataFrame, averages: Mapping[str, Average], timeline: Timeline
 ) -> DataFrame:
-    """Per segment: its counts, its first values and where each average would end if it began at 0."""
+    """Per segment: its counts, first values, and where each average would end if it began at 0."""
     return stepped.groupBy(BLOCK, *timeline.keys, "_segment").agg(
         F.count("*").alias("_rows"),
         F.count("_step").alias("_steps"),

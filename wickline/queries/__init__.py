@@ -4,6 +4,6 @@
 new folder under ``spark.checkpoint.dir``; call the functions in ``wickline.jobs`` and
 ``wickline.streaming`` to choose the place.
 
-Where plain SQL can state a result, the constant ``<NAME>_SQL`` beside the query does so, in DuckDB's
-dialect and without regard to scale. The tests hold each query to its statement.
+Where plain SQL can state a result, the constant ``<NAME>_SQL`` beside the query does so, in
+DuckDB's dialect and without regard to scale. The tests hold each query to its statement.
 """

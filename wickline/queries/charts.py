@@ -21,7 +21,7 @@ CHART_DATASET_SQL = sql.statement(sql.MARKET, sql.INDICATORS, sql.CHART)
 
 
 def day_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' trading days, with their first and last bar and the alternation that shades them."""
+    """Each series' days, with their first and last bar and the alternation that shades them."""
     return chart.day_sessions(inputs.market(spark, data_dir))
 
 
@@ -72,7 +72,8 @@ MACD_EXTENTS_SQL = sql.statement(
 
 def last_n_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 50 bars of every series, which is the chart's opening view."""
-    return chart.last_n_bars(inputs.market(spark, data_dir)).select(*BAR_KEY, "recency", *BAR_VALUES)
+    latest = chart.last_n_bars(inputs.market(spark, data_dir))
+    return latest.select(*BAR_KEY, "recency", *BAR_VALUES)
 
 
 LAST_N_BARS_SQL = sql.statement(

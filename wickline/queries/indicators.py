@@ -289,7 +289,7 @@ def pack_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PACK_SERIES_SQL = sql.statement(
     sql.MARKET,
-    "SELECT series, count(*) AS n_bars, list(c ORDER BY ts) AS ha_closes FROM market GROUP BY series",
+    "SELECT series, count(*) AS n_bars, list(c ORDER BY ts) AS ha_closes FROM market GROUP BY 1",
 )
 
 

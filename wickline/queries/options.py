@@ -72,7 +72,9 @@ def join_market_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.join_market_series(bars.select(*BAR_KEY), ratios)
 
 
-JOIN_MARKET_SERIES_SQL = _with_sentiment("SELECT series, ts, adr FROM merged JOIN ratios USING (ts)")
+JOIN_MARKET_SERIES_SQL = _with_sentiment(
+    "SELECT series, ts, adr FROM merged JOIN ratios USING (ts)"
+)
 
 
 def adr_ema_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,8 @@ CHAIN_SENTIMENT_SQL = sql.statement(
            coalesce(sum(volume) FILTER (instrument_type = 'PE' AND volume > 0), 0)
                / sum(volume) FILTER (instrument_type = 'CE' AND volume > 0) AS volume_ratio,
            coalesce(sum(open_interest) FILTER (instrument_type = 'PE' AND open_interest > 0), 0)
-               / sum(open_interest) FILTER (instrument_type = 'CE' AND open_interest > 0) AS oi_ratio
+               / sum(open_interest) FILTER (instrument_type = 'CE' AND open_interest > 0)
+               AS oi_ratio
     FROM flow JOIN listed USING (series, instrument_type)
     WHERE instrument_type IN ('CE', 'PE') AND underlying_id IS NOT NULL AND expiry IS NOT NULL
     GROUP BY underlying_id, expiry, ts
@@ -164,7 +167,8 @@ MAX_PAIN_SQL = sql.statement(
         WHERE instrument_type IN ('CE', 'PE') AND open_interest >= 0 AND isfinite(strike)
           AND underlying_id IS NOT NULL AND expiry IS NOT NULL
         GROUP BY ALL),
-    candidates AS (SELECT DISTINCT underlying_id, expiry, trade_date, strike AS pain_strike FROM held)
+    candidates AS (
+        SELECT DISTINCT underlying_id, expiry, trade_date, strike AS pain_strike FROM held)
     """,
     """
     SELECT underlying_id, expiry, trade_date, count(*) AS n_options, pain_strike,
@@ -185,6 +189,6 @@ def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_option_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chain's twenty bars that depart most from its normal volume, interest and price moves."""
+    """Each chain's twenty bars that depart most from its normal volume, interest and moves."""
     options = inputs.of_type(spark, data_dir, *OPTIONS)
     return option_activity.unusual_option_activity(options, inputs.instruments(spark, data_dir))

@@ -11,7 +11,9 @@ from wickline.queries import inputs
 from wickline.queries import sql_parts as sql
 from wickline.schemas import BAR_KEY, BAR_VALUES, CONSTITUENT, INDEX
 
-_DESCRIBED = f"series, ts, instrument_type, ts::DATE AS trade_date, {sql.VALUES}, close - open AS body"
+_DESCRIBED = (
+    f"series, ts, instrument_type, ts::DATE AS trade_date, {sql.VALUES}, close - open AS body"
+)
 _PREPARED = f"series, ts, instrument_type, {sql.VALUES}"
 _CANDLES_WITH_VWAP = sql.statement(
     sql.MARKET,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators import signals, swings
+from wickline.operators import patterns, signals, swings
 from wickline.queries import inputs
 from wickline.queries import sql_parts as sql
 
@@ -140,5 +140,5 @@ SWING_POINTS_SQL = sql.statement(
 
 
 def chart_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Double tops and bottoms, head-and-shoulders and triangles among every series' swing points."""
-    return swings.chart_patterns(swing_points(spark, data_dir))
+    """Double tops and bottoms, head-and-shoulders and triangles among the swing points."""
+    return patterns.chart_patterns(swing_points(spark, data_dir))

@@ -1,10 +1,10 @@
 """Common table expressions that the queries' SQL statements share."""
 
+from wickline.schemas import PRICES
+
 BY_SERIES = "PARTITION BY series ORDER BY ts"
 VALUES = "open, high, low, close, volume, open_interest"
-FINITE_PRICES = ", ".join(
-    f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in ("open", "high", "low", "close")
-)
+FINITE_PRICES = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in PRICES)
 RSI_ZONE = """CASE WHEN rsi > 70 THEN 'overbought' WHEN rsi < 30 THEN 'oversold'
     WHEN rsi IS NOT NULL THEN 'neutral' END"""
 
@@ -116,9 +116,11 @@ macd AS (
 
 FLOW = f"""flow AS (
     SELECT *,
-           CASE WHEN (instrument_type = 'PE' AND c > earlier) OR (instrument_type = 'CE' AND c < earlier)
+           CASE WHEN (instrument_type = 'PE' AND c > earlier)
+                  OR (instrument_type = 'CE' AND c < earlier)
                 THEN oi_volume_score ELSE 0 END AS bull,
-           CASE WHEN (instrument_type = 'PE' AND c < earlier) OR (instrument_type = 'CE' AND c > earlier)
+           CASE WHEN (instrument_type = 'PE' AND c < earlier)
+                  OR (instrument_type = 'CE' AND c > earlier)
                 THEN oi_volume_score ELSE 0 END AS bear
     FROM (SELECT *, lag(c) OVER ({BY_SERIES}) AS earlier,
                  CASE WHEN open_interest >= 0 AND volume >= 0
@@ -183,14 +185,15 @@ corrected AS (
 FIELDS = r"""split AS (
     SELECT file_name, line_no, list_transform(
                regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-               lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
+               lambda f: nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
            ) AS f
     FROM bar_lines),
 data_lines AS (
     SELECT * FROM split WHERE len(f) = 9 AND lower(f[1]) IS DISTINCT FROM 'timestamp'),
 fields AS (
     SELECT *,
-           regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) IS NOT NULL AS is_bigint,
+           regexp_full_match(text, '[+-]?\d+')
+               AND try_cast(text AS BIGINT) IS NOT NULL AS is_bigint,
            regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN') AS is_double,
            regexp_full_match(text, '\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?')
                AND try_strptime(replace(text[:19], 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NOT NULL

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from wickline.sources.filesystem import Folder
 
 _WHOLE = "all"
+_APPENDED = "appended"
 
 
 class Store:
@@ -71,12 +72,12 @@ class Store:
         return self.read(table, parts) if table in self else None
 
     def unused_paths(self) -> list[str]:
-        """Folders that were superseded or never committed, for a retention job to clean up.
+        """Old commits, and folders superseded or never committed, for a retention job to clean up.
 
         They are safe to remove once no writer is running and no reader has an older commit open.
         """
         in_use = {path for table in self._tables for path in self.paths(table)}
-        unused = []
+        unused = [f"{self._commits.location}/{name}" for name in self._commits.names("*.json")[:-1]]
         for name in Folder(self.spark, self.root).names("*"):
             for write_id in Folder(self.spark, f"{self.root}/{name}").names("[0-9a-f]" * 32):
                 folder = f"{self.root}/{name}/{write_id}"
@@ -95,11 +96,11 @@ class Store:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table as a new part."""
-        self.put(table, self.new_label(), rows)
+        self.put(table, _new_label(_APPENDED), rows)
 
     def put(self, table: str, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the part with this label."""
-        folder = self._new_folder(table)
+        folder = _new_folder(table)
         rows.write.parquet(f"{self.root}/{folder}")
         self._register(table, rows.schema, {label: folder})
 
@@ -126,7 +127,7 @@ class Store:
         ``columns`` lists every such table's columns. Returns the label of the new parts.
         """
         folders = self._write_by_part("-".join(columns), rows.withColumn("part", table))
-        label = self.new_label()
+        label = _new_label(_APPENDED)
         for name, names in columns.items():
             schema = StructType([rows.schema[column] for column in names])
             self._register(name, schema, {label: folders[name]} if name in folders else {})
@@ -137,9 +138,14 @@ class Store:
         for label in set(self.parts(table) if parts is None else parts) & set(self.parts(table)):
             del self._tables[table]["parts"][label]
 
-    def new_label(self) -> str:
-        """A label that no part has, and that sorts after those of earlier commits."""
-        return f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+    def compact(self, threshold: int = 100) -> None:
+        """Where a table has gathered ``threshold`` appended parts, rewrite those as one."""
+        for table in self:
+            appended = [label for label in self.parts(table) if label.startswith(_APPENDED)]
+            if len(appended) >= threshold:
+                rows = self.read(table, appended).hint("rebalance")
+                self.put(table, _new_label("compacted"), rows)
+                self.forget(table, appended)
 
     def commit(self) -> None:
         """Publish all changes at once. Fails if another writer has committed in the meantime."""
@@ -147,13 +153,9 @@ class Store:
         self._commits.publish_text(f"{self.version + 1:010d}.json", json.dumps(state))
         self.version += 1
 
-    @staticmethod
-    def _new_folder(table: str) -> str:
-        return f"{table}/{uuid.uuid4().hex}"
-
     def _write_by_part(self, name: str, rows: DataFrame) -> dict[str, str]:
         """Write rows by their column ``part``, and return the folder of each of its values."""
-        folder = self._new_folder(name)
+        folder = _new_folder(name)
         rows.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         written = Folder(self.spark, f"{self.root}/{folder}").names("part=*")
         return {part.removeprefix("part="): f"{folder}/{part}" for part in written}
@@ -161,3 +163,11 @@ class Store:
     def _register(self, table: str, schema: StructType, parts: Mapping[str, str]) -> None:
         kept = self._tables.get(table, {}).get("parts", {})
         self._tables[table] = {"schema": schema.jsonValue(), "parts": {**kept, **parts}}
+
+
+def _new_folder(table: str) -> str:
+    return f"{table}/{uuid.uuid4().hex}"
+
+
+def _new_label(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex}"

@@ -48,7 +48,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Restore files under ``folder`` from an archive of ``file_name``, ``line_no`` and ``line_text``.
+    """Restore files from an archive table of ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is written in consecutive pieces, by several tasks.
     """

@@ -1,8 +1,7 @@
 """Jobs on a feed of raw bars that arrive in time order, cut into batches anywhere.
 
-A better version of a bar can still arrive while its second is the newest one seen. So each job
-appends results for earlier seconds to its table, once and for good, and keeps those of the newest
-second in a small provisional table that every batch replaces. ``results`` reads both.
+A better version of a bar can still arrive while its second is the newest one seen, so results for
+that second are provisional and all earlier ones final; see ``streaming.output``.
 
 State lives in tables of the store and each batch runs the batch operators on it. Unlike per-key
 state functions, that spreads a backlog of one busy series over the cluster.
@@ -10,7 +9,7 @@ state functions, that spreads a backlog of one busy series over the cluster.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +30,7 @@ from wickline.plans.scratch import materialize
 from wickline.plans.timeline import latest_rows
 from wickline.schemas import BAR_KEY
 from wickline.sources.store import Store
+from wickline.streaming.output import emit
 from wickline.streaming.runner import start_job
 
 MACD = "macd"
@@ -90,7 +90,8 @@ def start_feed_gaps(
 ) -> StreamingQuery:
     """Write a row to ``feed_gaps`` wherever a series falls silent during a session.
 
-    A silence is final once the series' next bar has come, or the feed has passed the session's close.
+    A silence is final once the series' next bar has come, or the feed has passed the session's
+    close.
     """
 
     def step(store: Store, bars: DataFrame, newest: Column) -> None:
@@ -105,24 +106,6 @@ def start_feed_gaps(
     return _start(raw, store_dir, FEED_GAPS, step, every)
 
 
-def results(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
-    """A job's final and provisional rows: the whole result if the feed ended now."""
-    store = Store(spark, store_dir)
-    return store.read(table).unionByName(store.read(_provisional(table)))
-
-
-def emit(store: Store, table: str, rows: DataFrame, is_final: Column) -> DataFrame:
-    """Append the final rows to ``table`` and return them; the others become its provisional rows."""
-    store.forget(_provisional(table))
-    destination = F.when(is_final, table).otherwise(_provisional(table))
-    label = store.route(rows, destination, dict.fromkeys([table, _provisional(table)], rows.columns))
-    return store.read(table, [label])
-
-
-def _provisional(table: str) -> str:
-    return f"{table}_provisional"
-
-
 def _start(
     raw: DataFrame,
     store_dir: str,

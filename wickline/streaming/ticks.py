@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.clock import EPOCH, floor_time, seconds_between, wall_time
+from wickline.functions.clock import EPOCH, floor_time, to_epoch_seconds, wall_time
 from wickline.operators.ticks import summarise_ticks, tick_defect
 from wickline.plans.scratch import materialize
 from wickline.sources.store import Store
-from wickline.streaming.ordered import emit
+from wickline.streaming.output import emit
 from wickline.streaming.runner import start_job
 
 MINUTE_BARS = "minute_bars"
@@ -21,7 +21,7 @@ def start_minute_bars(
     """Write ``minute_bars``, and to ``late_ticks`` the trades reported over ``grace_minutes`` late.
 
     Lateness is a property of the tick, not of the batch it falls into. A bar is final once no
-    punctual tick can reach its minute; until then it is provisional, as in ``streaming.ordered``.
+    punctual tick can reach its minute; until then it is provisional, as in ``streaming.output``.
     """
     grace = F.make_dt_interval(mins=F.lit(grace_minutes))
     is_late = F.col("published_at") > F.col("ts") + grace
@@ -37,7 +37,8 @@ def start_minute_bars(
         pending = arrived.where(~is_late & tick_defect().isNull())
         if "open_ticks" in store:
             pending = pending.unionByName(store.read("open_ticks"))
-        emit(store, MINUTE_BARS, summarise_ticks(pending, "1 minute").drop("open_interest"), is_final)
+        bars = summarise_ticks(pending, "1 minute").drop("open_interest")
+        emit(store, MINUTE_BARS, bars, is_final)
         store.replace("open_ticks", pending.where(~is_final))
         store.append(LATE_TICKS, arrived.where(is_late))
 
@@ -47,7 +48,7 @@ def start_minute_bars(
 def _each_once(ticks: DataFrame) -> DataFrame:
     """Drop copies. They share their publication time, so only a minute of ids is remembered."""
     # Watermarks need a zoned timestamp after 1970.
-    published = F.greatest(seconds_between(wall_time(EPOCH), F.col("published_at")), F.lit(1))
+    published = F.greatest(to_epoch_seconds("published_at"), F.lit(1))
     return (
         ticks.withColumn("_published", F.timestamp_seconds(published))
         .withWatermark("_published", "1 minute")
