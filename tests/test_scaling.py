@@ -17,7 +17,7 @@ from wickline.operators.prepare import (
     select_instrument,
     with_smoothed_close,
 )
-from wickline.plans.lookup import join_lookup
+from wickline.plans.joins import join_lookup
 from wickline.plans.scratch import materialize
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.derivatives import CHAIN, chain_members
 from wickline.operators.prepare import option_bars, with_listing, with_smoothed_close
-from wickline.plans.lookup import join_lookup
+from wickline.plans.joins import join_lookup
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import SERIES, Frames, add_frames
 from wickline.schemas import BAR_KEY, SIZES

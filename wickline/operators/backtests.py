@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 
 from wickline.functions.aggregates import earliest, latest, sum_or_zero
 from wickline.functions.clock import week_start
+from wickline.functions.prices import zone_of
 from wickline.operators.averages import INTERVAL
-from wickline.operators.index_volume import merge_index_bars
 from wickline.operators.joins import join_market_series
 from wickline.operators.macd import with_histograms, with_macd
-from wickline.operators.prepare import of_type, priced, with_smoothed_close
-from wickline.operators.rsi import cutler_rsi_frames, with_rsi_zone
-from wickline.operators.sentiment import flow_ratio, smooth_ratio
+from wickline.operators.prepare import priced, with_smoothed_close
+from wickline.operators.rsi import cutler_rsi_frames, table_rsi_frames, with_rsi_zone
 from wickline.operators.signals import macd_lean
 from wickline.plans.ranking import exact_median
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import BLOCK, SERIES, Frames, Total, add_frames, add_running
-from wickline.schemas import BAR_KEY, INDEX
+from wickline.schemas import BAR_KEY
 
 HORIZONS = (1, 5, 25)
 SENTIMENT_BANDS = (0.25, 0.5, 1.0, 2.0)
@@ -47,20 +46,41 @@ def rsi_forward_returns(bars: DataFrame, horizons: Sequence[int] = HORIZONS) ->
     )
 
 
+def rsi_agreement(bars: DataFrame) -> DataFrame:
+    """How often the table's RSI and the chart's put a bar in each pair of zones, by type.
+
+    The table's RSI depends on the price unit, so this shows for which instruments it can be read
+    like the usual one. ``share`` is the fraction of the type's bars in that chart zone.
+    """
+    rows = add_frames(with_smoothed_close(bars), cutler_rsi_frames(), table_rsi_frames())
+    chart_zone = Window.partitionBy("instrument_type", "chart_zone")
+    return (
+        rows.where(F.isnotnull("rsi"))
+        .groupBy(
+            "instrument_type",
+            zone_of(F.col("rsi")).alias("chart_zone"),
+            zone_of(F.col("rsi_table")).alias("table_zone"),
+        )
+        .agg(F.count("*").alias("n_bars"))
+        .withColumn("share", F.col("n_bars") / F.sum("n_bars").over(chart_zone))
+    )
+
+
 def sentiment_forward_returns(
-    bars: DataFrame, horizon: int = 5, bands: Sequence[float] = SENTIMENT_BANDS
+    bars: DataFrame,
+    sentiment: DataFrame,
+    horizon: int = 5,
+    bands: Sequence[float] = SENTIMENT_BANDS,
 ) -> DataFrame:
-    """Each index's returns ``horizon`` bars ahead by the band that ``adr_ema`` was in.
+    """Each series' returns ``horizon`` bars ahead, by the band of the sentiment's ``adr_ema``.
 
     A ``band`` is the number of the bounds in ``bands`` that the reading has reached.
     """
-    merged = materialize(merge_index_bars(bars))
-    sentiment = smooth_ratio(flow_ratio(merged)).select("ts", "adr_ema")
     ahead = Frames({"result": _forward_return(horizon)}, after=horizon)
-    observed = add_frames(of_type(merged, INDEX).where("close > 0"), ahead)
+    observed = add_frames(bars.where("close > 0"), ahead)
     band = sum((F.col("adr_ema") >= bound).cast("int") for bound in bands)
     return (
-        join_market_series(observed.where("result IS NOT NULL"), sentiment)
+        join_market_series(observed.where("result IS NOT NULL"), sentiment.select("ts", "adr_ema"))
         .groupBy("series", band.alias("band"))
         .agg(*_return_statistics())
     )

@@ -70,6 +70,31 @@ def version_history(bars: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def correction_impact(bars: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per series with corrections: what they did, on balance, to its prepared bars.
+
+    ``restate_from`` is the earliest bar that differs, from which the series' indicators change too.
+    ``largest_close_change`` is null if no bar has a close both before and after.
+    """
+    before = bars.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("before"))
+    after = F.when(~F.col("is_deleted"), F.struct(*BAR_VALUES))
+    differs = ~F.equal_null("before", "after")
+    return (
+        standing_revisions(update_revisions(updates))
+        .select(*BAR_KEY, after.alias("after"))
+        .join(before, list(BAR_KEY), "left")
+        .groupBy("series")
+        .agg(
+            F.count_if(differs & F.isnull("before")).alias("n_added"),
+            F.count_if(differs & F.isnotnull("before") & F.isnotnull("after")).alias("n_changed"),
+            F.count_if(differs & F.isnull("after")).alias("n_removed"),
+            F.count_if(~differs).alias("n_unchanged"),
+            F.max(F.expr("abs(after.close - before.close)")).alias("largest_close_change"),
+            F.min(F.when(differs, F.col("ts"))).alias("restate_from"),
+        )
+    )
+
+
 def _update_defect() -> Column:
     is_known = F.coalesce(F.col("change_kind").isin(UPSERT, DELETE), F.lit(False))
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.prepare import of_type
-from wickline.plans.lookup import join_lookup
+from wickline.plans.joins import join_lookup
 from wickline.schemas import CONSTITUENT, INDEX
 
 

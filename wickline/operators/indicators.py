@@ -48,8 +48,8 @@ _CARRIED_COLUMNS = (
 
 def candles_with_vwap(bars: DataFrame) -> DataFrame:
     """The table's first stage alone: smoothed candles and VWAP, and the flag ``is_option``."""
-    merged = materialize(merge_index_bars(bars))
-    return add_frames(with_smoothed_close(merged), candle_frames(), vwap_frames()).select(
+    merged = with_smoothed_close(merge_index_bars(bars))
+    return add_frames(merged, candle_frames(), vwap_frames()).select(
         *BAR_KEY,
         "instrument_type",
         F.col("instrument_type").isin(*OPTIONS).alias("is_option"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.prices import is_finite
 from wickline.operators.prepare import of_type, with_listing, with_series, with_trade_date
 from wickline.operators.rollups import daily_returns
+from wickline.plans.joins import spread
 from wickline.plans.scratch import materialize
 from wickline.schemas import BAR_KEY, CONSTITUENT, INDEX
 
@@ -75,7 +76,8 @@ def _days_in_force(index_members: DataFrame, dated: DataFrame) -> DataFrame:
     """
     span = dated.selectExpr("struct(min(trade_date) AS first, max(trade_date) AS last)")
     return (
-        index_members.withColumn("span", span.scalar())
+        spread(index_members, "member_id", "valid_from")
+        .withColumn("span", span.scalar())
         .withColumns(
             {
                 "first_day": F.greatest("valid_from", "span.first"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import whole_second_or_null
 from wickline.functions.prices import finite_or_null, is_finite
-from wickline.plans.lookup import join_lookup
+from wickline.plans.joins import join_lookup
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import SERIES, Frames, add_frames
 from wickline.schemas import BAR_KEY, BAR_SCHEMA, BAR_VALUES, PRICES, require_columns

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from wickline.functions.aggregates import sum_or_zero
 from wickline.functions.prices import ratio_or_numerator
 from wickline.operators.averages import INTERVAL
-from wickline.operators.prepare import option_bars, with_smoothed_close
+from wickline.operators.prepare import (
+    bars_of_type,
+    clean,
+    option_bars,
+    with_smoothed_close,
+    without_external,
+)
 from wickline.plans.smoothing import Average, add_averages
 from wickline.plans.timeline import MARKET, SERIES, Frames, add_frames
-from wickline.schemas import PUT
+from wickline.schemas import INDEX, OPTIONS, PUT
 
 SENTIMENT_COLUMNS = ("ts", "ts_index", "bull", "bear", "adr", "adr_ema")
 
@@ -51,10 +57,17 @@ def flow_totals() -> list[Column]:
 
 
 def flow_ratio(bars: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """``flow_totals`` for every time of ``bars``. A time without options has a ratio of 0."""
-    flows = option_flow(bars, history).select("ts", "bull", "bear")
-    every_time = flows.unionByName(bars.select("ts"), allowMissingColumns=True)
-    return every_time.groupBy("ts").agg(*flow_totals())
+    """``flow_totals`` for every time of the indicator table, from prepared market bars.
+
+    A time without options has a ratio of 0. One with nothing but index bars is not in the table.
+    """
+    return _totals_at_all_times(option_flow(bars, history), bars)
+
+
+def raw_flow_ratio(raw: DataFrame) -> DataFrame:
+    """``flow_ratio`` from raw bars, of which only the options have to be deduplicated for it."""
+    flows = option_flow(bars_of_type(raw, *OPTIONS))
+    return _totals_at_all_times(flows, without_external(clean(raw)))
 
 
 def smooth_ratio(
@@ -77,3 +90,9 @@ def sentiment_state(rows: DataFrame) -> DataFrame:
 def with_own_sentiment(rows: DataFrame, span: int = INTERVAL) -> DataFrame:
     """To rows with the market's ``adr``, add ``adr_ema`` smoothed over each series' own bars."""
     return add_averages(rows, {"adr_ema": Average.of_span("adr", span)})
+
+
+def _totals_at_all_times(flows: DataFrame, bars: DataFrame) -> DataFrame:
+    times = bars.where(F.col("instrument_type") != INDEX).select("ts")
+    rows = flows.select("ts", "bull", "bear").unionByName(times, allowMissingColumns=True)
+    return rows.groupBy("ts").agg(*flow_totals())

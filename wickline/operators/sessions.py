@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import seconds_between, trade_date, week_start
 from wickline.operators.chart import series_extent
 from wickline.operators.joins import join_latest
+from wickline.plans.joins import spread
 from wickline.schemas import BAR_KEY
 
 
@@ -25,9 +26,7 @@ def filled_grid(bars: DataFrame, trading_days: DataFrame, minutes: int = 15) ->
     )
     weeks = F.sequence(week_start("first_ts"), week_start("last_ts"), F.expr("INTERVAL 7 DAYS"))
     slots = (
-        series_extent(bars)
-        .withColumn("week", F.explode(weeks))
-        .repartition("series", "week")
+        spread(series_extent(bars).withColumn("week", F.explode(weeks)), "series", "week")
         .join(grid, "week")
         .where("ts BETWEEN first_ts AND last_ts")
         .select(*BAR_KEY)

@@ -1,4 +1,4 @@
-"""Joining a large table to a smaller one on a key that may be hot."""
+"""Keeping joins balanced when a key is hot or when rows multiply."""
 
 from collections.abc import Sequence
 
@@ -18,3 +18,11 @@ def join_lookup(
     key = F.struct(*keys)
     keyed = lookup.withColumn("_key", key).drop(*keys)
     return rows.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows that are about to multiply over all cores.
+
+    Left alone, Spark would pack them into a few tasks because they are still small.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.plans.lookup import join_lookup
+from wickline.plans.joins import join_lookup
 from wickline.plans.scratch import materialize
 
 # Histogram bins per doubling of a value's size. All doubles fit into about a million bins.

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators import backtests
 from wickline.queries import inputs
 from wickline.queries import sql_parts as sql
+from wickline.queries.options import adr_sentiment
+from wickline.queries.preparation import index_volume
 from wickline.queries.signals import CROSSINGS
 
 
@@ -31,9 +33,29 @@ RSI_FORWARD_RETURNS_SQL = sql.statement(
 )
 
 
+def rsi_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the table's non-standard RSI lands in the same zone as the chart's."""
+    return backtests.rsi_agreement(inputs.market(spark, data_dir))
+
+
+RSI_AGREEMENT_SQL = sql.statement(
+    sql.MARKET,
+    sql.framed(),
+    """
+    SELECT instrument_type, rsi_zone AS chart_zone,
+           CASE WHEN rsi_table > 70 THEN 'overbought' WHEN rsi_table < 30 THEN 'oversold'
+                ELSE 'neutral' END AS table_zone,
+           count(*) AS n_bars,
+           count(*) / sum(count(*)) OVER (PARTITION BY instrument_type, rsi_zone) AS share
+    FROM framed WHERE rsi IS NOT NULL GROUP BY 1, 2, 3
+    """,
+)
+
+
 def sentiment_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How indexes moved in the five bars after low and high option sentiment."""
-    return backtests.sentiment_forward_returns(inputs.market(spark, data_dir))
+    indexes = index_volume(spark, data_dir).select("series", "ts", "close")
+    return backtests.sentiment_forward_returns(indexes, adr_sentiment(spark, data_dir))
 
 
 SENTIMENT_FORWARD_RETURNS_SQL = sql.statement(

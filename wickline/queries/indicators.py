@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs import publish
 from wickline.operators import averages, candles, joins, macd, packing, prepare, rsi
-from wickline.operators.index_volume import merge_index_bars
-from wickline.plans.scratch import new_workspace
+from wickline.plans.scratch import materialize, new_workspace
 from wickline.queries import inputs
 from wickline.queries import sql_parts as sql
 from wickline.schemas import BAR_KEY, BAR_VALUES
@@ -108,7 +107,7 @@ ROLLING_VWAP_SQL = sql.statement(
 
 def session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume-weighted price since the start of each day."""
-    bars = prepare.with_smoothed_close(merge_index_bars(inputs.market(spark, data_dir)))
+    bars = prepare.with_smoothed_close(inputs.merged(spark, data_dir))
     return averages.with_session_vwap(bars).select(*BAR_KEY, "day_volume", "session_vwap")
 
 
@@ -123,7 +122,7 @@ SESSION_VWAP_SQL = sql.statement(sql.MARKET, sql.MERGED, _SESSIONS, "SELECT * FR
 
 def join_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two separately computed per-bar tables side by side: the rolling and the session VWAP."""
-    bars = prepare.with_smoothed_close(inputs.merged(spark, data_dir))
+    bars = prepare.with_smoothed_close(materialize(inputs.merged(spark, data_dir)))
     both = joins.join_bar_features(averages.with_vwap(bars), averages.with_session_vwap(bars))
     return both.select(*BAR_KEY, "ha_close", "vwap", "session_vwap")
 

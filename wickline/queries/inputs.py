@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import prepare
 from wickline.operators.index_volume import merge_index_bars
-from wickline.plans.scratch import materialize
 from wickline.sources.tables import read_table
 from wickline.sources.vendor_csv import write_lines
 
@@ -27,8 +26,8 @@ def smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared market bars with the constituents' volume on index bars, computed once."""
-    return materialize(merge_index_bars(market(spark, data_dir)))
+    """Prepared market bars with the constituents' volume on index bars."""
+    return merge_index_bars(market(spark, data_dir))
 
 
 def of_type(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs import bar_store, indicator_store, publish
+from wickline.operators import corrections
+from wickline.operators.prepare import all_bars
 from wickline.plans.scratch import new_workspace
 from wickline.queries import inputs
 from wickline.queries import sql_parts as sql
@@ -43,6 +45,36 @@ BAR_VERSION_HISTORY_SQL = sql.statement(
 )
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the corrections: what they would add, change and remove in each series."""
+    bars = all_bars(inputs.raw(spark, data_dir))
+    return corrections.correction_impact(bars, read_table(spark, data_dir, "bar_updates"))
+
+
+CORRECTION_IMPACT_SQL = sql.statement(
+    sql.CORRECTED,
+    f"""
+    compared AS (
+        SELECT series, ts, abs(new.close - old.close) AS close_change,
+               CASE WHEN old.bar IS NOT DISTINCT FROM new.bar THEN 'unchanged'
+                    WHEN old.bar IS NULL THEN 'added'
+                    WHEN new.bar IS NULL THEN 'removed' ELSE 'changed' END AS effect
+        FROM (SELECT DISTINCT series, ts FROM updates)
+        LEFT JOIN (SELECT *, [{sql.VALUES}] AS bar FROM prepared) old USING (series, ts)
+        LEFT JOIN (SELECT *, [{sql.VALUES}] AS bar FROM corrected) new USING (series, ts))
+    """,
+    """
+    SELECT series, count(*) FILTER (effect = 'added') AS n_added,
+           count(*) FILTER (effect = 'changed') AS n_changed,
+           count(*) FILTER (effect = 'removed') AS n_removed,
+           count(*) FILTER (effect = 'unchanged') AS n_unchanged,
+           max(close_change) AS largest_close_change,
+           min(ts) FILTER (effect <> 'unchanged') AS restate_from
+    FROM compared GROUP BY series
+    """,
+)
+
+
 def indicator_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's indicators, then continue every series with newly delivered CSV files."""
     workspace = new_workspace(spark, "indicator-append")

@@ -43,7 +43,7 @@ OPTION_FLOW_SQL = sql.statement(
 
 def adr_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market-wide ratio of bullish to bearish option flow at each time."""
-    return sentiment.flow_ratio(inputs.merged(spark, data_dir))
+    return sentiment.raw_flow_ratio(inputs.raw(spark, data_dir))
 
 
 ADR_RATIO_SQL = _with_sentiment("SELECT ts, bull, bear, adr FROM ratios")
@@ -67,7 +67,7 @@ ADR_EMA_SQL = _with_sentiment("SELECT ts, ts_index, adr_ema FROM sentiment")
 
 def join_market_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with the market-wide option ratio at its time."""
-    bars = inputs.merged(spark, data_dir)
+    bars = materialize(inputs.merged(spark, data_dir))
     ratios = materialize(sentiment.flow_ratio(bars).select("ts", "adr"))
     return joins.join_market_series(bars.select(*BAR_KEY), ratios)
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators.averages import INTERVAL
-from wickline.operators.index_volume import merge_index_bars
 from wickline.operators.macd import MACD_COLUMNS, macd_state, with_macd
 from wickline.operators.prepare import (
     best_versions,
@@ -73,7 +72,7 @@ def start_sentiment(
 
     def step(store: Store, bars: DataFrame, newest: Column) -> None:
         is_final = F.col("ts") < newest
-        ratios = flow_ratio(merge_index_bars(bars), store.get("closes"))
+        ratios = flow_ratio(bars, store.get("closes"))
         final = emit(store, SENTIMENT, smooth_ratio(ratios, span, store.get("average")), is_final)
         _update_state(store, "average", final, sentiment_state)
         _remember_closes(store, option_bars(bars).where(is_final), 1)
