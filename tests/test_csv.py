@@ -5,7 +5,7 @@ from tests.builders import DAY, START, Bar, columns, flat_bars, prepared, table
 from wickline.jobs.export import export_sorted_csv, read_export
 from wickline.jobs.ingest import REJECTED_LINES, SKIPPED_LINES, load_csv
 from wickline.sources.store import Store
-from wickline.sources.vendor_csv import read_lines, write_lines
+from wickline.sources.vendor_csv import read_by_header, read_lines, write_lines
 
 HEADER = "Timestamp,symbol,instrument_type,Open,High,Low,Close,Volume,OpenInterest"
 
@@ -51,6 +51,15 @@ def test_every_line_is_accepted_rejected_or_skipped(spark, tmp_path):
     assert store.read(SKIPPED_LINES).count() == 3
 
 
+def test_another_layout_is_read_by_its_header(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(
+        "note,Close,Open,High,Low,OpenInterest,VOLUME,symbol,instrument_type,Timestamp\n"
+        "hello,11,10,12,n/a,999.0,100,X,PE,2025-07-21T09:15:00+05:30\n"
+    )
+    rows = read_by_header(spark, str(tmp_path)).collect()
+    assert list(map(tuple, rows)) == [Bar(START, "X", "PE", 10, 12, None, 11, 100, 999)]
+
+
 def test_archived_files_are_restored_with_their_names_and_line_order(spark, tmp_path):
     names = ["plain.csv", "_a/b: ü+%.csv.gz"]
     lines = [(name, number, f"line {number:03}") for name in names for number in range(200, 0, -1)]

@@ -103,22 +103,23 @@ def test_option_sentiment_also_advances_at_times_without_options(spark, step):
     assert rows["adr_ema"] == close_to([0, 5.655358, 4.90131, 4.647802, 4.07254, 3.529534])
 
 
-def sequential_histogram(prices, interval):
-    fast, slow = (sequential_ema(prices, 2 / (span + 1)) for span in (interval, 2 * interval))
+def sequential_histogram(prices, fast_span, slow_span):
+    fast, slow = (sequential_ema(prices, 2 / (span + 1)) for span in (fast_span, slow_span))
     line = [None if one is None else one - other for one, other in zip(fast, slow)]
     signal = sequential_ema(line, 2 / 10)
     return [None if one is None else one - other for one, other in zip(line, signal)]
 
 
-@pytest.mark.parametrize("interval", [2, 8, 9, 200])
-def test_macd_of_any_interval_continues_from_its_state(spark, interval):
+@pytest.mark.parametrize(("fast", "slow"), [(2, 4), (8, 16), (9, 18), (12, 26), (200, 400)])
+def test_macd_of_any_spans_continues_from_its_state(spark, fast, slow):
     prices = [None, *random_prices(118), None, *random_prices(80, seed=1)]
     bars = flat_bars(prices, DAY / 3)
     early, late = (with_smoothed_close(prepared(spark, part)) for part in (bars[:120], bars[120:]))
-    first = materialize(with_macd(early, interval))
-    rows = columns(first.unionByName(with_macd(late, interval, start=macd_state(first))))
+    first = materialize(with_macd(early, fast, slow_span=slow))
+    second = with_macd(late, fast, slow_span=slow, start=macd_state(first))
+    rows = columns(first.unionByName(second))
     assert rows["bar_index"] == list(range(1, 201))
-    assert rows["macd_hist"] == close_to(sequential_histogram(prices, interval), 1e-9)
+    assert rows["macd_hist"] == close_to(sequential_histogram(prices, fast, slow), 1e-9)
 
 
 def test_several_histograms_at_once(spark):
@@ -126,7 +127,7 @@ def test_several_histograms_at_once(spark):
     bars = with_smoothed_close(prepared(spark, flat_bars(prices, DAY)))
     rows = columns(with_histograms(bars, [5, 9, 10]))
     for interval in (5, 9, 10):
-        expected = sequential_histogram(prices, interval)
+        expected = sequential_histogram(prices, interval, 2 * interval)
         assert rows[f"macd_hist_{interval}"] == close_to(expected, 1e-9)
 
 

@@ -55,6 +55,12 @@ def test_compaction_merges_appended_parts_only(spark, tmp_path):
     assert store.parts("weekly") == ["0", "1", "2"]
 
 
+def test_the_latest_of_many_commits_is_opened(spark, tmp_path):
+    for _ in range(25):
+        Store(spark, tmp_path).commit()
+    assert Store(spark, tmp_path).version == 25
+
+
 def test_of_two_writers_the_second_fails(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()

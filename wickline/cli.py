@@ -12,7 +12,7 @@ from wickline.queries.catalog import all_queries
 from wickline.schemas import TICK_SCHEMA, UPDATE_SCHEMA, MissingColumnsError
 from wickline.session import session_builder
 from wickline.sources.store import Store
-from wickline.sources.vendor_csv import stream_lines
+from wickline.sources.vendor_csv import read_by_header, stream_lines
 from wickline.streaming import ordered, ticks, unordered
 from wickline.streaming.runner import parquet_feed
 
@@ -41,9 +41,12 @@ def _indicators(options: argparse.Namespace) -> None:
     spark = _spark()
     if options.csv:
         publish.build_indicator_table_from_csv(spark, options.csv, options.store, options.interval)
+        return
+    if options.csv_by_header:
+        raw = read_by_header(spark, options.csv_by_header)
     else:
         raw = spark.read.parquet(options.bars)
-        publish.build_indicator_table(raw, options.store, options.interval)
+    publish.build_indicator_table(raw, options.store, options.interval)
 
 
 def _chart(options: argparse.Namespace) -> None:
@@ -146,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_indicators)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", **csv)
+    source.add_argument("--csv-by-header", metavar="PATH", help="CSV with columns in any order")
     source.add_argument("--bars", **bars)
     sub.add_argument("--store", **store)
     sub.add_argument("--interval", default=INTERVAL, **interval)

@@ -24,26 +24,20 @@ _LINE_TABLES = {
 }
 
 
-def file_lines(store: Store, lines: DataFrame) -> DataFrame:
+def file_lines(store: Store, lines: DataFrame, *, replace: bool = False) -> DataFrame:
     """Parse CSV lines once and append each to the accepted, rejected or skipped lines.
 
     Returns the newly accepted ones as raw bars with their ``file_name``.
     """
-    label = store.route(parse_lines(lines), F.concat("outcome", F.lit("_lines")), _LINE_TABLES)
+    table = F.concat("outcome", F.lit("_lines"))
+    label = store.route(parse_lines(lines), table, _LINE_TABLES, replace=replace)
     return store.read(ACCEPTED_LINES, [label])
 
 
-def refile_folder(store: Store, input_dir: str) -> DataFrame:
-    """Like ``file_lines`` for all files under ``input_dir``, in place of any earlier lines."""
-    for table in _LINE_TABLES:
-        store.forget(table)
-    return file_lines(store, read_lines(store.spark, input_dir))
-
-
 def load_csv(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Load the CSV files under ``input_dir`` into a typed table, and return that table."""
     with transaction(spark, output) as store:
-        return refile_folder(store, input_dir)
+        return file_lines(store, read_lines(spark, input_dir), replace=True)
 
 
 def validate_bars(raw: DataFrame, output: str) -> DataFrame:
@@ -51,9 +45,7 @@ def validate_bars(raw: DataFrame, output: str) -> DataFrame:
     tables = {"passed_bars": raw.columns, "quarantined_bars": [*raw.columns, "failed_rules"]}
     verdict = F.when(F.size("failed_rules") == 0, "passed_bars").otherwise("quarantined_bars")
     with transaction(raw.sparkSession, output) as store:
-        for table in tables:
-            store.forget(table)
-        store.route(with_failed_rules(raw), verdict, tables)
+        store.route(with_failed_rules(raw), verdict, tables, replace=True)
     return rule_report(store.read("quarantined_bars"))
 
 

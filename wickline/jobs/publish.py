@@ -1,6 +1,6 @@
 """Jobs that compute a result from scratch and publish it.
 
-Each job writes its tables to a ``Store`` at ``output`` in one commit and returns them as written.
+A job with an ``output`` writes its tables to a ``Store`` there, and returns them as written.
 A rerun replaces them, and a run that stops halfway leaves the earlier ones in force.
 """
 
@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.jobs.ingest import refile_folder
+from wickline.jobs.ingest import file_lines
 from wickline.jobs.transaction import transaction
 from wickline.operators.averages import INTERVAL
 from wickline.operators.chart import chart_dataset
@@ -42,7 +42,8 @@ def build_indicator_table_from_csv(
 ) -> DataFrame:
     """From the vendor's CSV files to ``indicators``, with bad lines in ``rejected_lines``."""
     with transaction(spark, output) as store:
-        return _write_indicators(store, refile_folder(store, input_dir), interval)
+        raw = file_lines(store, read_lines(spark, input_dir), replace=True)
+        return _write_indicators(store, raw, interval)
 
 
 def instrument_chart_from_csv(
@@ -86,9 +87,8 @@ def split_options(raw: DataFrame, output: str) -> DataFrame:
     with transaction(raw.sparkSession, output) as store:
         candles = candles_with_vwap(market_bars(raw))
         tables = dict.fromkeys(["option_bars", "other_bars"], candles.columns)
-        for table in tables:
-            store.forget(table)
-        store.route(candles, F.expr("if(is_option, 'option_bars', 'other_bars')"), tables)
+        kind = F.when(F.col("is_option"), "option_bars").otherwise("other_bars")
+        store.route(candles, kind, tables, replace=True)
     return store.read("option_bars").unionByName(store.read("other_bars"))
 
 

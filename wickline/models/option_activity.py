@@ -1,4 +1,10 @@
-"""Option bars that depart from what is normal in their chain."""
+"""Option bars that depart from what is normal in their chain.
+
+Within a chain, options near the money trade and move far more than the others, so a fixed level
+would flag the same few strikes all the time. Instead each chain gets a small regression per measure
+that says how much to expect of a bar, given its option's own recent bars, and how much bars scatter
+around that.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,59 +18,65 @@ from wickline.schemas import BAR_KEY, SIZES
 
 MEASURES = ("volume", "open_interest", "price")
 
-# For normally distributed values, the 90th percentile is this many deviations above the median.
-_P90_DEVIATIONS = 1.2816
-# In a chain that hardly trades, an ordinary bar must not look infinitely unusual.
-_MIN_SPREAD = 0.25
+# After a dead spell, a bar counts as no more than this many times its recent level.
+_MAX_SURGE = 100
+# In a very even chain, an ordinary bar must not look infinitely unusual.
+_MIN_SCATTER = 0.25
 
 
-def activity(bars: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Listed option bars with one ``<measure>_activity`` for each of the ``MEASURES``.
+def activity(bars: DataFrame, instruments: DataFrame, recent_bars: int = 12) -> DataFrame:
+    """Listed option bars with ``<measure>_now`` and ``<measure>_recent`` for all ``MEASURES``.
 
-    They are the logarithms of the volume, of the change in open interest and of the price move. The
-    move is taken over the root of the price, which puts cheap and dear options on a similar scale.
+    The measures are the volume and the sizes of the changes in open interest and in the smoothed
+    close. Both columns are logarithms, and are null if the bar has nothing to show or no past.
     """
     price = F.when(F.col("ha_close") > 0, F.col("ha_close"))
-    interest = F.when(F.col("open_interest") >= 0, F.col("open_interest"))
+    volume, interest = (F.when(F.col(name) >= 0, F.col(name)) for name in SIZES)
     changes = {
         "oi_change": interest - F.lag(interest).over(SERIES.window),
         "price_change": price - F.lag(price).over(SERIES.window),
     }
-    moved = add_frames(with_smoothed_close(option_bars(bars)), Frames(changes, before=1))
-    return with_listing(moved, chain_members(instruments), *CHAIN).select(
-        *CHAIN,
-        *BAR_KEY,
-        *SIZES,
-        *changes,
-        F.log1p("volume").alias("volume_activity"),
-        F.log1p(F.abs("oi_change")).alias("open_interest_activity"),
-        F.log1p(F.abs("price_change") / F.sqrt(price)).alias("price_activity"),
-    )
+    levels = {}
+    for name, size in zip(MEASURES, [volume, *map(F.abs, changes.values())]):
+        recent = F.avg(size).over(SERIES.window.rowsBetween(-recent_bars, -1))
+        counts = (size > 0) & recent.isNotNull()
+        levels[f"{name}_now"] = F.when(counts, F.log(size))
+        levels[f"{name}_recent"] = F.when(counts, F.log(recent + size / _MAX_SURGE))
 
+    frames = Frames({**changes, **levels}, before=recent_bars + 1)
+    measured = add_frames(with_smoothed_close(option_bars(bars)), frames)
+    listed = with_listing(measured, chain_members(instruments), *CHAIN)
+    return listed.select(*CHAIN, *BAR_KEY, *SIZES, *frames.columns)
 
-def chain_norms(measured: DataFrame) -> DataFrame:
-    """Per chain and measure, the ``median`` and ``spread`` of its ``activity``.
 
-    Both come from quantile sketches, so the unusual bars themselves barely move them.
-    """
+def chain_norms(measured: DataFrame) -> DataFrame:
+    """Per chain and measure: the ``slope``, ``intercept`` and ``scatter`` of now on recent."""
     columns = []
     for name in MEASURES:
-        quantiles = F.percentile_approx(f"{name}_activity", [0.5, 0.9], 1000)
-        spread = F.greatest((quantiles[1] - quantiles[0]) / _P90_DEVIATIONS, F.lit(_MIN_SPREAD))
-        columns += [quantiles[0].alias(f"{name}_median"), spread.alias(f"{name}_spread")]
+        x, y = f"{name}_recent", f"{name}_now"
+        covariance = F.covar_pop(x, y)
+        slope = F.greatest(F.least(F.try_divide(covariance, F.var_pop(x)), F.lit(1.0)), F.lit(0.0))
+        unexplained = F.var_pop(y) - 2 * slope * covariance + slope * slope * F.var_pop(x)
+        columns += [
+            slope.alias(f"{name}_slope"),
+            (F.avg(y) - slope * F.avg(x)).alias(f"{name}_intercept"),
+            F.sqrt(F.greatest(unexplained, F.lit(_MIN_SCATTER**2))).alias(f"{name}_scatter"),
+        ]
     return measured.groupBy(*CHAIN).agg(*columns)
 
 
 def unusual_option_activity(bars: DataFrame, instruments: DataFrame, places: int = 20) -> DataFrame:
     """A top list per chain: its most unusual bars, with ``place`` 1 for the highest ``score``.
 
-    ``<measure>_excess`` is the number of spreads by which a measure exceeds its chain's median, or
-    0. The score is the length of the three together, and ``main_cause`` names the largest.
+    ``<measure>_excess`` is the number of standard deviations by which a measure exceeds what is
+    expected, or 0. The score is the length of the three together; ``main_cause`` names the largest.
     """
     measured = materialize(activity(bars, instruments))
     excesses = {
-        f"{name}_excess": F.expr(f"greatest(({name}_activity - {name}_median) / {name}_spread, 0D)")
-        for name in MEASURES
+        f"{m}_excess": F.expr(
+            f"greatest(({m}_now - {m}_intercept - {m}_slope * {m}_recent) / {m}_scatter, 0D)"
+        )
+        for m in MEASURES
     }
     causes = (F.expr(f"struct({name}_excess AS size, '{name}' AS name)") for name in MEASURES)
     most_unusual_first = Window.partitionBy(*CHAIN).orderBy(F.desc("score"), *BAR_KEY)

@@ -34,7 +34,7 @@ def volume_profiles(bars: DataFrame) -> DataFrame:
     )
 
 
-def group_profiles(profiles: DataFrame, groups: int = 4, restarts: int = 3) -> DataFrame:
+def group_profiles(profiles: DataFrame, groups: int = 4, restarts: int = 5) -> DataFrame:
     """Add ``cluster_no`` from the best of several k-means runs, each iterated until stable."""
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))

@@ -1,6 +1,7 @@
 """Exponential moving averages and the MACD.
 
-For an ``interval``, the MACD line is the EMA of that span minus the EMA of twice the span.
+For an ``interval``, the MACD line is the EMA of that span minus a slower EMA, whose ``slow_span``
+is twice as long unless given.
 
 The signal is an EMA of the line, so an average of averages. It needs no second pass, because
 smoothing twice is a fixed blend of smoothing once with each span::
@@ -24,9 +25,15 @@ MACD_STATE = ("ema_fast", "ema_slow", "macd_signal")
 MACD_COLUMNS = ("ema_fast", "ema_slow", "macd", "macd_signal", "macd_hist")
 
 
-def with_ema_pair(bars: DataFrame, interval: int = INTERVAL, price: str = "ha_close") -> DataFrame:
+def with_ema_pair(
+    bars: DataFrame,
+    interval: int = INTERVAL,
+    price: str = "ha_close",
+    *,
+    slow_span: int | None = None,
+) -> DataFrame:
     """Add ``ema_fast``, ``ema_slow`` and their difference, the ``macd`` line."""
-    return _with_line(add_averages(bars, _ema_pair(interval, price)))
+    return _with_line(add_averages(bars, _ema_pair(interval, slow_span or 2 * interval, price)))
 
 
 def with_macd(
@@ -34,6 +41,7 @@ def with_macd(
     interval: int = INTERVAL,
     price: str = "ha_close",
     *,
+    slow_span: int | None = None,
     signal_span: int = SIGNAL_SPAN,
     start: DataFrame | None = None,
 ) -> DataFrame:
@@ -42,14 +50,15 @@ def with_macd(
     A bar without a price gets nulls and leaves the averages as they are. ``start`` is the
     ``macd_state`` of earlier bars, from which their series continue.
     """
-    averages = _ema_pair(interval, price)
-    if signal_span in (interval, 2 * interval):
+    slow_span = slow_span or 2 * interval
+    averages = _ema_pair(interval, slow_span, price)
+    if signal_span in (interval, slow_span):
         # The blend is undefined for equal spans, so the line is smoothed in a second pass.
         line = _with_line(add_averages(bars, averages, position="bar_index", start=start))
         signal = {"macd_signal": Average.of_span("macd", signal_span)}
         rows = add_averages(materialize(line), signal, start=start)
     else:
-        blend = _SignalBlend(interval, signal_span)
+        blend = _SignalBlend(interval, slow_span, signal_span)
         fast, slow = F.col("ema_fast"), F.col("ema_slow")
         averages["_ema_signal"] = Average.of_span(price, signal_span)
         if start is not None:
@@ -82,7 +91,7 @@ def with_histograms(
 
     def histogram(n: int) -> Column:
         fast, slow, base = (F.col(f"_ema_{span}") for span in (n, 2 * n, SIGNAL_SPAN))
-        return fast - slow - _SignalBlend(n, SIGNAL_SPAN).signal(fast, slow, base)
+        return fast - slow - _SignalBlend(n, 2 * n, SIGNAL_SPAN).signal(fast, slow, base)
 
     for n in sorted(set(intervals) - set(blended)):
         own_pass = with_macd(bars, n, price)
@@ -104,7 +113,7 @@ def estimate_latest_macd(
     Old prices fade geometrically, so only as many recent bars are folded as the tolerance needs
     (about 150 by default). All bars must have a price.
     """
-    fast, slow = _ema_pair(interval, "ha_close").values()
+    fast, slow = _ema_pair(interval, 2 * interval, "ha_close").values()
     signal = Average.of_span("macd", SIGNAL_SPAN)
     decay = max(slow.decay, signal.decay)
 
@@ -137,8 +146,8 @@ def estimate_latest_macd(
 class _SignalBlend:
     """The signal as a blend of three averages of the price: fast, slow and of the signal's span."""
 
-    def __init__(self, interval: int, signal_span: int) -> None:
-        self._fast, self._slow = ((n - 1) / (n - signal_span) for n in (interval, 2 * interval))
+    def __init__(self, fast_span: int, slow_span: int, signal_span: int) -> None:
+        self._fast, self._slow = ((n - 1) / (n - signal_span) for n in (fast_span, slow_span))
 
     def signal(self, fast: Column, slow: Column, base: Column) -> Column:
         return (fast - base) * self._fast - (slow - base) * self._slow
@@ -148,10 +157,12 @@ class _SignalBlend:
         return fast + ((fast - slow) * self._slow - signal) / (self._fast - self._slow)
 
 
-def _ema_pair(interval: int, price: str) -> dict[str, Average]:
+def _ema_pair(fast_span: int, slow_span: int, price: str) -> dict[str, Average]:
+    if slow_span <= fast_span:
+        raise ValueError(f"the slow span {slow_span} must exceed the fast span {fast_span}")
     return {
-        "ema_fast": Average.of_span(price, interval),
-        "ema_slow": Average.of_span(price, 2 * interval),
+        "ema_fast": Average.of_span(price, fast_span),
+        "ema_slow": Average.of_span(price, slow_span),
     }
 
 

@@ -1,6 +1,8 @@
 """Small-file access on whatever file system Spark is configured for (HDFS, S3, local, ...)."""
 
+import re
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +16,18 @@ class Folder:
         self._path = self._path_type(self.location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, pattern: str, last: int | None = None) -> list[str]:
-        """The names in the folder that match a glob pattern, in order; or only the ``last`` few."""
-        escaped = "".join("\\" + c if c in "*?[]{}\\" else c for c in self.location)
-        matches = self._fs.globStatus(self._path_type(f"{escaped}/{pattern}")) or []
-        first = max(len(matches) - last, 0) if last else 0
-        return [matches[place].getPath().getName() for place in range(first, len(matches))]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in the folder that match a shell pattern, in order."""
+        if not self._fs.exists(self._path):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in names if fnmatchcase(name, pattern))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, if any, without fetching all the others from the JVM."""
+        escaped = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.location)
+        matches = self._fs.globStatus(self._path_type(f"{escaped}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path_type(self._path, name))

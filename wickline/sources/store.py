@@ -35,8 +35,8 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._commits = Folder(spark, f"{self.root}/commits")
-        latest = self._commits.names("*.json", last=1)
-        state = json.loads(self._commits.read_text(latest[0])) if latest else {}
+        latest = self._commits.last_name("*.json")
+        state = json.loads(self._commits.read_text(latest)) if latest else {}
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
@@ -67,9 +67,9 @@ class Store:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def get(self, table: str, parts: Iterable[str] | None = None) -> DataFrame | None:
+    def get(self, table: str) -> DataFrame | None:
         """Like ``read``, but None for a table that was never written."""
-        return self.read(table, parts) if table in self else None
+        return self.read(table) if table in self else None
 
     def unused_paths(self) -> list[str]:
         """Old commits, and folders superseded or never committed, for a retention job to clean up.
@@ -78,7 +78,7 @@ class Store:
         """
         in_use = {path for table in self._tables for path in self.paths(table)}
         unused = [f"{self._commits.location}/{name}" for name in self._commits.names("*.json")[:-1]]
-        for name in Folder(self.spark, self.root).names("*"):
+        for name in Folder(self.spark, self.root).names():
             for write_id in Folder(self.spark, f"{self.root}/{name}").names("[0-9a-f]" * 32):
                 folder = f"{self.root}/{name}/{write_id}"
                 parts = {f"{folder}/{part}" for part in Folder(self.spark, folder).names("part=*")}
@@ -121,14 +121,24 @@ class Store:
         self._register(table, rows.schema, parts)
         return sorted(parts)
 
-    def route(self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> str:
+    def route(
+        self,
+        rows: DataFrame,
+        table: Column,
+        columns: Mapping[str, Sequence[str]],
+        *,
+        replace: bool = False,
+    ) -> str:
         """In one pass, append each row to the table that the expression ``table`` names.
 
-        ``columns`` lists every such table's columns. Returns the label of the new parts.
+        ``columns`` lists every such table's columns. With ``replace``, their earlier rows go.
+        Returns the label of the new parts.
         """
         folders = self._write_by_part("-".join(columns), rows.withColumn("part", table))
         label = _new_label(_APPENDED)
         for name, names in columns.items():
+            if replace:
+                self.forget(name)
             schema = StructType([rows.schema[column] for column in names])
             self._register(name, schema, {label: folders[name]} if name in folders else {})
         return label

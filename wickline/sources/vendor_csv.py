@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.prices import finite_or_null
-from wickline.schemas import BAR_SCHEMA, PRICES
+from wickline.schemas import BAR_SCHEMA, PRICES, require_columns
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
@@ -29,6 +29,9 @@ _EXPECTED = {"bigint": ["bigint"], "double": ["bigint", "double"], "timestamp_nt
 
 _TYPES = {field.name: field.dataType.simpleString() for field in BAR_SCHEMA}
 
+# The vendor's header names that differ from the bar schema's by more than case.
+_HEADER_NAMES = {"timestamp": "ts", "openinterest": "open_interest"}
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _BAR_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(BAR_SCHEMA) - 1}}}\z"
 _EMPTY_OR_HEADER = r'(?i)\A(?:\z|("?)timestamp\1(?:,|\z))'
@@ -47,6 +50,24 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _named_lines(reader.text(str(folder), recursiveFileLookup=True))
 
 
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Raw bars from CSV files of another layout, whose header names the bar columns in any order.
+
+    This is the lenient way in, for one-off exports: further columns are ignored, a time keeps its
+    wall clock whatever offset follows it, and a value that cannot be read becomes null.
+    """
+    text = spark.read.csv(str(path), header=True, escape='"', enforceSchema=False)
+    named = text.toDF(*(_HEADER_NAMES.get(name.lower(), name.lower()) for name in text.columns))
+    require_columns(named, BAR_SCHEMA.names, "the CSV files")
+
+    def typed(name: str, kind: str) -> Column:
+        # Spreadsheets and pandas write whole numbers as 100.0.
+        value = F.col(name).try_cast("decimal(38, 0)") if kind == "bigint" else F.col(name)
+        return value.try_cast(kind).alias(name)
+
+    return named.select(*(typed(name, kind) for name, kind in _TYPES.items()))
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Restore files from an archive table of ``file_name``, ``line_no`` and ``line_text``.
 
