@@ -152,7 +152,8 @@ def test_a_maintained_indicator_table_equals_one_built_from_scratch(spark, tmp_p
 
     store = Store(spark, root)
     assert store.version == version
-    assert columns(store.read(LOADED_FILES), "file_name")["file_name"] == ["1.csv", "2.csv"]
+    loaded = sorted(map(tuple, store.read(LOADED_FILES).collect()))
+    assert loaded == [("1.csv", 75, 1, 0), ("2.csv", 26, 0, 0)]
     assert store.read(ingest.REJECTED_LINES).count() == 1
 
     # In the fifth week: the only constituent of one day goes, and an option gets an extra bar.

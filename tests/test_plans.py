@@ -5,6 +5,7 @@ import itertools
 import random
 import statistics
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import numpy as np
@@ -183,3 +184,17 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert passing.is_relative_to(urlparse(shared_folder(spark)).path)
     assert kept.exists()
     assert not passing.exists()
+
+
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+    session.sparkContext.master = "local[2]"
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()

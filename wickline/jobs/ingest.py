@@ -3,6 +3,9 @@
 Each job writes its tables to a ``Store`` at ``output`` in one commit; a rerun replaces them.
 """
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +27,28 @@ _LINE_TABLES = {
 }
 
 
-def file_lines(store: Store, lines: DataFrame, *, replace: bool = False) -> DataFrame:
-    """Parse CSV lines once and append each to the accepted, rejected or skipped lines.
+class FiledLines(NamedTuple):
+    """Newly filed lines: the accepted ones as raw bars, and each file's count of every outcome."""
+
+    bars: DataFrame
+    files: DataFrame
+
 
-    Returns the newly accepted ones as raw bars with their ``file_name``.
-    """
+def file_lines(store: Store, lines: DataFrame, *, replace: bool = False) -> FiledLines:
+    """Parse CSV lines once and append each to the accepted, rejected or skipped lines."""
     table = F.concat("outcome", F.lit("_lines"))
     label = store.route(parse_lines(lines), table, _LINE_TABLES, replace=replace)
-    return store.read(ACCEPTED_LINES, [label])
+    filed = {name: store.read(name, [label]) for name in _LINE_TABLES}
+    tagged = (rows.select("file_name", F.lit(name).alias("table")) for name, rows in filed.items())
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in filed)
+    files = reduce(DataFrame.union, tagged).groupBy("file_name").agg(*counts)
+    return FiledLines(filed[ACCEPTED_LINES], files)
 
 
 def load_csv(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
     """Load the CSV files under ``input_dir`` into a typed table, and return that table."""
     with transaction(spark, output) as store:
-        return file_lines(store, read_lines(spark, input_dir), replace=True)
+        return file_lines(store, read_lines(spark, input_dir), replace=True).bars
 
 
 def validate_bars(raw: DataFrame, output: str) -> DataFrame:

@@ -42,7 +42,7 @@ def build_indicator_table_from_csv(
 ) -> DataFrame:
     """From the vendor's CSV files to ``indicators``, with bad lines in ``rejected_lines``."""
     with transaction(spark, output) as store:
-        raw = file_lines(store, read_lines(spark, input_dir), replace=True)
+        raw = file_lines(store, read_lines(spark, input_dir), replace=True).bars
         return _write_indicators(store, raw, interval)
 
 

@@ -13,16 +13,14 @@ more than one block of a series, and no row leaves the JVM.
 
 import math
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.plans.timeline import BLOCK, SERIES, Timeline, blocked_like
+from wickline.plans.timeline import BLOCK, SERIES, Timeline
 
-# Within a segment, values are scaled up by at most this factor.
+# Within a segment, values are scaled up by at most this factor, so they must stay below 1e200.
 _MAX_GROWTH = 1e100
 
 
@@ -73,61 +71,48 @@ def add_averages(
         )
     openings = _opening_rows(segments, averages, timeline, length)
 
-    inflows = {
-        name: F.when(F.col("_step") > 0, _inflow(name, average))
-        for name, average in averages.items()
-    }
+    inflows = {name: F.expr(f"if(_step > 0, _inflow_{name}, NULL)") for name in averages}
     # An opening row has a null order, which sorts it first in its segment.
     so_far = (
         Window.partitionBy(BLOCK, *timeline.keys, "_segment")
         .orderBy(timeline.order)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    results = [(F.sum(name).over(so_far) / F.col(_growth(name))).alias(name) for name in averages]
-    if position:
-        results.insert(0, F.sum("_rows").over(so_far).alias(position))
-    smoothed = (
-        stepped.withColumns({**inflows, "_rows": F.lit(1).cast("long")})
+    results = {position: F.sum("_rows").over(so_far)} if position else {}
+    results |= {name: F.sum(name).over(so_far) / F.col(f"_growth_{name}") for name in averages}
+    return (
+        stepped.withColumns({**inflows, "_rows": F.expr("1L")})
         .unionByName(timeline.split(openings), allowMissingColumns=True)
-        .select(*rows.columns, *results)
+        .withColumns(results)
         .where(F.isnotnull(timeline.order))
+        .select(*dict.fromkeys([*rows.columns, *results]))
     )
-    return blocked_like(rows, smoothed)
-
-
-def _growth(name: str) -> str:
-    return f"_growth_{name}"
-
-
-def _first(name: str) -> str:
-    return f"_first_{name}"
-
-
-def _inflow(name: str, average: Average) -> Column:
-    return F.col(average.source) * F.col(_growth(name)) * average.weight
 
 
 def _cut_into_segments(
     blocks: DataFrame, averages: Mapping[str, Average], timeline: Timeline, length: int
 ) -> DataFrame:
-    """Give each row its segment and, if it has values, its step and ``1 / decay**step``."""
+    """Give each row its segment and, if it has values, its step ``i`` and its terms of the sums.
+
+    For each average, the growth is ``1 / d**i`` and the inflow is ``w * x[i] / d**i``.
+    """
     sources = sorted({average.source for average in averages.values()})
-    has_values = reduce(and_, map(F.isnotnull, sources))
+    has_values = " AND ".join(f"`{source}` IS NOT NULL" for source in sources)
     so_far = timeline.window.rowsBetween(Window.unboundedPreceding, 0)
+    growths = (f"pow({a.decay}D, -_step) AS _growth_{name}" for name, a in averages.items())
+    inflows = (
+        f"{a.weight}D * `{a.source}` * _growth_{name} AS _inflow_{name}"
+        for name, a in averages.items()
+    )
     return (
-        blocks.withColumn("_seen", F.count_if(has_values).over(so_far))
-        .withColumns(
-            {
-                "_segment": F.expr(f"greatest(_seen - 1, 0) div {length}"),
-                "_step": F.when(has_values, F.expr(f"(_seen - 1) % {length}")),
-            }
-        )
-        .withColumns(
-            {
-                _growth(name): F.pow(average.decay, F.negative("_step"))
-                for name, average in averages.items()
-            }
+        blocks.withColumn("_seen", F.count_if(F.expr(has_values)).over(so_far))
+        .selectExpr(
+            "*",
+            f"greatest(_seen - 1, 0) div {length} AS _segment",
+            f"if({has_values}, (_seen - 1) % {length}, NULL) AS _step",
         )
+        .selectExpr("*", *growths)
+        .selectExpr("*", *inflows)
     )
 
 
@@ -135,27 +120,21 @@ def _summarise_segments(
     stepped: DataFrame, averages: Mapping[str, Average], timeline: Timeline
 ) -> DataFrame:
     """Per segment: its counts, first values, and where each average would end if it began at 0."""
-    return stepped.groupBy(BLOCK, *timeline.keys, "_segment").agg(
-        F.count("*").alias("_rows"),
-        F.count("_step").alias("_steps"),
-        *(F.min_by(a.source, "_step").alias(_first(name)) for name, a in averages.items()),
-        *(
-            (F.sum(_inflow(name, average)) / F.max(_growth(name))).alias(name)
-            for name, average in averages.items()
-        ),
-    )
+    aggregates = ["count(*) AS _rows", "count(_step) AS _steps"]
+    for name, average in averages.items():
+        aggregates += [
+            f"min_by(`{average.source}`, _step) AS _first_{name}",
+            f"sum(_inflow_{name}) / max(_growth_{name}) AS {name}",
+        ]
+    return stepped.groupBy(BLOCK, *timeline.keys, "_segment").agg(*map(F.expr, aggregates))
 
 
 def _as_segment(
     start: DataFrame, averages: Mapping[str, Average], timeline: Timeline, position: str | None
 ) -> DataFrame:
     """Earlier results as a segment without block or steps, whose first values seed the series."""
-    return start.select(
-        *timeline.keys,
-        (F.col(position) if position else F.lit(0)).alias("_rows"),
-        F.lit(0).alias("_steps"),
-        *(F.col(name).alias(_first(name)) for name in averages),
-    )
+    seeds = (f"{name} AS _first_{name}" for name in averages)
+    return start.selectExpr(*timeline.keys, f"{position or 0} AS _rows", "0 AS _steps", *seeds)
 
 
 def _opening_rows(
@@ -164,41 +143,35 @@ def _opening_rows(
     """Per segment: the number of rows before it and each average at its first value."""
     series = Window.partitionBy(*timeline.keys)
     so_far = series.orderBy(BLOCK, "_segment").rowsBetween(Window.unboundedPreceding, 0)
-    placed = segments.withColumns(
-        {
-            "_end": F.sum("_steps").over(so_far),
-            "_rows": F.sum("_rows").over(so_far) - F.col("_rows"),
-            **{
-                f"_seed_{name}": F.first(_first(name), ignorenulls=True).over(so_far)
-                for name in averages
-            },
-        }
+    placed = segments.select(
+        "*",
+        F.sum("_steps").over(so_far).alias("_end"),
+        F.sum("_rows").over(so_far).alias("_rows_so_far"),
+        *(
+            F.first(f"_first_{name}", ignorenulls=True).over(so_far).alias(f"_seed_{name}")
+            for name in averages
+        ),
     )
 
     # Farther back than this, a segment's weight underflows to exactly 0.
     reach = length + max(average.steps_to_fade(math.ulp(0.0)) for average in averages.values())
-    earlier = F.collect_list(F.when(F.col("_steps") > 0, F.struct("_end", *averages))).over(
-        series.orderBy("_end").rangeBetween(-reach, -1)
+    contribution = F.expr(f"if(_steps > 0, struct(_end, {', '.join(averages)}), NULL)")
+    earlier = F.collect_list(contribution).over(series.orderBy("_end").rangeBetween(-reach, -1))
+
+    # What is left of the seed and of each earlier segment, and then one step of the recurrence.
+    at_first_value = (
+        f"""aggregate(
+            _earlier,
+            _seed_{name} * pow({a.decay}D, _end - _steps),
+            (level, other) -> level + other.{name} * pow({a.decay}D, _end - _steps - other._end),
+            level -> level + {a.weight}D * (_first_{name} - level)
+        ) AS {name}"""
+        for name, a in averages.items()
     )
-    steps_before = F.col("_end") - F.col("_steps")
-
-    def at_first_value(name: str, average: Average) -> Column:
-        level = F.aggregate(
-            "_earlier",
-            F.col(f"_seed_{name}") * F.pow(average.decay, steps_before),
-            lambda total, s: total + s[name] * F.pow(average.decay, steps_before - s["_end"]),
-            lambda total: total + (F.col(_first(name)) - total) * average.weight,
-        )
-        return level.alias(name)
-
     return (
         placed.withColumn("_earlier", earlier)
         .where(F.isnotnull(BLOCK))
-        .select(
-            BLOCK,
-            *timeline.keys,
-            "_segment",
-            "_rows",
-            *(at_first_value(name, average) for name, average in averages.items()),
+        .selectExpr(
+            BLOCK, *timeline.keys, "_segment", "_rows_so_far - _rows AS _rows", *at_first_value
         )
     )

@@ -101,7 +101,7 @@ def add_frames(
         .where(~F.col(_BORROWED))
         .drop(_BORROWED)
     )
-    return blocked_like(rows, framed)
+    return _blocked_like(rows, framed)
 
 
 def add_running(
@@ -130,7 +130,7 @@ def add_running(
         .withColumns(over(so_far))
         .where(F.isnotnull(timeline.order))
     )
-    return blocked_like(rows, running)
+    return _blocked_like(rows, running)
 
 
 def add_position(
@@ -168,7 +168,7 @@ def latest_rows(rows: DataFrame, count: int, timeline: Timeline = SERIES) -> Dat
     return ranked.where(F.col("recency") <= count)
 
 
-def blocked_like(source: DataFrame, result: DataFrame) -> DataFrame:
+def _blocked_like(source: DataFrame, result: DataFrame) -> DataFrame:
     """Drop ``BLOCK`` from a result unless the caller's own rows carried it."""
     return result if BLOCK in source.columns else result.drop(BLOCK)
 
