@@ -1,7 +1,8 @@
 """Two linear models over all series at once: the next bar's direction, and a bar's volume.
 
 Each has a function that builds examples from prepared bars, one that fits and stores the model, and
-one that scores examples with the stored model. Features never look ahead.
+one that scores examples with the stored model. Features never look ahead. A stored model is never
+overwritten, so each training run needs a new ``model_dir``.
 """
 
 import datetime as dt

@@ -52,6 +52,7 @@ def similar_sessions(
     n_cells = math.ceil(min(n_members / cell_size, 4 * math.sqrt(n_members), _MAX_CELLS))
 
     if n_cells <= places + 1:
+        # Every search would probe all of so few cells, so they may as well be one.
         home, probed = F.lit(0), F.array(F.lit(0))
     else:
         pivots = members.orderBy("draw").limit(n_cells).select("draw", "closes").toPandas()
@@ -147,6 +148,7 @@ def _cell_columns(
     @F.pandas_udf("int")
     def home(draw: pd.Series, closes: pd.Series) -> pd.Series:
         draws, shapes = shared.value
+        # The pivots have the least draws, and each is filed in its own cell.
         own_cell = np.searchsorted(draws, draw)
         nearest = nearest_rows(_shapes(closes), shapes, 1)[:, 0]
         return pd.Series(np.where(own_cell < len(draws), own_cell, nearest))

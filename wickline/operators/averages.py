@@ -7,6 +7,7 @@ from wickline.functions.clock import trade_date
 from wickline.functions.prices import ratio_or_numerator
 from wickline.plans.timeline import SERIES, Frames, add_frames
 
+# The default interval of the table's indicators, and the number of bars in its VWAP.
 INTERVAL = 14
 VWAP_BARS = 5
 

@@ -140,7 +140,8 @@ def macd_round_trips(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
 
 def interval_sweep(bars: DataFrame, spans: Sequence[int] = SWEEP_SPANS) -> DataFrame:
     """Per series and MACD interval: the profit from holding while the histogram is positive."""
-    totals = _positions(bars, spans).groupBy("series").agg(
+    positions = _positions(bars, spans)
+    totals = positions.groupBy("series").agg(
         *(F.count(f"earned_{span}").alias(f"held_{span}") for span in spans),
         *(sum_or_zero(f"earned_{span}").alias(f"profit_{span}") for span in spans),
     )
@@ -163,6 +164,7 @@ def walk_forward_interval(
     Reports what the pick then earned, next to what the ``default`` interval earned.
     """
     measured = sorted({*spans, default})
+    # A held bar's earnings belong to the week of the next bar, when they become known.
     weekly = (
         _positions(bars, measured)
         .groupBy("series", F.coalesce(week_start("next_ts"), BLOCK).alias("week_start"))

@@ -20,7 +20,9 @@ from wickline.plans.scratch import materialize
 from wickline.plans.smoothing import Average, add_averages
 from wickline.plans.timeline import latest_rows
 
+# The signal line's span, which does not change with the interval.
 SIGNAL_SPAN = 9
+
 MACD_STATE = ("ema_fast", "ema_slow", "macd_signal")
 MACD_COLUMNS = ("ema_fast", "ema_slow", "macd", "macd_signal", "macd_hist")
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import whole_second_or_null
@@ -12,7 +12,7 @@ from wickline.functions.prices import finite_or_null, is_finite
 from wickline.plans.joins import join_lookup
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import SERIES, Frames, add_frames
-from wickline.schemas import BAR_KEY, BAR_SCHEMA, BAR_VALUES, PRICES, require_columns
+from wickline.schemas import BAR_KEY, BAR_SCHEMA, PRICES, require_columns
 
 RULES = (
     "missing_key",
@@ -26,9 +26,6 @@ RULES = (
 
 _RAW_KEY = ("ts", "symbol", "instrument_type")
 
-# The versions of one bar are counted in up to this many separate groups.
-_VERSION_SALTS = 1024
-
 
 def with_failed_rules(raw: DataFrame) -> DataFrame:
     """Add ``failed_rules`` to raw bars: the names of the ``RULES`` that the row breaks."""
@@ -87,23 +84,18 @@ def distinct_bars(raw: DataFrame) -> DataFrame:
     """Distinct raw rows, after cutting times to seconds and nulling non-finite prices.
 
     ``n_copies`` counts the rows behind each, and ``n_versions`` the distinct rows with its time,
-    symbol and type. Nulls equal each other, so rows without a key can form one huge group; it is
-    salted, and only its partial counts meet.
+    symbol and type. Nulls equal each other, so rows without a key can form one huge group. That is
+    why versions are counted by an aggregate and joined back, not by a window.
     """
     require_columns(raw, BAR_SCHEMA.names, "the bars")
     tidied = {"ts": whole_second_or_null(), **{name: finite_or_null(name) for name in PRICES}}
     versions = materialize(
         raw.withColumns(tidied).groupBy(*BAR_SCHEMA.names).agg(F.count("*").alias("n_copies"))
-    ).withColumn("salt", F.pmod(F.xxhash64(*BAR_VALUES), _VERSION_SALTS))
-    salted_key = [*_RAW_KEY, "salt"]
+    )
     contested = materialize(
-        versions.groupBy(*salted_key)
-        .count()
-        .select(*salted_key, F.sum("count").over(Window.partitionBy(*_RAW_KEY)).alias("n_versions"))
-        .where("n_versions > 1")
+        versions.groupBy(*_RAW_KEY).agg(F.count("*").alias("n_versions")).where("n_versions > 1")
     )
-    counted = join_lookup(versions, contested, salted_key, "left")
-    return counted.drop("salt").fillna({"n_versions": 1})
+    return join_lookup(versions, contested, _RAW_KEY, "left").fillna({"n_versions": 1})
 
 
 def price_spikes(bars: DataFrame, reach: int = 7, threshold: float = 10.0) -> DataFrame:
