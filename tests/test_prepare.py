@@ -3,10 +3,11 @@ import math
 
 import pytest
 
-from tests.builders import MINUTE, START, Bar, columns, prepared, table
+from tests.builders import MINUTE, START, Bar, columns, flat_bars, prepared, table
 from wickline.operators import prepare
+from wickline.operators.corrections import bars_as_known
 from wickline.operators.index_volume import merge_index_bars
-from wickline.schemas import MissingColumnsError
+from wickline.schemas import UPDATE_SCHEMA, MissingColumnsError
 
 
 def test_versions_are_compared_column_by_column_with_nulls_lowest(spark):
@@ -72,3 +73,14 @@ def test_indexes_take_the_constituents_volume_or_vanish(spark):
     merged = merge_index_bars(prepared(spark, members * 2 + indexes))
     result = columns(merged, "instrument_type", "ts", "series")
     assert result["volume"] == [350, 350, 40, None, *(member.volume for member in members)]
+
+
+@pytest.mark.parametrize(("minute", "closes"), [(0, [1]), (4, [1, 2]), (5, [7, 2]), (9, [7])])
+def test_bars_as_known_at_a_time_ignore_later_bars_and_corrections(spark, minute, closes):
+    first, second = flat_bars([1, 2])
+    updates = [
+        (1, START + 5 * MINUTE, "upsert", *first._replace(close=7.0)),
+        (2, START + 9 * MINUTE, "delete", *second),
+    ]
+    raw, feed = table(spark, [first, second]), table(spark, updates, UPDATE_SCHEMA)
+    assert columns(bars_as_known(raw, feed, START + minute * MINUTE))["close"] == closes

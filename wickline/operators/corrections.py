@@ -5,9 +5,12 @@ delivered bar) and ``is_deleted``. Of a bar's revisions the greatest by ``PRECED
 makes merging independent of order and repeats, as long as deletions are kept as rows.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.clock import wall_time
 from wickline.operators.prepare import PREPARED_COLUMNS, VERSION_ORDER, best_versions, clean
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import BLOCK, Frames, Timeline, add_frames, add_position
@@ -50,6 +53,16 @@ def current_bars(standing: DataFrame) -> DataFrame:
     return standing.where("NOT is_deleted").drop("is_deleted")
 
 
+def bars_as_known(raw: DataFrame, updates: DataFrame, at: dt.datetime) -> DataFrame:
+    """Prepared bars as they stood ``at`` a past time, for research that must not see hindsight.
+
+    A bar counts as known from its own time, and a correction from when it was first sent.
+    """
+    delivered = bar_revisions(raw.where(F.col("ts") <= wall_time(at)))
+    corrections = update_revisions(updates.where(F.col("sent_at") <= wall_time(at)))
+    return current_bars(standing_revisions(delivered.unionByName(corrections))).drop("update_id")
+
+
 def version_history(bars: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each prepared bar with the period in which it was current.
 
