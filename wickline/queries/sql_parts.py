@@ -124,7 +124,8 @@ FLOW = f"""flow AS (
                 THEN oi_volume_score ELSE 0 END AS bear
     FROM (SELECT *, lag(c) OVER ({BY_SERIES}) AS earlier,
                  CASE WHEN open_interest >= 0 AND volume >= 0
-                      THEN ln(1 + open_interest) * ln(1 + volume) END AS oi_volume_score
+                      THEN ln(1 + open_interest::DOUBLE) * ln(1 + volume::DOUBLE)
+                 END AS oi_volume_score
           FROM market))"""
 
 FLOW_TOTALS = """coalesce(sum(bull), 0) AS bull, coalesce(sum(bear), 0) AS bear,
