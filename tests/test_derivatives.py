@@ -10,6 +10,7 @@ import pytest
 from tests.builders import MINUTE, START, Bar, prepared, table
 from tests.compare import run_sql
 from wickline.functions import black_scholes
+from wickline.functions.normal import normal_cdf
 from wickline.models.option_activity import unusual_option_activity
 from wickline.queries import sql_parts as sql
 from wickline.queries.options import implied_volatility
@@ -22,6 +23,13 @@ def textbook_price(kind, spot, strike, years, volatility):
     return call if kind == "CE" else call - spot + strike
 
 
+def test_the_normal_distribution_is_precise_far_into_the_tails():
+    points = np.linspace(-37, 9, 20_001)
+    expected = [math.erfc(-point / math.sqrt(2)) / 2 for point in points]
+    np.testing.assert_allclose(normal_cdf(points), expected, rtol=2e-13)
+    assert normal_cdf(np.array([-np.inf, 0, np.inf])).tolist() == [0, 0.5, 1]
+
+
 def test_the_solver_recovers_the_volatility_behind_a_price():
     cases = itertools.product(
         [1e-3, 5, 900, 999, 1000, 1001, 1200, 1e5], [3e-8, 1e-4, 0.05, 2], [0.01, 0.2, 1.5, 4.99]
@@ -82,9 +90,25 @@ def test_planted_option_activity_tops_its_own_chain(spark):
         [*((cause, "CE", 1, expiry) for cause in causes), ("big", "CE", 2, expiry)],
         "symbol string, instrument_type string, underlying_id bigint, expiry date",
     )
-    ranked = unusual_option_activity(prepared(spark, bars), instruments, places=3).collect()
+    found = unusual_option_activity(prepared(spark, bars), instruments)
+    ranked = found.where("place <= 3").collect()
     planted, ordinary = ([row for row in ranked if row.underlying_id == n] for n in (1, 2))
     assert {(row.series, row.main_cause, row.ts) for row in planted} == {
         (f"{cause}|CE", cause, START + 120 * MINUTE) for cause in causes
     }
     assert min(row.score for row in planted) > 2 * max(row.score for row in ordinary)
+
+
+def test_all_of_many_anomalies_in_one_chain_are_ranked(spark):
+    rng, planted = random.Random(0), range(30, 2030, 40)
+    volumes = [rng.randint(10, 30) * (300 if n in planted else 1) for n in range(2030)]
+    bars = [Bar(START + n * MINUTE, "X", "CE", volume=volume) for n, volume in enumerate(volumes)]
+    instruments = table(
+        spark,
+        [("X", "CE", 1, dt.date(2025, 7, 31))],
+        "symbol string, instrument_type string, underlying_id bigint, expiry date",
+    )
+    ranked = unusual_option_activity(prepared(spark, bars), instruments).orderBy("place").collect()
+    assert {row.ts for row in ranked[:50]} == {START + n * MINUTE for n in planted}
+    assert [row.place for row in ranked] == list(range(1, len(ranked) + 1))
+    assert all(one.score >= other.score for one, other in itertools.pairwise(ranked))

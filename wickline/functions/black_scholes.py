@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 
+from wickline.functions.normal import normal_cdf
+
 MAX_VOLATILITY = 5.0
 
 # Below this, a price says nothing reliable about volatility.
@@ -21,7 +23,7 @@ def time_value(spot: np.ndarray, strike: np.ndarray, deviation: np.ndarray) -> n
     """
     near, far = np.minimum(spot, strike), np.maximum(spot, strike)
     upper = np.log(near / far) / deviation + deviation / 2
-    return near * _normal_cdf(upper) - far * _normal_cdf(upper - deviation)
+    return near * normal_cdf(upper) - far * normal_cdf(upper - deviation)
 
 
 def implied_volatility(
@@ -61,7 +63,3 @@ def _solve(
 def _vega(spot: np.ndarray, strike: np.ndarray, deviation: np.ndarray) -> np.ndarray:
     upper = np.log(spot / strike) / deviation + deviation / 2
     return spot * np.exp(-(upper**2) / 2) / math.sqrt(2 * math.pi)
-
-
-def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.erfc, (-x / math.sqrt(2)).tolist()), float, len(x)) / 2

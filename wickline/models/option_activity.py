@@ -6,12 +6,13 @@ that says how much to expect of a bar, given its option's own recent bars, and h
 around that.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.derivatives import CHAIN, chain_members
 from wickline.operators.prepare import option_bars, with_listing, with_smoothed_close
 from wickline.plans.joins import join_lookup
+from wickline.plans.ranking import add_count_before
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import SERIES, Frames, add_frames
 from wickline.schemas import BAR_KEY, SIZES
@@ -19,12 +20,14 @@ from wickline.schemas import BAR_KEY, SIZES
 MEASURES = ("volume", "open_interest", "price")
 
 # After a dead spell, a bar counts as no more than this many times its recent level.
-_MAX_SURGE = 100
+MAX_SURGE = 100.0
 # In a very even chain, an ordinary bar must not look infinitely unusual.
-_MIN_SCATTER = 0.25
+MIN_SCATTER = 0.25
 
 
-def activity(bars: DataFrame, instruments: DataFrame, recent_bars: int = 12) -> DataFrame:
+def activity(
+    bars: DataFrame, instruments: DataFrame, recent_bars: int = 12, max_surge: float = MAX_SURGE
+) -> DataFrame:
     """Listed option bars with ``<measure>_now`` and ``<measure>_recent`` for all ``MEASURES``.
 
     The measures are the volume and the sizes of the changes in open interest and in the smoothed
@@ -41,7 +44,7 @@ def activity(bars: DataFrame, instruments: DataFrame, recent_bars: int = 12) ->
         recent = F.avg(size).over(SERIES.window.rowsBetween(-recent_bars, -1))
         counts = (size > 0) & recent.isNotNull()
         levels[f"{name}_now"] = F.when(counts, F.log(size))
-        levels[f"{name}_recent"] = F.when(counts, F.log(recent + size / _MAX_SURGE))
+        levels[f"{name}_recent"] = F.when(counts, F.log(recent + size / max_surge))
 
     frames = Frames({**changes, **levels}, before=recent_bars + 1)
     measured = add_frames(with_smoothed_close(option_bars(bars)), frames)
@@ -49,7 +52,7 @@ def activity(bars: DataFrame, instruments: DataFrame, recent_bars: int = 12) ->
     return listed.select(*CHAIN, *BAR_KEY, *SIZES, *frames.columns)
 
 
-def chain_norms(measured: DataFrame) -> DataFrame:
+def chain_norms(measured: DataFrame, min_scatter: float = MIN_SCATTER) -> DataFrame:
     """Per chain and measure: the ``slope``, ``intercept`` and ``scatter`` of now on recent."""
     columns = []
     for name in MEASURES:
@@ -60,18 +63,23 @@ def chain_norms(measured: DataFrame) -> DataFrame:
         columns += [
             slope.alias(f"{name}_slope"),
             (F.avg(y) - slope * F.avg(x)).alias(f"{name}_intercept"),
-            F.sqrt(F.greatest(unexplained, F.lit(_MIN_SCATTER**2))).alias(f"{name}_scatter"),
+            F.sqrt(F.greatest(unexplained, F.lit(min_scatter**2))).alias(f"{name}_scatter"),
         ]
     return measured.groupBy(*CHAIN).agg(*columns)
 
 
-def unusual_option_activity(bars: DataFrame, instruments: DataFrame, places: int = 20) -> DataFrame:
-    """A top list per chain: its most unusual bars, with ``place`` 1 for the highest ``score``.
+def unusual_option_activity(
+    bars: DataFrame,
+    instruments: DataFrame,
+    max_surge: float = MAX_SURGE,
+    min_scatter: float = MIN_SCATTER,
+) -> DataFrame:
+    """Every bar that exceeds its chain's norm, with ``place`` 1 for the chain's highest ``score``.
 
     ``<measure>_excess`` is the number of standard deviations by which a measure exceeds what is
     expected, or 0. The score is the length of the three together; ``main_cause`` names the largest.
     """
-    measured = materialize(activity(bars, instruments))
+    measured = materialize(activity(bars, instruments, max_surge=max_surge))
     excesses = {
         f"{m}_excess": F.expr(
             f"greatest(({m}_now - {m}_intercept - {m}_slope * {m}_recent) / {m}_scatter, 0D)"
@@ -79,14 +87,16 @@ def unusual_option_activity(bars: DataFrame, instruments: DataFrame, places: int
         for m in MEASURES
     }
     causes = (F.expr(f"struct({name}_excess AS size, '{name}' AS name)") for name in MEASURES)
-    most_unusual_first = Window.partitionBy(*CHAIN).orderBy(F.desc("score"), *BAR_KEY)
-    return (
-        join_lookup(measured, materialize(chain_norms(measured)), CHAIN)
+    departing = (
+        join_lookup(measured, materialize(chain_norms(measured, min_scatter)), CHAIN)
         .withColumns(excesses)
         .withColumn("score", F.sqrt(sum(F.col(name) ** 2 for name in excesses)))
         .where("score > 0")
-        .withColumn("place", F.row_number().over(most_unusual_first))
-        .where(F.col("place") <= places)
+        .withColumns({"ordinariness": -F.col("score"), "n": F.lit(1)})
+    )
+    return (
+        add_count_before(departing, ["ordinariness", *BAR_KEY], CHAIN)
+        .withColumn("place", F.col("n_before") + 1)
         .select(
             *CHAIN,
             "place",
