@@ -1,6 +1,7 @@
 """Models against brute force, planted structure or held-out data."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from tests.compare import assert_same_rows, run_sql
 from wickline.functions.clock import wall_time
 from wickline.models import correlation, forecasts, session_shapes
 from wickline.models.regimes import volatility_regimes
-from wickline.models.similar_sessions import similar_sessions
+from wickline.models.similar_sessions import full_sessions, similar_sessions
 from wickline.queries import inputs, models
 from wickline.queries import sql_parts as sql
 from wickline.schemas import CONSTITUENT
@@ -24,6 +25,12 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+def test_even_a_small_market_is_correlated_in_several_tiles(spark, sample_dir, capsys):
+    correlation.correlated_peers(inputs.of_type(spark, sample_dir, CONSTITUENT)).explain()
+    [n_tasks] = re.findall(r"hashpartitioning\(low#\w+, high#\w+, (\d+)\)", capsys.readouterr().out)
+    assert int(n_tasks) >= spark.sparkContext.defaultParallelism
+
+
 def test_small_tiles_give_the_same_peers_and_clusters(spark, awkward_dir):
     bars = inputs.of_type(spark, awkward_dir, CONSTITUENT)
     peers = correlation.correlated_peers(bars, group_size=2)
@@ -68,7 +75,7 @@ def recall_against_brute_force(found, keys, closes):
     return hits / (5 * len(keys))
 
 
-def test_similar_sessions_of_a_small_market_are_exact(spark, data_dir):
+def test_similar_sessions_are_exact_at_full_reach_and_close_by_default(spark, data_dir):
     select = """
         SELECT series, ts::DATE AS day, list(close ORDER BY ts) AS closes FROM market
         WHERE instrument_type = 'N50_CONS' AND ts = time_bucket(INTERVAL 15 MINUTE, ts)
@@ -77,17 +84,21 @@ def test_similar_sessions_of_a_small_market_are_exact(spark, data_dir):
     """
     full = run_sql(sql.statement(sql.MARKET, select), data_dir).to_pydict()
     keys, closes = list(zip(full["series"], full["day"])), np.array(full["closes"])
-    assert recall_against_brute_force(models.similar_sessions(spark, data_dir), keys, closes) == 1
+    sessions = full_sessions(inputs.of_type(spark, data_dir, CONSTITUENT))
+    assert recall_against_brute_force(similar_sessions(sessions, reach=1), keys, closes) == 1
+    assert recall_against_brute_force(models.similar_sessions(spark, data_dir), keys, closes) > 0.9
 
 
-def test_the_index_finds_most_neighbours_when_a_third_of_the_sessions_look_alike(spark):
+@pytest.mark.parametrize("count", [2400, 12_000])
+def test_the_index_finds_most_neighbours_when_a_third_of_the_sessions_look_alike(spark, count):
     rng = np.random.default_rng(0)
-    closes = 100 + rng.normal(size=(2400, 25)).cumsum(axis=1)
-    closes[:800] = closes[0] * rng.integers(1, 9, size=(800, 1))
+    closes = 100 + rng.normal(size=(count, 25)).cumsum(axis=1)
+    closes[: count // 3] = closes[0] * rng.integers(1, 9, size=(count // 3, 1))
     keys = [(f"S{n % 40}", dt.date(2025, 1, 1) + (n // 40) * DAY) for n in range(len(closes))]
     rows = [(*key, path.tolist()) for key, path in zip(keys, closes)]
     sessions = table(spark, rows, "series string, trade_date date, closes array<double>")
-    assert recall_against_brute_force(similar_sessions(sessions, cell_size=25), keys, closes) > 0.95
+    found = similar_sessions(sessions, tile_size=count // 24)
+    assert recall_against_brute_force(found, keys, closes) > 0.95
 
 
 def test_session_groups_are_tight_and_stable(spark, sample_dir, tmp_path):
@@ -174,4 +185,19 @@ def test_planted_regimes_are_recovered_at_any_level_of_volatility(spark):
         "flat|EQ": [False] * 3,
         "blank|EQ": [False],
     }
-    assert days.p_stressed.between(0, 1).all()
+    blank, measured = days[days.series == "blank|EQ"], days[days.series != "blank|EQ"]
+    assert measured.p_stressed.between(0, 1).all()
+    assert blank.regime.tolist() == ["unknown"] and blank.p_stressed.isna().all()
+
+
+def test_a_crash_shows_in_a_series_with_one_bar_a_day(spark):
+    moves = np.random.default_rng(0).normal(size=80)
+    in_crash = np.array([30 <= day < 50 for day in range(80)])
+    bars = [
+        *flat_bars(np.exp((moves * np.where(in_crash, 0.08, 0.003)).cumsum()), DAY, symbol="crash"),
+        *flat_bars(np.exp((moves * 0.003).cumsum()), DAY, symbol="steady"),
+    ]
+    regimes = columns(volatility_regimes(prepared(spark, bars)), "series", "trade_date")["regime"]
+    crash, steady = np.reshape(regimes, (2, 80)) == "stressed"
+    assert crash[in_crash].mean() >= 0.9 and crash[~in_crash].mean() <= 0.05
+    assert not steady.any()

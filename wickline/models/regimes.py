@@ -8,36 +8,62 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.aggregates import earliest, latest, sum_or_zero
 from wickline.functions.hidden_states import fit_two_states
 from wickline.operators.prepare import with_smoothed_close, with_trade_date
+from wickline.operators.rollups import by_day
 
 # Series fitted together in one set of arrays.
 _FIT_BATCH = 256
+# With one return a day, chance alone sets two states' log volatilities up to about this far apart.
+_CHANCE_CONTRAST = 2.2
 
 
 def daily_volatility(bars: DataFrame) -> DataFrame:
-    """Per series and day with a bar: ``volatility`` from that day's bar-to-bar log returns.
+    """Per series and day with a bar: ``volatility`` from that day's ``n_moves`` log returns.
 
-    It is estimated from their mean size, which one bad print moves less than their squares, and is
-    null on a day without two positive smoothed closes.
+    The first return is the one from the series' last earlier price, however old. The volatility is
+    estimated from the returns' mean size, which one bad print moves less than their squares, and is
+    null on a day without a return.
     """
     price = F.when(F.col("ha_close") > 0, F.log("ha_close"))
     day = Window.partitionBy("trade_date", "series").orderBy("ts")
     previous = F.last(price, ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = by_day().rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.abs(F.col("first") - F.last("last", ignorenulls=True).over(earlier_days))
+    mean_move = F.try_divide(F.col("moved") + F.coalesce("gap", F.lit(0.0)), "n_moves")
     return (
         with_trade_date(with_smoothed_close(bars))
         .withColumn("move", F.abs(price - previous))
         .groupBy("series", "trade_date")
-        .agg((F.avg("move") * F.sqrt(F.count("move") * (math.pi / 2))).alias("volatility"))
+        .agg(
+            sum_or_zero("move").alias("moved"),
+            F.count("move").alias("n_moves"),
+            earliest(price, where=price.isNotNull()).alias("first"),
+            latest(price, where=price.isNotNull()).alias("last"),
+        )
+        .withColumn("gap", gap)
+        .withColumn("n_moves", F.col("n_moves") + F.isnotnull("gap").cast("long"))
+        .withColumn("volatility", mean_move * F.sqrt(F.col("n_moves") * (math.pi / 2)))
+        .select("series", "trade_date", "n_moves", "volatility")
     )
 
 
-def volatility_regimes(bars: DataFrame, min_contrast: float = 1.25) -> DataFrame:
-    """Label every day of every series ``'calm'`` or ``'stressed'``.
+def volatility_regimes(
+    bars: DataFrame,
+    min_contrast: float = 1.25,
+    min_days: int = 2,
+    clip_quantiles: tuple[float, float] = (0.05, 0.98),
+) -> DataFrame:
+    """Label every day of every series ``'calm'``, ``'stressed'`` or ``'unknown'``.
 
     A two-state hidden Markov model is fitted to each series' log volatility, so regimes persist and
-    a day without a measurement takes after its neighbours. A series whose two typical volatilities
-    differ by less than the factor ``min_contrast`` is calm throughout. The labels use the whole
+    a day without a measurement takes after its neighbours. The model sees the volatilities clipped
+    to the series' ``clip_quantiles``, lest flat days or bad prints claim a state of their own.
+
+    A series is calm throughout if its two typical volatilities differ by less than the factor
+    ``min_contrast``, or by no more than very few returns a day would by chance. One with fewer than
+    ``min_days`` measurements is unknown and has a null ``p_stressed``. The labels use the whole
     history: they are for judging indicators in hindsight, not for trading.
     """
 
@@ -45,42 +71,53 @@ def volatility_regimes(bars: DataFrame, min_contrast: float = 1.25) -> DataFrame
         for batch in batches:
             by_length = batch.iloc[np.argsort(batch["volatility"].map(len))]
             for start in range(0, len(batch), _FIT_BATCH):
-                yield _fit(by_length.iloc[start : start + _FIT_BATCH])
+                yield _fit(by_length.iloc[start : start + _FIT_BATCH], clip_quantiles)
 
+    by_chance = F.exp(F.avg(F.try_divide(F.lit(_CHANCE_CONTRAST), "n_moves")))
     histories = (
         daily_volatility(bars)
         .groupBy("series")
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "volatility"))).alias("days"))
-        .select("series", "days.trade_date", "days.volatility")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("trade_date", "volatility"))).alias("days"),
+            F.count("volatility").alias("n_measured"),
+            F.greatest(by_chance, F.lit(float(min_contrast))).alias("contrast"),
+        )
+        .select("series", "days.trade_date", "days.volatility", "n_measured", "contrast")
     )
     fitted = histories.mapInPandas(
         label,
-        "series string, trade_date array<date>, volatility array<double>, p_high array<double>,"
-        " calm_volatility double, stressed_volatility double",
+        "series string, trade_date array<date>, volatility array<double>, n_measured long,"
+        " contrast double, p_high array<double>, calm_volatility double,"
+        " stressed_volatility double",
+    )
+    has_two_regimes = F.col("stressed_volatility") >= F.col("contrast") * F.col("calm_volatility")
+    p_stressed = F.when(
+        F.col("n_measured") >= min_days, F.when(has_two_regimes, F.col("p_high")).otherwise(0.0)
     )
-    has_two_regimes = F.col("stressed_volatility") >= min_contrast * F.col("calm_volatility")
+    regime = F.when(p_stressed > 0.5, "stressed").when(p_stressed >= 0, "calm").otherwise("unknown")
     return (
-        fitted.select(
+        fitted.withColumn("day", F.explode(F.arrays_zip("trade_date", "volatility", "p_high")))
+        .withColumn("p_high", F.col("day.p_high"))
+        .select(
             "series",
-            F.inline(F.arrays_zip("trade_date", "volatility", "p_high")),
+            "day.trade_date",
+            "day.volatility",
             "calm_volatility",
             "stressed_volatility",
+            p_stressed.alias("p_stressed"),
+            regime.alias("regime"),
         )
-        .withColumn("p_stressed", F.when(has_two_regimes, F.col("p_high")).otherwise(0.0))
-        .withColumn("regime", F.when(F.col("p_stressed") > 0.5, "stressed").otherwise("calm"))
-        .drop("p_high")
     )
 
 
-def _fit(histories: pd.DataFrame) -> pd.DataFrame:
+def _fit(histories: pd.DataFrame, clip_quantiles: tuple[float, float]) -> pd.DataFrame:
     lengths = histories["volatility"].map(len).to_numpy()
     values = np.full((len(histories), lengths.max()), np.nan)
     has_moved = np.zeros(len(histories), dtype=bool)
     for row, volatility in enumerate(histories["volatility"]):
         moving = volatility[volatility > 0]
         has_moved[row] = len(moving) > 0
-        # Flat days and bad prints would otherwise claim a state of their own.
-        bounds = np.quantile(moving, [0.05, 0.98]) if len(moving) else None
+        bounds = np.quantile(moving, clip_quantiles) if len(moving) else None
         values[row, : len(volatility)] = np.log(volatility.clip(*bounds)) if len(moving) else 0.0
     states = fit_two_states(values, lengths)
     return histories.assign(

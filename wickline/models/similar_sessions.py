@@ -1,28 +1,27 @@
 """Nearest neighbours among the price paths of trading days, through an inverted-file index.
 
-A random draw of sessions serves as pivots. Every session is filed in the cell of its nearest pivot
-and is compared only with the members of its nearest few cells. How many cells that takes is
-measured on another draw of sessions, whose true neighbours are found by a full scan.
+A random draw of sessions serves as pivots, and every session is filed in the cell of its nearest
+pivot. A session searches its own cell first, which gives it a radius. It then searches just those
+other cells whose border is near enough, for that radius, to hide a better match.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import minute_of_day, trade_date
-from wickline.functions.matrices import nearest_rows, unit_rows
+from wickline.functions.matrices import cells_within, nearest_rows, unit_rows
+from wickline.plans.joins import spread
 from wickline.plans.scratch import materialize
 
 # The quarter-hours of a full session, 09:15 to 15:15, as minutes of the day.
 SESSION_MINUTES = tuple(range(9 * 60 + 15, 15 * 60 + 16, 15))
 
-# Bounds the pivots, which every task holds, to 26 MB. Beyond it cells grow and are cut into shards.
-_MAX_CELLS = 2**17
-_AUDITED_SESSIONS = 400
+_SESSION = ["series", "trade_date"]
+_TILE = ("cell", "shard", "chunk")
 _MATCH = "series string, trade_date date, match_series string, match_date date, distance double"
 
 
@@ -39,37 +38,40 @@ def full_sessions(bars: DataFrame) -> DataFrame:
 
 
 def similar_sessions(
-    sessions: DataFrame, places: int = 5, recall: float = 0.98, cell_size: int = 1024
+    sessions: DataFrame, places: int = 5, reach: float = 0.4, tile_size: int = 4096
 ) -> DataFrame:
     """For each of the ``full_sessions``, the others with the nearest shape.
 
-    A shape is the closes less their mean, scaled to length 1. Distances are exact, and about the
-    share ``recall`` of the true neighbours is found.
+    A shape is the closes less their mean, scaled to length 1, and distances are exact. A cell is
+    searched if its border is nearer than ``reach`` times the session's radius. A reach of 1 misses
+    nothing. Far less will do, because a neighbour hardly ever lies straight across a border.
+
+    There are as many pivots as the square root of the sessions' number, so the copy that every
+    task holds takes 6 MB for a billion sessions and 200 MB for a trillion.
     """
-    drawn = materialize(sessions.withColumn("draw", F.xxhash64("series", "trade_date")))
-    members = materialize(_without_surplus_copies(drawn, keep=places + 1))
-    n_members = members.count()
-    n_cells = math.ceil(min(n_members / cell_size, 4 * math.sqrt(n_members), _MAX_CELLS))
-
-    if n_cells <= places + 1:
-        # Every search would probe all of so few cells, so they may as well be one.
-        home, probed = F.lit(0), F.array(F.lit(0))
-    else:
-        pivots = members.orderBy("draw").limit(n_cells).select("draw", "closes").toPandas()
-        n_probes = _probes_for_recall(drawn, members, _shapes(pivots["closes"]), places, recall)
-        # No cell is empty, so this many always hold enough other sessions.
-        home, probed = _cell_columns(drawn, pivots, max(n_probes, places + 1))
-
-    def search(queries: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        return _matches(queries, cell, places).drop(columns="match_closes")
-
-    filed = members.withColumn("cell", home)
-    probes = drawn.withColumn("cell", F.explode(probed))
-    tile = ("cell", "shard", "chunk")
-    queries, cells = _in_tiles(probes, filed, tile_size=4 * cell_size)
-    found = queries.groupBy(*tile).cogroup(cells.groupBy(*tile)).applyInPandas(search, _MATCH)
-    return _nearest(found, places).select(
-        "series", "trade_date", "place", "match_series", "match_date", "distance"
+    drawn = materialize(sessions.withColumn("draw", F.xxhash64(*_SESSION)))
+    pivot_rows = drawn.orderBy("draw").limit(math.isqrt(drawn.count())).select("closes").toPandas()
+    shapes = _shapes(pivot_rows["closes"]) if len(pivot_rows) else np.zeros((0, 1))
+    pivots = drawn.sparkSession.sparkContext.broadcast(np.unique(shapes.round(12), axis=0))
+
+    @F.pandas_udf("int")
+    def home(closes: pd.Series) -> pd.Series:
+        return pd.Series(nearest_rows(_shapes(closes), pivots.value, 1)[:, 0])
+
+    @F.pandas_udf("array<int>")
+    def nearby(closes: pd.Series, cell: pd.Series, radius: pd.Series) -> pd.Series:
+        limits = reach * radius.to_numpy()
+        return pd.Series(cells_within(_shapes(closes), pivots.value, cell.to_numpy(), limits))
+
+    filed = materialize(drawn.withColumn("cell", home("closes")))
+    members = materialize(_without_surplus_copies(filed, keep=places + 1))
+    at_home = materialize(_nearest(_search(filed, members, places, tile_size), places))
+    radii = at_home.where(F.col("place") == places).select(*_SESSION, "distance")
+    other_cells = nearby("closes", "cell", F.coalesce("distance", F.lit(math.inf)))
+    probes = materialize(filed.join(radii, _SESSION, "left").withColumn("cell", other_cells))
+    elsewhere = _search(probes.withColumn("cell", F.explode("cell")), members, places, tile_size)
+    return _nearest(at_home.drop("place").unionByName(elsewhere), places).select(
+        *_SESSION, "place", "match_series", "match_date", "distance"
     )
 
 
@@ -91,6 +93,31 @@ def _without_surplus_copies(sessions: DataFrame, keep: int) -> DataFrame:
     )
 
 
+def _search(probes: DataFrame, members: DataFrame, places: int, tile_size: int) -> DataFrame:
+    """Cut a cell's members into shards and its probes into chunks; each chunk meets each shard."""
+    both = probes.selectExpr("cell", "true AS is_probe").union(members.selectExpr("cell", "false"))
+    layout = materialize(
+        both.groupBy("cell").agg(
+            F.ceil(F.count_if(~F.col("is_probe")) / tile_size).alias("shard"),
+            F.ceil(F.count_if("is_probe") / tile_size).alias("chunk"),
+        )
+    ).where("shard > 0 AND chunk > 0")
+
+    def deal(rows: DataFrame, own: str, every: str) -> DataFrame:
+        dealt = rows.join(layout, "cell").selectExpr(
+            *_SESSION,
+            "closes",
+            "cell",
+            f"pmod(draw, {own}) AS {own}",
+            f"explode(sequence(0, {every} - 1)) AS {every}",
+        )
+        return spread(dealt, *_TILE)
+
+    asked, held = deal(probes, "chunk", "shard"), deal(members, "shard", "chunk")
+    tiles = asked.groupBy(*_TILE).cogroup(held.groupBy(*_TILE))
+    return tiles.applyInPandas(lambda chunk, shard: _matches(chunk, shard, places), _MATCH)
+
+
 def _matches(queries: pd.DataFrame, members: pd.DataFrame, places: int) -> pd.DataFrame:
     """At least the ``places`` nearest members of each query, other than itself."""
     own = match = np.empty(0, dtype=int)
@@ -107,75 +134,12 @@ def _matches(queries: pd.DataFrame, members: pd.DataFrame, places: int) -> pd.Da
             "match_series": members["series"].to_numpy()[match],
             "match_date": members["trade_date"].to_numpy()[match],
             "distance": distance,
-            "match_closes": members["closes"].to_numpy()[match],
         }
     )
     return found[(found.series != found.match_series) | (found.trade_date != found.match_date)]
 
 
 def _nearest(matches: DataFrame, places: int) -> DataFrame:
-    session = Window.partitionBy("series", "trade_date")
+    session = Window.partitionBy(*_SESSION)
     place = F.row_number().over(session.orderBy("distance", "match_series", "match_date"))
     return matches.withColumn("place", place).where(F.col("place") <= places)
-
-
-def _probes_for_recall(
-    sessions: DataFrame, members: DataFrame, pivots: np.ndarray, places: int, recall: float
-) -> int:
-    """How many nearest cells hold the share ``recall`` of an audited session's true neighbours."""
-    audited = sessions.orderBy(F.desc("draw")).limit(_AUDITED_SESSIONS).toPandas()
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_matches(audited, batch, places) for batch in batches)
-
-    found = members.mapInPandas(scan, f"{_MATCH}, match_closes array<double>")
-    truth = _nearest(found, places).toPandas().merge(audited, on=["series", "trade_date"])
-    homes = nearest_rows(_shapes(truth["match_closes"]), pivots, 1)[:, 0]
-    ranks = [
-        1 + np.count_nonzero(pivots @ shape > pivots[home] @ shape + 1e-12)
-        for shape, home in zip(_shapes(truth["closes"]), homes)
-    ]
-    return int(np.quantile(ranks, recall, method="higher"))
-
-
-def _cell_columns(
-    sessions: DataFrame, pivots: pd.DataFrame, n_probes: int
-) -> tuple[Column, Column]:
-    """A session's home cell, and the array of cells that it searches."""
-    context = sessions.sparkSession.sparkContext
-    shared = context.broadcast((pivots["draw"].to_numpy(), _shapes(pivots["closes"])))
-
-    @F.pandas_udf("int")
-    def home(draw: pd.Series, closes: pd.Series) -> pd.Series:
-        draws, shapes = shared.value
-        # The pivots have the least draws, and each is filed in its own cell.
-        own_cell = np.searchsorted(draws, draw)
-        nearest = nearest_rows(_shapes(closes), shapes, 1)[:, 0]
-        return pd.Series(np.where(own_cell < len(draws), own_cell, nearest))
-
-    @F.pandas_udf("array<int>")
-    def probed(closes: pd.Series) -> pd.Series:
-        return pd.Series(list(nearest_rows(_shapes(closes), shared.value[1], n_probes)))
-
-    return home("draw", "closes"), probed("closes")
-
-
-def _in_tiles(probes: DataFrame, members: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
-    """Cut a cell's members into shards and its probes into chunks; each chunk meets each shard."""
-    probes, members = materialize(probes), materialize(members)
-    both = probes.selectExpr("cell", "true AS is_probe").union(members.selectExpr("cell", "false"))
-    layout = materialize(
-        both.groupBy("cell").agg(
-            F.ceil(F.count_if(~F.col("is_probe")) / tile_size).alias("shard"),
-            F.ceil(F.count_if("is_probe") / tile_size).alias("chunk"),
-        )
-    ).where("shard > 0 AND chunk > 0")
-
-    def deal(rows: DataFrame, own: str, every: str) -> DataFrame:
-        return rows.join(layout, "cell").selectExpr(
-            *rows.columns,
-            f"pmod(draw, {own}) AS {own}",
-            f"explode(sequence(0, {every} - 1)) AS {every}",
-        )
-
-    return deal(probes, "chunk", "shard"), deal(members, "shard", "chunk")
