@@ -1,10 +1,12 @@
-"""One-minute bars from the live trade feed, which arrives in order of ``published_at``."""
+"""One-minute bars from the live trade feed, which should arrive in order of ``published_at``."""
+
+import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.clock import EPOCH, floor_time, to_epoch_seconds, wall_time
+from wickline.functions.clock import wall_time
 from wickline.operators.ticks import summarise_ticks, tick_defect
 from wickline.plans.scratch import materialize
 from wickline.sources.store import Store
@@ -12,46 +14,62 @@ from wickline.streaming.output import emit
 from wickline.streaming.runner import start_job
 
 MINUTE_BARS = "minute_bars"
+COUNTED_TICKS = "counted_ticks"
 LATE_TICKS = "late_ticks"
+OUT_OF_ORDER_TICKS = "out_of_order_ticks"
+UNUSABLE_TICKS = "unusable_ticks"
+
+_TICK_TABLES = (COUNTED_TICKS, LATE_TICKS, OUT_OF_ORDER_TICKS, UNUSABLE_TICKS)
 
 
 def start_minute_bars(
     ticks: DataFrame, store_dir: str, grace_minutes: int = 10, every: str | None = None
 ) -> StreamingQuery:
-    """Write ``minute_bars``, and to ``late_ticks`` the trades reported over ``grace_minutes`` late.
+    """Write ``minute_bars``, and file every tick exactly once, in whatever order it comes.
+
+    A bar is final once no punctual tick can reach its minute; until then it is provisional, as in
+    ``streaming.output``. A tick goes to the first of these tables that fits:
 
-    Lateness is a property of the tick, not of the batch it falls into. A bar is final once no
-    punctual tick can reach its minute; until then it is provisional, as in ``streaming.output``.
+    * ``late_ticks``: reported over ``grace_minutes`` after the trade, whichever batch it is in.
+    * ``unusable_ticks``: without a positive price and quantity.
+    * ``out_of_order_ticks``: punctual, but delivered after the feed had passed its minute.
+    * ``counted_ticks``: part of a bar.
     """
-    grace = F.make_dt_interval(mins=F.lit(grace_minutes))
-    is_late = F.col("published_at") > F.col("ts") + grace
+    grace = dt.timedelta(minutes=grace_minutes)
 
     def step(store: Store, batch: DataFrame) -> None:
-        arrived = materialize(batch)
-        reachable = arrived.agg((F.max("published_at") - grace).alias("ts"))
-        first_open = reachable.select(floor_time("ts", "1 minute")).first()
-        if first_open is None and MINUTE_BARS in store:
+        arrived = materialize(batch.distinct())
+        oldest, newest = arrived.agg(F.min("published_at"), F.max("published_at")).first()
+        if newest is None and MINUTE_BARS in store:
             return
-        is_final = F.col("ts") < wall_time(first_open[0] if first_open else EPOCH)
+        open_from = dt.datetime.fromisoformat(store.notes.get("open_from", "0001-01-01"))
+        table = (
+            F.when(F.col("published_at") > F.col("ts") + F.lit(grace), LATE_TICKS)
+            .when(tick_defect().isNotNull(), UNUSABLE_TICKS)
+            .when(F.col("ts") < wall_time(open_from), OUT_OF_ORDER_TICKS)
+            .otherwise(COUNTED_TICKS)
+        )
+        if newest is not None:
+            arrived = _not_yet_filed(store, arrived, since=oldest)
+            open_from = max(open_from, (newest - grace).replace(second=0, microsecond=0))
+        label = store.route(arrived, table, dict.fromkeys(_TICK_TABLES, batch.columns))
 
-        pending = arrived.where(~is_late & tick_defect().isNull())
+        pending = store.read(COUNTED_TICKS, [label])
         if "open_ticks" in store:
             pending = pending.unionByName(store.read("open_ticks"))
+        is_final = F.col("ts") < wall_time(open_from)
         bars = summarise_ticks(pending, "1 minute").drop("open_interest")
         emit(store, MINUTE_BARS, bars, is_final)
         store.replace("open_ticks", pending.where(~is_final))
-        store.append(LATE_TICKS, arrived.where(is_late))
+        store.notes["open_from"] = open_from.isoformat()
 
-    return start_job(_each_once(ticks), store_dir, MINUTE_BARS, step, every)
+    return start_job(ticks, store_dir, MINUTE_BARS, step, every)
 
 
-def _each_once(ticks: DataFrame) -> DataFrame:
-    """Drop copies. They share their publication time, so only a minute of ids is remembered."""
-    # Watermarks need a zoned timestamp after 1970.
-    published = F.greatest(to_epoch_seconds("published_at"), F.lit(1))
-    return (
-        ticks.withColumn("_published", F.timestamp_seconds(published))
-        .withWatermark("_published", "1 minute")
-        .dropDuplicates(["tick_id", "_published"])
-        .drop("_published")
-    )
+def _not_yet_filed(store: Store, ticks: DataFrame, since: dt.datetime) -> DataFrame:
+    """Copies share their publication time, so Parquet's statistics rule out all older files."""
+    filed = ticks.select("tick_id").limit(0)
+    for table in filter(store.parts, _TICK_TABLES):
+        recent = store.read(table).where(F.col("published_at") >= wall_time(since))
+        filed = filed.union(recent.select("tick_id"))
+    return ticks.join(filed, "tick_id", "anti")
