@@ -1,9 +1,8 @@
-import itertools
+import random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import numpy as np
 
-from tests.builders import DAY, START, columns, flat_bars, prepared
+from tests.builders import DAY, MINUTE, START, columns, flat_bars, prepared
 from wickline.functions.zigzag import Zigzag
 from wickline.operators.patterns import chart_patterns
 from wickline.operators.swings import swing_points
@@ -25,19 +24,25 @@ def sequential_swings(prices):
 PRICES = [9799, 9800, 9801, 9996, 9997, 9999, 10000, 10001, 10100, 10199, 10200, 10202, 10205]
 
 
-@settings(max_examples=1500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(PRICES), min_size=1), max_size=6))
-def test_blocks_give_the_swings_of_the_whole_series(blocks):
-    rule, clock = Zigzag(50), itertools.count()
-    timed = [(prices, [next(clock) for _ in prices]) for prices in blocks]
-    starts = rule.inherited([rule.gates(*block) for block in timed])
-    found = [swing for start, block in zip(starts, timed) for swing in rule.swings(start, *block)]
-    assert found == sequential_swings([price for block in blocks for price in block])
+def test_weeks_give_the_swings_of_the_whole_series(spark):
+    rng, bars, expected = random.Random(0), [], []
+    for case in range(1500):
+        choice, own = rng.sample(PRICES, rng.randint(2, len(PRICES))), []
+        for week in range(rng.randint(1, 6)):
+            prices = rng.choices(choice, k=rng.choice([1, 2, 3, 4, 8, 17]))
+            own += flat_bars(prices, MINUTE, START + 7 * week * DAY, symbol=str(case))
+        bars += own
+        expected += [
+            (f"{case}|EQ", own[at].ts, "peak" if rising else "trough", level, own[confirmed].ts)
+            for rising, level, at, confirmed in sequential_swings([bar.close for bar in own])
+        ]
+    assert sorted(swing_points(prepared(spark, bars)).collect()) == sorted(expected)
 
 
 def test_a_slow_drift_is_summed_up_in_a_few_gates():
-    drift = [100 + n / 10_000 for n in range(15_000)]
-    assert len(Zigzag(50).gates(drift, range(len(drift)))) == 2
+    drift = 100 + np.arange(15_000) / 10_000
+    gates, _ = Zigzag(50, drift, np.array([0, len(drift)])).gates()
+    assert gates.place.tolist() == [0, len(drift) - 1]
 
 
 def test_a_candidate_outlasts_quiet_weeks(spark):

@@ -1,127 +1,115 @@
-"""The zigzag rule that finds swing points, applied to one block of positive prices.
+"""The zigzag rule that finds swing points, applied to many blocks of positive prices at once.
 
 While rising, the highest price so far is the candidate for a peak, and a fall of one part in
-``parts`` confirms it; while falling it is the other way about. The rule is sequential, but what a
-block does to the candidate that it inherits can be told in a few ``gates``. That lets all blocks of
-a long series be worked on at once.
+``parts`` confirms it; while falling it is the other way about. The rule is sequential, but which
+bar displaces a candidate depends on that candidate alone. So every bar, taken as a rising and as a
+falling candidate, is linked to its successor, and the links are followed in doubling steps.
+
+What a block does to the candidate that it inherits can be told in a few ``gates``. That lets all
+blocks of a long series be worked on independently.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 
-class Candidate(NamedTuple):
-    """The extreme price of the current leg, and its time."""
-
-    rising: bool
-    price: float
-    time: int
-
-
-class Gate(NamedTuple):
-    """A bar that may displace an inherited candidate, and the block's last candidate if it does."""
-
-    rising: bool
-    price: float
-    leaves: Candidate
-
-
-class Swing(NamedTuple):
-    """A confirmed candidate: a peak if it was rising, otherwise a trough."""
-
-    is_peak: bool
-    price: float
-    time: int
-    confirmed_time: int
 
+class Candidates(NamedTuple):
+    """Bars, by their place among all prices, as the extreme of a rising or a falling leg."""
 
-# Any positive price displaces this, so a series starts rising from its first bar.
-_NO_CANDIDATE = Candidate(rising=True, price=0.0, time=0)
+    rising: np.ndarray
+    place: np.ndarray
 
 
-@dataclass(frozen=True)
 class Zigzag:
-    parts: int
-
-    def swings(
-        self, candidate: Candidate, prices: Sequence[float], times: Sequence[int]
-    ) -> list[Swing]:
-        """The points that a block confirms, given the candidate that it inherits."""
-        confirmed = []
-        for position, rising in self._takeovers(candidate.rising, candidate.price, prices, 0):
-            if rising != candidate.rising:
-                confirmed.append(Swing(*candidate, confirmed_time=times[position]))
-            candidate = Candidate(rising, prices[position], times[position])
-        return confirmed
-
-    def gates(self, prices: Sequence[float], times: Sequence[int]) -> list[Gate]:
-        """All the ways in which the block can take over from an inherited candidate, in order."""
-        last_step: dict[tuple[int, bool], tuple[int, bool]] = {}
-        gates = []
-        for position, rising in self._records(prices):
-            later = self._takeovers(rising, prices[position], prices, position + 1)
-            path = []
-            for step in chain([(position, rising)], later):
-                path.append(step)
-                if step in last_step:
-                    break
-            end, ends_rising = last = last_step.get(path[-1], path[-1])
-            last_step.update(dict.fromkeys(path, last))
-            leaves = Candidate(ends_rising, prices[end], times[end])
-            gates.append(Gate(rising, prices[position], leaves))
-        return gates
-
-    def inherited(self, blocks: Sequence[Sequence[Gate]]) -> list[Candidate]:
-        """The candidate that each block of a series inherits, from the gates of all its blocks."""
-        candidates, current = [], _NO_CANDIDATE
-        for gates in blocks:
-            candidates.append(current)
-            for gate in gates:
-                if self._reaction(current.rising, current.price, gate.price) == gate.rising:
-                    current = gate.leaves
-                    break
-        return candidates
-
-    def _reaction(self, rising: bool, level: float, price: float) -> bool | None:
-        """The direction after ``price`` if it displaces a candidate at ``level``, else None."""
-        if price > level if rising else price < level:
-            return rising
-        if self._falls(level, price) if rising else self._rises(level, price):
-            return not rising
-        return None
-
-    def _falls(self, level: float, price: float) -> bool:
-        return self.parts * price <= (self.parts - 1) * level
-
-    def _rises(self, level: float, price: float) -> bool:
-        return self.parts * price >= (self.parts + 1) * level
-
-    def _takeovers(
-        self, rising: bool, level: float, prices: Sequence[float], start: int
-    ) -> Iterator[tuple[int, bool]]:
-        """Position and direction of every bar from ``start`` on that becomes the candidate."""
-        for position in range(start, len(prices)):
-            reaction = self._reaction(rising, level, prices[position])
-            if reaction is not None:
-                rising, level = reaction, prices[position]
-                yield position, rising
-
-    def _records(self, prices: Sequence[float]) -> list[tuple[int, bool]]:
-        """The block's new highs (True) and lows (False) that could be the first to take over."""
-        records = [(0, True), (0, False)]
-        low = high = prices[0]
-        for position, price in enumerate(prices):
-            if low <= price <= high:
-                continue
-            is_high = price > high
-            low, high = min(low, price), max(high, price)
-            if not self._rises(low, high):
-                # Nothing can turn in so narrow a range, so the earlier record leads to this one.
-                records = [record for record in records if record[1] != is_high]
-            records.append((position, is_high))
-            if self._falls(high, low):
-                # No inherited candidate outlasts so wide a range.
-                break
-        return records
+    """The rule on non-empty blocks of ``prices`` that lie end to end between ``offsets``.
+
+    Candidate ``2 * place + rising`` is a node, and a block's last candidate links to itself.
+    """
+
+    def __init__(self, parts: int, prices: np.ndarray, offsets: np.ndarray) -> None:
+        self._parts, self._prices = parts, prices
+        self._starts, self._ends = offsets[:-1], offsets[1:]
+        self.block = np.repeat(np.arange(len(self._starts)), np.diff(offsets))
+        # The extremes of the 1, 2, 4, ... prices from each place on.
+        self._highs, self._lows = [prices], [prices]
+        while 2 * (width := 1 << len(self._highs) - 1) <= np.diff(offsets).max(initial=0):
+            self._highs.append(np.maximum(self._highs[-1][:-width], self._highs[-1][width:]))
+            self._lows.append(np.minimum(self._lows[-1][:-width], self._lows[-1][width:]))
+
+        nodes = np.arange(2 * len(prices))
+        rising, place = _candidates(nodes)
+        following = self._displacer(rising, prices[place], place + 1, self._ends[self.block[place]])
+        self._next = np.where(following < 0, nodes, following)
+
+    def gates(self) -> tuple[Candidates, Candidates]:
+        """The bars that may take over first in their block, and its last candidate if they do."""
+        last = self._next
+        for _ in self._highs:
+            last = last[last]
+        gates = self._records()
+        return _candidates(gates), _candidates(last[gates])
+
+    def swings(self, rising: np.ndarray, level: np.ndarray) -> tuple[Candidates, np.ndarray]:
+        """The confirmed candidates and their confirming bars, given what each block inherits.
+
+        An inherited candidate has the place -1.
+        """
+        entries = self._displacer(rising, level, self._starts, self._ends)
+        on_path, jump = np.zeros(len(self._next), bool), self._next
+        on_path[entries[entries >= 0]] = True
+        for _ in self._highs:
+            on_path[jump[on_path]] = True
+            jump = jump[jump]
+
+        now = _candidates(np.flatnonzero(on_path))
+        blocks = self.block[now.place]
+        is_entry = np.diff(blocks, prepend=-1) > 0
+        was_rising = np.where(is_entry, rising[blocks], np.roll(now.rising, 1))
+        previous = np.where(is_entry, -1, np.roll(now.place, 1))
+        turns = was_rising != now.rising
+        return Candidates(was_rising[turns], previous[turns]), now.place[turns]
+
+    def _displacer(
+        self, rising: np.ndarray, level: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> np.ndarray:
+        """The node of the first bar from ``start`` that displaces each candidate; -1 for none."""
+        place = start.astype(np.int64)
+        for power in reversed(range(len(self._highs))):
+            high, low = (side[power].take(place, mode="clip") for side in (self._highs, self._lows))
+            ends_rise = (high > level) | falls(self._parts, level, low)
+            ends_fall = (low < level) | rises(self._parts, level, high)
+            can_skip = (place + (1 << power) <= end) & ~np.where(rising, ends_rise, ends_fall)
+            place += can_skip * (1 << power)
+        is_higher = self._prices.take(place, mode="clip") > level
+        return np.where(place < end, 2 * place + is_higher, -1)
+
+    def _records(self) -> np.ndarray:
+        """The nodes of the blocks' new highs and lows that could be the first to take over."""
+        by_block = pd.Series(self._prices).groupby(self.block)
+        high, low = by_block.cummax().to_numpy(), by_block.cummin().to_numpy()
+        is_first = np.diff(self.block, prepend=-1) > 0
+        # No inherited candidate outlasts a wide range, and nothing can turn in a narrow one.
+        was_wide = np.roll(falls(self._parts, high, low), 1)
+        is_narrow = ~rises(self._parts, low, high)
+        nodes = []
+        for rising, extreme in enumerate([low, high]):
+            places = np.flatnonzero(is_first | (extreme != np.roll(extreme, 1)) & ~was_wide)
+            leads_to_next = np.roll(is_narrow[places] & ~is_first[places], -1)
+            nodes.append(2 * places[~leads_to_next] + rising)
+        return np.sort(np.concatenate(nodes))
+
+
+def falls(parts: int, level, price):
+    """Whether ``price`` confirms a peak at ``level``; for arrays and Spark columns alike."""
+    return parts * price <= (parts - 1) * level
+
+
+def rises(parts: int, level, price):
+    """Whether ``price`` confirms a trough at ``level``; for arrays and Spark columns alike."""
+    return parts * price >= (parts + 1) * level
+
+
+def _candidates(nodes: np.ndarray) -> Candidates:
+    return Candidates(nodes & 1 == 1, nodes >> 1)

@@ -1,19 +1,27 @@
 """Swing points: a series' alternating peaks and troughs."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import from_epoch_seconds, to_epoch_seconds
-from wickline.functions.zigzag import Zigzag
+from wickline.functions.zigzag import Zigzag, falls, rises
 from wickline.operators.prepare import with_smoothed_close
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import BLOCK, SERIES
 
-_CANDIDATE = "struct<rising: boolean, price: double, time: bigint>"
-_GATE = f"struct<rising: boolean, price: double, leaves: {_CANDIDATE}>"
-_SWING = "struct<is_peak: boolean, price: double, time: bigint, confirmed_time: bigint>"
+_GATES = (
+    f"series string, {BLOCK} date, turn bigint, rising boolean, price double,"
+    " last_rising boolean, last_price double, last_time bigint"
+)
+_SWINGS = "series string, is_peak boolean, price double, time bigint, confirmed_time bigint"
+
+# Weeks are worked on together up to about this many bars.
+_BARS_AT_ONCE = 1 << 16
 
 
 def swing_points(bars: DataFrame, reversal_parts: int = 50) -> DataFrame:
@@ -23,28 +31,29 @@ def swing_points(bars: DataFrame, reversal_parts: int = 50) -> DataFrame:
     week of a series is summed up in a few gates, a walk over the gates finds the candidate that
     every week inherits, and then the weeks are scanned independently.
     """
-    rule = Zigzag(reversal_parts)
-    gates_of = _on_arrays(rule.gates, f"array<{_GATE}>")
-    inherited = _on_arrays(rule.inherited, f"array<{_CANDIDATE}>")
-    swings_of = _on_arrays(rule.swings, f"array<{_SWING}>")
-
     point = F.struct(to_epoch_seconds("ts").alias("time"), "ha_close")
     weeks = materialize(
         SERIES.split(with_smoothed_close(bars).where("ha_close > 0"))
         .groupBy(BLOCK, "series")
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
         .selectExpr(BLOCK, "series", "points.ha_close AS prices", "points.time AS times")
-        .withColumn("gates", gates_of("prices", "times"))
     )
+    leaves = _candidate(*map(F.col, ["last_rising", "last_price", "last_time"])).alias("leaves")
     candidates = (
-        weeks.groupBy("series")
+        weeks.mapInArrow(partial(_gates, reversal_parts), _GATES)
+        .repartition("series")
+        .groupBy("series", BLOCK)
+        .agg(F.sort_array(F.array_agg(F.struct("turn", "rising", "price", leaves))).alias("gates"))
+        .groupBy("series")
         .agg(F.sort_array(F.collect_list(F.struct(BLOCK, "gates"))).alias("weeks"))
-        .withColumns({BLOCK: F.col("weeks")[BLOCK], "start": inherited("weeks.gates")})
+        .withColumn("start", _inherited(reversal_parts, F.col("weeks.gates")))
+        .withColumn(BLOCK, F.col("weeks")[BLOCK])
         .select("series", F.inline(F.arrays_zip(BLOCK, "start")))
+        .select("series", BLOCK, "start.*")
     )
     return (
         weeks.join(candidates, [BLOCK, "series"])
-        .select("series", F.inline(swings_of("start", "prices", "times")))
+        .mapInArrow(partial(_swings, reversal_parts), _SWINGS)
         .select(
             "series",
             from_epoch_seconds("time").alias("ts"),
@@ -55,6 +64,74 @@ def swing_points(bars: DataFrame, reversal_parts: int = 50) -> DataFrame:
     )
 
 
-def _on_arrays(function: Callable, result_type: str) -> Callable[..., Column]:
-    """A Python function over Arrow batches, for rows that each pack a week or more of a series."""
-    return F.udf(lambda *values: function(*values), result_type, useArrow=True)
+def _inherited(parts: int, gates_by_week: Column) -> Column:
+    """The candidate at the start of each week, and after the last."""
+
+    def advance(candidates: Column, gates: Column) -> Column:
+        current = F.element_at(candidates, -1)
+        rising, level = current["rising"], current["price"]
+
+        def takes_over(gate: Column) -> Column:
+            price = gate["price"]
+            upward = F.when(rising, price > level).otherwise(rises(parts, level, price))
+            downward = F.when(rising, falls(parts, level, price)).otherwise(price < level)
+            return F.when(gate["rising"], upward).otherwise(downward)
+
+        left = F.get(F.filter(gates, takes_over), 0)["leaves"]
+        return F.array_append(candidates, F.coalesce(left, current))
+
+    # Any positive price displaces this, so a series starts rising from its first bar.
+    first = F.array(_candidate(F.lit(True), F.lit(0), F.lit(0)))
+    typed = first.cast("array<struct<rising: boolean, price: double, time: bigint>>")
+    return F.aggregate(gates_by_week, typed, advance)
+
+
+def _candidate(rising: Column, price: Column, time: Column) -> Column:
+    return F.struct(rising.alias("rising"), price.alias("price"), time.alias("time"))
+
+
+def _gates(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for weeks, rule, prices, times in _unpacked(parts, batches):
+        gates, leaves = rule.gates()
+        rows = rule.block[gates.place]
+        yield pa.record_batch(
+            {
+                "series": weeks["series"].take(rows),
+                BLOCK: weeks[BLOCK].take(rows),
+                "turn": gates.place,
+                "rising": gates.rising,
+                "price": prices[gates.place],
+                "last_rising": leaves.rising,
+                "last_price": prices[leaves.place],
+                "last_time": times[leaves.place],
+            }
+        )
+
+
+def _swings(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for weeks, rule, prices, times in _unpacked(parts, batches):
+        rising, level, since = (np.asarray(weeks[name]) for name in ("rising", "price", "time"))
+        points, confirming = rule.swings(rising, level)
+        rows, is_inherited = rule.block[confirming], points.place < 0
+        yield pa.record_batch(
+            {
+                "series": weeks["series"].take(rows),
+                "is_peak": points.rising,
+                "price": np.where(is_inherited, level[rows], prices[points.place]),
+                "time": np.where(is_inherited, since[rows], times[points.place]),
+                "confirmed_time": times[confirming],
+            }
+        )
+
+
+def _unpacked(
+    parts: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, Zigzag, np.ndarray, np.ndarray]]:
+    """Groups of weeks, each with the rule applied to it and its prices and times end to end."""
+    for batch in batches:
+        groups = batch["prices"].offsets.to_numpy()[:-1] // _BARS_AT_ONCE
+        _, firsts, counts = np.unique(groups, return_index=True, return_counts=True)
+        for weeks in map(batch.slice, firsts, counts):
+            prices, times = (weeks[name].flatten().to_numpy() for name in ("prices", "times"))
+            offsets = weeks["prices"].offsets.to_numpy()
+            yield weeks, Zigzag(parts, prices, offsets - offsets[0]), prices, times
