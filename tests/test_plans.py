@@ -126,6 +126,7 @@ def test_averages_equal_the_recurrence_on_long_series(spark, seconds_apart):
     values[:3] = [None] * 3
     values[2000:3500] = [None] * 1500
     values[5000] = 1e18
+    values[7000:7100:33] = [1e250, 1e300, 1e250, 1e308]
     rows = [("A", START + dt.timedelta(seconds=n * seconds_apart), x) for n, x in enumerate(values)]
     weights = {"quick": 0.9, "usual": 2 / 15, "slow": 0.001}
     averages = {name: Average("x", weight) for name, weight in weights.items()}

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from wickline.plans.timeline import BLOCK, SERIES, Timeline
 
-# Within a segment, values are scaled up by at most this factor, so they must stay below 1e200.
+# Within a segment, the terms of the sum grow by at most this factor.
 _MAX_GROWTH = 1e100
+# All terms are first scaled down by more than that, so that no finite value can overflow. Being a
+# power of two, the scale changes no digit of any value above 1e-200.
+_SCALE = 2.0**-340
 
 
 class Average(NamedTuple):
@@ -94,12 +97,14 @@ def _cut_into_segments(
 ) -> DataFrame:
     """Give each row its segment and, if it has values, its step ``i`` and its terms of the sums.
 
-    For each average, the growth is ``1 / d**i`` and the inflow is ``w * x[i] / d**i``.
+    For each average, the growth is ``_SCALE / d**i`` and the inflow is ``w * x[i]`` times that.
     """
     sources = sorted({average.source for average in averages.values()})
     has_values = " AND ".join(f"`{source}` IS NOT NULL" for source in sources)
     so_far = timeline.window.rowsBetween(Window.unboundedPreceding, 0)
-    growths = (f"pow({a.decay}D, -_step) AS _growth_{name}" for name, a in averages.items())
+    growths = (
+        f"{_SCALE}D * pow({a.decay}D, -_step) AS _growth_{name}" for name, a in averages.items()
+    )
     inflows = (
         f"{a.weight}D * `{a.source}` * _growth_{name} AS _inflow_{name}"
         for name, a in averages.items()
@@ -140,7 +145,7 @@ def _as_segment(
 def _opening_rows(
     segments: DataFrame, averages: Mapping[str, Average], timeline: Timeline, length: int
 ) -> DataFrame:
-    """Per segment: the number of rows before it and each average at its first value."""
+    """Per segment: the number of rows before it and each scaled average at its first value."""
     series = Window.partitionBy(*timeline.keys)
     so_far = series.orderBy(BLOCK, "_segment").rowsBetween(Window.unboundedPreceding, 0)
     placed = segments.select(
@@ -164,7 +169,7 @@ def _opening_rows(
             _earlier,
             _seed_{name} * pow({a.decay}D, _end - _steps),
             (level, other) -> level + other.{name} * pow({a.decay}D, _end - _steps - other._end),
-            level -> level + {a.weight}D * (_first_{name} - level)
+            level -> {_SCALE}D * (level + {a.weight}D * (_first_{name} - level))
         ) AS {name}"""
         for name, a in averages.items()
     )
