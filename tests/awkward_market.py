@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 BENCHMARK_SYMBOL = "QX_INDEX|Broad"
+BUSY_SYMBOL = "QX_FO|1000|PERP"
 
 _TIME = pa.timestamp("us")
 _BAR = {
@@ -65,7 +66,7 @@ _EXPIRY = dt.date(2025, 3, 6)
 _INSTRUMENTS = [
     (1, BENCHMARK_SYMBOL, "Index", None, None, None, None, None),
     (2, "Memberless", "Index", None, None, None, None, None),
-    (3, "Busy", "FUT", 1, None, None, 25, None),
+    (3, BUSY_SYMBOL, "FUT", 1, None, None, 25, None),
     *(
         (10 + n, symbol, "N50_CONS", None, None, None, 1, ["Energy", "Banks", None][n % 3])
         for n, symbol in enumerate([*_SHARES, "Twin", "Flat"])

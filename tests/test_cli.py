@@ -1,5 +1,6 @@
 import pytest
 
+from tests.awkward_market import BUSY_SYMBOL
 from tests.builders import START, columns, flat_bars, table
 from wickline.cli import main
 from wickline.streaming.ordered import MACD
@@ -27,7 +28,8 @@ def test_a_listed_query_writes_its_result(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert "series_extent" in capsys.readouterr().out
     main(["query", "series_extent", "--data", awkward_dir, "--output", str(tmp_path / "out")])
-    assert "Busy|FUT" in columns(spark.read.parquet(str(tmp_path / "out")), "series")["series"]
+    written = columns(spark.read.parquet(str(tmp_path / "out")), "series")
+    assert f"{BUSY_SYMBOL}|FUT" in written["series"]
 
 
 def test_a_missing_column_ends_the_job_with_a_message(spark, tmp_path, capsys):

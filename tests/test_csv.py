@@ -5,7 +5,7 @@ from tests.builders import DAY, START, Bar, columns, flat_bars, prepared, table
 from wickline.jobs.export import export_sorted_csv, read_export
 from wickline.jobs.ingest import REJECTED_LINES, SKIPPED_LINES, load_csv
 from wickline.sources.store import Store
-from wickline.sources.vendor_csv import read_by_header, read_lines, write_lines
+from wickline.sources.vendor_csv import read_lines, write_lines
 
 HEADER = "Timestamp,symbol,instrument_type,Open,High,Low,Close,Volume,OpenInterest"
 
@@ -51,22 +51,52 @@ def test_every_line_is_accepted_rejected_or_skipped(spark, tmp_path):
     assert store.read(SKIPPED_LINES).count() == 3
 
 
-def test_another_layout_is_read_by_its_header(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(
-        "note,Close,Open,High,Low,OpenInterest,VOLUME,symbol,instrument_type,Timestamp\n"
-        "hello,11,10,12,n/a,999.0,100,X,PE,2025-07-21T09:15:00+05:30\n"
-    )
-    rows = read_by_header(spark, str(tmp_path)).collect()
-    assert list(map(tuple, rows)) == [Bar(START, "X", "PE", 10, 12, None, 11, 100, 999)]
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    shuffled = 'note,Close,"Open",High,Low,OpenInterest,VOLUME,symbol,instrument_type,Timestamp'
+    usual_line = f"{START},X,PE,10,12,9,11,100,999"
+    # Some of these lines and headers are corrupted on purpose.
+    files = {
+        "a/day.csv": [HEADER, usual_line, *MALFORMED],
+        "b/day.csv": [
+            shuffled,
+            f'"one, ""two""",11,10,12,9,999,100,"X",PE,{START}',
+            f",11,10,12,9,999,10.6,X,PE,{START}",
+            usual_line,
+            "",
+            shuffled.upper(),
+        ],
+        "twice.csv": [f"{HEADER},close", f"{usual_line},11"],
+        "spaced.csv": [HEADER.replace("Low", " Low"), HEADER, usual_line],
+    }
+    for name, lines in files.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
+
+    accepted = load_csv(spark, str(tmp_path / "inbox"), str(tmp_path / "store"), by_header=True)
+    assert accepted.collect() == [("day.csv", START, "X", "PE", 10, 12, 9, 11, 100, 999)] * 2
+    store = Store(spark, tmp_path / "store")
+    expected = [
+        *(("day.csv", *line) for line in MALFORMED.items()),
+        ("day.csv", files["b/day.csv"][2], "bad_volume"),
+        ("day.csv", usual_line, "wrong_field_count"),
+        *(
+            (name, line, "bad_header")
+            for name in ("twice.csv", "spaced.csv")
+            for line in files[name]
+        ),
+    ]
+    assert sorted(store.read(REJECTED_LINES).collect()) == sorted(expected)
+    skipped = columns(store.read(SKIPPED_LINES), "line_text")["line_text"]
+    assert skipped == sorted(["", HEADER, shuffled, shuffled.upper()])
 
 
 def test_archived_files_are_restored_with_their_names_and_line_order(spark, tmp_path):
-    names = ["plain.csv", "_a/b: ü+%.csv.gz"]
+    names = ["plain.csv", "_a/b: ü+%~*.csv.gz", "बाज़ार" * 13 + ".csv"]
     lines = [(name, number, f"line {number:03}") for name in names for number in range(200, 0, -1)]
     archive = table(spark, lines, "file_name string, line_no bigint, line_text string")
     write_lines(archive, str(tmp_path))
 
-    pieces = sorted((tmp_path / "file_name=plain.csv").glob("part-*"))
+    pieces = sorted((tmp_path / "file_name=plain.csv").rglob("part-*"))
     text = "".join(piece.read_text() for piece in pieces)
     assert text.splitlines() == [f"line {number:03}" for number in range(1, 201)]
     read_back = sorted(map(tuple, read_lines(spark, str(tmp_path)).collect()))

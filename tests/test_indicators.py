@@ -141,9 +141,10 @@ def test_the_chart_adds_only_what_its_input_lacks(spark):
     stored = materialize(indicator_table(bars))
     assert_same_rows(chart_rows(stored), chart_dataset(bars))
 
-    given = stored.withColumns({"sma": F.lit(1.0), "adr": F.col("bar_index") * 1.0})
+    given = stored.withColumns({"sma": F.lit(1.0), "RSI": F.lit(-1.0), "adr": F.col("bar_index")})
     rows = columns(chart_rows(given.drop("vwap", "adr_ema")))
-    assert list(rows) == [name for name in CHART_COLUMNS if name != "vwap"]
+    assert tuple(rows) == CHART_COLUMNS
+    assert set(rows["vwap"]) == {None}
     assert set(rows["sma"]) == {1.0}
-    assert None not in rows["rsi"][13:]
+    assert min(rows["rsi"][13:]) >= 0
     assert rows["adr_ema"] == close_to(sequential_ema(range(1, 31), 2 / 15))

@@ -17,7 +17,9 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows
 from tests.failures import stopped_at_commit
-from wickline.jobs import bar_store, indicator_store, ingest, publish
+from wickline.jobs import bar_store, indicator_store, ingest, point_in_time, publish
+from wickline.jobs.layout import Part
+from wickline.operators.chart import chart_dataset
 from wickline.operators.indicators import indicator_table
 from wickline.operators.packing import unpack_series
 from wickline.schemas import TICK_SCHEMA, UPDATE_SCHEMA
@@ -40,6 +42,28 @@ def write_csv(path, bars):
     path.write_text("\n".join(",".join(map(str, bar)) for bar in bars))
 
 
+def indicator_parts(spark, root, before=START + 999 * DAY) -> dict[Part, str]:
+    """The folder of each part of a maintained indicator table, for the weeks ``before`` a time."""
+    store, name = Store(spark, root), indicator_store.INDICATOR_ROWS
+    folders = zip(map(Part.of, store.parts(name)), store.paths(name))
+    return {part: path for part, path in folders if part.week < before.date().isoformat()}
+
+
+def test_reruns_on_the_same_files_leave_one_copy_on_disk(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", tmp_path / "store"
+
+    def build():
+        return columns(publish.build_indicator_table_from_csv(spark, inbox, root))["close"]
+
+    write_csv(inbox / "bars.csv", flat_bars([1, 2, 3]))
+    with stopped_at_commit(committed=False):
+        build()
+    assert build() == build() == [1, 2, 3]
+    assert spark.read.parquet(str(root / publish.INDICATORS), recursiveFileLookup=True).count() == 3
+    write_csv(inbox / "bars.csv", flat_bars([1, 2, 4]))
+    assert build() == [1, 2, 4]
+
+
 def test_a_rerun_replaces_the_indicator_table_and_a_stopped_run_leaves_it(spark, tmp_path):
     def build(prices):
         return publish.build_indicator_table(table(spark, flat_bars(prices)), tmp_path, interval=3)
@@ -140,7 +164,7 @@ def test_a_maintained_indicator_table_equals_one_built_from_scratch(spark, tmp_p
     bars = small_market()
     dormant = [*flat_bars([5, 6, 8, *[None] * 9], symbol="Dormant"), Bar(bars[-1].ts, "Dormant")]
     indicator_store.add_bars(table(spark, bars[:120] + dormant[:-1]), root, interval)
-    early_weeks = Store(spark, root).paths(indicator_store.INDICATOR_ROWS)[:3]
+    early_weeks = indicator_parts(spark, root, before=START + 21 * DAY)
 
     write_csv(inbox / "1.csv", [*bars[110:185], ["not a bar"]])
     with stopped_at_commit(committed=True):
@@ -165,7 +189,57 @@ def test_a_maintained_indicator_table_equals_one_built_from_scratch(spark, tmp_p
     final = [*(bar for bar in bars if bar != removed), *dormant, added]
     from_scratch = indicator_table(prepared(spark, final), interval)
     assert_same_rows(indicator_store.stored_indicators(spark, root), from_scratch)
-    assert Store(spark, root).paths(indicator_store.INDICATOR_ROWS)[:3] == early_weeks
+    assert indicator_parts(spark, root, before=START + 21 * DAY) == early_weeks
 
     with pytest.raises(ValueError, match="uses interval 5"):
         indicator_store.add_bars(table(spark, bars), root, interval=14)
+
+
+def test_an_update_rewrites_only_what_it_changes(spark, tmp_path):
+    def folders():
+        store = Store(spark, tmp_path)
+        return {name: store.paths(name) for name in store}
+
+    bars = small_market()
+    indicator_store.add_bars(table(spark, bars), tmp_path, buckets=5)
+    at_first, first_parts = folders(), indicator_parts(spark, tmp_path)
+
+    indicator_store.add_bars(table(spark, [bars[0], bars[1]._replace(volume=1)]), tmp_path)
+    assert folders() == at_first
+    indicator_store.add_bars(table(spark, [Bar(instrument_type="EXT")]), tmp_path)
+    assert indicator_parts(spark, tmp_path) == first_parts
+
+    share = next(bar for bar in bars[110:] if bar.instrument_type == "EQ")
+    better = share._replace(close=share.close + 8, volume=101)
+    indicator_store.add_bars(table(spark, [better]), tmp_path)
+    parts = indicator_parts(spark, tmp_path)
+    rewritten = [part for part, path in parts.items() if path != first_parts[part]]
+    assert [part.week for part in rewritten] == ["2025-08-11", "2025-08-18", "2025-08-25"]
+    assert len({part.bucket for part in rewritten}) == 1 < len({part.bucket for part in parts})
+    assert folders()[indicator_store.MARKET_ROWS] == at_first[indicator_store.MARKET_ROWS]
+
+    from_scratch = chart_dataset(prepared(spark, [*bars, better])).where("series = 'X|EQ'")
+    assert_same_rows(publish.stored_instrument_chart(spark, tmp_path, "X|EQ"), from_scratch)
+
+
+def test_a_chart_is_served_from_a_plain_table_in_time_order(spark, tmp_path):
+    stored = indicator_table(prepared(spark, small_market(20)))
+    stored.drop("adr_ema").repartition(3).write.parquet(str(tmp_path / "table"))
+    rows = publish.stored_instrument_chart(spark, tmp_path / "table", "X|PE").collect()
+    assert [row.ts for row in rows] == [START + n * DAY for n in range(20)]
+    assert rows[13].sma == pytest.approx(sum(row.close for row in rows[:14]) / 14)
+    assert {row.adr_ema for row in rows} == {None}
+    assert publish.stored_instrument_chart(spark, tmp_path / "table", "x|pe").count() == 0
+
+
+def test_one_history_serves_the_indicators_of_any_past_time(spark, tmp_path):
+    bars, history = flat_bars([1, 2, 3], 7 * DAY), tmp_path / "history"
+    deletion = (1, START + 20 * DAY, "delete", *bars[1])
+    point_in_time.store_history(
+        table(spark, bars), table(spark, [deletion], UPDATE_SCHEMA), history
+    )
+    for days, closes in {8: [1, 2], 20: [1, 3]}.items():
+        as_of = START + days * DAY
+        rows = point_in_time.build_indicators_as_known(spark, history, as_of, tmp_path / "table")
+        assert (columns(rows)["close"], columns(rows)["ts_index"]) == (closes, [1, 2])
+    assert Store(spark, history).version == 1

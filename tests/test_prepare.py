@@ -5,8 +5,8 @@ import pytest
 
 from tests.builders import MINUTE, START, Bar, columns, flat_bars, prepared, table
 from wickline.operators import prepare
-from wickline.operators.corrections import bars_as_known
-from wickline.operators.index_volume import merge_index_bars
+from wickline.operators.corrections import all_revisions, bars_as_known
+from wickline.operators.index_volume import merge_index_bars, merged_bars
 from wickline.schemas import UPDATE_SCHEMA, MissingColumnsError
 
 
@@ -75,12 +75,29 @@ def test_indexes_take_the_constituents_volume_or_vanish(spark):
     assert result["volume"] == [350, 350, 40, None, *(member.volume for member in members)]
 
 
-@pytest.mark.parametrize(("minute", "closes"), [(0, [1]), (4, [1, 2]), (5, [7, 2]), (9, [7])])
+@pytest.mark.parametrize(("minute", "closes"), [(1, [1]), (4, [1, 2]), (5, [7, 2]), (9, [7])])
 def test_bars_as_known_at_a_time_ignore_later_bars_and_corrections(spark, minute, closes):
     first, second = flat_bars([1, 2])
     updates = [
         (1, START + 5 * MINUTE, "upsert", *first._replace(close=7.0)),
         (2, START + 9 * MINUTE, "delete", *second),
     ]
-    raw, feed = table(spark, [first, second]), table(spark, updates, UPDATE_SCHEMA)
-    assert columns(bars_as_known(raw, feed, START + minute * MINUTE))["close"] == closes
+    history = all_revisions(table(spark, [first, second]), table(spark, updates, UPDATE_SCHEMA))
+    assert columns(bars_as_known(history, START + minute * MINUTE))["close"] == closes
+
+
+def test_filters_on_raw_bars_see_every_spelling_of_a_series(spark):
+    later = START + MINUTE
+    raw = table(
+        spark,
+        [
+            Bar(START, "A|B", "Index", volume=1),
+            Bar(START, "A", "B|Index", volume=2),
+            Bar(later, "A|B", "Index", volume=4),
+            Bar(later, None, "A|B|Index", volume=3),
+            *(Bar(ts, "M", "N50_CONS", volume=9) for ts in (START, later)),
+        ],
+    )
+    assert columns(prepare.bars_of_series(raw, "A|B|Index"))["volume"] == [2, 4]
+    assert columns(prepare.bars_of_type(raw, "Index"))["volume"] == [4]
+    assert columns(merged_bars(raw), "series", "ts")["volume"] == [2, 9, 9, 9]

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, flat_bars, random_prices, table
 from wickline.operators import averages, candles, macd, packing, rsi
-from wickline.operators.indicators import indicator_table
+from wickline.operators.index_volume import merged_bars
+from wickline.operators.indicators import indicator_table, raw_indicator_table
 from wickline.operators.prepare import (
+    bars_of_series,
     bars_of_type,
     market_bars,
     priced,
@@ -29,12 +31,13 @@ def raw(spark):
 
 
 @pytest.fixture
-def executed_plan(capsys):
+def executed_plan(spark, capsys):
     """Run a DataFrame and return the plan that adaptive execution settled on."""
 
     def run(rows):
-        rows.collect()
-        rows.explain()
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            rows.collect()
+            rows.explain()
         return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
     return run
@@ -95,6 +98,22 @@ def test_filters_reach_the_scans(raw, executed_plan):
     assert all("EqualTo(series,X|EQ)" in scan for scan in scans)
 
 
+def test_a_series_and_the_index_side_are_picked_in_the_scan(raw, capsys):
+    def raw_scans(rows):
+        rows.explain("formatted")
+        return re.findall(r"PushedFilters: .*", capsys.readouterr().out)
+
+    [one_series] = raw_scans(bars_of_series(raw, "X|EQ"))
+    assert "And(EqualTo(symbol,X),EqualTo(instrument_type,EQ))" in one_series
+    narrowed = "In(instrument_type, [Index,N50_CONS])"
+    assert sorted(narrowed in scan for scan in raw_scans(merged_bars(raw))) == [False, True, True]
+
+
+def test_the_indicators_of_all_series_share_one_scan_of_the_bars(raw, executed_plan):
+    plan = executed_plan(raw_indicator_table(raw))
+    assert len(re.findall(r"FileScan parquet \[ts#\d+,symbol#", plan)) == 1
+
+
 def test_a_lookup_too_big_to_broadcast_still_splits_a_hot_key(spark, executed_plan):
     rows = spark.range(200_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS key")
     lookup = spark.range(1000).groupBy(F.col("id").alias("key")).agg(F.count("*").alias("n"))

@@ -71,3 +71,15 @@ def test_of_two_writers_the_second_fails(spark, tmp_path):
 def test_an_unknown_table_is_named(spark, tmp_path):
     with pytest.raises(KeyError, match="no table 'bars'"):
         Store(spark, tmp_path).read("bars")
+
+
+def test_a_recipe_takes_over_complete_folders_but_not_unfinished_ones(spark, tmp_path):
+    def run():
+        store = Store(spark, tmp_path, recipe="the same input")
+        store.replace("t", spark.range(3))
+        return store.paths("t")
+
+    [first] = run()
+    assert run() == [first]
+    next(tmp_path.glob("t/*/_SUCCESS")).unlink()
+    assert run() == run() != [first]

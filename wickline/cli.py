@@ -1,18 +1,19 @@
 """The command line: ``python -m wickline --help``."""
 
 import argparse
+import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.jobs import indicator_store, ingest, publish
+from wickline.jobs import indicator_store, ingest, point_in_time, publish
 from wickline.operators.averages import INTERVAL
 from wickline.queries.catalog import all_queries
 from wickline.schemas import TICK_SCHEMA, UPDATE_SCHEMA, MissingColumnsError
 from wickline.session import session_builder
 from wickline.sources.store import Store
-from wickline.sources.vendor_csv import read_by_header, stream_lines
+from wickline.sources.vendor_csv import stream_lines
 from wickline.streaming import ordered, ticks, unordered
 from wickline.streaming.runner import parquet_feed
 
@@ -39,20 +40,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _indicators(options: argparse.Namespace) -> None:
     """Build the indicator table from CSV files or typed bars, replacing any earlier one."""
     spark = _spark()
-    if options.csv:
-        publish.build_indicator_table_from_csv(spark, options.csv, options.store, options.interval)
-        return
-    if options.csv_by_header:
-        raw = read_by_header(spark, options.csv_by_header)
-    else:
+    if options.bars:
         raw = spark.read.parquet(options.bars)
-    publish.build_indicator_table(raw, options.store, options.interval)
+        publish.build_indicator_table(raw, options.store, options.interval)
+    else:
+        folder, by_header = options.csv or options.csv_by_header, not options.csv
+        publish.build_indicator_table_from_csv(
+            spark, folder, options.store, options.interval, by_header=by_header
+        )
 
 
 def _chart(options: argparse.Namespace) -> None:
-    """Compute one series' chart rows from CSV files."""
-    spark = _spark()
-    rows = publish.instrument_chart_from_csv(spark, options.csv, options.series, options.interval)
+    """Compute one series' chart rows from CSV files, or serve them from a stored table."""
+    spark, series = _spark(), options.series
+    if options.table:
+        rows = publish.stored_instrument_chart(spark, options.table, series)
+    else:
+        rows = publish.instrument_chart_from_csv(spark, options.csv, series, options.interval)
     _deliver(rows, options.output)
 
 
@@ -60,13 +64,27 @@ def _update(options: argparse.Namespace) -> None:
     """Take bars, new CSV files or corrections into an indicator table that is kept current."""
     spark = _spark()
     if options.bars:
-        indicator_store.add_bars(spark.read.parquet(options.bars), options.store, options.interval)
+        raw = spark.read.parquet(options.bars)
+        indicator_store.add_bars(raw, options.store, options.interval, options.buckets)
     elif options.csv:
         unordered.append_csv_files(spark, options.csv, options.store, options.interval)
     else:
         indicator_store.restate(spark.read.parquet(options.corrections), options.store)
 
 
+def _history(options: argparse.Namespace) -> None:
+    """Store every version of every bar, so that the indicators of any past time can be rebuilt."""
+    raw, updates = map(_spark().read.parquet, (options.bars, options.corrections))
+    point_in_time.store_history(raw, updates, options.store)
+
+
+def _rewind(options: argparse.Namespace) -> None:
+    """Build the indicator table as it stood at a past time."""
+    point_in_time.build_indicators_as_known(
+        _spark(), options.history, options.as_of, options.store, options.interval
+    )
+
+
 def _validate(options: argparse.Namespace) -> None:
     """Quarantine the typed bars that break a rule, and print the report."""
     ingest.validate_bars(_spark().read.parquet(options.bars), options.store).show(truncate=False)
@@ -141,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     bars = {"metavar": "PATH", "help": "raw bars as Parquet"}
+    corrections = {"metavar": "PATH", "help": "the correction feed as Parquet"}
     csv = {"metavar": "DIR", "help": "folder of the vendor's CSV files"}
     store = {"metavar": "DIR", "required": True, "help": "folder of the stored tables"}
     output = {"metavar": "DIR", "help": "new Parquet folder; without it, print the first rows"}
@@ -155,7 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--interval", default=INTERVAL, **interval)
 
     sub = command(_chart)
-    sub.add_argument("--csv", required=True, **csv)
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", **csv)
+    source.add_argument("--table", metavar="DIR", help="a stored indicator table")
     sub.add_argument("--series", required=True, help="symbol and type, joined by '|'")
     sub.add_argument("--interval", default=INTERVAL, **interval)
     sub.add_argument("--output", **output)
@@ -164,9 +185,21 @@ def _parser() -> argparse.ArgumentParser:
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", **csv)
     source.add_argument("--bars", **bars)
-    source.add_argument("--corrections", metavar="PATH", help="the correction feed as Parquet")
+    source.add_argument("--corrections", **corrections)
     sub.add_argument("--store", **store)
     sub.add_argument("--interval", **interval)
+    sub.add_argument("--buckets", type=int, help="parts per week, when --bars creates the store")
+
+    sub = command(_history)
+    sub.add_argument("--bars", required=True, **bars)
+    sub.add_argument("--corrections", required=True, **corrections)
+    sub.add_argument("--store", **store)
+
+    sub = command(_rewind)
+    sub.add_argument("--history", metavar="DIR", required=True, help="store that 'history' wrote")
+    sub.add_argument("--as-of", type=dt.datetime.fromisoformat, required=True, help="exchange time")
+    sub.add_argument("--store", **store)
+    sub.add_argument("--interval", default=INTERVAL, **interval)
 
     sub = command(_validate)
     sub.add_argument("--bars", required=True, **bars)

@@ -14,7 +14,7 @@ from wickline.operators.quality import rule_report, with_failed_rules
 from wickline.operators.ticks import BAR_LENGTH, rejected_ticks, ticks_to_bars
 from wickline.schemas import BAR_SCHEMA
 from wickline.sources.store import Store
-from wickline.sources.vendor_csv import ACCEPTED, REJECTED, SKIPPED, parse_lines, read_lines
+from wickline.sources.vendor_csv import ACCEPTED, REJECTED, SKIPPED, parse_files
 
 ACCEPTED_LINES = f"{ACCEPTED}_lines"
 REJECTED_LINES = f"{REJECTED}_lines"
@@ -34,10 +34,10 @@ class FiledLines(NamedTuple):
     files: DataFrame
 
 
-def file_lines(store: Store, lines: DataFrame, *, replace: bool = False) -> FiledLines:
-    """Parse CSV lines once and append each to the accepted, rejected or skipped lines."""
+def file_lines(store: Store, parsed: DataFrame, *, replace: bool = False) -> FiledLines:
+    """In one pass, append each parsed CSV line to the accepted, rejected or skipped lines."""
     table = F.concat("outcome", F.lit("_lines"))
-    label = store.route(parse_lines(lines), table, _LINE_TABLES, replace=replace)
+    label = store.route(parsed, table, _LINE_TABLES, replace=replace)
     filed = {name: store.read(name, [label]) for name in _LINE_TABLES}
     tagged = (rows.select("file_name", F.lit(name).alias("table")) for name, rows in filed.items())
     counts = (F.count_if(F.col("table") == name).alias(name) for name in filed)
@@ -45,10 +45,15 @@ def file_lines(store: Store, lines: DataFrame, *, replace: bool = False) -> File
     return FiledLines(filed[ACCEPTED_LINES], files)
 
 
-def load_csv(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
-    """Load the CSV files under ``input_dir`` into a typed table, and return that table."""
+def load_csv(
+    spark: SparkSession, input_dir: str, output: str, *, by_header: bool = False
+) -> DataFrame:
+    """Load the CSV files under ``input_dir`` into a typed table, and return that table.
+
+    Fields are taken in the vendor's usual order or, ``by_header``, as each file's header says.
+    """
     with transaction(spark, output) as store:
-        return file_lines(store, read_lines(spark, input_dir), replace=True).bars
+        return file_lines(store, parse_files(spark, input_dir, by_header), replace=True).bars
 
 
 def validate_bars(raw: DataFrame, output: str) -> DataFrame:

@@ -9,23 +9,21 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline import __version__
+from wickline.jobs.indicator_store import INDICATOR_ROWS, stored_indicators
 from wickline.jobs.ingest import file_lines
 from wickline.jobs.transaction import transaction
 from wickline.operators.averages import INTERVAL
-from wickline.operators.chart import chart_dataset
+from wickline.operators.chart import chart_rows, raw_chart_dataset
 from wickline.operators.corrections import version_history
-from wickline.operators.indicators import candles_with_vwap, indicator_table
+from wickline.operators.index_volume import merged_bars
+from wickline.operators.indicators import candles_with_vwap, raw_indicator_table
 from wickline.operators.packing import pack_series
-from wickline.operators.prepare import (
-    all_bars,
-    market_bars,
-    select_instrument,
-    with_smoothed_close,
-)
+from wickline.operators.prepare import all_bars, select_instrument, with_smoothed_close
 from wickline.plans.scratch import materialize
-from wickline.schemas import BAR_KEY
+from wickline.schemas import BAR_KEY, BAR_SCHEMA
 from wickline.sources.store import Store
-from wickline.sources.vendor_csv import ACCEPTED, parse_lines, read_lines
+from wickline.sources.vendor_csv import ACCEPTED, fingerprint, parse_files
 
 INDICATORS = "indicators"
 CHART = "chart"
@@ -34,16 +32,25 @@ CHART = "chart"
 def build_indicator_table(raw: DataFrame, output: str, interval: int = INTERVAL) -> DataFrame:
     """From raw typed bars to the table ``indicators``."""
     with transaction(raw.sparkSession, output) as store:
-        return _write_indicators(store, raw, interval)
+        return write_indicators(store, raw_indicator_table(raw, interval), interval)
 
 
 def build_indicator_table_from_csv(
-    spark: SparkSession, input_dir: str, output: str, interval: int = INTERVAL
+    spark: SparkSession,
+    input_dir: str,
+    output: str,
+    interval: int = INTERVAL,
+    *,
+    by_header: bool = False,
 ) -> DataFrame:
-    """From the vendor's CSV files to ``indicators``, with bad lines in ``rejected_lines``."""
-    with transaction(spark, output) as store:
-        raw = file_lines(store, read_lines(spark, input_dir), replace=True).bars
-        return _write_indicators(store, raw, interval)
+    """From the vendor's CSV files to ``indicators``, with bad lines in ``rejected_lines``.
+
+    A rerun on the same lines, also after a stop, takes over what is complete and adds no copy.
+    """
+    recipe = f"{__version__} {interval} {fingerprint(spark, input_dir, by_header)}"
+    with transaction(spark, output, recipe) as store:
+        raw = file_lines(store, parse_files(spark, input_dir, by_header), replace=True).bars
+        return write_indicators(store, raw_indicator_table(raw, interval), interval)
 
 
 def instrument_chart_from_csv(
@@ -54,10 +61,23 @@ def instrument_chart_from_csv(
     Nothing is stored, and malformed lines are passed over. Index volume and sentiment need all
     instruments; the other indicators run for this one alone.
     """
-    parsed = materialize(parse_lines(read_lines(spark, input_dir)).drop("file_name", "line_text"))
+    parsed = materialize(parse_files(spark, input_dir).select("outcome", *BAR_SCHEMA.names))
     raw = parsed.where(F.col("outcome") == ACCEPTED)
-    rows = select_instrument(chart_dataset(market_bars(raw), interval), series)
-    return materialize(rows).orderBy("ts")
+    return raw_chart_dataset(raw, interval, series).orderBy("ts")
+
+
+def stored_instrument_chart(spark: SparkSession, location: str, series: str) -> DataFrame:
+    """One series' chart rows, in time order, from an existing indicator table that is only read.
+
+    ``location`` is a store, published or maintained, or a plain Parquet table. Indicators that the
+    table lacks are computed for this series alone.
+    """
+    store = Store(spark, location)
+    if INDICATOR_ROWS in store:
+        table = stored_indicators(spark, location)
+    else:
+        table = store.read(INDICATORS) if store.version else spark.read.parquet(store.root)
+    return chart_rows(select_instrument(table, series)).orderBy("ts")
 
 
 def build_chart_dataset(
@@ -68,7 +88,7 @@ def build_chart_dataset(
     A series lies in one of ``buckets`` parts, in files that are sorted by series and time.
     """
     with transaction(raw.sparkSession, output) as store:
-        rows = chart_dataset(market_bars(raw), interval)
+        rows = raw_chart_dataset(raw, interval)
         store.forget(CHART)
         store.put_parts(CHART, rows, F.crc32(F.encode("series", "UTF-8")) % buckets, BAR_KEY)
         store.notes["chart_buckets"] = buckets
@@ -85,7 +105,7 @@ def lookup_chart(spark: SparkSession, output: str, series: str) -> DataFrame:
 def split_options(raw: DataFrame, output: str) -> DataFrame:
     """Write smoothed candles with VWAP as ``option_bars`` and ``other_bars``; return both."""
     with transaction(raw.sparkSession, output) as store:
-        candles = candles_with_vwap(market_bars(raw))
+        candles = candles_with_vwap(merged_bars(raw))
         tables = dict.fromkeys(["option_bars", "other_bars"], candles.columns)
         kind = F.when(F.col("is_option"), "option_bars").otherwise("other_bars")
         store.route(candles, kind, tables, replace=True)
@@ -107,7 +127,8 @@ def build_packed_closes(bars: DataFrame, output: str) -> DataFrame:
     return store.read("packed_closes")
 
 
-def _write_indicators(store: Store, raw: DataFrame, interval: int) -> DataFrame:
-    store.replace(INDICATORS, indicator_table(market_bars(raw), interval))
+def write_indicators(store: Store, table: DataFrame, interval: int) -> DataFrame:
+    """Make ``table`` the store's ``indicators``, as part of a transaction, and read it back."""
+    store.replace(INDICATORS, table)
     store.notes["interval"] = interval
     return store.read(INDICATORS)

@@ -10,9 +10,9 @@ from wickline.sources.store import Store
 
 
 @contextmanager
-def transaction(spark: SparkSession, store_dir: str) -> Iterator[Store]:
+def transaction(spark: SparkSession, store_dir: str, recipe: str | None = None) -> Iterator[Store]:
     """Open a store, commit it if the ``with`` block succeeds, and remove any scratch tables."""
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir, recipe)
     with scratch_scope():
         yield store
         store.commit()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import trade_date
 from wickline.operators.averages import INTERVAL, strict_sma_frames
 from wickline.operators.candles import with_volume_direction
-from wickline.operators.indicators import indicator_table
+from wickline.operators.indicators import indicator_table, raw_indicator_table
 from wickline.operators.macd import with_histogram_sign
 from wickline.operators.prepare import with_trade_date
 from wickline.operators.rsi import cutler_rsi_frames, with_rsi_zone
@@ -39,18 +39,20 @@ def chart_rows(table: DataFrame) -> DataFrame:
     """The ``CHART_COLUMNS`` for the rows of an indicator table.
 
     ``sma`` and ``rsi`` are computed only where the table lacks them. Without ``adr_ema``, a column
-    ``adr`` is smoothed along each series. ``vwap`` and ``adr_ema`` are left out if unavailable.
+    ``adr`` is smoothed along each series. ``vwap`` and ``adr_ema`` are null if unavailable.
     """
     require_columns(table, _REQUIRED, "the indicators")
-    present = set(table.columns)
+    present = {"sma", "rsi", "vwap", "adr_ema", "adr"}.intersection(table.columns)
+    table = table.select(*_REQUIRED, *sorted(present))
     missing = [frame for frame in _chart_frames("close") if not present.issuperset(frame.columns)]
     if missing:
         table = add_frames(table, *missing)
     if "adr_ema" not in present and "adr" in present:
         table = with_own_sentiment(table)
     labelled = with_histogram_sign(with_rsi_zone(with_volume_direction(table, "open", "close")))
-    dated = with_trade_date(labelled)
-    return dated.select(*(name for name in CHART_COLUMNS if name in dated.columns))
+    nothing = F.lit(None).cast("double")
+    unavailable = dict.fromkeys({"vwap", "adr_ema"} - set(table.columns), nothing)
+    return with_trade_date(labelled).withColumns(unavailable).select(*CHART_COLUMNS)
 
 
 def chart_dataset(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
@@ -58,6 +60,13 @@ def chart_dataset(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
     return chart_rows(indicator_table(bars, interval, extra=_chart_frames("ha_close")))
 
 
+def raw_chart_dataset(
+    raw: DataFrame, interval: int = INTERVAL, series: str | None = None
+) -> DataFrame:
+    """``chart_dataset`` from stored raw bars, for all series or a single one."""
+    return chart_rows(raw_indicator_table(raw, interval, _chart_frames("ha_close"), series))
+
+
 def day_sessions(bars: DataFrame) -> DataFrame:
     """Each series' days with their first and last bar, numbered from 0 for alternate shading."""
     days = bars.groupBy("series", trade_date().alias("trade_date")).agg(*_extent())

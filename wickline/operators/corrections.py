@@ -53,14 +53,22 @@ def current_bars(standing: DataFrame) -> DataFrame:
     return standing.where("NOT is_deleted").drop("is_deleted")
 
 
-def bars_as_known(raw: DataFrame, updates: DataFrame, at: dt.datetime) -> DataFrame:
-    """Prepared bars as they stood ``at`` a past time, for research that must not see hindsight.
+def all_revisions(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each delivered bar and each correction once, deletions included, with its ``sent_at``."""
+    corrections = update_revisions(updates, "sent_at").distinct()
+    return standing_revisions(bar_revisions(raw)).unionByName(corrections, allowMissingColumns=True)
 
-    A bar counts as known from its own time, and a correction from when it was first sent.
+
+def bars_as_known(revisions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """From ``all_revisions``: the prepared bars as they stood at a past whole second.
+
+    A bar is known once it has begun, and a correction from the moment it was first sent.
     """
-    delivered = bar_revisions(raw.where(F.col("ts") <= wall_time(at)))
-    corrections = update_revisions(updates.where(F.col("sent_at") <= wall_time(at)))
-    return current_bars(standing_revisions(delivered.unionByName(corrections))).drop("update_id")
+    if as_of.microsecond or as_of.tzinfo:
+        raise ValueError(f"{as_of} is not a whole second on the exchange's wall clock")
+    was_sent = F.isnull("update_id") | (F.col("sent_at") <= wall_time(as_of))
+    known = revisions.where((F.col("ts") < wall_time(as_of)) & was_sent).drop("sent_at")
+    return current_bars(standing_revisions(known)).drop("update_id")
 
 
 def version_history(bars: DataFrame, updates: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.prepare import of_type
+from wickline.operators.prepare import all_bars, market_bars, may_be_of_type, of_type
 from wickline.plans.joins import join_lookup
 from wickline.schemas import CONSTITUENT, INDEX
 
@@ -11,7 +11,7 @@ from wickline.schemas import CONSTITUENT, INDEX
 def constituent_volume(bars: DataFrame) -> DataFrame:
     """Per time with constituent bars: their number and total volume, null if all are null."""
     return (
-        _one_type(bars, CONSTITUENT)
+        of_type(bars, CONSTITUENT)
         .groupBy("ts")
         .agg(F.count("*").alias("n_constituents"), F.sum("volume").alias("volume"))
     )
@@ -22,7 +22,7 @@ def index_bars_with_volume(bars: DataFrame) -> DataFrame:
 
     Every index gets the same total. An index bar at a time without constituents is dropped.
     """
-    joined = join_lookup(_one_type(bars, INDEX).drop("volume"), constituent_volume(bars), ["ts"])
+    joined = join_lookup(of_type(bars, INDEX).drop("volume"), constituent_volume(bars), ["ts"])
     return joined.select(*bars.columns, "n_constituents")
 
 
@@ -36,6 +36,11 @@ def merge_index_bars(bars: DataFrame, indexes: DataFrame | None = None) -> DataF
     return bars.where(F.col("instrument_type") != INDEX).unionByName(indexes.select(*bars.columns))
 
 
-def _one_type(bars: DataFrame, instrument_type: str) -> DataFrame:
-    """Bars of one type. The redundant test on the key lets Spark filter before deduplication."""
-    return of_type(bars, instrument_type).where(F.col("series").endswith(instrument_type))
+def raw_index_bars(raw: DataFrame) -> DataFrame:
+    """``index_bars_with_volume`` from raw bars, of which the scan reads only those two types."""
+    return index_bars_with_volume(all_bars(raw.where(may_be_of_type(INDEX, CONSTITUENT))))
+
+
+def merged_bars(raw: DataFrame) -> DataFrame:
+    """``merge_index_bars`` of the market, from raw bars."""
+    return merge_index_bars(market_bars(raw), raw_index_bars(raw))

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from wickline.operators.averages import INTERVAL, partial_sma_frames, vwap_frames
 from wickline.operators.candles import HA_PRICES, as_smoothed_candles, candle_frames
-from wickline.operators.index_volume import merge_index_bars
+from wickline.operators.index_volume import index_bars_with_volume, merge_index_bars, raw_index_bars
 from wickline.operators.joins import join_market_series
 from wickline.operators.macd import MACD_COLUMNS, MACD_STATE, macd_state, with_macd
-from wickline.operators.prepare import with_smoothed_close
+from wickline.operators.prepare import (
+    bars_of_series,
+    market_bars,
+    select_instrument,
+    with_smoothed_close,
+)
 from wickline.operators.rsi import table_rsi_frames
-from wickline.operators.sentiment import flow_ratio, sentiment_state, smooth_ratio
+from wickline.operators.sentiment import flow_ratio, raw_flow_ratio, sentiment_state, smooth_ratio
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import SERIES, Frames, Timeline, add_frames, latest_rows
-from wickline.schemas import BAR_KEY, OPTIONS, SIZES
+from wickline.schemas import BAR_KEY, INDEX, OPTIONS, PRICES, SIZES
 
 MARKET_COLUMNS = ("ts_index", "adr_ema")
 
@@ -35,21 +40,12 @@ INDICATOR_COLUMNS = (
     *MARKET_COLUMNS,
 )
 
-_CARRIED_COLUMNS = (
-    *BAR_KEY,
-    "traded_open",
-    "close",
-    "volume",
-    "bar_index",
-    *MACD_STATE,
-    *MARKET_COLUMNS,
-)
+_CARRIED_COLUMNS = (*BAR_KEY, "traded_open", "close", "volume", "bar_index", *MACD_STATE)
 
 
-def candles_with_vwap(bars: DataFrame) -> DataFrame:
-    """The table's first stage alone: smoothed candles and VWAP, and the flag ``is_option``."""
-    merged = with_smoothed_close(merge_index_bars(bars))
-    return add_frames(merged, candle_frames(), vwap_frames()).select(
+def candles_with_vwap(merged: DataFrame) -> DataFrame:
+    """Smoothed candles, VWAP and the flag ``is_option``, for rows of ``merge_index_bars``."""
+    return add_frames(with_smoothed_close(merged), candle_frames(), vwap_frames()).select(
         *BAR_KEY,
         "instrument_type",
         F.col("instrument_type").isin(*OPTIONS).alias("is_option"),
@@ -68,10 +64,28 @@ def indicator_table(
     Index bars carry their constituents' volume and vanish at times without constituents.
     ``extra`` frames over ``ha_close`` are computed in the same pass and add their columns.
     """
-    merged = materialize(merge_index_bars(bars))
-    own = series_indicators(merged, interval, extra=extra)
-    rows = join_market_series(own, materialize(market_indicators(merged, interval)))
-    return rows.select(*INDICATOR_COLUMNS, *(name for frame in extra for name in frame.columns))
+    bars = materialize(bars)
+    merged = merge_index_bars(bars, materialize(index_bars_with_volume(bars)))
+    return _whole_table(merged, flow_ratio(bars), interval, extra)
+
+
+def raw_indicator_table(
+    raw: DataFrame,
+    interval: int = INTERVAL,
+    extra: Sequence[Frames] = (),
+    series: str | None = None,
+) -> DataFrame:
+    """``indicator_table`` straight from stored raw bars, for all series or a single one.
+
+    The bars are read in full once and never copied. Index volume and sentiment come from scans that
+    are narrowed to their instrument types, so one series costs no more than those and its own bars.
+    """
+    bars = market_bars(raw) if series is None else bars_of_series(raw, series)
+    if series is None:
+        bars = merge_index_bars(bars, materialize(raw_index_bars(raw)))
+    elif series.endswith(INDEX):
+        bars = materialize(merge_index_bars(bars, select_instrument(raw_index_bars(raw), series)))
+    return _whole_table(bars, raw_flow_ratio(raw), interval, extra)
 
 
 def series_indicators(
@@ -87,7 +101,7 @@ def series_indicators(
     ``carried`` is the ``carry_over`` of those that precede each series' bars.
     """
     frames = [*_table_frames(interval), *extra]
-    blocks = SERIES.split(with_smoothed_close(merged))
+    blocks = with_smoothed_close(SERIES.split_once(merged.select(*BAR_KEY, *PRICES, "volume")))
     framed = add_frames(blocks, *frames, history=_as_bars(carried))
     rows = with_macd(framed, interval, start=None if carried is None else macd_state(carried))
     return as_smoothed_candles(rows.withColumn("traded_open", F.col("open"))).select(
@@ -98,14 +112,17 @@ def series_indicators(
 
 
 def market_indicators(
-    merged: DataFrame, interval: int = INTERVAL, carried: DataFrame | None = None
+    bars: DataFrame,
+    interval: int = INTERVAL,
+    carried: DataFrame | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``MARKET_COLUMNS`` for every ``ts`` of the rows of ``merge_index_bars``.
+    """The ``MARKET_COLUMNS`` for every ``ts`` that prepared market bars give the table.
 
-    ``carried`` is the ``carry_over`` of the finished rows at all earlier times.
+    To continue a table, pass the ``carry_over`` of its rows and its latest market rows.
     """
-    start = None if carried is None else sentiment_state(carried)
-    ratios = flow_ratio(merged, _as_bars(carried))
+    start = None if earlier is None else sentiment_state(earlier)
+    ratios = flow_ratio(bars, _as_bars(carried))
     return smooth_ratio(ratios, interval, start).select("ts", *MARKET_COLUMNS)
 
 
@@ -121,6 +138,15 @@ def carry_over(rows: DataFrame, interval: int = INTERVAL) -> DataFrame:
     return latest_rows(marked, reach, Timeline(("series", "_unpriced"))).select(*_CARRIED_COLUMNS)
 
 
+def _whole_table(
+    merged: DataFrame, ratios: DataFrame, interval: int, extra: Sequence[Frames]
+) -> DataFrame:
+    own = series_indicators(merged, interval, extra=extra)
+    market = materialize(smooth_ratio(ratios, interval).select("ts", *MARKET_COLUMNS))
+    extra_columns = (name for frame in extra for name in frame.columns)
+    return join_market_series(own, market).select(*INDICATOR_COLUMNS, *extra_columns)
+
+
 def _as_bars(carried: DataFrame | None) -> DataFrame | None:
     """Finished rows turned back into the inputs that frames look at."""
     if carried is None:

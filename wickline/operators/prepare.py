@@ -1,8 +1,10 @@
 """From the vendor's raw bars to prepared bars: one clean row per ``(series, ts)``."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import floor_time, trade_date, whole_second_or_null
@@ -93,12 +95,32 @@ def market_bars(raw: DataFrame) -> DataFrame:
 
 def external_bars(raw: DataFrame) -> DataFrame:
     """Prepared bars of the external series, such as commodities and currencies."""
-    return bars_of_type(raw, EXTERNAL)
+    return best_versions(of_type(clean(raw), EXTERNAL))
 
 
 def bars_of_type(raw: DataFrame, *types: str) -> DataFrame:
     """Prepared bars of the given instrument types. The filter reaches the scan."""
-    return best_versions(of_type(clean(raw), *types))
+    return of_type(all_bars(raw.where(may_be_of_type(*types))), *types)
+
+
+def bars_of_series(raw: DataFrame, series: str) -> DataFrame:
+    """The prepared market bars of one series. Its symbol and type reach the scan.
+
+    Symbols and types may both hold the separator, so every way of splitting the key is looked for.
+    """
+    symbol, kind = F.col("symbol"), F.col("instrument_type")
+    cuts = [place for place, character in enumerate(series) if character == "|"]
+    splits = ((symbol == series[:cut]) & (kind == series[cut + 1 :]) for cut in cuts)
+    return market_bars(raw.where(reduce(or_, splits, symbol.isNull() & (kind == series))))
+
+
+def may_be_of_type(*types: str) -> Column:
+    """Whether a raw row has one of the types, or could be another version of a bar that has.
+
+    The symbol ``A`` of the type ``B|CE`` spells the same series as ``A|B`` of the type ``CE``.
+    """
+    kind = F.col("instrument_type")
+    return reduce(or_, (kind.endswith(f"|{name}") for name in types), kind.isin(*types))
 
 
 def of_type(rows: DataFrame, *types: str) -> DataFrame:

@@ -11,8 +11,9 @@ from wickline.functions.aggregates import sum_or_zero
 from wickline.functions.prices import ratio_or_numerator
 from wickline.operators.averages import INTERVAL
 from wickline.operators.prepare import (
-    bars_of_type,
+    all_bars,
     clean,
+    may_be_of_type,
     option_bars,
     with_smoothed_close,
     without_external,
@@ -65,9 +66,11 @@ def flow_ratio(bars: DataFrame, history: DataFrame | None = None) -> DataFrame:
 
 
 def raw_flow_ratio(raw: DataFrame) -> DataFrame:
-    """``flow_ratio`` from raw bars, of which only the options have to be deduplicated for it."""
-    flows = option_flow(bars_of_type(raw, *OPTIONS))
-    return _totals_at_all_times(flows, without_external(clean(raw)))
+    """``flow_ratio`` from raw bars. Of all but options and indexes, only the times are read."""
+    type_matters = may_be_of_type(*OPTIONS, INDEX)
+    bars = all_bars(raw.where(type_matters))
+    others = without_external(clean(raw.where(~type_matters)))
+    return _totals_at_all_times(option_flow(bars), bars.unionByName(others))
 
 
 def smooth_ratio(

@@ -8,7 +8,6 @@ from wickline.functions.clock import trade_date
 from wickline.functions.prices import zone_of
 from wickline.operators.averages import INTERVAL
 from wickline.operators.candles import with_heikin_ashi, with_volume_direction
-from wickline.operators.index_volume import merge_index_bars
 from wickline.operators.indicators import series_indicators
 from wickline.operators.macd import with_macd
 from wickline.operators.prepare import priced, with_smoothed_close
@@ -113,18 +112,19 @@ def rsi_divergence(bars: DataFrame, shoulder: int = 3, length: int = INTERVAL) -
     )
 
 
-def indicator_screener(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
+def indicator_screener(merged: DataFrame, interval: int = INTERVAL) -> DataFrame:
     """At each series' last priced bar of a day, how many of four indicators point up.
 
     The four are the smoothed close against VWAP and SMA, the MACD line and its histogram. A series
-    ``is_new_pick`` on the day on which all four first agree.
+    ``is_new_pick`` on the day on which all four first agree. Index bars must already carry their
+    constituents' volume.
     """
     values = ("close", "vwap", "sma_partial", "macd", "macd_hist")
     margins = ("close - vwap", "close - sma_partial", "macd", "macd_hist")
     n_bullish = sum(F.when(F.expr(margin) > PRICE_NOISE, 1).otherwise(0) for margin in margins)
     all_agree = F.lit(len(margins))
     return (
-        series_indicators(materialize(merge_index_bars(bars)), interval)
+        series_indicators(merged, interval)
         .where(F.isnotnull("close"))
         .groupBy("series", trade_date().alias("trade_date"))
         .agg(F.max("ts").alias("ts"), *(latest(name).alias(name) for name in values))

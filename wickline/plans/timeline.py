@@ -52,6 +52,17 @@ class Timeline:
         """Partition rows by block. A union of such tables needs no further shuffle."""
         return self.label(rows).repartition(BLOCK, *self.keys)
 
+    def split_once(self, rows: DataFrame) -> DataFrame:
+        """Like ``split``, for rows whose consumers need different columns.
+
+        Spark would prune each consumer's copy of the plan differently and then run every one.
+        Columns that travel packed cannot be pruned, so all consumers read the same shuffle.
+        """
+        keys = (BLOCK, *self.keys)
+        packed = F.array(F.struct(*(name for name in rows.columns if name not in keys)))
+        shuffled = self.split(self.label(rows).select(*keys, packed.alias("_packed")))
+        return shuffled.select(*keys, F.inline("_packed"))
+
 
 SERIES = Timeline(keys=("series",))
 MARKET = Timeline(keys=())

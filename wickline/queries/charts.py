@@ -20,6 +20,16 @@ def chart_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 CHART_DATASET_SQL = sql.statement(sql.MARKET, sql.INDICATORS, sql.CHART)
 
 
+def stored_instrument_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the indicator table, then serve the perpetual future's chart from that table alone."""
+    store = new_workspace(spark, "stored-chart")
+    publish.build_indicator_table(inputs.raw(spark, data_dir), store)
+    return publish.stored_instrument_chart(spark, store, inputs.PERPETUAL_FUTURE)
+
+
+STORED_INSTRUMENT_CHART_SQL = f"{CHART_DATASET_SQL} WHERE series = '{inputs.PERPETUAL_FUTURE}'"
+
+
 def day_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' days, with their first and last bar and the alternation that shades them."""
     return chart.day_sessions(inputs.market(spark, data_dir))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import prepare
-from wickline.operators.index_volume import merge_index_bars
+from wickline.operators.index_volume import merged_bars
 from wickline.sources.tables import read_table
 from wickline.sources.vendor_csv import write_lines
 
 BENCHMARK = "QX_INDEX|Broad|Index"
+PERPETUAL_FUTURE = "QX_FO|1000|PERP|FUT"
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared market bars with the constituents' volume on index bars."""
-    return merge_index_bars(market(spark, data_dir))
+    return merged_bars(raw(spark, data_dir))
 
 
 def of_type(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:

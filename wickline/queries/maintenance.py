@@ -1,8 +1,10 @@
 """Queries that build a stored table and then bring it up to date."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.jobs import bar_store, indicator_store, publish
+from wickline.jobs import bar_store, indicator_store, point_in_time, publish
 from wickline.operators import corrections
 from wickline.operators.prepare import all_bars
 from wickline.plans.scratch import new_workspace
@@ -11,6 +13,8 @@ from wickline.queries import sql_parts as sql
 from wickline.sources.tables import read_table
 from wickline.streaming.unordered import append_csv_files
 
+AS_OF = dt.datetime(2025, 2, 27, 12)
+
 
 def bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bars, then merge the vendor's corrections, late bars and deletions into them."""
@@ -104,3 +108,20 @@ def indicator_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 INDICATOR_RESTATEMENT_SQL = sql.statement(
     sql.CORRECTED, sql.market("corrected"), sql.INDICATORS, sql.INDICATOR_TABLE
 )
+
+
+def indicator_table_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all versions of the bars, then rebuild the indicators as they stood at a past time."""
+    workspace = new_workspace(spark, "as-known")
+    history, updates = f"{workspace}/history", read_table(spark, data_dir, "bar_updates")
+    point_in_time.store_history(inputs.raw(spark, data_dir), updates, history)
+    return point_in_time.build_indicators_as_known(spark, history, AS_OF, f"{workspace}/table")
+
+
+INDICATOR_TABLE_AS_KNOWN_SQL = f"""
+WITH known_bars AS (SELECT * FROM bars WHERE ts < '{AS_OF}'),
+known_updates AS (SELECT * FROM bar_updates WHERE ts < '{AS_OF}' AND sent_at <= '{AS_OF}')
+SELECT * FROM (
+    WITH bars AS (SELECT * FROM known_bars), bar_updates AS (SELECT * FROM known_updates)
+    SELECT * FROM ({INDICATOR_RESTATEMENT_SQL}))
+"""

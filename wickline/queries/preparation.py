@@ -9,7 +9,7 @@ from wickline.operators.indicators import candles_with_vwap
 from wickline.plans.scratch import new_workspace
 from wickline.queries import inputs
 from wickline.queries import sql_parts as sql
-from wickline.schemas import BAR_KEY, BAR_VALUES, CONSTITUENT, INDEX
+from wickline.schemas import BAR_KEY, BAR_VALUES, CONSTITUENT, OPTIONS
 
 _DESCRIBED = (
     f"series, ts, instrument_type, ts::DATE AS trade_date, {sql.VALUES}, close - open AS body"
@@ -76,7 +76,7 @@ CANDLE_BODY_SQL = sql.statement(
 
 def select_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared bars of one series, the benchmark index."""
-    return prepare.select_instrument(inputs.market(spark, data_dir), inputs.BENCHMARK)
+    return prepare.bars_of_series(inputs.raw(spark, data_dir), inputs.BENCHMARK)
 
 
 SELECT_INSTRUMENT_SQL = sql.statement(
@@ -102,7 +102,7 @@ CONSTITUENT_VOLUME_SQL = sql.statement(sql.MARKET, sql.MERGED, "SELECT * FROM to
 
 def index_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index bars with their constituents' total volume."""
-    bars = volume.index_bars_with_volume(inputs.of_type(spark, data_dir, INDEX, CONSTITUENT))
+    bars = volume.raw_index_bars(inputs.raw(spark, data_dir))
     return bars.select(*BAR_KEY, "close", "n_constituents", "volume")
 
 
@@ -118,7 +118,7 @@ INDEX_VOLUME_SQL = sql.statement(
 
 def merge_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's bars, with each index bar carrying its constituents' total volume."""
-    return volume.merge_index_bars(inputs.market(spark, data_dir))
+    return inputs.merged(spark, data_dir)
 
 
 MERGE_INDEX_BARS_SQL = sql.statement(sql.MARKET, sql.MERGED, f"SELECT {_PREPARED} FROM merged")
@@ -126,7 +126,7 @@ MERGE_INDEX_BARS_SQL = sql.statement(sql.MARKET, sql.MERGED, f"SELECT {_PREPARED
 
 def option_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed candles and VWAP of the calls and puts."""
-    return candles_with_vwap(prepare.option_bars(inputs.market(spark, data_dir)))
+    return candles_with_vwap(inputs.of_type(spark, data_dir, *OPTIONS))
 
 
 OPTION_BARS_SQL = f"{_CANDLES_WITH_VWAP} WHERE is_option"
@@ -134,7 +134,7 @@ OPTION_BARS_SQL = f"{_CANDLES_WITH_VWAP} WHERE is_option"
 
 def non_option_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed candles and VWAP of everything but the calls and puts."""
-    return candles_with_vwap(prepare.non_option_bars(inputs.market(spark, data_dir)))
+    return candles_with_vwap(prepare.non_option_bars(inputs.merged(spark, data_dir)))
 
 
 NON_OPTION_BARS_SQL = f"{_CANDLES_WITH_VWAP} WHERE NOT is_option"

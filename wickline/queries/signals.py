@@ -90,7 +90,7 @@ RSI_DIVERGENCE_SQL = sql.statement(
 
 def indicator_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series at each day's last bar, scored by how many indicators point up."""
-    return signals.indicator_screener(inputs.market(spark, data_dir))
+    return signals.indicator_screener(inputs.merged(spark, data_dir))
 
 
 INDICATOR_SCREENER_SQL = sql.statement(

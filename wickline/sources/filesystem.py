@@ -16,9 +16,12 @@ class Folder:
         self._path = self._path_type(self.location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names in the folder that match a shell pattern, in order."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if fnmatchcase(name, pattern))

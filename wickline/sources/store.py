@@ -10,12 +10,14 @@ JSON file that lists the folders in force::
 Nothing is ever deleted or changed in place. A store has one writer at a time.
 """
 
+import hashlib
+import itertools
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wickline.sources.filesystem import Folder
@@ -29,10 +31,15 @@ class Store:
 
     A table consists of labelled parts, such as one per week. ``notes`` holds small JSON values that
     are committed with the tables.
+
+    A job that writes each table once may pass a ``recipe``, a text that stands for all its input
+    and settings. Folders are then named after the recipe, and one that an earlier run completed is
+    taken over, committed or not. So however often such a job is run, it leaves one complete copy.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, recipe: str | None = None) -> None:
         self.spark = spark
+        self._recipe = recipe
         self.root = str(root).rstrip("/")
         self._commits = Folder(spark, f"{self.root}/commits")
         latest = self._commits.last_name("*.json")
@@ -100,9 +107,7 @@ class Store:
 
     def put(self, table: str, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the part with this label."""
-        folder = _new_folder(table)
-        rows.write.parquet(f"{self.root}/{folder}")
-        self._register(table, rows.schema, {label: folder})
+        self._register(table, rows.schema, {label: self._write(table, rows.write)})
 
     def put_parts(
         self, table: str, rows: DataFrame, label: Column, sort_by: Sequence[str] = ()
@@ -165,19 +170,26 @@ class Store:
 
     def _write_by_part(self, name: str, rows: DataFrame) -> dict[str, str]:
         """Write rows by their column ``part``, and return the folder of each of its values."""
-        folder = _new_folder(name)
-        rows.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        folder = self._write(name, rows.write.partitionBy("part"))
         written = Folder(self.spark, f"{self.root}/{folder}").names("part=*")
         return {part.removeprefix("part="): f"{folder}/{part}" for part in written}
 
+    def _write(self, name: str, writer: DataFrameWriter) -> str:
+        """Write to a new folder under ``name`` unless the recipe has a complete one; return it."""
+        key = self._recipe or uuid.uuid4().hex
+        for attempt in itertools.count():
+            folder = f"{name}/{hashlib.sha256(f'{key} {attempt}'.encode()).hexdigest()[:32]}"
+            target = Folder(self.spark, f"{self.root}/{folder}")
+            if not target.exists():
+                writer.parquet(target.location)
+                return folder
+            if target.last_name("_SUCCESS"):
+                return folder
+
     def _register(self, table: str, schema: StructType, parts: Mapping[str, str]) -> None:
         kept = self._tables.get(table, {}).get("parts", {})
         self._tables[table] = {"schema": schema.jsonValue(), "parts": {**kept, **parts}}
 
 
-def _new_folder(table: str) -> str:
-    return f"{table}/{uuid.uuid4().hex}"
-
-
 def _new_label(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex}"

@@ -4,15 +4,17 @@ Spark's CSV reader repairs what it can: it accepts other date formats and ``"2,0
 drops the first line unseen and takes repeated headers for data. So files are read as lines, split
 with ``from_csv`` and typed here, which also keeps a rejected line's exact text.
 
-A file may lie in the folder under its own name, or in pieces in a subfolder ``file_name=<name>``
-with the name URL-encoded.
+A file may lie in the folder under its own name, or in pieces in a subfolder ``file_name=<name>``.
+There the name is URL-encoded with ``~`` for ``%``, and a long one runs on in nested folders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.prices import finite_or_null
-from wickline.schemas import BAR_SCHEMA, PRICES, require_columns
+from wickline.plans.joins import join_lookup
+from wickline.plans.scratch import materialize
+from wickline.schemas import BAR_SCHEMA, PRICES
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
@@ -30,7 +32,11 @@ _EXPECTED = {"bigint": ["bigint"], "double": ["bigint", "double"], "timestamp_nt
 _TYPES = {field.name: field.dataType.simpleString() for field in BAR_SCHEMA}
 
 # The vendor's header names that differ from the bar schema's by more than case.
-_HEADER_NAMES = {"timestamp": "ts", "openinterest": "open_interest"}
+_HEADER_NAMES = {"ts": "timestamp", "open_interest": "openinterest"}
+
+# File systems allow 255 bytes for a folder's name.
+_NAME_PIECE = 240
+_PIECE_FOLDERS = r"/file_name=([^/]+(?:/more\d+=-[^/]*)*)/[^/]+$"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _BAR_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(BAR_SCHEMA) - 1}}}\z"
@@ -50,22 +56,12 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _named_lines(reader.text(str(folder), recursiveFileLookup=True))
 
 
-def read_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Raw bars from CSV files of another layout, whose header names the bar columns in any order.
-
-    This is the lenient way in, for one-off exports: further columns are ignored, a time keeps its
-    wall clock whatever offset follows it, and a value that cannot be read becomes null.
-    """
-    text = spark.read.csv(str(path), header=True, escape='"', enforceSchema=False)
-    named = text.toDF(*(_HEADER_NAMES.get(name.lower(), name.lower()) for name in text.columns))
-    require_columns(named, BAR_SCHEMA.names, "the CSV files")
-
-    def typed(name: str, kind: str) -> Column:
-        # Spreadsheets and pandas write whole numbers as 100.0.
-        value = F.col(name).try_cast("decimal(38, 0)") if kind == "bigint" else F.col(name)
-        return value.try_cast(kind).alias(name)
-
-    return named.select(*(typed(name, kind) for name, kind in _TYPES.items()))
+def fingerprint(spark: SparkSession, folder: str, by_header: bool = False) -> str:
+    """A short text that changes whenever the result of ``parse_files`` does."""
+    # A header makes the order of lines matter, which only their parsed values reflect.
+    lines = parse_by_header(spark, folder) if by_header else read_lines(spark, folder)
+    checksum = F.sum(F.xxhash64(*lines.columns).cast("decimal(38, 0)"))
+    return "{} lines, checksum {}".format(*lines.agg(F.count("*"), checksum).first())
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -73,39 +69,58 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
     A large file is written in consecutive pieces, by several tasks.
     """
+    name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
+    longest = lines.agg(F.max(F.length(name))).first()[0] or 0
+    folders = {"file_name": F.substring(name, 1, _NAME_PIECE)} | {
+        f"more{level}": F.concat(F.lit("-"), F.substring(name, start + 1, _NAME_PIECE))
+        for level, start in enumerate(range(_NAME_PIECE, longest, _NAME_PIECE))
+    }
     (
-        lines.withColumn("file_name", F.url_encode("file_name"))
-        .repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
-        .write.partitionBy("file_name")
+        lines.withColumns(folders)
+        .repartitionByRange(*folders, "line_no")
+        .sortWithinPartitions(*folders, "line_no")
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
         .mode("append")
         .text(str(folder))
     )
 
 
+def parse_files(spark: SparkSession, folder: str, by_header: bool = False) -> DataFrame:
+    """The parsed lines of all files under ``folder``, by the fields' position or by header."""
+    return parse_by_header(spark, folder) if by_header else parse_lines(read_lines(spark, folder))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed bar columns, an ``outcome`` and, for a rejected line, the ``reason``.
 
     Empty lines and headers are skipped wherever they stand. Any other line is accepted if it has
     nine fields that are each empty or well formed. Nothing is trimmed, and NaN becomes null.
     """
-    typed = _with_fields(lines).withColumns(
-        {name: _read_as(F.col("fields")[name], kind) for name, kind in _TYPES.items()}
-    )
-    unreadable = (
-        F.when(F.col("fields")[name].isNotNull() & F.isnull(name), f"bad_{name}")
-        for name, kind in _TYPES.items()
-        if kind in _FORMATS
-    )
-    defect = F.coalesce(F.when(F.isnull("fields"), "wrong_field_count"), *unreadable)
-    is_filler = F.col("is_filler")
-    outcome = F.when(is_filler, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
-    return (
-        typed.withColumn("reason", F.when(~is_filler, defect))
-        .withColumns({"outcome": outcome, **{name: finite_or_null(name) for name in PRICES}})
-        .drop("fields", "is_filler")
+    return _judged(_with_fields(lines), F.lit("wrong_field_count"))
+
+
+def parse_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``parse_lines`` for the files under ``folder``, each laid out as its first line says.
+
+    That header must name each bar column exactly once, in any order and case, or all the file's
+    lines are rejected. Further columns are ignored, but a line must have as many as the header.
+    """
+    text = spark.read.text(str(folder), recursiveFileLookup=True)
+    lines = join_lookup(_named_lines(text, _file()), materialize(_layouts(text)), ["file"], "left")
+    values = {name: _unquoted(F.get("cells", F.col("places")[name])) for name in _TYPES}
+    fields = F.struct(*(value.alias(name) for name, value in values.items()))
+    has_layout = F.isnotnull("width")
+    is_filler = (F.col("line_text") == "") | F.lower(values["ts"]).eqNullSafe(_HEADER_NAMES["ts"])
+    laid_out = _with_cells(lines).select(
+        "file_name",
+        "line_text",
+        "width",
+        (has_layout & is_filler).alias("is_filler"),
+        F.when(F.col("is_whole") & (F.size("cells") == F.col("width")), fields).alias("fields"),
     )
+    misfit = F.when(has_layout, "wrong_field_count").otherwise("bad_header")
+    return _judged(laid_out, misfit).drop("width")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -148,16 +163,70 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     ).withColumn("drifted", (F.col("n_values") > 0) & F.coalesce(*unexpected, F.lit(False)))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    def unescape(name: Column) -> Column:
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+def _judged(lines: DataFrame, misfit: Column) -> DataFrame:
+    """Type the ``fields`` of lines; ``misfit`` is the reason for rejecting those without any."""
+    typed = lines.withColumns(
+        {name: _read_as(F.col("fields")[name], kind) for name, kind in _TYPES.items()}
+    )
+    unreadable = (
+        F.when(F.col("fields")[name].isNotNull() & F.isnull(name), f"bad_{name}")
+        for name, kind in _TYPES.items()
+        if kind in _FORMATS
+    )
+    defect = F.coalesce(F.when(F.isnull("fields"), misfit), *unreadable)
+    is_filler = F.col("is_filler")
+    outcome = F.when(is_filler, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
+    return (
+        typed.withColumn("reason", F.when(~is_filler, defect))
+        .withColumns({"outcome": outcome, **{name: finite_or_null(name) for name in PRICES}})
+        .drop("fields", "is_filler")
+    )
+
+
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
+    folders = F.regexp_extract("_metadata.file_path", _PIECE_FOLDERS, 1)
+    in_pieces = F.translate(F.regexp_replace(folders, r"/more\d+=-", ""), "~", "%")
+    on_its_own = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    name = F.url_decode(F.when(folders != "", in_pieces).otherwise(on_its_own))
+    return text.select(name.alias("file_name"), F.col("value").alias("line_text"), *more)
+
+
+def _file() -> Column:
+    """A key that the pieces of one file share, and that namesakes in other folders do not."""
+    path = F.col("_metadata.file_path")
+    folder = F.left(path, F.length(path) - F.length("_metadata.file_name"))
+    return F.when(path.contains("/file_name="), folder).otherwise(path).alias("file")
+
 
-    # A subfolder's name is escaped by write_lines, by Spark's writer and as part of a URL.
-    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    name = F.when(folder != "", F.url_decode(unescape(unescape(folder)))).otherwise(
-        unescape(F.col("_metadata.file_name"))
+def _layouts(text: DataFrame) -> DataFrame:
+    """For each ``file`` with a valid header, its ``width`` and the bar columns' ``places``."""
+    order = F.struct("_metadata.file_name", F.monotonically_increasing_id()).alias("order")
+    headers = (
+        _named_lines(text.where("_metadata.file_block_start = 0"), _file(), order)
+        .groupBy("file")
+        .agg(F.min_by("line_text", "order").alias("line_text"))
     )
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    titles = {name: _HEADER_NAMES.get(name, name) for name in _TYPES}
+    known = F.filter("cells", lambda cell: cell.isin(*titles.values()))
+    places = ((F.array_position("cells", titles[n]) - 1).cast("int").alias(n) for n in titles)
+    return (
+        _with_cells(headers)
+        .withColumn("cells", F.transform("cells", lambda cell: F.lower(_unquoted(cell))))
+        .where(F.col("is_whole") & (F.sort_array(known) == F.lit(sorted(titles.values()))))
+        .select("file", F.size("cells").alias("width"), F.struct(*places).alias("places"))
+    )
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    """Add a line's ``cells``, still quoted, as far as they go, and whether that ``is_whole``."""
+    cells = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    is_whole = F.array_join("cells", ",") == F.col("line_text")
+    return lines.withColumn("cells", cells).withColumn("is_whole", is_whole)
+
+
+def _unquoted(cell: Column) -> Column:
+    inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~cell.isin("", '""'), F.when(cell.startswith('"'), inside).otherwise(cell))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
