@@ -140,8 +140,7 @@ def macd_round_trips(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
 
 def interval_sweep(bars: DataFrame, spans: Sequence[int] = SWEEP_SPANS) -> DataFrame:
     """Per series and MACD interval: the profit from holding while the histogram is positive."""
-    positions = _positions(bars, spans)
-    totals = positions.groupBy("series").agg(
+    totals = positions(bars, spans).groupBy("series").agg(
         *(F.count(f"earned_{span}").alias(f"held_{span}") for span in spans),
         *(sum_or_zero(f"earned_{span}").alias(f"profit_{span}") for span in spans),
     )
@@ -166,7 +165,7 @@ def walk_forward_interval(
     measured = sorted({*spans, default})
     # A held bar's earnings belong to the week of the next bar, when they become known.
     weekly = (
-        _positions(bars, measured)
+        positions(bars, measured)
         .groupBy("series", F.coalesce(week_start("next_ts"), BLOCK).alias("week_start"))
         .agg(
             F.min(BLOCK).alias("held_from"),
@@ -197,7 +196,7 @@ def walk_forward_interval(
     )
 
 
-def _positions(bars: DataFrame, spans: Sequence[int]) -> DataFrame:
+def positions(bars: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Priced bars with ``earned_<span>``: the move to the next close where the bar is held."""
     following = {f"next_{name}": F.lead(name).over(SERIES.window) for name in ("ts", "close")}
     rows = add_frames(SERIES.split(priced(bars)), Frames(following, after=1))

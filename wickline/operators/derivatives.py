@@ -15,7 +15,7 @@ from wickline.schemas import BAR_KEY, CALL, FUTURE, OPTIONS, PUT
 
 CHAIN = ("underlying_id", "expiry")
 
-_EXPIRES_AT = "CAST(expiry AS TIMESTAMP_NTZ) + INTERVAL '15:30' HOUR TO MINUTE"
+EXPIRES_AT = "CAST(expiry AS TIMESTAMP_NTZ) + INTERVAL '15:30' HOUR TO MINUTE"
 _SECONDS_PER_YEAR = 365 * 24 * 3600
 
 
@@ -138,7 +138,7 @@ def implied_volatility(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         arrays = (column.to_numpy() for column in (premium, spot, strike, years))
         return pd.Series(black_scholes.implied_volatility(*arrays))
 
-    years = seconds_between(F.col("ts"), F.expr(_EXPIRES_AT)) / _SECONDS_PER_YEAR
+    years = seconds_between(F.col("ts"), F.expr(EXPIRES_AT)) / _SECONDS_PER_YEAR
     side = F.when(F.col("instrument_type") == CALL, 1).otherwise(-1)
     intrinsic = F.greatest(side * (F.col("spot") - F.col("strike")), F.lit(0.0))
     return (

@@ -1,11 +1,13 @@
 """Bars from single trades. Ticks are delivered at least once, and copies are identical rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import floor_time
+from wickline.functions.aggregates import sum_or_zero
+from wickline.functions.clock import floor_time, trade_date
 from wickline.functions.prices import finite_or_null
 from wickline.operators.prepare import with_series
+from wickline.plans.timeline import BLOCK, Frames, Timeline, Total, add_frames, add_running
 from wickline.schemas import BAR_SCHEMA
 
 BAR_LENGTH = "15 minutes"
@@ -64,6 +66,34 @@ def ticks_to_bars(ticks: DataFrame, instruments: DataFrame, length: str = BAR_LE
     return named.select(*BAR_SCHEMA.names, "n_ticks")
 
 
+def signed_trade_flow(ticks: DataFrame, length: str = BAR_LENGTH) -> DataFrame:
+    """Per ``instrument_id`` and clock period: volume bought and sold, and the day's balance so far.
+
+    A trade above the previous price is a buy and one below it a sell; at the same price it takes
+    the previous trade's side. Trades before the first price change are unsigned. Each period is
+    worked on by itself, so a task never holds more of an instrument than one period's trades.
+    """
+    trades = Timeline(("instrument_id",), "turn", lambda _: floor_time("ts", length))
+    turn = F.struct("ts", "tick_id").alias("turn")
+    rows = trades.label(usable_ticks(ticks)).select(
+        BLOCK, "instrument_id", turn, "price", "quantity"
+    )
+    change = Frames({"change": F.col("price") - F.lag("price").over(trades.window)}, before=1)
+    move = F.when(F.col("change") != 0, F.struct("turn", (F.col("change") > 0).alias("is_up")))
+    moved = add_frames(trades.split_once(rows), change, timeline=trades)
+    is_buy = F.col("last_move.is_up")
+    sides = {"buy_volume": is_buy, "sell_volume": ~is_buy, "unsigned_volume": is_buy.isNull()}
+    day = Window.partitionBy("instrument_id", trade_date("start_ts")).orderBy("start_ts")
+    return (
+        add_running(moved, {"last_move": Total(F.max, move)}, trades)
+        .groupBy("instrument_id", F.col(BLOCK).alias("start_ts"))
+        .agg(
+            *(sum_or_zero(F.when(on, F.col("quantity"))).alias(name) for name, on in sides.items())
+        )
+        .withColumn("day_balance", F.sum(F.col("buy_volume") - F.col("sell_volume")).over(day))
+    )
+
+
 def reconcile(
     bars: DataFrame, ticks: DataFrame, instruments: DataFrame, length: str = BAR_LENGTH
 ) -> DataFrame:

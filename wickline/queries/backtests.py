@@ -1,13 +1,17 @@
 """Queries that test the indicators against what prices did next."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickline.operators import backtests
+from wickline.models import significance
+from wickline.operators import backtests, portfolio, signals
+from wickline.plans.scratch import materialize
 from wickline.queries import inputs
 from wickline.queries import sql_parts as sql
 from wickline.queries.options import adr_sentiment
 from wickline.queries.preparation import index_volume
-from wickline.queries.signals import CROSSINGS
+from wickline.queries.signals import CROSSINGS, INDICATOR_SCREENER_SQL
+from wickline.schemas import CONSTITUENT
 
 
 def rsi_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +154,75 @@ WALK_FORWARD_INTERVAL_SQL = sql.statement(
     QUALIFY row_number() OVER (PARTITION BY series, week_start ORDER BY train_profit DESC, span) = 1
     """,
 )
+
+
+def macd_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series' MACD profit beats that of the same positions at shifted times."""
+    return significance.macd_significance(inputs.market(spark, data_dir))
+
+
+MACD_SIGNIFICANCE_SQL = sql.statement(
+    sql.MARKET,
+    sql.macd(),
+    f"""
+    moves AS MATERIALIZED (
+        SELECT series, step, macd_hist > 1e-7 AS is_held,
+               lead(close) OVER ({sql.BY_SERIES}) - close AS move,
+               count(*) OVER (PARTITION BY series) - 1 AS n_moves
+        FROM macd QUALIFY move IS NOT NULL),
+    own AS (
+        SELECT series, n_moves, count(*) FILTER (is_held) AS n_held,
+               sum(if(is_held, move, 0)) AS profit
+        FROM moves GROUP BY ALL),
+    shifts AS (
+        SELECT series, (m.step - h.step + m.n_moves) % m.n_moves AS shift, sum(m.move) AS earned
+        FROM moves h JOIN moves m USING (series) WHERE h.is_held GROUP BY ALL)
+    """,
+    """
+    SELECT own.*, 1 - count(*) FILTER (earned < profit - 1e-6) / n_moves AS p_value
+    FROM own LEFT JOIN shifts USING (series) GROUP BY series, n_moves, n_held, profit
+    """,
+)
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screener's daily constituent picks as one portfolio: value, turnover and drawdown."""
+    named = inputs.of_type(spark, data_dir, CONSTITUENT).where(F.col("series") != CONSTITUENT)
+    bars = materialize(named)
+    picks = signals.indicator_screener(bars).where("n_bullish = 4")
+    return portfolio.portfolio_backtest(bars, picks)
+
+
+PORTFOLIO_BACKTEST_SQL = sql.statement(
+    sql.MARKET,
+    f"""
+    screened AS ({INDICATOR_SCREENER_SQL}),
+    closes AS MATERIALIZED (
+        SELECT series, ts::DATE AS trade_date, arg_max(close, ts) AS day_close FROM market
+        WHERE instrument_type = 'N50_CONS' AND series <> 'N50_CONS' AND close > 0 GROUP BY ALL),
+    grid AS (
+        SELECT series, trade_date, n_bullish, last_value(day_close IGNORE NULLS) OVER (
+                   PARTITION BY series ORDER BY trade_date) AS price
+        FROM (SELECT DISTINCT series FROM closes)
+        CROSS JOIN (SELECT DISTINCT trade_date FROM closes)
+        LEFT JOIN closes USING (series, trade_date) LEFT JOIN screened USING (series, trade_date)),
+    weighted AS (
+        SELECT *, if(is_pick, 1 / count_if(is_pick) OVER (PARTITION BY trade_date), 0) AS weight
+        FROM (SELECT *, coalesce(n_bullish = 4 AND price > 0, false) AS is_pick FROM grid)),
+    moved AS (
+        SELECT *, sum(held * change) OVER (PARTITION BY trade_date) AS day_return
+        FROM (SELECT *, lag(weight, 1, 0) OVER w AS held,
+                     coalesce(price / lag(price) OVER w - 1, 0) AS change
+              FROM weighted WINDOW w AS (PARTITION BY series ORDER BY trade_date))),
+    dates AS (
+        SELECT trade_date, count(*) FILTER (is_pick) AS n_picks, min(day_return) AS day_return,
+               sum(abs(weight - held * (1 + change) / (1 + day_return))) AS turnover
+        FROM moved GROUP BY trade_date)
+    """,
+    """
+    SELECT *, 1 - equity / greatest(1, max(equity) OVER (ORDER BY trade_date)) AS drawdown
+    FROM (SELECT *, product((1 + day_return) * (1 - 0.001 * turnover)) OVER (ORDER BY trade_date)
+                    AS equity
+          FROM dates)
+    """,
+)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.models import option_activity
-from wickline.operators import derivatives, joins, sentiment
+from wickline.operators import derivatives, joins, sentiment, straddles
 from wickline.plans.scratch import materialize
 from wickline.queries import inputs
 from wickline.queries import sql_parts as sql
@@ -182,6 +182,42 @@ MAX_PAIN_SQL = sql.statement(
 )
 
 
+def continuous_straddle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each underlying's at-the-money straddle, rolled over strikes and expiries, and its profit."""
+    bars = inputs.market(spark, data_dir)
+    return straddles.continuous_straddle(bars, inputs.instruments(spark, data_dir))
+
+
+CONTINUOUS_STRADDLE_SQL = sql.statement(
+    sql.MARKET,
+    sql.LISTED,
+    """
+    quotes AS MATERIALIZED (
+        SELECT listed.*, ts, close FROM market JOIN listed USING (series) WHERE close > 0),
+    chosen AS (
+        SELECT c.underlying_id, c.ts, u.close AS spot, c.expiry, c.strike,
+               c.instrument_id AS call_id, p.instrument_id AS put_id, c.close + p.close AS straddle
+        FROM quotes c JOIN quotes p USING (underlying_id, expiry, strike, ts)
+        JOIN quotes u ON u.instrument_id = c.underlying_id AND u.ts = c.ts
+        WHERE c.instrument_type = 'CE' AND p.instrument_type = 'PE' AND isfinite(c.strike)
+          AND c.ts < c.expiry + TIME '15:30'
+        QUALIFY row_number() OVER (PARTITION BY c.underlying_id, c.ts
+            ORDER BY c.expiry, abs(c.strike - spot), c.strike, call_id, put_id) = 1),
+    held AS MATERIALIZED (
+        SELECT *, lag(call_id, 1, call_id) OVER w AS old_call,
+               lag(put_id, 1, put_id) OVER w AS old_put, lag(straddle, 1, straddle) OVER w AS paid
+        FROM chosen WINDOW w AS (PARTITION BY underlying_id ORDER BY ts))
+    """,
+    """
+    SELECT h.* EXCLUDE (old_call, old_put, paid),
+           old_call <> call_id OR old_put <> put_id AS is_roll,
+           sum(c.close + p.close - paid) OVER (PARTITION BY h.underlying_id ORDER BY h.ts) AS profit
+    FROM held h ASOF JOIN quotes c ON c.instrument_id = old_call AND h.ts >= c.ts
+    ASOF JOIN quotes p ON p.instrument_id = old_put AND h.ts >= p.ts
+    """,
+)
+
+
 def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Black-Scholes volatility that each option bar's price implies."""
     bars = inputs.market(spark, data_dir)
@@ -189,6 +225,6 @@ def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_option_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chain's twenty bars that depart most from its normal volume, interest and moves."""
+    """All option bars that exceed their chain's normal volume, interest or moves, ranked."""
     options = inputs.of_type(spark, data_dir, *OPTIONS)
     return option_activity.unusual_option_activity(options, inputs.instruments(spark, data_dir))

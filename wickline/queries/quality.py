@@ -129,3 +129,33 @@ TICK_BAR_RECONCILIATION_SQL = sql.statement(
     FROM traded LEFT JOIN reported USING (series, start_ts)
     """,
 )
+
+
+def signed_trade_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter-hour's volume split into buying and selling, with the day's running balance."""
+    return ticks.signed_trade_flow(read_table(spark, data_dir, "ticks"))
+
+
+SIGNED_TRADE_FLOW_SQL = sql.statement(
+    sql.USABLE_TICKS,
+    """
+    sided AS (
+        SELECT *, last_value(nullif(change, 0) IGNORE NULLS) OVER (
+                      PARTITION BY instrument_id ORDER BY ts, tick_id) AS side
+        FROM (SELECT *, price - lag(price) OVER (
+                            PARTITION BY instrument_id ORDER BY ts, tick_id) AS change
+              FROM usable)),
+    periods AS (
+        SELECT instrument_id, time_bucket(INTERVAL 15 MINUTE, ts) AS start_ts,
+               sum(if(side > 0, quantity, 0))::BIGINT AS buy_volume,
+               sum(if(side < 0, quantity, 0))::BIGINT AS sell_volume,
+               sum(if(side IS NULL, quantity, 0))::BIGINT AS unsigned_volume
+        FROM sided GROUP BY ALL)
+    """,
+    """
+    SELECT *, (sum(buy_volume - sell_volume) OVER (
+                  PARTITION BY instrument_id, start_ts::DATE ORDER BY start_ts))::BIGINT
+              AS day_balance
+    FROM periods
+    """,
+)
