@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL statement, on realistic, awkward and empty tables."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -20,6 +21,8 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
+    if not os.environ.get("TEST_DATA_DIR"):
+        cases = [case for case in cases if case["tables"] != "sample"]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["tables"]): pool.submit(
@@ -33,9 +36,10 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_query(request, results, name, tables):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
     rows = results[name, tables].result()
     if QUERIES[name].sql:
-        assert_same_rows(rows, run_sql(QUERIES[name].sql, request.getfixturevalue(f"{tables}_dir")))
+        assert_same_rows(rows, run_sql(QUERIES[name].sql, data_dir))
     elif tables == "empty":
         assert rows.num_rows == 0
     if tables != "empty":
