@@ -33,22 +33,27 @@ def test_many_tiles_merge_to_the_exact_ranking(spark):
     expected = []
     for query, scores in enumerate((values @ values.T).tolist()):
         others = sorted((-score, other) for other, score in enumerate(scores) if other != query)
-        expected += [(query, rank, other, -loss) for rank, (loss, other) in enumerate(others[:5], 1)]
+        expected += [
+            (query, rank, other, -loss) for rank, (loss, other) in enumerate(others[:5], 1)
+        ]
     assert sorted(top_k_inner_products(table, table, scale=1, block_rows=40).collect()) == expected
 
 
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.001]), (1, [0.5, 1.0]), (1, [0.5, 1.0]), (2, [1.0]), (3, [])]
-    unusable = [None, [1.0, None], [float("nan"), 0.0], [float("-inf"), 0.0], [1e30, 0.0]]
+    usable += [(8, [1e12]), (9, [1e30, 0.0])]
+    unusable = [None, [1.0, None], [float("nan"), 0.0], [float("-inf"), 0.0]]
     table = vectors_table(spark, [*usable, *enumerate(unusable, 4), (None, [9.0, 9.0])])
     table = table.withColumns(dict.fromkeys(["id", "vector", "score", "rank"], F.lit("mine")))
     result = top_k_inner_products(table.where("vec_id IN (0, 4, 6)"), table)
-    assert sorted(result.collect()) == [(0, 1, 2, 65536), (0, 2, 1, 32512), (0, 3, 3, 0)]
+    expected = [(9, 2**63 - 1), (8, 65536 * 10**12), (2, 65536), (1, 32512), (3, 0)]
+    assert sorted(result.collect()) == [(0, rank, *row) for rank, row in enumerate(expected, 1)]
 
 
 def test_either_table_may_be_empty(spark):
     some, none = vectors_table(spark, [(1, [1.0])]), vectors_table(spark, [])
-    assert top_k_inner_products(some, none).collect() == top_k_inner_products(none, some).collect() == []
+    assert top_k_inner_products(some, none).collect() == []
+    assert top_k_inner_products(none, some).collect() == []
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):

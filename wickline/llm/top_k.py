@@ -1,13 +1,15 @@
 """Exact top-k search by inner product with no-random-access aggregation.
 
-The method is NRA from Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2001).
-Every dimension is a sorted list, read from the top by queries that weigh it positively and from the
-bottom by the others. What has been read bounds each vector's score from below and above. A query
-stops reading once no outsider can reach its best k, and only those get their exact scores.
+The method is NRA from Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware"
+(2001). Every dimension is a sorted list, read from the top by queries that weigh it positively and
+from the bottom by the others. What has been read bounds each vector's score from below and above. A
+query stops reading once no outsider can reach its best k, and only those get their exact scores.
 
-Spark runs this on tiles of a block of queries and a block of vectors, and merges the tiles' winners.
+Spark runs this on tiles of a block of queries and a block of vectors, and merges the tiles'
+winners.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -23,19 +25,14 @@ from wickline.llm.stages import settle
 _PAIRS_AT_ONCE = 1 << 20
 # The shares of the lists after which the bounds are compared. Dense vectors need deep reads.
 _DEPTHS = (1 / 16, 1 / 2, 3 / 4, 7 / 8, 15 / 16, 63 / 64, 1)
-# Vectors with smaller squared norms have inner products that fit into 64 bits.
-_MAX_SQUARED_NORM = 9.2e18
+_LONG = np.iinfo(np.int64)
+_WINNERS = "query_id long, vec_id long, score long, rough_score double"
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of every component, or null for a vector that cannot be scored.
-
-    Those are null vectors, vectors with a null or non-finite component, and vectors so long that
-    their products could overflow 64 bits (a norm beyond 3e9 after scaling).
-    """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_norm < _MAX_SQUARED_NORM, F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` of every component; null if the vector or any is null or not finite."""
+    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
+    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_k_inner_products(
@@ -52,10 +49,10 @@ def top_k_inner_products(
     """Each query's ``k`` best vectors, or all if fewer: ``(query_id, rank, vec_id, score)``.
 
     The score is the integer inner product of the quantized vectors, and ties go to the smaller id.
-    Shorter vectors count as padded with zeros. Rows with a null id or a vector that ``quantize``
-    refuses take no part, and of rows that share an id only the greatest vector does. If either
-    table is empty, so is the result. Other columns are ignored. A task holds about ``block_rows``
-    queries and as many vectors.
+    A score beyond 64 bits is reported as the nearest long. Shorter vectors count as padded with
+    zeros. Rows with a null id or a vector that ``quantize`` refuses take no part, and of rows that
+    share an id only the greatest vector does. If either table is empty, so is the result. Other
+    columns are ignored. A task holds about ``block_rows`` queries and as many vectors.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -70,11 +67,11 @@ def top_k_inner_products(
         query_side.repartition(tasks, *tile)
         .groupBy(*tile)
         .cogroup(vector_side.repartition(tasks, *tile).groupBy(*tile))
-        .applyInArrow(
-            partial(_search_tile, k, skip_own_id), "query_id long, vec_id long, score long"
-        )
+        .applyInArrow(partial(_search_tile, k, skip_own_id), _WINNERS)
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # The rough score only orders scores that were cut to the range of a long.
+    order = (F.desc("score"), F.desc("rough_score"), "vec_id")
+    best_first = Window.partitionBy("query_id").orderBy(*order)
     ranked = winners.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -112,7 +109,8 @@ def search_block(
     """
     number = _exact_number_type(queries, vectors)
     lists = SortedLists(vectors.astype(number))
-    weights = np.maximum(np.concatenate([queries, -queries], axis=1), 0).astype(number)
+    queries = queries.astype(number)
+    weights = np.maximum(np.concatenate([queries, -queries], axis=1), 0)
     winners, depths = np.zeros((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
     step = max(_PAIRS_AT_ONCE // len(vectors), 1)
     for share in _DEPTHS:
@@ -141,27 +139,32 @@ def _leaders(lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray,
 
 def _exact_number_type(queries: np.ndarray, vectors: np.ndarray) -> type:
     """The fastest type in which every bound is an exact integer."""
-    extremes = np.abs(vectors).max(axis=0, initial=1).astype(float)
-    largest = (np.abs(queries) @ extremes).max(initial=extremes.max(initial=0))
+    extremes = np.abs(vectors.astype(float)).max(axis=0, initial=1)
+    largest = (np.abs(queries.astype(float)) @ extremes).max(initial=extremes.max(initial=0))
     return np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else object
 
 
 def _search_tile(k: int, skip_own_id: bool, queries: pa.Table, vectors: pa.Table) -> pa.Table:
-    if not (len(queries) and len(vectors)):
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.zeros(0, np.int64)))
-    vectors = vectors.sort_by("id")
-    width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (queries, vectors))
-    weights, values = _matrix(queries, width), _matrix(vectors, width)
-    # One more winner than needed makes up for the query's own row.
-    winners, _ = search_block(weights, values, min(k + skip_own_id, len(vectors)))
+    query_ids = vector_ids = scores = np.zeros(0, np.int64)
+    if len(queries) and len(vectors):
+        sides = (queries, vectors.sort_by("id"))
+        width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in sides)
+        weights, values = (_matrix(rows, width) for rows in sides)
+        # One more winner than needed makes up for the query's own row.
+        winners, _ = search_block(weights, values, min(k + skip_own_id, len(vectors)))
+        weights = weights.astype(object if _exact_number_type(weights, values) is object else int)
+        scores = np.concatenate([(weights * values[rows]).sum(axis=1) for rows in winners.T])
+        query_ids = np.tile(queries["id"].to_numpy(), winners.shape[1])
+        vector_ids = sides[1]["id"].to_numpy()[winners.T.ravel()]
     found = pa.table(
         {
-            "query_id": np.tile(queries["id"].to_numpy(), winners.shape[1]),
-            "vec_id": vectors["id"].to_numpy()[winners.T.ravel()],
-            "score": np.concatenate([(weights * values[rows]).sum(axis=1) for rows in winners.T]),
+            "query_id": query_ids,
+            "vec_id": vector_ids,
+            "score": scores.clip(_LONG.min, _LONG.max).astype(np.int64),
+            "rough_score": scores.astype(float),
         }
     )
-    return found.filter(pc.not_equal(found["query_id"], found["vec_id"])) if skip_own_id else found
+    return found.filter(query_ids != vector_ids) if skip_own_id else found
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
