@@ -77,7 +77,9 @@ def test_odd_rows_match_the_library(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 30_000), "a" * 50_001]), (3, "x"), (None, "y z")]
     docs = with_clashes(texts_table(spark, rows), "token_ids", "decoded")
     result = bpe.decode(bpe.encode(docs, codec), codec).collect()
-    assert [(row.token_ids, row.decoded) for row in result] == [round_trip(library, text) for _, text in rows]
+    assert [(row.token_ids, row.decoded) for row in result] == [
+        round_trip(library, text) for _, text in rows
+    ]
     assert all(4 * row.n_tokens == len(row.token_ids) for row in result)
     assert_untouched(result)
 
@@ -89,7 +91,8 @@ def test_a_byte_level_vocabulary_restores_the_text():
 
 def test_null_and_unknown_ids_decode_to_nothing():
     codec, _ = codec_and_library(WORD_LEVEL)
-    assert next(codec.decode([pa.array([None, b"\xff" * 4, bytes(4)])])).to_pylist() == ["", "", "!"]
+    [decoded] = codec.decode([pa.array([None, b"\xff" * 4, bytes(4)])])
+    assert decoded.to_pylist() == ["", "", "!"]
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -104,4 +107,4 @@ def test_the_query_matches_the_library(spark, sample_dir):
         ids, decoded = round_trip(library, document["text"])
         digests = (hashlib.sha256(data).hexdigest() for data in (ids, decoded.encode()))
         expected.append((document["doc_id"], len(ids) // 4, *digests))
-    assert sorted(map(tuple, queries.token_round_trip(spark, sample_dir).collect())) == sorted(expected)
+    assert sorted(queries.token_round_trip(spark, sample_dir).collect()) == sorted(expected)

@@ -11,7 +11,9 @@ LEAK = 'token = "3f9a1c07be52d8e4a6017c93fb28d45e90ab61c7"'
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
-    clean = [(n, prose(n, 80, lang), lang, f"src{n % 3}") for n, lang in enumerate(["en", "de"] * 30)]
+    clean = [
+        (n, prose(n, 80, lang), lang, f"src{n % 3}") for n, lang in enumerate(["en", "de"] * 30)
+    ]
     odd = [
         clean[0],
         (60, edited(clean[1][1], 1, 1), "de", "src0"),
@@ -38,7 +40,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 
     library = Tokenizer.from_file(recipe.tokenizer_path(recipe.TRAINING_TOKENIZER))
     expected = {row.doc_id: library.encode(row.text).ids for row in after["source_mixing"]}
-    assert {row.doc_id: np.frombuffer(row.token_ids, "<u4").tolist() for row in after["bpe_encoding"]} == expected
+    assert {
+        row.doc_id: np.frombuffer(row.token_ids, "<u4").tolist() for row in after["bpe_encoding"]
+    } == expected
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):

@@ -2,7 +2,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import SYLLABLES, assert_untouched, documents_table, prose, texts_table, with_clashes
+from tests.llm.corpora import (
+    SYLLABLES,
+    assert_untouched,
+    documents_table,
+    prose,
+    texts_table,
+    with_clashes,
+)
 from wickline.llm import queries
 from wickline.llm.language import fit_language_filter, keep_known_languages, with_language
 from wickline.sources.tables import read_table

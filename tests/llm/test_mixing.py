@@ -33,7 +33,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark):
 
     def reading_lists(docs, budget, seed=1):
         lists = defaultdict(list)
-        for row in mix(docs, LEVELS, budget=budget, max_epochs=4, seed=seed).orderBy("epoch", "draw").collect():
+        mixed = mix(docs, LEVELS, budget=budget, max_epochs=4, seed=seed)
+        for row in mixed.orderBy("epoch", "draw").collect():
             lists[row.lang].append((row.doc_id, row.n_tokens))
         return lists
 
@@ -58,7 +59,11 @@ def test_odd_rows(spark):
     ]
     docs = with_clashes(documents_table(spark, rows), "path", "n", "_row", "epoch", "n_tokens")
     result = mix(docs, LEVELS, budget=5).collect()
-    assert Counter((row.doc_id, row.n_tokens, row.epoch) for row in result) == {(3, 100_000, 0): 1, (None, 2, 0): 1, (5, 2, 0): 2}
+    assert Counter((row.doc_id, row.n_tokens, row.epoch) for row in result) == {
+        (3, 100_000, 0): 1,
+        (None, 2, 0): 1,
+        (5, 2, 0): 2,
+    }
     assert_untouched(result, "path", "n", "_row")
 
 
@@ -72,5 +77,7 @@ def test_negative_weights_are_refused():
 
 
 def test_the_query_approaches_the_language_weights(spark, sample_dir):
-    tokens = dict(queries.source_mixture(spark, sample_dir).groupBy("lang").sum("n_tokens").collect())
+    tokens = dict(
+        queries.source_mixture(spark, sample_dir).groupBy("lang").sum("n_tokens").collect()
+    )
     assert tokens["en"] / sum(tokens.values()) == pytest.approx(0.5, abs=0.04)

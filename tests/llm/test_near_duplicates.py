@@ -31,7 +31,9 @@ def crowds():
     """A star of near copies, a passage that links only the shortest of its hosts, and a chain."""
     original, passage, scroll = prose(1, 200), prose(2, 100), prose(3, 400).split()
     star = [edited(original, seed, 4 + seed % 4) for seed in range(120)]
-    hosts = [f"{passage} {prose(seed, 3 if seed == 77 else 25 + seed % 30, 'de')}" for seed in range(120)]
+    hosts = [
+        f"{passage} {prose(seed, 3 if seed == 77 else 25 + seed % 30, 'de')}" for seed in range(120)
+    ]
     chain = [" ".join(scroll[start : start + 104]) for start in range(0, 280, 14)]
     return [*star, original, *hosts, *chain]
 
@@ -59,7 +61,15 @@ def test_the_prefix_filter_alone_finds_every_link_in_crowds(spark, monkeypatch):
 
 def test_repeated_and_null_ids_and_clashing_columns(spark):
     text, other = prose(1, 50), prose(2, 50)
-    rows = [(2, text), (2, text), (None, text), (3, text), (3, other), (None, "alone"), (None, None)]
+    rows = [
+        (2, text),
+        (2, text),
+        (None, text),
+        (3, text),
+        (3, other),
+        (None, "alone"),
+        (None, None),
+    ]
     docs = with_clashes(texts_table(spark, rows), "key", "_key", "node", "kept")
     result = with_duplicate_groups(docs).collect()
     assert Counter((row.doc_id, row.component_id, row.kept) for row in result) == {

@@ -15,7 +15,9 @@ ONE_RULE = {"symbol_share": (0.4, 0.01)}
 def holdout(spark, groups):
     """Labelled signals from ``(lang, is_good, symbol_share, how many)``."""
     rows = [(*group[:3], False) for group in groups for _ in range(group[3])]
-    return spark.createDataFrame(rows, "lang string, ok boolean, symbol_share double, base_failed boolean")
+    return spark.createDataFrame(
+        rows, "lang string, ok boolean, symbol_share double, base_failed boolean"
+    )
 
 
 def test_counts_of_odd_rows(spark):
@@ -38,15 +40,24 @@ def test_counts_of_odd_rows(spark):
 
 def test_binomial_tails_are_exact(spark):
     cases = [(0, 0), (0, 59), (3, 200), (40, 1000)]
-    tails = spark.createDataFrame(cases, "k long, n long").select(quality.binomial_cdf(F.col("k"), F.col("n"), 0.05))
-    expected = [sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(k + 1)) for k, n in cases]
+    tails = spark.createDataFrame(cases, "k long, n long").select(
+        quality.binomial_cdf(F.col("k"), F.col("n"), 0.05)
+    )
+    expected = [
+        sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(k + 1)) for k, n in cases
+    ]
     assert [row[0] for row in tails.collect()] == pytest.approx(expected, rel=1e-9)
 
 
 def test_each_stratum_gets_its_own_certified_cutoff(spark):
     groups = [
         *[("prose", True, 0.0, 200), ("prose", False, 0.05, 50), ("prose", None, 0.3, 500)],
-        *[(None, True, 0.0, 180), (None, True, 0.1, 20), (None, False, 0.05, 90), (None, False, 0.3, 9)],
+        *[
+            (None, True, 0.0, 180),
+            (None, True, 0.1, 20),
+            (None, False, 0.05, 90),
+            (None, False, 0.3, 9),
+        ],
         *[("rare", True, 0.0, 10), ("rare", False, 0.9, 10)],
     ]
     chosen = quality.calibrate(holdout(spark, groups), F.col("ok"), rules=ONE_RULE).collect()
@@ -73,14 +84,23 @@ def test_verdicts_follow_the_base_rules_and_the_stratums_cutoffs(spark):
     signals = quality.with_quality_signals(documents_table(spark, [(*row, None) for row in rows]))
     verdicts = quality.with_verdict(with_clashes(signals, "kept", "_cutoffs"), calibration)
     result = verdicts.orderBy("doc_id").collect()
-    assert [(row.kept, row.broken_rules) for row in result] == [(True, []), (False, ["symbol_share"]), (True, []), (False, [])]
+    assert [(row.kept, row.broken_rules) for row in result] == [
+        (True, []),
+        (False, ["symbol_share"]),
+        (True, []),
+        (False, []),
+    ]
     assert_untouched(result, "_cutoffs")
     assert quality.with_verdict(signals.limit(0), calibration).collect() == []
 
 
 def test_the_query_matches_its_sql_and_spares_good_documents(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
-    assert_same_rows(verdicts.select("doc_id", *COUNTS), run_sql(queries.QUALITY_COUNTS_SQL, sample_dir))
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    assert_same_rows(
+        verdicts.select("doc_id", *COUNTS), run_sql(queries.QUALITY_COUNTS_SQL, sample_dir)
+    )
+    labelled = verdicts.where("NOT base_failed").join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.95 and kept[0] < 0.6

@@ -59,14 +59,17 @@ def test_odd_rows_match_brute_force(spark, monkeypatch):
 def test_matches_do_not_cross_documents(spark):
     text = prose(1, 30)
     rows = [(1, text[:60]), (2, text[60:120]), (3, text[30:90])]
-    assert {row.n_removed for row in remove_repeated_passages(texts_table(spark, rows)).collect()} == {0}
+    result = remove_repeated_passages(texts_table(spark, rows)).collect()
+    assert {row.n_removed for row in result} == {0}
 
 
 def test_a_crowded_passage_is_spread_and_sorted_on_disk_with_the_same_result(spark, tmp_path):
     passage = prose(0, 12)
     rows = [(n, f"{prose(n + 1, 4, 'de')} {passage} {prose(n + 1, 4)}") for n in range(60)]
     space = SpillSpace(str(tmp_path), 1 << 14)
-    result = remove_repeated_passages(texts_table(spark, rows), 20, max_route_bytes=300, space=space)
+    result = remove_repeated_passages(
+        texts_table(spark, rows), 20, max_route_bytes=300, space=space
+    )
     assert_matches_brute_force(result.collect(), rows, 20)
 
 
@@ -82,7 +85,8 @@ def test_windows_beyond_the_lcp_range_are_refused(spark):
 def test_the_query_matches_brute_force(spark, sample_dir):
     documents = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     expected = set()
-    for (doc_id, text), (spans, kept) in brute_force([(d["doc_id"], d["text"]) for d in documents]).items():
+    rows = [(document["doc_id"], document["text"]) for document in documents]
+    for (doc_id, text), (spans, kept) in brute_force(rows).items():
         size = len((text or "").encode())
         expected.add((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
-    assert sorted(map(tuple, queries.repeated_passages(spark, sample_dir).collect())) == sorted(expected)
+    assert sorted(queries.repeated_passages(spark, sample_dir).collect()) == sorted(expected)

@@ -44,7 +44,9 @@ def test_a_fibonacci_word_recurses_deeply_on_disk(tmp_path):
 def test_a_text_larger_than_the_memory_allowance_is_sorted_in_files(tmp_path):
     text = (prose(1, 15_000) * 2).encode()
     tracemalloc.start()
-    suffixes = sort_suffixes(np.frombuffer(text, np.uint8), 256, 50, SpillSpace(str(tmp_path), 1 << 17))
+    suffixes = sort_suffixes(
+        np.frombuffer(text, np.uint8), 256, 50, SpillSpace(str(tmp_path), 1 << 17)
+    )
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
 

@@ -16,7 +16,11 @@ def library_counts(path: str, texts: list[str]) -> list[int]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_odd_rows_get_the_librarys_counts(spark, tmp_path, name):
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 20_000, "de"), prose(1, 50, "ru")]), (3, "x"), (None, "y z")]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(1, 20_000, "de"), prose(1, 50, "ru")]),
+        (3, "x"),
+        (None, "y z"),
+    ]
     docs = with_clashes(texts_table(spark, rows), "digest", "n_tokens")
     result = with_token_counts(docs, tokenizer_path(name), str(tmp_path)).collect()
     expected = library_counts(tokenizer_path(name), [row.text or "" for row in result])

@@ -4,7 +4,11 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import assert_untouched, with_clashes
 from wickline.llm.url_filter import ALLOW, BLOCK, UrlRule, canonical_url, judge_urls, with_listed
 
-RULES = [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "example.org", "/es/"), UrlRule(ALLOW, "example.org", "/es/")]
+RULES = [
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(ALLOW, "example.org", "/es/"),
+]
 
 
 def urls(spark, values):
@@ -20,7 +24,8 @@ def test_spellings_of_a_page_share_their_canonical_url(spark):
         "example.com/A": None,
         None: None,
     }
-    assert dict(urls(spark, expected).select("url", canonical_url(F.col("url"))).collect()) == expected
+    spellings = urls(spark, expected).select("url", canonical_url(F.col("url")))
+    assert dict(spellings.collect()) == expected
 
 
 def test_rules_come_before_the_list_and_odd_urls_are_allowed(spark):
@@ -36,7 +41,9 @@ def test_rules_come_before_the_list_and_odd_urls_are_allowed(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    blocklist = urls(spark, ["http://example.org/listed", "http://example.net/listed", "", None] * 2)
+    blocklist = urls(
+        spark, ["http://example.org/listed", "http://example.net/listed", "", None] * 2
+    )
     pages = with_clashes(urls(spark, [*expected] * 2), "host", "listed", "_entry", "_block")
     result = judge_urls(pages, blocklist, RULES).collect()
     assert len(result) == 2 * len(expected)

@@ -1,9 +1,9 @@
 """Routing text to shards so that equal windows of bytes always meet.
 
-A window's *anchor* is the least hash of the shorter strings inside it (its minimizer). Equal windows
-have equal anchors, so a window whose anchor occurs in no other document repeats nowhere and can stay
-behind. Every other window goes to its anchor's *home*, one of the documents that have the anchor.
-Neighbouring windows mostly share their home and travel together as one *piece*.
+A window's *anchor* is the least hash of the shorter strings inside it (its minimizer). Equal
+windows have equal anchors, so a window whose anchor occurs in no other document repeats nowhere and
+can stay behind. Every other window goes to its anchor's *home*, one of the documents that have the
+anchor. Neighbouring windows mostly share their home and travel together as one *piece*.
 
 Hashes only decide where text goes. A collision sends more text than needed and changes no result.
 """

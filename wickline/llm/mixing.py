@@ -117,7 +117,7 @@ def leaf_budgets(
         if budgets is None:
             nodes = nodes.withColumn("inherited", F.lit(total))
         else:
-            above = budgets.select(F.col("path").alias("parent"), F.col("budget").alias("inherited"))
+            above = budgets.selectExpr("path AS parent", "budget AS inherited")
             nodes = nodes.join(above, "parent")
         budgets = _fill_siblings(nodes, F.col("supply") * max_epochs)
     return budgets

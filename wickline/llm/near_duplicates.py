@@ -145,7 +145,9 @@ def _leaves(placed: DataFrame, forest: Forest) -> DataFrame:
     return placed.where(is_small).select(*columns, F.col("region").alias("leaf")).unionByName(deep)
 
 
-def _shingle_sets(nodes: DataFrame, placed: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+def _shingle_sets(
+    nodes: DataFrame, placed: DataFrame, texts: DataFrame, forest: Forest
+) -> DataFrame:
     """The whole sets of the nodes that have a neighbour, and in how many crowds they stand."""
     in_crowd = F.col("region_size") > forest.leaf_size
     crowds = placed.groupBy("node").agg(F.count_if(in_crowd).alias("n_crowds"))

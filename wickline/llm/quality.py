@@ -82,7 +82,8 @@ def calibrate(
 
     Rows whose label is null are ignored, and null is a stratum like any other. A stratum with too
     few good documents to certify a rung, as in an empty holdout, gets no row. The columns are
-    ``stratum``, ``rung``, ``cutoffs``, ``n_good``, ``good_rejected``, ``bad_rejected``, ``p_value``.
+    ``stratum``, ``rung``, ``cutoffs``, ``n_good``, ``good_rejected``, ``bad_rejected``,
+    ``p_value``.
     """
     if not (0 < max_false_rejection < 1 and 0 < error_probability < 0.5):
         raise ValueError("need 0 < max_false_rejection < 1 and 0 < error_probability < 0.5")

@@ -4,7 +4,7 @@
 constants state results in DuckDB's dialect, without regard to scale, and the tests compare them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm import bpe, quality, recipe
@@ -26,7 +26,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings that an earlier one has."""
     return remove_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id",
-        F.length(text_bytes("text")).cast("long").alias("n_bytes"),
+        _n_bytes().alias("n_bytes"),
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
@@ -36,7 +36,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens and whether they exceed the context, counted into a new cache."""
     counted = with_token_counts(
-        _documents(spark, data_dir).withColumn("n_bytes", F.length(text_bytes("text")).cast("long")),
+        _documents(spark, data_dir).withColumn("n_bytes", _n_bytes()),
         recipe.tokenizer_path(recipe.COUNTING_TOKENIZER),
         new_workspace(spark, "token-counts"),
     )
@@ -106,7 +106,7 @@ FROM split LEFT JOIN covered USING (doc_id)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading list of a mix as large as the corpus, with up to three epochs of scarce sources."""
+    """The reading list of a mix as large as the corpus, which reads no source over three times."""
     mixed = mix(_documents(spark, data_dir), recipe.mixture_levels(), max_epochs=3)
     return mixed.select("doc_id", "lang", "source", "epoch", "draw", "n_tokens")
 
@@ -182,3 +182,7 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
+
+
+def _n_bytes() -> Column:
+    return F.length(text_bytes("text")).cast("long")

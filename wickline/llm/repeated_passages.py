@@ -83,7 +83,9 @@ def _mounted_shared_folder(spark: SparkSession) -> str | None:
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
-    by_id = texts.groupBy("doc_id").agg(F.count("*").alias("n"), F.sum(F.length("data")).alias("size"))
+    by_id = texts.groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.sum(F.length("data")).alias("size")
+    )
     most_rows, total_bytes = by_id.agg(F.max("n"), F.sum("size")).first()
     if (most_rows or 0) > 1:
         texts = texts.distinct()
@@ -110,7 +112,8 @@ def _search_distinct(pieces: DataFrame, search: Callable[[DataFrame], DataFrame]
             F.min("doc_id").alias("doc_id")
         )
     )
-    found = search(distinct).groupBy("owner").agg(F.array_agg(F.struct("start", "end")).alias("own"))
+    own_spans = F.array_agg(F.struct("start", "end")).alias("own")
+    found = search(distinct).groupBy("owner").agg(own_spans)
     verdicts = distinct.join(found, "owner", "left").select(
         F.col("owner").alias("digest"), F.col("doc_id").alias("first_id"), "own"
     )
@@ -145,7 +148,9 @@ def _split_crowded_routes(
     return search(others).unionByName(_search_distinct(windows, search))
 
 
-def _search_shards(window: int, shard_bytes: int, space: SpillSpace, pieces: DataFrame) -> DataFrame:
+def _search_shards(
+    window: int, shard_bytes: int, space: SpillSpace, pieces: DataFrame
+) -> DataFrame:
     total_bytes = pieces.agg(F.sum(F.length("data"))).first()[0] or 0
     n_shards = max(total_bytes // shard_bytes, pieces.sparkSession.sparkContext.defaultParallelism)
     shards = pieces.repartition(n_shards, "route").select("owner", "doc_id", "data")

@@ -30,7 +30,7 @@ _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/demo.js", "pa
 
 
 def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
-    """``count`` made-up findings: secrets, and the digests, ids and placeholders that mimic them."""
+    """``count`` made-up findings: secrets, and digests, ids and placeholders that mimic them."""
     maker = _Maker(seed)
     return spark.createDataFrame([maker.finding() for _ in range(count)], FINDINGS_SCHEMA)
 
@@ -69,7 +69,8 @@ class _Maker(random.Random):
         number = self._draw(string.digits, self.randint(8, 24))
         blob = self._draw(_BASE64, self.randint(60, 600))
         value = self.choice([self._identifier(), self._random_string(), self._word(), number, blob])
-        return self._named(_HARMLESS_NAMES + [self._word()] * 20, value) if kind < 0.7 else ("", value, "")
+        names = _HARMLESS_NAMES + [self._word()] * 20
+        return self._named(names, value) if kind < 0.7 else ("", value, "")
 
     def _named(self, names: list[str], value: str) -> tuple[str, str, str]:
         quote, sign = self.choice(['"', '"', "'", ""]), self.choice([" = ", "=", ": ", " "])

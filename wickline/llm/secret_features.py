@@ -34,7 +34,7 @@ HARMLESS_WORDS = frozenset(
     b"request revision serial sha trace uuid version".split()
 )
 # Beginnings that issuers give their keys, and that of a signed web token.
-KEY_PREFIXES = (b"AIza", b"AKIA", b"ASIA", b"eyJ", b"gho_", b"ghp_", b"glpat-", b"sk-", b"sk_", b"xox")
+KEY_PREFIXES = tuple(b"AIza AKIA ASIA eyJ gho_ ghp_ glpat- sk- sk_ xox".split())
 
 # How many bytes on either side of a candidate hold its neighbouring words.
 CONTEXT_BYTES = 48

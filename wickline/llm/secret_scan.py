@@ -104,9 +104,9 @@ def redact_secrets(
 ) -> DataFrame:
     """Put ``[REDACTED]`` for every secret in the text, and add their byte spans as ``secrets``.
 
-    A secret is a candidate of ``scan_for_secrets`` that reaches ``min_probability``. Every row comes
-    back once, also with a null or repeated id. Texts without secrets, including null and empty
-    ones, are unchanged and have no spans.
+    A secret is a candidate of ``scan_for_secrets`` that reaches ``min_probability``. Every row
+    comes back once, also with a null or repeated id. Texts without secrets, including null and
+    empty ones, are unchanged and have no spans.
     """
     key = row_key(id_col, text_col, _path(path_col))
     spans = settle(
@@ -143,7 +143,8 @@ def _scored(
 def _describe_candidates(dictionary: frozenset, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     def described(text: bytes) -> Iterator[tuple]:
         for start, end in find_candidates(text):
-            before, after = text[max(start - CONTEXT_BYTES, 0) : start], text[end : end + CONTEXT_BYTES]
+            before = text[max(start - CONTEXT_BYTES, 0) : start]
+            after = text[end : end + CONTEXT_BYTES]
             yield start, end, describe(text[start:end], before, after, dictionary)
 
     for texts in batches:

@@ -6,8 +6,8 @@ Memory" (2013), worked in blocks so that NumPy does the inner loops.
 A suffix is *rising* if it sorts before the suffix that follows it, and *falling* otherwise. A
 *valley* is a rising suffix after a falling one. With the valleys in order, an upward sweep through
 a priority queue yields the falling suffixes in order: each suffix that leaves the queue pushes the
-one that starts a symbol earlier, together with that suffix's LCP. A downward sweep does the same for
-the rising ones. The valleys are ordered by naming the stretches between them and sorting the
+one that starts a symbol earlier, together with that suffix's LCP. A downward sweep does the same
+for the rising ones. The valleys are ordered by naming the stretches between them and sorting the
 suffixes of the text of names, which is at most half as long, in the same way.
 
 A suffix travels as one integer, its start followed by eight bits of LCP. Queues and arrays beyond
@@ -215,7 +215,8 @@ class _Sweep:
         turn = np.arange(count)
         turn[n_queued:] += 1
         turn[len(roots) :] = n_queued
-        rank = _rank_by_doubling((-symbols if self._downward else symbols) * (count + 1) + turn, inducer)
+        along_sweep = -symbols if self._downward else symbols
+        rank = _rank_by_doubling(along_sweep * (count + 1) + turn, inducer)
         order = np.empty(count, np.int64)
         order[rank] = np.arange(count)
 
@@ -232,7 +233,9 @@ class _Sweep:
         self._visit(starts, lcp, inner_sources)
         yield _pack(starts, lcp) if self._downward else _pack(starts, lcp)[~is_seed]
 
-    def _follow_chains(self, roots: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    def _follow_chains(
+        self, roots: np.ndarray, low: int, high: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The roots, then all they induce among the symbols from ``low`` up to ``high``.
 
         The second array gives the place of each suffix's inducer, and for a root its own.

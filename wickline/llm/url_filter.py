@@ -1,8 +1,8 @@
 """Judging URLs by host and path rules and by a blocklist of any size.
 
-The list is summarised in a blocked Bloom filter. A URL's hash picks one block of eight words and one
-bit in each, so a look-up is a single join with a small table. Only the URLs that pass go on to an
-exact join with the list, which removes the false positives. Everything here runs in the JVM.
+The list is summarised in a blocked Bloom filter. A URL's hash picks one block of eight words and
+one bit in each, so a look-up is a single join with a small table. Only the URLs that pass go on to
+an exact join with the list, which removes the false positives. Everything here runs in the JVM.
 """
 
 import string
@@ -103,7 +103,9 @@ def with_listed(
     n_blocks = min(int(entries.count() * bits_per_url) // (64 * _BLOCK_WORDS) + 1, _MAX_BLOCKS)
     block_number = F.pmod(F.xxhash64(entry), F.lit(n_blocks))
     bits = _bits_in_block(F.col(entry))
-    bloom = entries.groupBy(block_number.alias(block)).agg(F.array(*map(F.bit_or, bits)).alias(words))
+    bloom = entries.groupBy(block_number.alias(block)).agg(
+        F.array(*map(F.bit_or, bits)).alias(words)
+    )
 
     probed = (
         pages.withColumn(entry, canonical_url(F.col(url_col).cast("string")))
