@@ -24,7 +24,7 @@ MIX_SHARE = 0.7
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or are in none of the labelled languages."""
+    """Drop the documents that have no letter or are in none of the labelled languages."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_known_languages(docs, fit_language_filter(docs))
 
