@@ -1,10 +1,14 @@
 """Small corpora for the tests. All texts are made up."""
 
+import os
 import random
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.llm import recipe
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {
     "en": "th er in ing wh ea ly sh".split(),
@@ -55,3 +59,10 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 def assert_untouched(rows: list, *names: str) -> None:
     helpers = ("_joint", "_value", "_fields", "with.dot")
     assert {row[name] for row in rows for name in (*names, *helpers)} == {"mine"}
+
+
+def tokenizer_path(name: str) -> str:
+    """The path of a public tokenizer file; without TOKENIZER_DIR the test is skipped."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return recipe.tokenizer_path(name)

@@ -9,10 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD_TEXTS, assert_untouched, prose, texts_table, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_untouched,
+    prose,
+    texts_table,
+    tokenizer_path,
+    with_clashes,
+)
 from wickline.llm import bpe, queries
 from wickline.llm.bpe_automaton import compile_merges
-from wickline.llm.recipe import tokenizer_path
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -68,7 +74,7 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(name, texts):
 
 def test_every_latin_character_is_prepared_as_the_library_does():
     codec, library = codec_and_library(WORD_LEVEL)
-    text = " ".join(f"a{letter}1{letter}!{letter}" for letter in map(chr, range(0x260)))
+    text = " ".join(f"a{letter}1{letter}!{letter * 2}" for letter in map(chr, range(0x260)))
     assert next(codec.encode([pa.array([text])]))[0].as_py() == round_trip(library, text)[0]
 
 

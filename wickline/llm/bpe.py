@@ -6,15 +6,16 @@ layout that training jobs map into memory.
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +26,7 @@ from wickline.llm.batches import (
     expand_ranges,
     flat_bytes,
     offsets_of,
+    run_starts,
     split_words,
 )
 from wickline.llm.bpe_automaton import Automaton, compile_merges
@@ -48,11 +50,25 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Visible Latin characters, which every Unicode version normalises and classifies alike.
-_LATIN = r"^[\x21-\x7E\x{A1}-\x{24F}]+$"
+# Visible Latin characters, which every Unicode version normalises and classifies alike. Without
+# the apostrophe and the dotted capital I, the pattern above splits them by their category alone.
+_PLAIN = r"^[\x21-\x26\x28-\x7E\x{A1}-\x{12F}\x{131}-\x{17F}]+$"
+_OTHER, _LETTER, _NUMBER = range(3)
+_CATEGORY = np.array(
+    [{"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(chr(n))[0], _OTHER) for n in range(384)],
+    np.uint8,
+)
 
 # A larger batch has fewer distinct words per byte, and only those are encoded.
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 4 << 20
+
+
+class _Words(NamedTuple):
+    """Pre-split chunks: their words' bytes, the words' offsets, and each chunk's first word."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    chunk_offsets: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -78,9 +94,9 @@ class Codec:
                 chunks, sequence, offsets = split_words(texts)
             else:
                 chunks, sequence, offsets = texts, np.arange(len(texts)), np.arange(len(texts) + 1)
-            ids, bounds = self._encode_chunks(chunks, library)
-            sizes = np.diff(bounds)[sequence]
-            ids = ids.astype(ID_TYPE).take(expand_ranges(bounds[sequence], sizes))
+            ids, starts, sizes = self._encode_chunks(chunks, library)
+            sizes = sizes[sequence]
+            ids = ids.take(expand_ranges(starts[sequence], sizes))
             yield binaries(ids, offsets_of(sizes)[offsets])
 
     def decode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -96,29 +112,35 @@ class Codec:
             joined = pc.binary_join(labels, self.separator).to_pylist()
             yield pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_chunks(self, chunks: pa.Array, library: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pieces of text that no token reaches across, and their offsets."""
-        split = self._pre_split(chunks, library)
-        data, offsets = flat_bytes(pa.array(list(chain.from_iterable(split)), pa.binary()))
-        symbols = data.astype(np.int64)
-        if self.marks_word_ends:
-            symbols[offsets[1:] - 1] += 256
-        symbols, offsets = self._with_special_symbols(symbols, offsets)
-        ids, word_bounds = self.automaton.encode(symbols, offsets)
-        return ids, word_bounds[offsets_of(list(map(len, split)))]
-
-    def _pre_split(self, chunks: pa.Array, library: Tokenizer) -> list[list[str | bytes]]:
-        """The words of each chunk. Those of plain Latin chunks need no call to the library."""
-        plain = pc.and_(pc.match_substring_regex(chunks, _LATIN), self.is_word_level)
+    def _encode_chunks(self, chunks: pa.Array, library: Tokenizer) -> tuple[np.ndarray, ...]:
+        """The ids of texts that no token reaches across, and each one's start and size in them."""
+        is_plain = pc.and_(pc.match_substring_regex(chunks, _PLAIN), self.is_word_level)
         for special in self.specials:
-            plain = pc.and_not(plain, pc.match_substring(chunks, special))
-        words = regex.compile(_WORD_PATTERN).findall
-        return [
-            words(chunk.lower()) if is_plain else list(self._split_by_library(chunk, library))
-            for chunk, is_plain in zip(chunks.to_pylist(), plain.to_pylist())
-        ]
-
-    def _split_by_library(self, chunk: str, library: Tokenizer) -> Iterator[bytes]:
+            is_plain = pc.and_not(is_plain, pc.match_substring(chunks, special))
+        # In sorted order, neighbouring words read the same parts of the automaton's tables.
+        order = pc.sort_indices(chunks)
+        plain, others = (order.filter(side.take(order)) for side in (is_plain, pc.invert(is_plain)))
+        ids, (starts, sizes) = np.zeros(0, ID_TYPE), np.zeros((2, len(chunks)), np.int64)
+        for rows, words in (
+            (plain.to_numpy(), _split_plain(chunks.take(plain))),
+            (others.to_numpy(), self._split_any(chunks.take(others), library)),
+        ):
+            symbols = words.data.astype(np.int64)
+            if self.marks_word_ends:
+                symbols[words.offsets[1:] - 1] += 256
+            found, bounds = self.automaton.encode(*self._with_specials(symbols, words.offsets))
+            bounds = len(ids) + bounds[words.chunk_offsets]
+            starts[rows], sizes[rows] = bounds[:-1], np.diff(bounds)
+            ids = np.append(ids, found.astype(ID_TYPE))
+        return ids, starts, sizes
+
+    def _split_any(self, chunks: pa.Array, library: Tokenizer) -> _Words:
+        """Leave normalising and splitting to the library, whose Unicode tables then decide."""
+        split = [list(self._words_of(chunk, library)) for chunk in chunks.to_pylist()]
+        words = pa.array(list(chain.from_iterable(split)), pa.binary())
+        return _Words(*flat_bytes(words), offsets_of(list(map(len, split))))
+
+    def _words_of(self, chunk: str, library: Tokenizer) -> Iterator[bytes]:
         """A special token becomes the byte 0xFF, which UTF-8 never uses, and its number."""
         pattern = "|".join(map(re.escape, self.specials))
         for place, part in enumerate(re.split(f"({pattern})", chunk) if pattern else [chunk]):
@@ -130,7 +152,7 @@ class Codec:
             for word, _ in library.pre_tokenizer.pre_tokenize_str(part):
                 yield word.translate(_BYTE_OF_CHARACTER).encode("latin-1")
 
-    def _with_special_symbols(
+    def _with_specials(
         self, symbols: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         markers = np.flatnonzero(symbols == 0xFF)
@@ -198,6 +220,18 @@ def decode(rows: DataFrame, codec: Codec, ids_col: str = "token_ids") -> DataFra
     return rows.withColumn("decoded", batch_function(codec.decode, "string")(F.col(ids_col)))
 
 
+def _split_plain(chunks: pa.Array) -> _Words:
+    """Lower-case the chunks and cut them into runs of letters, single digits and other runs."""
+    data, offsets = flat_bytes(pc.utf8_lower(chunks))
+    codes, wide = data.astype(np.uint16), np.flatnonzero(data >= 0xC0)
+    codes[wide] = codes[wide + 1] = (codes[wide] & 0x1F) << 6 | codes[wide + 1] & 0x3F
+    categories = _CATEGORY.take(codes)
+    is_cut = np.append(run_starts(categories) | (categories == _NUMBER), True)
+    is_cut[wide + 1], is_cut[offsets] = False, True
+    cuts = np.flatnonzero(is_cut)
+    return _Words(data, cuts, np.searchsorted(cuts, offsets))
+
+
 def _splitters(definition: dict) -> list[dict]:
     splitter = definition["pre_tokenizer"] or {}
     return splitter.get("pretokenizers", [splitter])
