@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import documents_table, edited, prose, with_clashes
+from tests.llm.corpora import documents_table, edited, prose, tokenizer_path, with_clashes
 from wickline.llm import recipe
 from wickline.llm.stages import settle
 
@@ -10,7 +11,12 @@ from wickline.llm.stages import settle
 LEAK = 'token = "3f9a1c07be52d8e4a6017c93fb28d45e90ab61c7"'
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark):
+@pytest.fixture(scope="module", autouse=True)
+def library():
+    return Tokenizer.from_file(tokenizer_path(recipe.TRAINING_TOKENIZER))
+
+
+def test_every_stage_acts_on_what_the_one_before_kept(spark, library):
     clean = [
         (n, prose(n, 80, lang), lang, f"src{n % 3}") for n, lang in enumerate(["en", "de"] * 30)
     ]
@@ -38,7 +44,6 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert set(after["source_mixing"]) < set(after["secret_scan"])
     assert len(after["source_mixing"]) == len(ids("source_mixing")) > 30
 
-    library = Tokenizer.from_file(recipe.tokenizer_path(recipe.TRAINING_TOKENIZER))
     expected = {row.doc_id: library.encode(row.text).ids for row in after["source_mixing"]}
     assert {
         row.doc_id: np.frombuffer(row.token_ids, "<u4").tolist() for row in after["bpe_encoding"]

@@ -2,9 +2,15 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD_TEXTS, assert_untouched, prose, texts_table, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_untouched,
+    prose,
+    texts_table,
+    tokenizer_path,
+    with_clashes,
+)
 from wickline.llm import queries
-from wickline.llm.recipe import tokenizer_path
 from wickline.llm.token_counts import cached_counts, update_cache, with_token_counts
 
 
@@ -43,6 +49,7 @@ def test_an_empty_table_stays_empty(spark, tmp_path):
 
 
 def test_the_query_flags_texts_beyond_the_context(spark, tmp_path):
+    assert library_counts(tokenizer_path("byte_bpe_50k.json"), [" a a", "é"]) == [2, 1]
     rows = [(1, " a" * 1024), (2, " a" * 1025), (3, None), (4, "é")]
     texts_table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(map(tuple, queries.token_counts(spark, str(tmp_path)).collect())) == [
