@@ -3,7 +3,7 @@
 The forest is that of Bawa, Condie and Ganesan (2005). Each tree orders the documents by a label of
 MinHash values, and neighbours with the longest common prefix are the candidates. A region of a tree
 goes as deep as it takes to make its leaves small. Links are confirmed on whole shingle sets, in two
-rounds whose work does not grow with the square of a group of copies:
+passes whose work does not grow with the square of a group of copies:
 
 1. Every document is tried against its best neighbours and, in a crowded region, against the
    region's most typical document. That connects nearly everything.
@@ -23,7 +23,7 @@ from wickline.llm.stages import settle, settle_steps
 from wickline.plans.components import connected_components
 from wickline.plans.joins import join_lookup
 
-# How many neighbours a document is tried against in the first round.
+# How many neighbours a document is tried against in the first pass.
 _FIRST_TRIES = 3
 
 

@@ -27,6 +27,8 @@ from wickline.plans.scratch import shared_folder
 
 # Longer documents are spread over several tasks, in sections that overlap by a window.
 _SECTION_BYTES = 1 << 20
+# Spark copes badly with more tasks than this. Beyond it shards grow, and are sorted on disk.
+_MAX_SHARDS = 1 << 17
 _SPANS = "owner binary, start long, end long"
 
 
@@ -153,7 +155,7 @@ def _search_shards(
 ) -> DataFrame:
     total_bytes = pieces.agg(F.sum(F.length("data"))).first()[0] or 0
     n_shards = max(total_bytes // shard_bytes, pieces.sparkSession.sparkContext.defaultParallelism)
-    shards = pieces.repartition(n_shards, "route").select("owner", "doc_id", "data")
+    shards = pieces.repartition(min(n_shards, _MAX_SHARDS), "route").drop("route")
     return shards.mapInArrow(partial(_search_shard, window, space), _SPANS)
 
 

@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for teams that have not yet reviewed findings of their own.
+"""Labelled findings to start from, for teams that have not yet triaged findings of their own.
 
 Every value is drawn at random here; none is, or ever was, a real credential.
 """
