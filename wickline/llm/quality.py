@@ -185,22 +185,34 @@ def _n_repeats(values: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Hashes rule out most texts cheaply; only the others have their windows sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
 
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+        text = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    windows = F.transform(
-        starts, lambda start: F.struct(window(start).alias("text"), start.alias("start"))
-    )
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(let(hashes, _n_repeats) == 0, 0)
+        .when(let(_window_hashes(words), _n_repeats) == 0, 0)
         .otherwise(let(let(F.sort_array(windows), _repeated_starts), _words_covered))
     )
 
 
+def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
+    """A hash of every run of ``width`` words, a power of two, from those of its two halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def combine(halves: Column) -> Column:
+        first, second = (F.slice(halves, start, F.size(halves) - half) for start in (1, half + 1))
+        return F.zip_with(
+            first, second, lambda one, other: F.shiftleft(one, half).bitwiseXOR(other)
+        )
+
+    return let(_window_hashes(words, half), combine)
+
+
 def _repeated_starts(ordered: Column) -> Column:
     def is_repeated(window: Column, place: Column) -> Column:
         neighbours = (F.get(ordered, place - 1)["text"], F.get(ordered, place + 1)["text"])
