@@ -10,7 +10,7 @@ from tests.llm.corpora import (
     texts_table,
     with_clashes,
 )
-from wickline.llm import queries
+from wickline.llm import language, queries
 from wickline.llm.language import fit_language_filter, keep_known_languages, with_language
 from wickline.sources.tables import read_table
 
@@ -38,6 +38,13 @@ def test_odd_rows_get_defined_predictions(spark, model):
     assert_untouched(result, "lang")
 
 
+def test_cutting_long_texts_into_parts_changes_no_score(model, monkeypatch):
+    texts = pa.array([f"{prose(n, 9)} {prose(n, n, 'de')}" for n in range(20)])
+    whole = model.predict(texts)
+    monkeypatch.setattr(language, "BATCH_BYTES", 37)
+    assert model.predict(texts) == whole
+
+
 def test_hits_by_chance_in_a_crowded_filter_are_discounted(labelled):
     crowded = fit_language_filter(labelled, slot_bits=10)
     unseen = " ".join(chr(0x4E00 + n) * 3 for n in range(3000))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.batches import batch_function, offsets_of, row_ranges
+from wickline.llm.batches import BATCH_BYTES, batch_function, offsets_of, row_ranges
 from wickline.llm.columns import free_name, whole_text, with_fields
 from wickline.llm.stages import settle
 from wickline.plans.scratch import scratch_scope
@@ -160,42 +160,45 @@ def _count_ngrams(
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for rows in row_ranges(texts):
-                found = np.concatenate([grams for grams, _ in _ngrams(texts[rows], orders)])
+            parts = (part for rows in row_ranges(texts) for part in _ngrams(texts[rows], orders))
+            for found, _ in parts:
                 grams, counts = np.unique(found, return_counts=True)
                 columns = [pa.repeat(language, len(grams)), grams.astype(np.int64), counts]
                 yield pa.record_batch(columns, ["lang", "gram", "n"])
 
 
 def _ngrams(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hashes of all n-grams and their number in each text.
+    """The hashes of all n-grams and their number in each text, in parts of bounded size.
 
     An n-gram lies within one word and may include the gap on either side of it.
     """
-    letters, offsets = _letters(texts)
-    in_word = letters != 0
-    for order in orders:
-        count = max(len(letters) - order + 1, 0)
-        hashes = np.full(count, order, np.uint32)
-        valid = np.ones(count, bool) if order > 2 else in_word[:count] | in_word[order - 1 :]
-        for place in range(order):
-            hashes *= _FOLD
-            hashes += letters[place : place + count]
-            if 0 < place < order - 1:
-                valid &= in_word[place : place + count]
-        starts = np.flatnonzero(valid)
-        yield hashes.take(starts), np.diff(np.searchsorted(starts, offsets))
-
-
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case code points, with 0 around each text and for all but letters and their marks."""
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
+    joined, offsets = "".join(padded), offsets_of(list(map(len, padded)))
+    for first in range(0, len(joined), BATCH_BYTES):
+        count = min(BATCH_BYTES, len(joined) - first)
+        length = count + max(orders)
+        letters = _letters(joined[first : first + length].ljust(length))
+        in_word = letters != 0
+        for order in orders:
+            hashes = np.full(count, order, np.uint32)
+            valid = in_word[:count] | in_word[order // 2 :][:count]
+            for place in range(order):
+                hashes *= _FOLD
+                hashes += letters[place : place + count]
+                if 0 < place < order - 1:
+                    valid &= in_word[place : place + count]
+            starts = np.flatnonzero(valid)
+            yield hashes.take(starts), np.diff(np.searchsorted(starts, offsets - first))
+
+
+def _letters(text: str) -> np.ndarray:
+    """The text's code points, with 0 for all but letters and their marks."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
     present = np.flatnonzero(np.bincount(codes))
     kept = [code for code in present if unicodedata.category(chr(code))[0] in "LM"]
     table = np.zeros(present[-1] + 1, np.uint32)
     table[kept] = kept
-    return table.take(codes), offsets_of([len(text) for text in padded])
+    return table.take(codes)
 
 
 def _slots(grams: np.ndarray, n_slots: int) -> list[np.ndarray]:
