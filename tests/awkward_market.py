@@ -129,7 +129,7 @@ def _bars(rng: random.Random) -> Iterator[list]:
         *(_walk(rng, symbol, "N50_CONS", grid[200:]) for symbol in _SHARES[5:]),
         *(_walk(rng, symbol, kind, grid, level=60) for symbol, kind in options),
         _walk(rng, "Unlisted", "PE", grid[-90:], level=3),
-        _walk(rng, "Busy", "FUT", sorted([*every_second, *grid[::2]])),
+        _walk(rng, BUSY_SYMBOL, "FUT", sorted([*every_second, *grid[::2]])),
         _walk(rng, "Rare", "EQ", [*weeks_apart, grid[-1]]),
         _walk(rng, "Oil, light", "EXT", hourly),
     ]
