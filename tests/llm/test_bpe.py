@@ -88,6 +88,7 @@ def test_odd_rows_match_the_library(spark):
     ]
     assert all(4 * row.n_tokens == len(row.token_ids) for row in result)
     assert_untouched(result)
+    assert bpe.round_trip(docs, codec).collect() == result
 
 
 def test_a_byte_level_vocabulary_restores_the_text():

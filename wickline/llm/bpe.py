@@ -30,7 +30,7 @@ from wickline.llm.batches import (
     split_words,
 )
 from wickline.llm.bpe_automaton import Automaton, compile_merges
-from wickline.llm.columns import whole_text
+from wickline.llm.columns import whole_text, with_fields
 
 ID_TYPE = np.dtype("<u4")
 
@@ -112,6 +112,11 @@ class Codec:
             joined = pc.binary_join(labels, self.separator).to_pylist()
             yield pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def round_trip(self, batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
+        """Turn batches of texts into batches of their packed ids and what those decode to."""
+        for ids in self.encode(batches):
+            yield pa.StructArray.from_arrays([ids, *self.decode([ids])], ["token_ids", "decoded"])
+
     def _encode_chunks(self, chunks: pa.Array, library: Tokenizer) -> tuple[np.ndarray, ...]:
         """The ids of texts that no token reaches across, and each one's start and size in them."""
         is_plain = pc.and_(pc.match_substring_regex(chunks, _PLAIN), self.is_word_level)
@@ -207,8 +212,7 @@ def encode(docs: DataFrame, codec: Codec, text_col: str = "text") -> DataFrame:
     so repeated rows agree and an empty table stays empty.
     """
     token_ids = batch_function(codec.encode, "binary", _BATCH_BYTES)(whole_text(text_col))
-    n_tokens = (F.length("token_ids") / ID_TYPE.itemsize).cast("long")
-    return docs.withColumn("token_ids", token_ids).withColumn("n_tokens", n_tokens)
+    return _with_count(docs.withColumn("token_ids", token_ids))
 
 
 def decode(rows: DataFrame, codec: Codec, ids_col: str = "token_ids") -> DataFrame:
@@ -220,6 +224,16 @@ def decode(rows: DataFrame, codec: Codec, ids_col: str = "token_ids") -> DataFra
     return rows.withColumn("decoded", batch_function(codec.decode, "string")(F.col(ids_col)))
 
 
+def round_trip(docs: DataFrame, codec: Codec, text_col: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    both = batch_function(codec.round_trip, "token_ids binary, decoded string", _BATCH_BYTES)
+    return _with_count(with_fields(docs, both(whole_text(text_col))))
+
+
+def _with_count(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("n_tokens", (F.length("token_ids") / ID_TYPE.itemsize).cast("long"))
+
+
 def _split_plain(chunks: pa.Array) -> _Words:
     """Lower-case the chunks and cut them into runs of letters, single digits and other runs."""
     data, offsets = flat_bytes(pc.utf8_lower(chunks))

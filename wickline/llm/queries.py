@@ -47,7 +47,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     codec = bpe.compile_tokenizer(recipe.tokenizer_path(recipe.TRAINING_TOKENIZER))
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), codec), codec).select(
+    return bpe.round_trip(_documents(spark, data_dir), codec).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
