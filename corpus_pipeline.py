@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids and by ``decoded``, the text as a model will see it."""
     codec = bpe.compile_tokenizer(recipe.tokenizer_path(recipe.TRAINING_TOKENIZER))
-    tokenized = bpe.decode(bpe.encode(docs, codec), codec)
+    tokenized = bpe.round_trip(docs, codec)
     return tokenized.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded")
 
 
