@@ -182,7 +182,7 @@ def _to_centres(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     """Pair the nodes of a crowd with the one that stands in most crowds, as an original does."""
     members = crowded.join(sets.select("node", "n_crowds"), "node")
     typical = F.min_by("node", F.struct(-F.col("n_crowds"), "size", "node")).alias("other")
-    centres = members.groupBy("region").agg(typical)
+    centres = settle(members.groupBy("region").agg(typical))
     return join_lookup(crowded, centres, ["region"]).select("node", "other")
 
 
