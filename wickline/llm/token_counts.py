@@ -41,7 +41,9 @@ def with_token_counts(
     """
     update_cache(docs, tokenizer_path, cache_dir, text_col)
     counts = cached_counts(docs.sparkSession, tokenizer_path, cache_dir)
-    return attach(docs, _digest(whole_text(text_col)), counts, "n_tokens")
+    # On the bare digest, the join would share the cache's partitioning and not split a hot one.
+    key = F.struct(_digest(whole_text(text_col)).alias("digest"))
+    return attach(docs, key, counts.select(F.struct("digest"), "n_tokens"), "n_tokens")
 
 
 def update_cache(
