@@ -21,7 +21,7 @@ from wickline.operators.joins import join_latest
 from wickline.plans.components import connected_components
 from wickline.plans.ranking import add_count_before, exact_median
 from wickline.plans.runs import collapse_runs
-from wickline.plans.scratch import materialize, scratch_scope, shared_folder
+from wickline.plans.scratch import materialize, materializing, scratch_scope, shared_folder
 from wickline.plans.smoothing import Average, add_averages
 from wickline.plans.timeline import (
     SERIES,
@@ -199,3 +199,12 @@ def test_only_a_local_session_may_leave_the_shared_folder_unset():
     session.sparkContext.master = "local[2]"
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once()
+
+
+def test_a_table_written_in_the_background_belongs_to_the_callers_scope(spark):
+    with scratch_scope():
+        with materializing(spark.range(3)) as pending:
+            assert spark.range(2).count() == 2
+        assert pending.result().count() == 3
+        written = Path(urlparse(pending.result().inputFiles()[0]).path)
+    assert not written.exists()

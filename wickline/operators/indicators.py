@@ -18,7 +18,7 @@ from wickline.operators.prepare import (
 )
 from wickline.operators.rsi import table_rsi_frames
 from wickline.operators.sentiment import flow_ratio, raw_flow_ratio, sentiment_state, smooth_ratio
-from wickline.plans.scratch import materialize
+from wickline.plans.scratch import materialize, materializing
 from wickline.plans.timeline import SERIES, Frames, Timeline, add_frames, latest_rows
 from wickline.schemas import BAR_KEY, INDEX, OPTIONS, PRICES, SIZES
 
@@ -65,8 +65,10 @@ def indicator_table(
     ``extra`` frames over ``ha_close`` are computed in the same pass and add their columns.
     """
     bars = materialize(bars)
-    merged = merge_index_bars(bars, materialize(index_bars_with_volume(bars)))
-    return _whole_table(merged, flow_ratio(bars), interval, extra)
+    with materializing(_market_columns(flow_ratio(bars), interval)) as market:
+        merged = merge_index_bars(bars, materialize(index_bars_with_volume(bars)))
+        own = series_indicators(merged, interval, extra=extra)
+    return _whole_table(own, market.result(), extra)
 
 
 def raw_indicator_table(
@@ -81,11 +83,14 @@ def raw_indicator_table(
     are narrowed to their instrument types, so one series costs no more than those and its own bars.
     """
     bars = market_bars(raw) if series is None else bars_of_series(raw, series)
-    if series is None:
-        bars = merge_index_bars(bars, materialize(raw_index_bars(raw)))
-    elif series.endswith(INDEX):
-        bars = materialize(merge_index_bars(bars, select_instrument(raw_index_bars(raw), series)))
-    return _whole_table(bars, raw_flow_ratio(raw), interval, extra)
+    with materializing(_market_columns(raw_flow_ratio(raw), interval)) as market:
+        if series is None:
+            bars = merge_index_bars(bars, materialize(raw_index_bars(raw)))
+        elif series.endswith(INDEX):
+            with_volume = select_instrument(raw_index_bars(raw), series)
+            bars = materialize(merge_index_bars(bars, with_volume))
+        own = series_indicators(bars, interval, extra=extra)
+    return _whole_table(own, market.result(), extra)
 
 
 def series_indicators(
@@ -122,8 +127,7 @@ def market_indicators(
     To continue a table, pass the ``carry_over`` of its rows and its latest market rows.
     """
     start = None if earlier is None else sentiment_state(earlier)
-    ratios = flow_ratio(bars, _as_bars(carried))
-    return smooth_ratio(ratios, interval, start).select("ts", *MARKET_COLUMNS)
+    return _market_columns(flow_ratio(bars, _as_bars(carried)), interval, start)
 
 
 def carry_over(rows: DataFrame, interval: int = INTERVAL) -> DataFrame:
@@ -138,11 +142,11 @@ def carry_over(rows: DataFrame, interval: int = INTERVAL) -> DataFrame:
     return latest_rows(marked, reach, Timeline(("series", "_unpriced"))).select(*_CARRIED_COLUMNS)
 
 
-def _whole_table(
-    merged: DataFrame, ratios: DataFrame, interval: int, extra: Sequence[Frames]
-) -> DataFrame:
-    own = series_indicators(merged, interval, extra=extra)
-    market = materialize(smooth_ratio(ratios, interval).select("ts", *MARKET_COLUMNS))
+def _market_columns(ratios: DataFrame, interval: int, start: DataFrame | None = None) -> DataFrame:
+    return smooth_ratio(ratios, interval, start).select("ts", *MARKET_COLUMNS)
+
+
+def _whole_table(own: DataFrame, market: DataFrame, extra: Sequence[Frames]) -> DataFrame:
     extra_columns = (name for frame in extra for name in frame.columns)
     return join_market_series(own, market).select(*INDICATOR_COLUMNS, *extra_columns)
 

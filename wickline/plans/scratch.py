@@ -2,9 +2,11 @@
 
 import tempfile
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.sources.filesystem import OwnFolder
@@ -47,6 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materializing(rows: DataFrame) -> Iterator[Future[DataFrame]]:
+    """``materialize`` rows alongside the ``with`` block, so that two small jobs share the cores."""
+    work = inheritable_thread_target(rows.sparkSession)(materialize)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(copy_context().run, work, rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the tables that ``materialize`` wrote inside the ``with`` block."""
