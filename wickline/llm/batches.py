@@ -28,6 +28,8 @@ def batch_function(
         yield from transform(
             column[rows] for column in columns for rows in row_ranges(column, batch_bytes)
         )
+        # Workers outlive their tasks, and would hold on to Arrow's freed buffers.
+        pa.default_memory_pool().release_unused()
 
     return apply.asNondeterministic()
 

@@ -59,9 +59,6 @@ _CATEGORY = np.array(
     np.uint8,
 )
 
-# A larger batch has fewer distinct words per byte, and only those are encoded.
-_BATCH_BYTES = 4 << 20
-
 
 class _Words(NamedTuple):
     """Pre-split chunks: their words' bytes, the words' offsets, and each chunk's first word."""
@@ -211,7 +208,7 @@ def encode(docs: DataFrame, codec: Codec, text_col: str = "text") -> DataFrame:
     get no ids, and texts and words of any length are encoded whole. Each row is encoded by itself,
     so repeated rows agree and an empty table stays empty.
     """
-    token_ids = batch_function(codec.encode, "binary", _BATCH_BYTES)(whole_text(text_col))
+    token_ids = batch_function(codec.encode, "binary")(whole_text(text_col))
     return _with_count(docs.withColumn("token_ids", token_ids))
 
 
@@ -226,7 +223,7 @@ def decode(rows: DataFrame, codec: Codec, ids_col: str = "token_ids") -> DataFra
 
 def round_trip(docs: DataFrame, codec: Codec, text_col: str = "text") -> DataFrame:
     """``encode`` and then ``decode``, in one Python worker per task instead of two."""
-    both = batch_function(codec.round_trip, "token_ids binary, decoded string", _BATCH_BYTES)
+    both = batch_function(codec.round_trip, "token_ids binary, decoded string")
     return _with_count(with_fields(docs, both(whole_text(text_col))))
 
 
