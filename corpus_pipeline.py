@@ -21,21 +21,27 @@ from wickline.sources.tables import read_table
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # The share of the clean corpus's tokens that the mix takes. The rest gives room to rebalance.
 MIX_SHARE = 0.7
+# Spark hands Python up to 64 MB at a time, and both sides keep buffers of several times that size
+# outside the heap. The stages that run Python lower this limit for the session.
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are in none of the labelled languages."""
+    _limit_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_known_languages(docs, fit_language_filter(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and all texts without words."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials and correct those documents' ``n_chars``. Every document stays."""
+    _limit_batches(spark)
     redacted = redact_secrets(docs, fit_secret_model(starter_findings(spark)), path_col="source")
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
@@ -48,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids and by ``decoded``, the text as a model will see it."""
+    _limit_batches(spark)
     codec = bpe.compile_tokenizer(recipe.tokenizer_path(recipe.TRAINING_TOKENIZER))
     tokenized = bpe.round_trip(docs, codec)
     return tokenized.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded")
@@ -68,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle_steps(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
