@@ -10,6 +10,7 @@ from tests.llm.corpora import (
     tokenizer_path,
     with_clashes,
 )
+from tests.test_scaling import settings
 from wickline.llm import queries
 from wickline.llm.token_counts import cached_counts, update_cache, with_token_counts
 
@@ -58,3 +59,17 @@ def test_the_query_flags_texts_beyond_the_context(spark, tmp_path):
         (3, 0, 0, False),
         (4, 2, 1, False),
     ]
+
+
+def test_a_text_with_very_many_copies_is_looked_up_in_several_tasks(spark, tmp_path, capsys):
+    docs = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 60 > 0, 0, id) AS text")
+    counted = with_token_counts(docs, tokenizer_path("byte_bpe_50k.json"), str(tmp_path))
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with settings(spark, scaled_down):
+        assert len(counted.collect()) == 60_000
+    counted.explain()
+    assert "skew=true" in capsys.readouterr().out
