@@ -1,12 +1,17 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by local contraction.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs
-a number of steps that is polylogarithmic in the number of nodes, however long the chains are.
+The method follows Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
+Contractions" (2018). In each step every node merges into the first of its neighbourhood, in a
+random order of the nodes. The graph shrinks geometrically, however long its chains are, and a
+component that has become one node costs nothing in later steps.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.plans.joins import join_lookup
 from wickline.plans.scratch import materialize
 
 
@@ -15,41 +20,54 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots get no row of their own.
     """
-    edges = materialize(_downward(links, "node", "other"))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.withColumnRenamed("other", "root")
-
-
-def _downward(links: DataFrame, one: str, another: str) -> DataFrame:
-    """Distinct edges from the greater end, ``node``, to the lesser end, ``other``."""
+    members = component_members(links)
+    least = members.groupBy("root").agg(F.min("node").alias("least"))
+    rooted = join_lookup(members, least, ["root"]).select("node", F.col("least").alias("root"))
+    return rooted.where("node != root")
+
+
+def component_members(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node with a link to another; any member may serve as the root."""
+    edges = materialize(_distinct_edges(links))
+    merges: list[DataFrame] = []
+    while not edges.isEmpty():
+        # An order serves twice: a hub moves to its first neighbour, and then all others follow.
+        merges.append(materialize(_first_neighbours(edges, seed=len(merges) // 2)))
+        edges = materialize(_distinct_edges(_between_roots(edges, merges[-1])))
+    if not merges:
+        return edges.toDF("node", "root")
+    return materialize(reduce(lambda later, step: _follow(step, "root", later), reversed(merges)))
+
+
+def add_links(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Update ``component_members`` for further links, contracting only the roots that they join."""
+    merged = component_members(_between_roots(links, members))
+    newcomers = merged.join(members, "node", "anti")
+    return materialize(_follow(members, "root", merged).unionByName(newcomers))
+
+
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    ends = ("node", "other")
+    ordered = links.where("node != other").select(F.greatest(*ends), F.least(*ends))
+    return ordered.toDF(*ends).distinct()
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """``(node, root)``, the root being the first of the node and its neighbours in seeded order."""
+    place = {name: F.xxhash64(F.lit(seed), name) for name in ("node", "other", "first")}
+    first = F.when(place["node"] < place["other"], F.col("node")).otherwise(F.col("other"))
     return (
-        links.where(F.col(one) != F.col(another))
-        .select(F.greatest(one, another).alias("node"), F.least(one, another).alias("other"))
-        .distinct()
+        edges.select(first.alias("first"), F.explode(F.array("node", "other")).alias("end"))
+        .groupBy(F.col("end").alias("node"))
+        .agg(F.min_by("first", place["first"]).alias("root"))
     )
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("other").alias("least")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang every node's greater neighbours on the least node of its neighbourhood."""
-    least = _least_neighbours(edges).withColumnRenamed("node", "other")
-    moved = edges.join(least, "other", "left").withColumn("other", F.coalesce("least", "other"))
-    return _downward(moved, "node", "other")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang every node and its lesser neighbours on the least of those."""
-    least = _least_neighbours(edges)
-    neighbours = edges.join(least, "node").select(F.col("other").alias("node"), "least")
-    return _downward(least.unionByName(neighbours), "node", "least")
+def _between_roots(links: DataFrame, members: DataFrame) -> DataFrame:
+    return _follow(_follow(links, "node", members), "other", members)
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points down does so once, and is not pointed at."""
-    ends = edges.select(F.posexplode(F.array("node", "other")).alias("side", "end"))
-    degrees = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("degree"))
-    return degrees.where("side = 0 AND degree > 1").isEmpty()
+def _follow(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their roots, where ``members`` gives them one."""
+    joined = rows.join(members.toDF(column, "_root"), column, "left")
+    return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
