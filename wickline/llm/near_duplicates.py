@@ -20,7 +20,7 @@ from wickline.llm.batches import batch_function
 from wickline.llm.columns import attach, free_name, row_key, whole_text, with_fields
 from wickline.llm.minhash import DIGIT_BYTES, Forest
 from wickline.llm.stages import settle, settle_steps
-from wickline.plans.components import connected_components
+from wickline.plans.components import add_links, component_members
 from wickline.plans.joins import join_lookup
 
 # How many neighbours a document is tried against in the first pass.
@@ -99,19 +99,19 @@ def _groups(docs: DataFrame, percent: int, forest: Forest, id_col: str, text_col
 
 
 def _link(nodes: DataFrame, texts: DataFrame, percent: int, forest: Forest) -> DataFrame:
-    """``(node, root)`` for every node that is linked to a smaller one."""
+    """``(node, root)`` for every node that has a link."""
     placed = settle(_in_shared_regions(nodes, forest))
     crowded = placed.where(F.col("region_size") > forest.leaf_size)
     leaves = settle(_leaves(placed, forest))
     sets = settle(_shingle_sets(nodes, placed, texts, forest))
 
     first_tries = _best_neighbours(leaves, forest).unionByName(_to_centres(crowded, sets))
-    roots = connected_components(_confirm(first_tries, sets, percent))
+    roots = component_members(_confirm(first_tries, sets, percent))
 
     in_crowds = _prefix_filter(_with_root(sets.where("n_crowds > 0"), roots), percent)
     remaining = _open_in_leaves(_with_root(leaves, roots), percent).unionByName(in_crowds)
     late_links = settle(_confirm(remaining, sets, percent))
-    return roots if late_links.isEmpty() else connected_components(late_links.union(roots))
+    return roots if late_links.isEmpty() else add_links(roots, late_links)
 
 
 def _in_shared_regions(nodes: DataFrame, forest: Forest) -> DataFrame:
