@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wickline.llm.batches import batch_function
 from wickline.llm.columns import attach, free_name, row_key, whole_text, with_fields
 from wickline.llm.minhash import DIGIT_BYTES, Forest
+from wickline.llm.sieve import sieve
 from wickline.llm.stages import settle, settle_steps
 from wickline.plans.components import add_links, component_members
 from wickline.plans.joins import join_lookup
@@ -56,19 +57,24 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that ``with_duplicate_groups`` keeps, unchanged, and of repeated rows only one."""
-    name = free_name(docs, "_key")
-    copies = _groups(docs, min_percent, forest, id_col, text_col).where("NOT kept")
-    return (
-        docs.withColumn(name, row_key(id_col, text_col))
+    """The rows that ``with_duplicate_groups`` keeps, unchanged, and of repeated rows only one.
+
+    Rows that are surely neither copies nor repeated pass without a shuffle.
+    """
+    name, key = free_name(docs, "_key"), row_key(id_col, text_col)
+    groups = _groups(docs, min_percent, forest, id_col, text_col)
+    suspects, clean = sieve(docs, key, groups.where("NOT kept OR n_rows > 1").select("key"))
+    survivors = (
+        suspects.withColumn(name, key)
         .dropDuplicates([name])
-        .join(copies.select(F.col("key").alias(name)), name, "anti")
+        .join(groups.where("NOT kept").select(F.col("key").alias(name)), name, "anti")
         .drop(name)
     )
+    return clean.unionByName(survivors)
 
 
 def _groups(docs: DataFrame, percent: int, forest: Forest, id_col: str, text_col: str) -> DataFrame:
-    """``(key, n_shingles, component_id, kept)`` for every distinct id and text."""
+    """``(key, n_shingles, component_id, n_rows, kept)`` for every distinct id and text."""
     if not 0 < percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
     texts = docs.select(row_key(id_col, text_col).alias("key"), whole_text(text_col).alias("text"))
@@ -91,8 +97,9 @@ def _groups(docs: DataFrame, percent: int, forest: Forest, id_col: str, text_col
         return (
             join_lookup(sketches, group_ids, ["digest"], "left")
             .select("key", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
+            .groupBy("key", "n_shingles", "component_id")
+            .agg(F.count("*").alias("n_rows"))
             .withColumn("kept", F.col("key.id").eqNullSafe(F.col("component_id")))
-            .distinct()
         )
 
     return settle_steps(steps)
@@ -151,7 +158,8 @@ def _shingle_sets(
     """The whole sets of the nodes that have a neighbour, and in how many crowds they stand."""
     in_crowd = F.col("region_size") > forest.leaf_size
     crowds = placed.groupBy("node").agg(F.count_if(in_crowd).alias("n_crowds"))
-    wanted = nodes.join(crowds, "node").select("key", "node", "size", "n_crowds")
+    wanted = settle(nodes.join(crowds, "node").select("key", "node", "size", "n_crowds"))
+    texts, _ = sieve(texts, F.col("key"), wanted.select("key"))
     shingles = batch_function(partial(map, forest.shingles), "array<long>")
     return (
         join_lookup(texts, wanted, ["key"])
@@ -238,9 +246,10 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(node, other)`` whose whole sets are similar enough."""
     ends = ("node", "other")
     pairs = pairs.where("node != other").select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
-    sets = sets.select("node", "size", "shingles")
-    with_one = join_lookup(pairs.distinct(), sets, ["node"])
-    with_both = join_lookup(with_one, sets.toDF("other", "other_size", "other_shingles"), ["other"])
+    pairs, sets = settle(pairs.distinct()), sets.select("node", "size", "shingles")
+    ones, others = (sieve(sets, F.col("node"), pairs.select(end))[0] for end in ends)
+    others = others.toDF("other", "other_size", "other_shingles")
+    with_both = join_lookup(join_lookup(pairs, ones, ["node"]), others, ["other"])
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     return with_both.where(_suffices(shared, "size", "other_size", percent)).select(*ends)
 
