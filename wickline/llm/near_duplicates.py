@@ -130,7 +130,9 @@ def _in_shared_regions(nodes: DataFrame, forest: Forest) -> DataFrame:
         .select("node", "size", "tree", "label", _prefix(F.lit(forest.min_depth)).alias("region"))
     )
     sizes = labelled.groupBy("region").agg(F.count("*").alias("region_size"))
-    return join_lookup(labelled, sizes.where("region_size > 1"), ["region"])
+    shared = settle(sizes.where("region_size > 1"))
+    labelled, _ = sieve(labelled, F.col("region"), shared.select("region"))
+    return join_lookup(labelled, shared, ["region"])
 
 
 def _leaves(placed: DataFrame, forest: Forest) -> DataFrame:
