@@ -87,9 +87,13 @@ def _groups(docs: DataFrame, percent: int, forest: Forest, id_col: str, text_col
         classes = settle(
             sketches.where("size > 0")
             .groupBy("digest")
-            .agg(F.min("node").alias("node"), F.min("key.id").alias("first_id"))
+            .agg(
+                F.min("node").alias("node"),
+                F.min("key.id").alias("first_id"),
+                (F.count("*") > 1).alias("has_copies"),
+            )
         )
-        roots = _link(sketches.join(classes, "node", "semi"), texts, percent, forest)
+        roots = _link(_representatives(sketches, classes), texts, percent, forest)
         members = _with_root(classes, roots)
         firsts = members.groupBy("root").agg(F.min("first_id").alias("group_id"))
         group_ids = join_lookup(members, firsts, ["root"]).select("digest", "group_id")
@@ -105,6 +109,13 @@ def _groups(docs: DataFrame, percent: int, forest: Forest, id_col: str, text_col
     return settle_steps(steps)
 
 
+def _representatives(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sketch that stands for each class. Those without copies pass without a shuffle."""
+    copied = classes.where("has_copies").select("digest")
+    suspects, single = sieve(sketches.where("size > 0"), F.col("digest"), copied)
+    return single.unionByName(settle(suspects.join(classes, "node", "semi")))
+
+
 def _link(nodes: DataFrame, texts: DataFrame, percent: int, forest: Forest) -> DataFrame:
     """``(node, root)`` for every node that has a link."""
     placed = settle(_in_shared_regions(nodes, forest))
