@@ -174,9 +174,10 @@ def _shingle_sets(
     wanted = settle(nodes.join(crowds, "node").select("key", "node", "size", "n_crowds"))
     texts, _ = sieve(texts, F.col("key"), wanted.select("key"))
     shingles = batch_function(partial(map, forest.shingles), "array<long>")
+    # Repeated rows are thinned before the one shuffle that the texts need, so no key is hot.
     return (
-        join_lookup(texts, wanted, ["key"])
-        .dropDuplicates(["node"])
+        texts.dropDuplicates(["key"])
+        .join(wanted, "key")
         .select("node", "size", "n_crowds", shingles("text").alias("shingles"))
     )
 
