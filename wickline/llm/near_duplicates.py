@@ -26,6 +26,9 @@ from wickline.plans.joins import join_lookup
 
 # How many neighbours a document is tried against in the first pass.
 _FIRST_TRIES = 3
+# A crowd meets its centre in parts of about this many nodes. The largest crowds get larger parts.
+_PART_NODES = 64
+_MAX_PARTS = 1 << 16
 
 
 def with_duplicate_groups(
@@ -204,8 +207,14 @@ def _to_centres(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     """Pair the nodes of a crowd with the one that stands in most crowds, as an original does."""
     members = crowded.join(sets.select("node", "n_crowds"), "node")
     typical = F.min_by("node", F.struct(-F.col("n_crowds"), "size", "node")).alias("other")
-    centres = members.groupBy("region").agg(typical)
-    return join_lookup(crowded, centres, ["region"]).select("node", "other")
+    n_parts = F.least(F.ceil(F.col("region_size") / _PART_NODES), F.lit(_MAX_PARTS))
+    centres = (
+        members.groupBy("region", "region_size")
+        .agg(typical)
+        .select("region", "other", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"))
+    )
+    parts = crowded.withColumn("part", F.pmod(F.xxhash64("node"), n_parts))
+    return join_lookup(parts, centres, ["region", "part"]).select("node", "other")
 
 
 def _open_in_leaves(leaves: DataFrame, percent: int) -> DataFrame:
