@@ -36,9 +36,13 @@ def batch_function(
 
 def row_ranges(values: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[slice]:
     """Consecutive rows that exceed ``batch_bytes`` by no more than their last value."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // batch_bytes)).tolist()
-    return [slice(first, end) for first, end in zip(firsts, [*firsts[1:], len(values)])]
+    return slices_by_size(pc.binary_length(values).fill_null(0).to_numpy(), batch_bytes)
+
+
+def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive items whose sizes exceed ``limit`` by no more than the last one."""
+    firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit)).tolist()
+    return [slice(first, end) for first, end in zip(firsts, [*firsts[1:], len(sizes)])]
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 """Column expressions and naming rules that the corpus operators share."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,12 @@ def text_bytes(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case and all other characters as they are."""
+    exact = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(exact)
+
+
 def row_key(id_col: str, *content: Column | str) -> Column:
     """A join key that is never null and tells rows apart even if their ids repeat or are null."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(*content).alias("content"))
