@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wickline.llm import bpe, quality, recipe
 from wickline.llm.columns import text_bytes
 from wickline.llm.language import fit_language_filter, with_language
+from wickline.llm.license_templates import MENTION
+from wickline.llm.licenses import fit_license_index, with_licenses
 from wickline.llm.mixing import mix
 from wickline.llm.near_duplicates import with_duplicate_groups
 from wickline.llm.repeated_passages import remove_repeated_passages
@@ -180,6 +182,51 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 """
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document mentions a licence family, all licences found, and the best score."""
+    docs = _documents(spark, data_dir)
+    mentions = F.filter("licenses", lambda match: match["kind"] == MENTION)
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    return with_licenses(docs, fit_license_index(docs)).select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(mentions["start"]).alias("first_word"),
+        F.array_max(mentions["start"]).alias("last_word"),
+        labels(mentions).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+LICENSE_MENTIONS_SQL = r"""
+WITH phrases(phrase, label) AS (
+    VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'),
+           ('cc by', 'cc-by'), ('mit license', 'mit')
+), split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split
+), ahead AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS four
+    FROM placed
+), mentions AS (
+    SELECT doc_id, place, label FROM ahead JOIN phrases ON starts_with(four || ' ', phrase || ' ')
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
+       max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN mentions USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
