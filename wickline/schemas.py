@@ -19,6 +19,9 @@ PRICES = ("open", "high", "low", "close")
 SIZES = ("volume", "open_interest")
 BAR_VALUES = (*PRICES, *SIZES)
 
+# The vendor's header titles that differ from the bar schema's names by more than case.
+VENDOR_TITLES = {"ts": "timestamp", "open_interest": "openinterest"}
+
 BAR_SCHEMA = T.StructType(
     [
         T.StructField("ts", T.TimestampNTZType()),
@@ -50,6 +53,16 @@ TICK_SCHEMA = T.StructType(
     ]
 )
 
+ACTION_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("instrument_type", T.StringType()),
+        T.StructField("ex_date", T.DateType()),
+        T.StructField("split_ratio", T.DoubleType()),
+        T.StructField("dividend", T.DoubleType()),
+    ]
+)
+
 
 class MissingColumnsError(ValueError):
     """An input table lacks columns that a job needs."""

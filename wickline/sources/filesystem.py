@@ -7,6 +7,11 @@ from fnmatch import fnmatchcase
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """The path with the characters escaped that Hadoop would take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder addressed by a Hadoop path or URL. It need not exist yet."""
 
@@ -16,6 +21,10 @@ class Folder:
         self._path = self._path_type(self.location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def url(self) -> str:
+        """The absolute location, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -28,7 +37,7 @@ class Folder:
 
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, if any, without fetching all the others from the JVM."""
-        escaped = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.location)
+        escaped = without_wildcards(self.location)
         matches = self._fs.globStatus(self._path_type(f"{escaped}/{pattern}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

@@ -14,10 +14,10 @@ import hashlib
 import itertools
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wickline.sources.filesystem import Folder
@@ -96,10 +96,12 @@ class Store:
         """Make a table readable before it has rows."""
         self._register(table, schema, {})
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(
+        self, table: str, rows: DataFrame, save: Callable[[str], None] | None = None
+    ) -> None:
+        """Make ``rows`` the whole table. ``save`` can take over writing them to a Parquet folder."""
         self.forget(table)
-        self.put(table, _WHOLE, rows)
+        self._register(table, rows.schema, {_WHOLE: self._write(table, save or rows.write.parquet)})
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table as a new part."""
@@ -107,7 +109,7 @@ class Store:
 
     def put(self, table: str, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the part with this label."""
-        self._register(table, rows.schema, {label: self._write(table, rows.write)})
+        self._register(table, rows.schema, {label: self._write(table, rows.write.parquet)})
 
     def put_parts(
         self, table: str, rows: DataFrame, label: Column, sort_by: Sequence[str] = ()
@@ -170,18 +172,18 @@ class Store:
 
     def _write_by_part(self, name: str, rows: DataFrame) -> dict[str, str]:
         """Write rows by their column ``part``, and return the folder of each of its values."""
-        folder = self._write(name, rows.write.partitionBy("part"))
+        folder = self._write(name, rows.write.partitionBy("part").parquet)
         written = Folder(self.spark, f"{self.root}/{folder}").names("part=*")
         return {part.removeprefix("part="): f"{folder}/{part}" for part in written}
 
-    def _write(self, name: str, writer: DataFrameWriter) -> str:
+    def _write(self, name: str, save: Callable[[str], None]) -> str:
         """Write to a new folder under ``name`` unless the recipe has a complete one; return it."""
         key = self._recipe or uuid.uuid4().hex
         for attempt in itertools.count():
             folder = f"{name}/{hashlib.sha256(f'{key} {attempt}'.encode()).hexdigest()[:32]}"
             target = Folder(self.spark, f"{self.root}/{folder}")
             if not target.exists():
-                writer.parquet(target.location)
+                save(target.location)
                 return folder
             if target.last_name("_SUCCESS"):
                 return folder

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wickline.functions.prices import finite_or_null
 from wickline.plans.joins import join_lookup
 from wickline.plans.scratch import materialize
-from wickline.schemas import BAR_SCHEMA, PRICES
+from wickline.schemas import BAR_SCHEMA, PRICES, VENDOR_TITLES
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
@@ -31,9 +31,6 @@ _EXPECTED = {"bigint": ["bigint"], "double": ["bigint", "double"], "timestamp_nt
 
 _TYPES = {field.name: field.dataType.simpleString() for field in BAR_SCHEMA}
 
-# The vendor's header names that differ from the bar schema's by more than case.
-_HEADER_NAMES = {"ts": "timestamp", "open_interest": "openinterest"}
-
 # File systems allow 255 bytes for a folder's name.
 _NAME_PIECE = 240
 _PIECE_FOLDERS = r"/file_name=([^/]+(?:/more\d+=-[^/]*)*)/[^/]+$"
@@ -111,7 +108,7 @@ def parse_by_header(spark: SparkSession, folder: str) -> DataFrame:
     values = {name: _unquoted(F.get("cells", F.col("places")[name])) for name in _TYPES}
     fields = F.struct(*(value.alias(name) for name, value in values.items()))
     has_layout = F.isnotnull("width")
-    is_filler = (F.col("line_text") == "") | F.lower(values["ts"]).eqNullSafe(_HEADER_NAMES["ts"])
+    is_filler = (F.col("line_text") == "") | F.lower(values["ts"]).eqNullSafe(VENDOR_TITLES["ts"])
     laid_out = _with_cells(lines).select(
         "file_name",
         "line_text",
@@ -206,7 +203,7 @@ def _layouts(text: DataFrame) -> DataFrame:
         .groupBy("file")
         .agg(F.min_by("line_text", "order").alias("line_text"))
     )
-    titles = {name: _HEADER_NAMES.get(name, name) for name in _TYPES}
+    titles = {name: VENDOR_TITLES.get(name, name) for name in _TYPES}
     known = F.filter("cells", lambda cell: cell.isin(*titles.values()))
     places = ((F.array_position("cells", titles[n]) - 1).cast("int").alias(n) for n in titles)
     return (
