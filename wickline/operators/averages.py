@@ -1,10 +1,15 @@
-"""Simple and volume-weighted moving averages. Frames count bars, across gaps and days."""
+"""Simple and volume-weighted moving averages. Frames count bars, across gaps and days.
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+Short frames are Spark's own, which share one pass with other indicators. Wide ones are summed in
+panes (see ``plans.sliding``) at a cost that does not grow with their length. The results agree.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import trade_date
 from wickline.functions.prices import ratio_or_numerator
+from wickline.plans.sliding import NARROW_FRAME, Rolling, add_rolling
 from wickline.plans.timeline import SERIES, Frames, add_frames
 
 # The default interval of the table's indicators, and the number of bars in its VWAP.
@@ -38,8 +43,26 @@ def strict_sma_frames(length: int = INTERVAL, price: str = "ha_close") -> Frames
     return Frames({"sma": F.when(is_full, F.avg(price).over(frame))}, length - 1)
 
 
+def wide_vwap(length: int, price: str = "ha_close") -> Rolling:
+    """The column of ``vwap_frames``, for a wide frame."""
+    volume = F.col("volume").cast("double")
+    return Rolling(length, [F.col(price) * volume, volume], ratio_or_numerator)
+
+
+def wide_partial_sma(length: int, price: str = "ha_close") -> Rolling:
+    """The column of ``partial_sma_frames``, for a wide frame."""
+    return Rolling(length, _sum_and_count(price), F.try_divide)
+
+
+def wide_strict_sma(length: int, price: str = "ha_close") -> Rolling:
+    """The column of ``strict_sma_frames``, for a wide frame."""
+    return Rolling(length, _sum_and_count(price), lambda total, n: F.when(n == length, total / n))
+
+
 def with_vwap(bars: DataFrame, length: int = VWAP_BARS, price: str = "ha_close") -> DataFrame:
     """Add ``vwap`` over the last ``length`` bars, without a daily reset."""
+    if length > NARROW_FRAME:
+        return add_rolling(bars, {"vwap": wide_vwap(length, price)})
     return add_frames(bars, vwap_frames(length, price))
 
 
@@ -47,6 +70,9 @@ def with_moving_averages(
     bars: DataFrame, interval: int = INTERVAL, price: str = "ha_close"
 ) -> DataFrame:
     """Add ``sma`` over exactly ``interval`` bars, and ``sma_partial`` over up to one more."""
+    if interval > NARROW_FRAME:
+        partial, strict = wide_partial_sma(interval + 1, price), wide_strict_sma(interval, price)
+        return add_rolling(bars, {"sma_partial": partial, "sma": strict})
     return add_frames(
         bars, partial_sma_frames(interval + 1, price), strict_sma_frames(interval, price)
     )
@@ -71,3 +97,7 @@ def with_session_vwap(bars: DataFrame, price: str = "ha_close") -> DataFrame:
         .withColumn("session_vwap", F.try_divide("_turnover", "day_volume"))
         .drop("_day", "_turnover")
     )
+
+
+def _sum_and_count(price: str) -> list[Column]:
+    return [F.col(price).cast("double"), F.isnotnull(price).cast("long")]

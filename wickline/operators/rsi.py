@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.prices import OVERBOUGHT, OVERSOLD, zone_of
 from wickline.operators.averages import INTERVAL, last_bars
+from wickline.plans.sliding import NARROW_FRAME, Rolling, add_rolling
 from wickline.plans.smoothing import Average, add_averages
 from wickline.plans.timeline import BLOCK, SERIES, Frames, add_frames
 
@@ -32,9 +33,7 @@ def table_rsi_frames(length: int = INTERVAL + 1, price: str = "ha_close") -> Fra
     """
     gain, loss = _gain_and_loss(price)
     frame = last_bars(length)
-    mean_gain, total_loss = F.avg(gain).over(frame), F.sum(loss).over(frame)
-    moved = mean_gain + total_loss > 0
-    rsi = F.when(moved, 100 - 100 * total_loss / (1 + mean_gain)).otherwise(0.0)
+    rsi = _table_rsi(F.avg(gain).over(frame), F.sum(loss).over(frame))
     return Frames({"rsi_table": rsi}, before=length)
 
 
@@ -47,6 +46,21 @@ def cutler_rsi_frames(length: int = INTERVAL, price: str = "ha_close") -> Frames
     return Frames({"rsi": F.when(is_full, rsi)}, before=length)
 
 
+def wide_table_rsi(length: int) -> Rolling:
+    """The column of ``table_rsi_frames`` for a wide frame, from rows with ``gain`` and ``loss``."""
+    terms = [F.col("gain"), F.col("loss"), F.expr("1L")]
+    return Rolling(length, terms, lambda gains, losses, n: _table_rsi(gains / n, losses))
+
+
+def wide_cutler_rsi(length: int, gain: str = "gain", loss: str = "loss") -> Rolling:
+    """The column of ``cutler_rsi_frames`` for a wide frame, from rows with their gain and loss."""
+
+    def finish(gains: Column, losses: Column, n: Column) -> Column:
+        return F.when(n == length, _gain_share(gains, losses))
+
+    return Rolling(length, [F.col(gain), F.col(loss), F.expr("1L")], finish)
+
+
 def with_price_change(bars: DataFrame, price: str = "ha_close") -> DataFrame:
     """Add ``prev_close``, ``change``, ``gain`` and ``loss``."""
     return add_frames(bars, change_frames(price))
@@ -56,11 +70,18 @@ def with_table_rsi(
     bars: DataFrame, length: int = INTERVAL + 1, price: str = "ha_close"
 ) -> DataFrame:
     """Add the indicator table's ``rsi_table`` and the price changes that it is made from."""
+    if length > NARROW_FRAME:
+        return add_rolling(with_price_change(bars, price), {"rsi_table": wide_table_rsi(length)})
     return add_frames(bars, change_frames(price), table_rsi_frames(length, price))
 
 
 def with_cutler_rsi(bars: DataFrame, length: int = INTERVAL, price: str = "ha_close") -> DataFrame:
     """Add the chart's simple-average ``rsi``, which lies between 0 and 100."""
+    if length > NARROW_FRAME:
+        moves = dict(zip(("_gain", "_loss"), _gain_and_loss(price)))
+        moved = add_frames(SERIES.split(bars), Frames(moves, before=1))
+        rows = add_rolling(moved, {"rsi": wide_cutler_rsi(length, *moves)})
+        return rows.select(*dict.fromkeys([*bars.columns, "rsi"]))
     return add_frames(bars, cutler_rsi_frames(length, price))
 
 
@@ -96,6 +117,11 @@ def _gain_and_loss(price: str) -> tuple[Column, Column]:
     return columns["gain"], columns["loss"]
 
 
+def _table_rsi(mean_gain: Column, total_loss: Column) -> Column:
+    moved = mean_gain + total_loss > 0
+    return F.when(moved, 100 - 100 * total_loss / (1 + mean_gain)).otherwise(0.0)
+
+
 def _gain_share(gain: Column, loss: Column) -> Column:
     """``100 * gain / (gain + loss)``, kept from exceeding 100 by a floating-point error."""
     total = gain + loss
