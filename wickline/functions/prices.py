@@ -28,6 +28,11 @@ def series_key() -> Column:
     return F.concat_ws("|", "symbol", "instrument_type")
 
 
+def series_ends_in(*types: str) -> Column:
+    """Whether the key ``series`` ends in one of the types, as that of every bar of theirs does."""
+    return F.substring_index("series", "|", -1).isin(*types)
+
+
 def smoothed_close() -> Column:
     """The Heikin-Ashi close: the mean of the four traded prices, null if any is missing."""
     return F.expr("(close + open + high + low) / 4")

@@ -1,18 +1,25 @@
 """How maintained per-bar tables are cut into parts: by week, and by a bucket of series.
 
-An update rewrites only the parts that it changes. More buckets make updates cheaper and files
-smaller, so a large market should have about one per few million bars of a week.
+An update reads and rewrites only the parts that it changes. More buckets make updates cheaper and
+files smaller. The indexes have a bucket of their own, since any constituent can change them.
 """
 
+import zlib
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import week_start
+from wickline.functions.prices import series_ends_in
+from wickline.schemas import INDEX
 from wickline.sources.store import Store
 
-BUCKETS = 4
+INDEX_BUCKET = "index"
+# Unless told otherwise, a store gets enough buckets for the busiest week of its first load.
+BARS_PER_PART = 500_000
+MIN_BUCKETS = 4
 
 
 class Part(NamedTuple):
@@ -25,6 +32,10 @@ class Part(NamedTuple):
     def of(cls, label: str) -> "Part":
         return cls(*label.rsplit("-", 1))
 
+    @property
+    def label(self) -> str:
+        return f"{self.week}-{self.bucket}"
+
 
 def fixed_setting(store: Store, name: str, wanted: int | None, default: int) -> int:
     """A setting that a store keeps from its creation on. Asking for another is an error."""
@@ -34,17 +45,44 @@ def fixed_setting(store: Store, name: str, wanted: int | None, default: int) ->
     return settled
 
 
-def part_label(store: Store, buckets: int | None = None) -> Column:
-    """The label of the part that a row's ``series`` and ``ts`` belong to in this store."""
-    count = fixed_setting(store, "buckets", buckets, BUCKETS)
-    return F.concat_ws("-", week_start(), F.crc32(F.encode("series", "UTF-8")) % count)
+def is_laid_out(store: Store) -> bool:
+    """Whether ``lay_out`` has settled the store's buckets."""
+    return "series_buckets" in store.notes
+
+
+def lay_out(store: Store, first_rows: DataFrame, buckets: int | None = None) -> None:
+    """Settle the number of buckets, as given or else by the size of the first rows."""
+    needed = MIN_BUCKETS
+    if buckets is None and not is_laid_out(store):
+        busiest = first_rows.groupBy(week_start()).count().agg(F.max("count")).first()[0] or 0
+        needed = max(needed, -(-busiest // BARS_PER_PART))
+    fixed_setting(store, "series_buckets", buckets, needed)
+
+
+def part_label(store: Store, time: str = "ts") -> Column:
+    """The label of the part that a row's ``series`` and ``time`` belong to in this store."""
+    hashed = F.crc32(F.encode("series", "UTF-8")) % store.notes["series_buckets"]
+    bucket = F.when(series_ends_in(INDEX), INDEX_BUCKET).otherwise(hashed.cast("string"))
+    return F.concat_ws("-", week_start(time), bucket)
 
 
-def parts_of(store: Store, rows: DataFrame) -> list[str]:
+def bucket_of(store: Store, series: str) -> str:
+    """The bucket in the labels of one series' parts."""
+    if series.rpartition("|")[2] == INDEX:
+        return INDEX_BUCKET
+    return str(zlib.crc32(series.encode()) % store.notes["series_buckets"])
+
+
+def parts_of(store: Store, rows: DataFrame, time: str = "ts") -> list[str]:
     """The labels of the parts that the rows belong to. The calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(part_label(store))).first()[0])
+    return sorted(rows.agg(F.collect_set(part_label(store, time))).first()[0])
+
+
+def parts_in(store: Store, table: str, buckets: Collection[str]) -> list[str]:
+    """A table's parts of all weeks in the given buckets."""
+    return [label for label in store.parts(table) if Part.of(label).bucket in buckets]
 
 
-def parts_between(store: Store, table: str, first_week: str, end_week: str = "9999") -> list[str]:
-    """A table's parts from one week up to, but not including, another."""
-    return [label for label in store.parts(table) if first_week <= Part.of(label).week < end_week]
+def weeks_of(labels: Collection[str]) -> list[str]:
+    """The weeks of some parts, in order."""
+    return sorted({Part.of(label).week for label in labels})

@@ -17,12 +17,15 @@ def constituent_volume(bars: DataFrame) -> DataFrame:
     )
 
 
-def index_bars_with_volume(bars: DataFrame) -> DataFrame:
+def index_bars_with_volume(bars: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Index bars with the constituents' ``volume`` and ``n_constituents`` at their time.
 
     Every index gets the same total. An index bar at a time without constituents is dropped.
+    ``totals`` can supply the ``constituent_volume`` if that is already known.
     """
-    joined = join_lookup(of_type(bars, INDEX).drop("volume"), constituent_volume(bars), ["ts"])
+    if totals is None:
+        totals = constituent_volume(bars)
+    joined = join_lookup(of_type(bars, INDEX).drop("volume"), totals, ["ts"])
     return joined.select(*bars.columns, "n_constituents")
 
 

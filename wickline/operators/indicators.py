@@ -1,11 +1,18 @@
 """The indicator table: every indicator for every bar, in one pass over the blocks."""
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.averages import INTERVAL, partial_sma_frames, vwap_frames
+from wickline.operators.averages import (
+    INTERVAL,
+    partial_sma_frames,
+    vwap_frames,
+    wide_partial_sma,
+    wide_vwap,
+)
 from wickline.operators.candles import HA_PRICES, as_smoothed_candles, candle_frames
 from wickline.operators.index_volume import index_bars_with_volume, merge_index_bars, raw_index_bars
 from wickline.operators.joins import join_market_series
@@ -16,10 +23,13 @@ from wickline.operators.prepare import (
     select_instrument,
     with_smoothed_close,
 )
-from wickline.operators.rsi import table_rsi_frames
-from wickline.operators.sentiment import flow_ratio, raw_flow_ratio, sentiment_state, smooth_ratio
+from wickline.operators.rsi import table_rsi_frames, wide_cutler_rsi, with_price_change
+from wickline.operators.sentiment import flow_ratio, raw_flow_ratio, smooth_ratio
+from wickline.plans.joins import fits_broadcast
+from wickline.plans.lanes import Lanes
 from wickline.plans.scratch import materialize, materializing
-from wickline.plans.timeline import SERIES, Frames, Timeline, add_frames, latest_rows
+from wickline.plans.sliding import add_rolling
+from wickline.plans.timeline import BLOCK, SERIES, Frames, Timeline, add_frames, latest_rows
 from wickline.schemas import BAR_KEY, INDEX, OPTIONS, PRICES, SIZES
 
 MARKET_COLUMNS = ("ts_index", "adr_ema")
@@ -65,10 +75,9 @@ def indicator_table(
     ``extra`` frames over ``ha_close`` are computed in the same pass and add their columns.
     """
     bars = materialize(bars)
-    with materializing(_market_columns(flow_ratio(bars), interval)) as market:
+    with materializing(market_indicators(flow_ratio(bars), interval)) as market:
         merged = merge_index_bars(bars, materialize(index_bars_with_volume(bars)))
-        own = series_indicators(merged, interval, extra=extra)
-    return _whole_table(own, market.result(), extra)
+        return _whole_table(merged, bars, market, interval, extra)
 
 
 def raw_indicator_table(
@@ -76,21 +85,25 @@ def raw_indicator_table(
     interval: int = INTERVAL,
     extra: Sequence[Frames] = (),
     series: str | None = None,
+    in_lanes: bool | None = None,
 ) -> DataFrame:
     """``indicator_table`` straight from stored raw bars, for all series or a single one.
 
     The bars are read in full once and never copied. Index volume and sentiment come from scans that
     are narrowed to their instrument types, so one series costs no more than those and its own bars.
+
+    The market's columns are broadcast if they measure small enough, and are otherwise copied into
+    the ``Lanes`` in which the bars are worked on. ``in_lanes`` overrules that choice.
     """
     bars = market_bars(raw) if series is None else bars_of_series(raw, series)
-    with materializing(_market_columns(raw_flow_ratio(raw), interval)) as market:
+    with materializing(market_indicators(raw_flow_ratio(raw), interval)) as market:
         if series is None:
             bars = merge_index_bars(bars, materialize(raw_index_bars(raw)))
         elif series.endswith(INDEX):
             with_volume = select_instrument(raw_index_bars(raw), series)
             bars = materialize(merge_index_bars(bars, with_volume))
-        own = series_indicators(bars, interval, extra=extra)
-    return _whole_table(own, market.result(), extra)
+        times = raw.select(F.col("ts").cast("timestamp_ntz")) if series is None else bars
+        return _whole_table(bars, times, market, interval, extra, in_lanes)
 
 
 def series_indicators(
@@ -99,35 +112,47 @@ def series_indicators(
     *,
     carried: DataFrame | None = None,
     extra: Sequence[Frames] = (),
+    inputs: Sequence[str] = (),
+    timeline: Timeline = SERIES,
 ) -> DataFrame:
     """The table's columns that depend on one series only, for rows of ``merge_index_bars``.
 
     With the further column ``traded_open``, finished rows are enough to continue a series from:
-    ``carried`` is the ``carry_over`` of those that precede each series' bars.
+    ``carried`` is the ``carry_over`` of those that precede each series' bars. ``inputs`` names what
+    the ``extra`` frames need besides prices and volume. Rows that come labelled with their block of
+    the ``timeline`` keep it, and stay split by it.
     """
     frames = [*_table_frames(interval), *extra]
-    blocks = with_smoothed_close(SERIES.split_once(merged.select(*BAR_KEY, *PRICES, "volume")))
-    framed = add_frames(blocks, *frames, history=_as_bars(carried))
-    rows = with_macd(framed, interval, start=None if carried is None else macd_state(carried))
+    needed = merged.select(*BAR_KEY, *PRICES, "volume", *inputs)
+    blocks = with_smoothed_close(timeline.split_once(needed))
+    framed = add_frames(blocks, *frames, timeline=timeline, history=_as_bars(carried))
+    start = None if carried is None else macd_state(carried)
+    rows = with_macd(framed, interval, start=start, timeline=timeline)
     return as_smoothed_candles(rows.withColumn("traded_open", F.col("open"))).select(
         *(name for name in INDICATOR_COLUMNS if name not in MARKET_COLUMNS),
         *(name for frame in extra for name in frame.columns),
         "traded_open",
+        *({BLOCK} & set(merged.columns)),
     )
 
 
 def market_indicators(
-    bars: DataFrame,
-    interval: int = INTERVAL,
-    carried: DataFrame | None = None,
-    earlier: DataFrame | None = None,
+    ratios: DataFrame, interval: int = INTERVAL, start: DataFrame | None = None
 ) -> DataFrame:
-    """The ``MARKET_COLUMNS`` for every ``ts`` that prepared market bars give the table.
+    """The ``MARKET_COLUMNS`` for each row of ``flow_ratio``, after any earlier ``sentiment_state``."""
+    return smooth_ratio(ratios, interval, start).select("ts", *MARKET_COLUMNS)
 
-    To continue a table, pass the ``carry_over`` of its rows and its latest market rows.
+
+def long_range_indicators(merged: DataFrame, lengths: Sequence[int] = (200, 5000)) -> DataFrame:
+    """``sma_partial_<n>``, ``vwap_<n>`` and ``rsi_<n>`` over the last ``n`` bars, for each length.
+
+    They follow the rules of the short forms, and cost the same for any length.
     """
-    start = None if earlier is None else sentiment_state(earlier)
-    return _market_columns(flow_ratio(bars, _as_bars(carried)), interval, start)
+    kinds = {"sma_partial": wide_partial_sma, "vwap": wide_vwap, "rsi": wide_cutler_rsi}
+    columns = {f"{name}_{n}": rolling(n) for n in lengths for name, rolling in kinds.items()}
+    closes = SERIES.split_once(with_smoothed_close(merged).select(*BAR_KEY, "ha_close", "volume"))
+    moved = with_price_change(closes).drop("prev_close", "change")
+    return add_rolling(moved, columns).select(*BAR_KEY, "ha_close", *columns)
 
 
 def carry_over(rows: DataFrame, interval: int = INTERVAL) -> DataFrame:
@@ -137,18 +162,34 @@ def carry_over(rows: DataFrame, interval: int = INTERVAL) -> DataFrame:
     are counted apart, so the latest averages survive any stretch of bars without prices. An earlier
     carry-over may stand in for the rows that it was taken from.
     """
-    reach = max(frame.before for frame in _table_frames(interval))
+    reach = frame_reach(interval)
     marked = rows.select(*_CARRIED_COLUMNS, F.isnull("ema_fast").alias("_unpriced"))
     return latest_rows(marked, reach, Timeline(("series", "_unpriced"))).select(*_CARRIED_COLUMNS)
 
 
-def _market_columns(ratios: DataFrame, interval: int, start: DataFrame | None = None) -> DataFrame:
-    return smooth_ratio(ratios, interval, start).select("ts", *MARKET_COLUMNS)
+def frame_reach(interval: int = INTERVAL) -> int:
+    """How many earlier rows the table's frames look at."""
+    return max(frame.before for frame in _table_frames(interval))
 
 
-def _whole_table(own: DataFrame, market: DataFrame, extra: Sequence[Frames]) -> DataFrame:
+def _whole_table(
+    merged: DataFrame,
+    times: DataFrame,
+    market: Future[DataFrame],
+    interval: int,
+    extra: Sequence[Frames],
+    in_lanes: bool | None = None,
+) -> DataFrame:
+    """All columns. ``times`` is a table that is cheap to scan and has about one ``ts`` per bar."""
+    # This plan is built while the market's job still runs.
+    own = series_indicators(merged, interval, extra=extra)
+    if in_lanes is None:
+        in_lanes = not fits_broadcast(market.result())
+    lanes = Lanes.sized_for(times, market.result()) if in_lanes else None
+    if lanes:
+        own = series_indicators(lanes.label(merged), interval, extra=extra, timeline=lanes)
     extra_columns = (name for frame in extra for name in frame.columns)
-    return join_market_series(own, market).select(*INDICATOR_COLUMNS, *extra_columns)
+    return join_market_series(own, market.result(), lanes).select(*INDICATOR_COLUMNS, *extra_columns)
 
 
 def _as_bars(carried: DataFrame | None) -> DataFrame | None:

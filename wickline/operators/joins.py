@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.plans.lanes import Lanes
 from wickline.plans.timeline import SERIES, Timeline, Total, add_running
 from wickline.schemas import BAR_KEY
 
@@ -15,12 +16,15 @@ def join_bar_features(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right.select(*BAR_KEY, *added), list(BAR_KEY))
 
 
-def join_market_series(rows: DataFrame, market: DataFrame) -> DataFrame:
+def join_market_series(rows: DataFrame, market: DataFrame, lanes: Lanes | None = None) -> DataFrame:
     """Attach a table with one row per ``ts`` to the rows at that time, dropping rows without one.
 
     The market series grows with the history, so there is no broadcast hint. Spark broadcasts it
-    while it is small, and splits a crowded time with its skew join otherwise.
+    while it is small, and otherwise shuffles the rows by time and splits a crowded one. Rows that
+    are split into ``lanes`` stay where they are instead, and the market series comes to them.
     """
+    if lanes is not None:
+        return lanes.join(rows, market)
     added = [name for name in market.columns if name != "ts"]
     return rows.join(market, "ts").select(*rows.columns, *added)
 

@@ -10,6 +10,7 @@ smoothing twice is a fixed blend of smoothing once with each span::
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from wickline.functions.prices import HISTOGRAM_NOISE, up_or_down
 from wickline.operators.averages import INTERVAL
 from wickline.plans.scratch import materialize
 from wickline.plans.smoothing import Average, add_averages
-from wickline.plans.timeline import latest_rows
+from wickline.plans.timeline import SERIES, Timeline, latest_rows
 
 # The signal line's span, which does not change with the interval.
 SIGNAL_SPAN = 9
@@ -46,6 +47,7 @@ def with_macd(
     slow_span: int | None = None,
     signal_span: int = SIGNAL_SPAN,
     start: DataFrame | None = None,
+    timeline: Timeline = SERIES,
 ) -> DataFrame:
     """Add ``bar_index`` and the ``MACD_COLUMNS`` over each series' whole history.
 
@@ -54,11 +56,12 @@ def with_macd(
     """
     slow_span = slow_span or 2 * interval
     averages = _ema_pair(interval, slow_span, price)
+    smooth = partial(add_averages, bars, timeline=timeline, position="bar_index")
     if signal_span in (interval, slow_span):
         # The blend is undefined for equal spans, so the line is smoothed in a second pass.
-        line = _with_line(add_averages(bars, averages, position="bar_index", start=start))
+        line = _with_line(smooth(averages, start=start))
         signal = {"macd_signal": Average.of_span("macd", signal_span)}
-        rows = add_averages(materialize(line), signal, start=start)
+        rows = add_averages(materialize(line), signal, timeline, start=start)
     else:
         blend = _SignalBlend(interval, slow_span, signal_span)
         fast, slow = F.col("ema_fast"), F.col("ema_slow")
@@ -66,7 +69,7 @@ def with_macd(
         if start is not None:
             start = start.withColumn("_ema_signal", blend.undo(fast, slow, F.col("macd_signal")))
         rows = (
-            _with_line(add_averages(bars, averages, position="bar_index", start=start))
+            _with_line(smooth(averages, start=start))
             .withColumn("macd_signal", blend.signal(fast, slow, F.col("_ema_signal")))
             .drop("_ema_signal")
         )

@@ -23,6 +23,8 @@ from wickline.plans.timeline import MARKET, SERIES, Frames, add_frames
 from wickline.schemas import INDEX, OPTIONS, PUT
 
 SENTIMENT_COLUMNS = ("ts", "ts_index", "bull", "bear", "adr", "adr_ema")
+# What the flow needs to know of a bar besides its smoothed close and volume.
+FLOW_INPUTS = ("instrument_type", "open_interest")
 
 
 def with_activity_score(bars: DataFrame) -> DataFrame:
@@ -30,7 +32,14 @@ def with_activity_score(bars: DataFrame) -> DataFrame:
 
     It is null where either size is null or negative.
     """
-    return bars.withColumn("oi_volume_score", F.log1p("open_interest") * F.log1p("volume"))
+    return bars.withColumn("oi_volume_score", _activity_score())
+
+
+def signed_flow_frames() -> Frames:
+    """``flow``: an option bar's score, negated if it is bearish, and null if it is neither side's."""
+    is_option = F.col("instrument_type").isin(*OPTIONS)
+    side = F.when(_lean() > 0, 1).when(_lean() < 0, -1)
+    return Frames({"flow": F.when(is_option, side * _activity_score())}, before=1)
 
 
 def option_flow(bars: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -39,9 +48,7 @@ def option_flow(bars: DataFrame, history: DataFrame | None = None) -> DataFrame:
     ``history`` holds earlier rows with ``series``, ``ts`` and ``ha_close`` to compare with.
     """
     options = with_activity_score(with_smoothed_close(option_bars(bars)))
-    change = F.col("ha_close") - F.lag("ha_close").over(SERIES.window)
-    lean = change * F.when(F.col("instrument_type") == PUT, 1).otherwise(-1)
-    moved = add_frames(options, Frames({"_lean": lean}, before=1), history=history)
+    moved = add_frames(options, Frames({"_lean": _lean()}, before=1), history=history)
     score = F.col("oi_volume_score")
     return moved.withColumns(
         {
@@ -95,6 +102,16 @@ def with_own_sentiment(rows: DataFrame, span: int = INTERVAL) -> DataFrame:
     return add_averages(rows, {"adr_ema": Average.of_span("adr", span)})
 
 
+def _activity_score() -> Column:
+    return F.log1p("open_interest") * F.log1p("volume")
+
+
+def _lean() -> Column:
+    """An option's change in price, positive if it is bullish."""
+    change = F.col("ha_close") - F.lag("ha_close").over(SERIES.window)
+    return change * F.when(F.col("instrument_type") == PUT, 1).otherwise(-1)
+
+
 def _totals_at_all_times(flows: DataFrame, bars: DataFrame) -> DataFrame:
     times = bars.where(F.col("instrument_type") != INDEX).select("ts")
     rows = flows.select("ts", "bull", "bear").unionByName(times, allowMissingColumns=True)

@@ -20,6 +20,12 @@ def join_lookup(
     return rows.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table that is read from files is small enough for Spark to broadcast it."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows that are about to multiply over all cores.
 

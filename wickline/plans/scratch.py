@@ -1,9 +1,9 @@
 """Intermediate tables in the cluster's shared folder, which outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
@@ -50,11 +50,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materializing(rows: DataFrame) -> Iterator[Future[DataFrame]]:
-    """``materialize`` rows alongside the ``with`` block, so that two small jobs share the cores."""
-    work = inheritable_thread_target(rows.sparkSession)(materialize)
+def alongside(spark: SparkSession, step: Callable, *arguments: object) -> Iterator[Future]:
+    """Run a step alongside the ``with`` block, so that two small jobs share the cores.
+
+    Leaving the block waits for the step, and raises its error if it had one.
+    """
+    work = inheritable_thread_target(spark)(step)
     with ThreadPoolExecutor(max_workers=1) as pool:
-        yield pool.submit(copy_context().run, work, rows)
+        outcome = pool.submit(copy_context().run, work, *arguments)
+        yield outcome
+        outcome.result()
+
+
+def materializing(rows: DataFrame) -> AbstractContextManager[Future[DataFrame]]:
+    """``materialize`` rows ``alongside`` the ``with`` block."""
+    return alongside(rows.sparkSession, materialize, rows)
 
 
 @contextmanager
