@@ -57,6 +57,11 @@ def priced(bars: DataFrame) -> DataFrame:
     return with_smoothed_close(bars).where(F.isnotnull("ha_close"))
 
 
+def sound_bars(bars: DataFrame) -> DataFrame:
+    """The bars whose close lies within a positive range."""
+    return bars.where("0 < low AND low <= close AND close <= high")
+
+
 def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Key raw rows by series and whole second, and null out non-finite prices.
 

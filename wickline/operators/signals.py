@@ -1,5 +1,7 @@
 """Events and spells read off the indicators. All operators take prepared market bars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from wickline.operators.averages import INTERVAL
 from wickline.operators.candles import with_heikin_ashi, with_volume_direction
 from wickline.operators.indicators import series_indicators
 from wickline.operators.macd import with_macd
-from wickline.operators.prepare import priced, with_smoothed_close
+from wickline.operators.prepare import priced, sound_bars, with_smoothed_close
 from wickline.operators.rollups import by_day
 from wickline.operators.rsi import cutler_rsi_frames, with_cutler_rsi, with_rsi_zone
 from wickline.plans.runs import collapse_runs
 from wickline.plans.scratch import materialize
+from wickline.plans.sliding import add_lookbacks
 from wickline.plans.timeline import SERIES, Frames, Timeline, Total, add_frames
 from wickline.schemas import BAR_KEY
 
@@ -42,6 +45,33 @@ def macd_crossovers(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
     return crossings.selectExpr("series", "start_ts AS ts", "direction", *values)
 
 
+def channel_breakouts(bars: DataFrame, lookbacks: Sequence[int] = (1, 4, 52)) -> DataFrame:
+    """One row per sound bar and lookback, in ``weeks``, whose high or low the close has left behind.
+
+    ``volume_ratio`` compares the bar's volume with the lookback's mean. Negative ones are missing.
+    """
+    volume = F.when(F.col("volume") >= 0, F.col("volume").cast("double")).alias("volume")
+    totals = {
+        "high": Total(F.max, F.col("high")),
+        "low": Total(F.min, F.col("low")),
+        "bars": Total(F.sum, F.expr("1L")),
+        "volume": Total(F.sum, F.col("volume")),
+        "volumes": Total(F.sum, F.isnotnull("volume").cast("long")),
+    }
+    rows = sound_bars(bars).select(*BAR_KEY, "high", "low", "close", volume)
+    channels = (
+        f"""struct({n} AS weeks, if(close > high_{n}, 'up', 'down') AS direction, close,
+            high_{n} AS channel_high, low_{n} AS channel_low, bars_{n} AS n_bars,
+            try_divide(volume, try_divide(volume_{n}, volumes_{n})) AS volume_ratio)"""
+        for n in sorted(set(lookbacks))
+    )
+    return (
+        add_lookbacks(rows, totals, lookbacks)
+        .selectExpr(*BAR_KEY, f"inline(array({', '.join(channels)}))")
+        .where("close > channel_high OR close < channel_low")
+    )
+
+
 def rsi_zone_episodes(bars: DataFrame, length: int = INTERVAL) -> DataFrame:
     """Unbroken spells in the overbought or the oversold zone, with their most extreme RSI."""
     zoned = with_rsi_zone(with_cutler_rsi(SERIES.split(with_smoothed_close(bars)), length))
