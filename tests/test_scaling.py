@@ -2,12 +2,12 @@
 
 import datetime as dt
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, flat_bars, random_prices, table
+from tests.plans import final_plan, settings
 from wickline.operators import averages, candles, macd, packing, rsi
 from wickline.operators.index_volume import merged_bars
 from wickline.operators.indicators import indicator_table, raw_indicator_table
@@ -30,31 +30,6 @@ def raw(spark):
     return materialize(table(spark, busy + flat_bars(random_prices(100), DAY)))
 
 
-@pytest.fixture
-def executed_plan(spark, capsys):
-    """Run a DataFrame and return the plan that adaptive execution settled on."""
-
-    def run(rows):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            rows.collect()
-            rows.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
-
-    return run
-
-
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 @pytest.mark.parametrize(
     "operator",
     [
@@ -77,23 +52,23 @@ def test_a_busy_series_is_spread_over_the_tasks(spark, raw, operator):
 @pytest.mark.parametrize(
     ("operator", "column"), [(rsi.with_cutler_rsi, "rsi"), (macd.with_macd, "macd_hist")]
 )
-def test_an_indicator_scans_once_and_shuffles_the_bars_twice(raw, executed_plan, operator, column):
-    plan = executed_plan(operator(with_smoothed_close(market_bars(raw))).select("series", column))
+def test_an_indicator_scans_once_and_shuffles_the_bars_twice(raw, operator, column):
+    plan = final_plan(operator(with_smoothed_close(market_bars(raw))).select("series", column))
     assert plan.count("FileScan") == 1
     assert "partial_max(struct(" in plan
     # Versions, bars into blocks, and the few carried rows to their series and back.
     assert len(re.findall(r"- Exchange ", plan)) == 4
 
 
-def test_the_indicator_table_stays_in_the_jvm_and_joins_on_keys(raw, executed_plan):
-    plan = executed_plan(indicator_table(market_bars(raw)))
+def test_the_indicator_table_stays_in_the_jvm_and_joins_on_keys(raw):
+    plan = final_plan(indicator_table(market_bars(raw)))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_filters_reach_the_scans(raw, executed_plan):
-    assert "EqualTo(instrument_type,EQ)" in executed_plan(bars_of_type(raw, "EQ"))
+def test_filters_reach_the_scans(raw):
+    assert "EqualTo(instrument_type,EQ)" in final_plan(bars_of_type(raw, "EQ"))
     one_series = select_instrument(indicator_table(market_bars(raw)), "X|EQ")
-    scans = [line for line in executed_plan(one_series).splitlines() if "parquet [series" in line]
+    scans = [line for line in final_plan(one_series).splitlines() if "parquet [series" in line]
     assert scans
     assert all("EqualTo(series,X|EQ)" in scan for scan in scans)
 
@@ -109,12 +84,12 @@ def test_a_series_and_the_index_side_are_picked_in_the_scan(raw, capsys):
     assert sorted(narrowed in scan for scan in raw_scans(merged_bars(raw))) == [False, True, True]
 
 
-def test_the_indicators_of_all_series_share_one_scan_of_the_bars(raw, executed_plan):
-    plan = executed_plan(raw_indicator_table(raw))
+def test_the_indicators_of_all_series_share_one_scan_of_the_bars(raw):
+    plan = final_plan(raw_indicator_table(raw))
     assert len(re.findall(r"FileScan parquet \[ts#\d+,symbol#", plan)) == 1
 
 
-def test_a_lookup_too_big_to_broadcast_still_splits_a_hot_key(spark, executed_plan):
+def test_a_lookup_too_big_to_broadcast_still_splits_a_hot_key(spark):
     rows = spark.range(200_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS key")
     lookup = spark.range(1000).groupBy(F.col("id").alias("key")).agg(F.count("*").alias("n"))
     scaled_down = {
@@ -124,4 +99,4 @@ def test_a_lookup_too_big_to_broadcast_still_splits_a_hot_key(spark, executed_pl
     }
     with settings(spark, scaled_down):
         totals = join_lookup(rows, lookup, ["key"]).groupBy("key").sum("id", "n")
-        assert "skew=true" in executed_plan(totals)
+        assert "skew=true" in final_plan(totals)

@@ -5,23 +5,28 @@ A rerun replaces them, and a run that stops halfway leaves the earlier ones in f
 """
 
 import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import __version__
+from wickline.jobs.clustering import put_clustered, put_unclustered, read_series
 from wickline.jobs.indicator_store import INDICATOR_ROWS, stored_indicators
 from wickline.jobs.ingest import file_lines
 from wickline.jobs.transaction import transaction
+from wickline.operators.adjustments import adjust_bars
 from wickline.operators.averages import INTERVAL
 from wickline.operators.chart import chart_rows, raw_chart_dataset
 from wickline.operators.corrections import version_history
 from wickline.operators.index_volume import merged_bars
 from wickline.operators.indicators import candles_with_vwap, raw_indicator_table
+from wickline.operators.macd import with_macd
 from wickline.operators.packing import pack_series
-from wickline.operators.prepare import all_bars, select_instrument, with_smoothed_close
+from wickline.operators.prepare import all_bars, market_bars, select_instrument, with_smoothed_close
 from wickline.plans.scratch import materialize
-from wickline.schemas import BAR_KEY, BAR_SCHEMA
+from wickline.plans.timeline import SERIES
+from wickline.schemas import BAR_KEY, BAR_SCHEMA, PRICES
 from wickline.sources.store import Store
 from wickline.sources.vendor_csv import ACCEPTED, fingerprint, parse_files
 
@@ -29,10 +34,15 @@ INDICATORS = "indicators"
 CHART = "chart"
 
 
-def build_indicator_table(raw: DataFrame, output: str, interval: int = INTERVAL) -> DataFrame:
-    """From raw typed bars to the table ``indicators``."""
+def build_indicator_table(
+    raw: DataFrame, output: str, interval: int = INTERVAL, *, clustered: bool = False
+) -> DataFrame:
+    """From raw typed bars to the table ``indicators``.
+
+    A ``clustered`` table costs one more shuffle, after which a series is read from its own files.
+    """
     with transaction(raw.sparkSession, output) as store:
-        return write_indicators(store, raw_indicator_table(raw, interval), interval)
+        return write_indicators(store, raw_indicator_table(raw, interval), interval, clustered)
 
 
 def build_indicator_table_from_csv(
@@ -42,15 +52,16 @@ def build_indicator_table_from_csv(
     interval: int = INTERVAL,
     *,
     by_header: bool = False,
+    clustered: bool = False,
 ) -> DataFrame:
     """From the vendor's CSV files to ``indicators``, with bad lines in ``rejected_lines``.
 
     A rerun on the same lines, also after a stop, takes over what is complete and adds no copy.
     """
-    recipe = f"{__version__} {interval} {fingerprint(spark, input_dir, by_header)}"
+    recipe = f"{__version__} {interval} {clustered} {fingerprint(spark, input_dir, by_header)}"
     with transaction(spark, output, recipe) as store:
         raw = file_lines(store, parse_files(spark, input_dir, by_header), replace=True).bars
-        return write_indicators(store, raw_indicator_table(raw, interval), interval)
+        return write_indicators(store, raw_indicator_table(raw, interval), interval, clustered)
 
 
 def instrument_chart_from_csv(
@@ -66,18 +77,25 @@ def instrument_chart_from_csv(
     return raw_chart_dataset(raw, interval, series).orderBy("ts")
 
 
-def stored_instrument_chart(spark: SparkSession, location: str, series: str) -> DataFrame:
-    """One series' chart rows, in time order, from an existing indicator table that is only read.
+def select_stored(spark: SparkSession, location: str, series: Sequence[str]) -> DataFrame:
+    """The rows of some series from an existing indicator table, reading as little as it allows.
 
-    ``location`` is a store, published or maintained, or a plain Parquet table. Indicators that the
-    table lacks are computed for this series alone.
+    ``location`` is a store, published or maintained, or a plain Parquet table.
     """
     store = Store(spark, location)
     if INDICATOR_ROWS in store:
-        table = stored_indicators(spark, location)
-    else:
-        table = store.read(INDICATORS) if store.version else spark.read.parquet(store.root)
-    return chart_rows(select_instrument(table, series)).orderBy("ts")
+        return stored_indicators(spark, location, series)
+    if store.version:
+        return read_series(store, INDICATORS, series)
+    return spark.read.parquet(store.root).where(F.col("series").isin(list(series)))
+
+
+def stored_instrument_chart(spark: SparkSession, location: str, series: str) -> DataFrame:
+    """One series' chart rows, in time order, from its ``select_stored`` rows.
+
+    Indicators that the table lacks are computed for this series alone.
+    """
+    return chart_rows(select_stored(spark, location, [series])).orderBy("ts")
 
 
 def build_chart_dataset(
@@ -112,6 +130,18 @@ def split_options(raw: DataFrame, output: str) -> DataFrame:
     return store.read("option_bars").unionByName(store.read("other_bars"))
 
 
+def build_adjusted_bars(
+    raw: DataFrame, actions: DataFrame, output: str, interval: int = INTERVAL
+) -> DataFrame:
+    """Write ``adjusted_bars``: the market after splits and dividends, with its EMA and histogram."""
+    columns = (*BAR_KEY, "price_factor", *PRICES, "volume")
+    with transaction(raw.sparkSession, output) as store:
+        adjusted = adjust_bars(materialize(market_bars(raw)), actions).select(*columns)
+        rows = with_macd(with_smoothed_close(SERIES.split_once(adjusted)), interval)
+        store.replace("adjusted_bars", rows.select(*columns, "ema_fast", "macd_hist"))
+    return store.read("adjusted_bars")
+
+
 def build_version_history(raw: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Write every version of each bar as ``bar_versions``."""
     with transaction(raw.sparkSession, output) as store:
@@ -127,8 +157,11 @@ def build_packed_closes(bars: DataFrame, output: str) -> DataFrame:
     return store.read("packed_closes")
 
 
-def write_indicators(store: Store, table: DataFrame, interval: int) -> DataFrame:
+def write_indicators(
+    store: Store, table: DataFrame, interval: int, clustered: bool = False
+) -> DataFrame:
     """Make ``table`` the store's ``indicators``, as part of a transaction, and read it back."""
-    store.replace(INDICATORS, table)
+    put = put_clustered if clustered else put_unclustered
+    put(store, INDICATORS, table)
     store.notes["interval"] = interval
     return store.read(INDICATORS)

@@ -10,6 +10,8 @@ _SETTINGS = {
     # these two, every streaming batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Lets a join of stored feature tables rely on the order of their files.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Bars compress well and are costly per byte, so even small inputs are worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
