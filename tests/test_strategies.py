@@ -1,7 +1,6 @@
 """Signals and backtests on price paths whose outcome can be told by hand."""
 
 import datetime as dt
-import math
 
 import numpy as np
 import pytest
@@ -147,8 +146,9 @@ def test_a_rolled_straddle_is_sold_at_its_latest_closes(spark):
     assert (rows["is_roll"], rows["profit"]) == ([False, True, True, False], [0, 2, -1, 4])
 
 
-def test_a_long_series_is_tested_in_lanes_within_the_error_of_sampling(spark):
-    prices = random_prices(30_001, level=5000.0)
+def test_every_shift_of_a_series_that_spans_many_tasks_is_counted(spark):
+    # A cycle of 22 bars makes many shifts tie, which only exact sums can tell.
+    prices = (random_prices(22, level=5000.0) * 1000)[:21_979]
     line = np.subtract(sequential_ema(prices, 2 / 15), sequential_ema(prices, 2 / 29))
     held, moves = (line - sequential_ema(line, 0.2) > 1e-7)[:-1], np.diff(prices)
     earned = np.correlate(np.tile(moves, 2)[:-1], held.astype(float), "valid")
@@ -157,6 +157,4 @@ def test_a_long_series_is_tested_in_lanes_within_the_error_of_sampling(spark):
     bars = [*flat_bars(prices), Bar(symbol="one bar"), *flat_bars([3, 2, 1], symbol="never held")]
     rows = columns(macd_significance(prepared(spark, bars), lane_moves=4096), "series")
     assert (rows["n_held"], rows["profit"]) == ([held.sum(), 0], [earned[0], 0])
-    assert rows["p_value"] == close_to([is_as_good[::11].mean(), 1], 1e-12)
-    exact = is_as_good.mean()
-    assert rows["p_value"][0] == close_to(exact, 0.005 + 0.1 * math.sqrt(exact * (1 - exact)))
+    assert rows["p_value"] == close_to([is_as_good.mean(), 1], 1e-12)

@@ -1,29 +1,22 @@
 """Whether following the MACD beat luck: the same positions, held at shifted times.
 
-What all circular shifts earn is a cross-correlation, which a Fourier transform gives at once. A
-series too long for one task is tested at every ``stride``-th shift. Such shifts keep a bar's number
-modulo the stride, so the series falls into that many independent lanes whose earnings add up.
-Every bar is still used for every tested shift.
+What all circular shifts earn is a cross-correlation of the positions with the price moves.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.aggregates import sum_or_zero
 from wickline.operators.averages import INTERVAL
 from wickline.operators.backtests import positions
+from wickline.plans.cross_correlation import cross_correlate
+from wickline.plans.joins import join_lookup
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import add_position
 from wickline.schemas import BAR_KEY
 
 # Earnings that differ by less than this are equal.
 _TIE = 1e-6
-# A stride that shares a factor with the clock's periods would always meet them in the same phase.
-_CLOCK_FACTORS = (2, 3, 5, 7)
 
 
 def macd_significance(
@@ -31,8 +24,8 @@ def macd_significance(
 ) -> DataFrame:
     """Per series with two priced bars: the MACD's ``profit`` and the ``p_value`` of that profit.
 
-    The p-value is the share of shifts that earn as much. It is exact up to ``lane_moves`` moves,
-    and beyond that rests on at least an eleventh as many evenly spaced shifts.
+    The p-value is the share of all shifts that earn as much. ``lane_moves`` is how many moves of a
+    series one task holds, and changes no result.
     """
     moves = materialize(
         positions(bars, [interval])
@@ -44,48 +37,11 @@ def macd_significance(
         F.count("earned").alias("n_held"),
         sum_or_zero("earned").alias("profit"),
     )
-    unshifted = F.min_by("earned", "shift").over(Window.partitionBy("series"))
-    p_values = (
-        _earnings_by_shift(moves, lane_moves)
-        .withColumn("is_as_good", F.col("earned") >= unshifted - _TIE)
-        .groupBy("series")
-        .agg(F.avg(F.col("is_as_good").cast("int")).alias("p_value"))
-    )
-    return totals.join(p_values, "series")
-
-
-def _earnings_by_shift(moves: DataFrame, lane_moves: int) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def correlate(held: pd.Series, lane: pd.Series, n_shifts: pd.Series) -> pd.Series:
-        return pd.Series(list(map(_correlate, held, lane, n_shifts)))
-
-    # A second lap of the moves turns the circular shifts into plain ones.
-    step = F.expr("struct(place, lap = 0 AND earned IS NOT NULL AS is_held, move)")
-    earnings = correlate("steps.is_held", "steps.move", F.ceil(F.col("n_moves") / F.col("stride")))
-    return (
-        add_position(moves, "number", length="n_moves")
-        .withColumn("stride", _stride(F.ceil(F.col("n_moves") / lane_moves)))
-        .withColumn("lap", F.explode(F.lit([0, 1])))
-        .withColumn("place", F.expr("number + lap * n_moves"))
-        .groupBy("series", "n_moves", "stride", F.expr("place % stride"))
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .select("series", F.posexplode(earnings).alias("shift", "earned"))
-        .groupBy("series", "shift")
-        .agg(F.sum("earned").alias("earned"))
+    numbered = add_position(moves, "number", length="length").selectExpr(
+        "series", "number - 1 AS place", "length", "int(earned IS NOT NULL) AS weight", "move AS value"
     )
-
-
-def _stride(least: Column) -> Column:
-    """The first number from ``least`` on that has none of the clock's factors."""
-    cycle = math.prod(_CLOCK_FACTORS)
-    gaps = [
-        next(n for n in range(cycle) if math.gcd(rest + n, cycle) == 1) for rest in range(cycle)
-    ]
-    return least + F.expr(f"array{tuple(gaps)}")[(least % cycle).cast("int")]
-
-
-def _correlate(held: np.ndarray, moves: np.ndarray, n_shifts: int) -> np.ndarray:
-    """For each shift, the sum of the moves that lie so many places after a held one."""
-    size = 1 << (len(moves) + 1).bit_length()
-    weights, values = (np.fft.rfft(side.astype(np.longdouble), size) for side in (held, moves))
-    return np.fft.irfft(weights.conj() * values, size)[:n_shifts].astype(float)
+    earnings = materialize(cross_correlate(numbered, lane_moves))
+    unshifted = earnings.where("shift = 0").selectExpr("series", "total AS unshifted")
+    is_as_good = F.col("total") >= F.col("unshifted") - _TIE
+    compared = join_lookup(earnings, unshifted, ["series"]).groupBy("series")
+    return totals.join(compared.agg(F.avg(is_as_good.cast("int")).alias("p_value")), "series")

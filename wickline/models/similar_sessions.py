@@ -20,6 +20,9 @@ from wickline.plans.scratch import materialize
 # The quarter-hours of a full session, 09:15 to 15:15, as minutes of the day.
 SESSION_MINUTES = tuple(range(9 * 60 + 15, 15 * 60 + 16, 15))
 
+# The pivots are broadcast, so their number stops here, at 50 MB. Fewer only make larger cells.
+MAX_PIVOTS = 1 << 18
+
 _SESSION = ["series", "trade_date"]
 _TILE = ("cell", "shard", "chunk")
 _MATCH = "series string, trade_date date, match_series string, match_date date, distance double"
@@ -46,11 +49,11 @@ def similar_sessions(
     searched if its border is nearer than ``reach`` times the session's radius. A reach of 1 misses
     nothing. Far less will do, because a neighbour hardly ever lies straight across a border.
 
-    There are as many pivots as the square root of the sessions' number, so the copy that every
-    task holds takes 6 MB for a billion sessions and 200 MB for a trillion.
+    There are about as many pivots as the square root of the sessions' number, so the copy that
+    every task holds takes 6 MB for a billion sessions.
     """
     drawn = materialize(sessions.withColumn("draw", F.xxhash64(*_SESSION)))
-    pivot_rows = drawn.orderBy("draw").limit(math.isqrt(drawn.count())).select("closes").toPandas()
+    pivot_rows = _lowest_draws(drawn).select("closes").toPandas()
     shapes = _shapes(pivot_rows["closes"]) if len(pivot_rows) else np.zeros((0, 1))
     pivots = drawn.sparkSession.sparkContext.broadcast(np.unique(shapes.round(12), axis=0))
 
@@ -75,6 +78,14 @@ def similar_sessions(
     )
 
 
+def _lowest_draws(drawn: DataFrame) -> DataFrame:
+    """The pivots. Draws are uniform, so a filter leaves only about twice as many rows to sort."""
+    n_sessions = drawn.count()
+    wanted = min(math.isqrt(n_sessions), MAX_PIVOTS)
+    share = (2 * wanted + 64) / max(n_sessions, 1)
+    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(wanted)
+
+
 def _shapes(closes: pd.Series) -> np.ndarray:
     return unit_rows(np.stack(closes))
 
