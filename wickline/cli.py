@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.jobs import indicator_store, ingest, point_in_time, publish
+from wickline.jobs import indicator_store, inferred_load, ingest, point_in_time, publish
 from wickline.operators.averages import INTERVAL
 from wickline.queries.catalog import all_queries
 from wickline.schemas import TICK_SCHEMA, UPDATE_SCHEMA, MissingColumnsError
@@ -33,21 +33,39 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.run(options)
-    except MissingColumnsError as error:
+    except (MissingColumnsError, inferred_load.ColumnTypeError) as error:
         parser.exit(1, f"wickline: {error}\n")
 
 
 def _indicators(options: argparse.Namespace) -> None:
     """Build the indicator table from CSV files or typed bars, replacing any earlier one."""
-    spark = _spark()
-    if options.bars:
-        raw = spark.read.parquet(options.bars)
-        publish.build_indicator_table(raw, options.store, options.interval)
-    else:
-        folder, by_header = options.csv or options.csv_by_header, not options.csv
+    settings = {"interval": options.interval, "clustered": options.clustered}
+    if folder := options.csv or options.csv_by_header:
         publish.build_indicator_table_from_csv(
-            spark, folder, options.store, options.interval, by_header=by_header
+            _spark(), folder, options.store, by_header=not options.csv, **settings
         )
+    else:
+        publish.build_indicator_table(_raw_bars(options), options.store, **settings)
+
+
+def _load(options: argparse.Namespace) -> None:
+    """Add new CSV files of any layout to a typed table, and print its columns and their types."""
+    inferred_load.load_inferred(_spark(), options.csv, options.store, options.utc_offset)
+    if inferred_load.RECORDS in Store(_spark(), options.store):
+        for name, kind in inferred_load.loaded_records(_spark(), options.store).dtypes:
+            print(f"{name}\t{kind}")
+
+
+def _adjust(options: argparse.Namespace) -> None:
+    """Store the bars as adjusted for splits and dividends, with their EMA and MACD histogram."""
+    raw, actions = map(_spark().read.parquet, (options.bars, options.actions))
+    publish.build_adjusted_bars(raw, actions, options.store, options.interval)
+
+
+def _latest(options: argparse.Namespace) -> None:
+    """Fetch the last rows of all series, or of some, from a table that is kept current."""
+    rows = indicator_store.latest_indicators(_spark(), options.store, options.count, options.series)
+    _deliver(rows, options.output)
 
 
 def _chart(options: argparse.Namespace) -> None:
@@ -63,8 +81,8 @@ def _chart(options: argparse.Namespace) -> None:
 def _update(options: argparse.Namespace) -> None:
     """Take bars, new CSV files or corrections into an indicator table that is kept current."""
     spark = _spark()
-    if options.bars:
-        raw = spark.read.parquet(options.bars)
+    if options.bars or options.loaded:
+        raw = _raw_bars(options)
         indicator_store.add_bars(raw, options.store, options.interval, options.buckets)
     elif options.csv:
         unordered.append_csv_files(spark, options.csv, options.store, options.interval)
@@ -135,6 +153,12 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
+def _raw_bars(options: argparse.Namespace) -> DataFrame:
+    if options.loaded:
+        return inferred_load.loaded_bars(_spark(), options.loaded)
+    return _spark().read.parquet(options.bars)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -148,6 +172,13 @@ def _interval(text: str) -> int:
     return int(text)
 
 
+def _utc_offset(text: str) -> dt.timedelta:
+    try:
+        return dt.datetime.strptime(text, "%z").utcoffset()
+    except ValueError:
+        raise argparse.ArgumentTypeError("must look like +05:30") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wickline", description="Indicators for price bars, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -161,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     bars = {"metavar": "PATH", "help": "raw bars as Parquet"}
     corrections = {"metavar": "PATH", "help": "the correction feed as Parquet"}
     csv = {"metavar": "DIR", "help": "folder of the vendor's CSV files"}
+    loaded = {"metavar": "DIR", "help": "store that 'load' wrote"}
     store = {"metavar": "DIR", "required": True, "help": "folder of the stored tables"}
     output = {"metavar": "DIR", "help": "new Parquet folder; without it, print the first rows"}
     interval = {"type": _interval, "help": f"indicator interval (default {INTERVAL})"}
@@ -170,9 +202,28 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--csv", **csv)
     source.add_argument("--csv-by-header", metavar="PATH", help="CSV with columns in any order")
     source.add_argument("--bars", **bars)
+    source.add_argument("--loaded", **loaded)
+    sub.add_argument("--store", **store)
+    sub.add_argument("--interval", default=INTERVAL, **interval)
+    sub.add_argument("--clustered", action="store_true", help="lay the table out for lookups")
+
+    sub = command(_load)
+    sub.add_argument("--csv", metavar="DIR", required=True, help="folder of CSV files with headers")
+    sub.add_argument("--store", **store)
+    sub.add_argument("--utc-offset", type=_utc_offset, required=True, help="the exchange's offset")
+
+    sub = command(_adjust)
+    sub.add_argument("--bars", required=True, **bars)
+    sub.add_argument("--actions", metavar="PATH", required=True, help="splits and dividends")
     sub.add_argument("--store", **store)
     sub.add_argument("--interval", default=INTERVAL, **interval)
 
+    sub = command(_latest)
+    sub.add_argument("--store", **store)
+    sub.add_argument("--count", type=int, default=50, help="rows per series (default 50)")
+    sub.add_argument("--series", action="append", help="one series; may be repeated")
+    sub.add_argument("--output", **output)
+
     sub = command(_chart)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", **csv)
@@ -185,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", **csv)
     source.add_argument("--bars", **bars)
+    source.add_argument("--loaded", **loaded)
     source.add_argument("--corrections", **corrections)
     sub.add_argument("--store", **store)
     sub.add_argument("--interval", **interval)

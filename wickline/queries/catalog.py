@@ -21,6 +21,7 @@ from wickline.queries import (
     quality,
     signals,
     streams,
+    trading,
 )
 
 _MODULES = (
@@ -32,6 +33,7 @@ _MODULES = (
     charts,
     periods,
     signals,
+    trading,
     backtests,
     market,
     maintenance,

@@ -1,8 +1,9 @@
 """Queries that feed the chart."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickline.jobs import publish
+from wickline.jobs import indicator_store, publish
 from wickline.operators import chart
 from wickline.operators.macd import with_macd
 from wickline.operators.prepare import priced
@@ -23,13 +24,47 @@ CHART_DATASET_SQL = sql.statement(sql.MARKET, sql.INDICATORS, sql.CHART)
 def stored_instrument_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the indicator table, then serve the perpetual future's chart from that table alone."""
     store = new_workspace(spark, "stored-chart")
-    publish.build_indicator_table(inputs.raw(spark, data_dir), store)
+    publish.build_indicator_table(inputs.raw(spark, data_dir), store, clustered=True)
     return publish.stored_instrument_chart(spark, store, inputs.PERPETUAL_FUTURE)
 
 
 STORED_INSTRUMENT_CHART_SQL = f"{CHART_DATASET_SQL} WHERE series = '{inputs.PERPETUAL_FUTURE}'"
 
 
+def published_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the indicators clustered by series, then fetch the ten most traded from their files."""
+    store = new_workspace(spark, "watchlist")
+    publish.build_indicator_table(inputs.raw(spark, data_dir), store, clustered=True)
+    traded = F.sum(F.col("volume").cast("decimal(38, 0)")).alias("traded")
+    totals = inputs.market(spark, data_dir).groupBy("series").agg(traded)
+    watchlist = totals.orderBy(F.desc("traded"), "series").take(10)
+    return publish.select_stored(spark, store, [row.series for row in watchlist])
+
+
+PUBLISHED_WATCHLIST_SQL = sql.statement(
+    sql.MARKET,
+    sql.INDICATORS,
+    f"""{sql.INDICATOR_TABLE} WHERE series IN (
+        SELECT series FROM market GROUP BY series
+        ORDER BY sum(volume) DESC NULLS LAST, series LIMIT 10)""",
+)
+
+
+def stored_opening_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the indicators in a store, then read each series' last 50 rows from its newest weeks."""
+    store = new_workspace(spark, "opening-view")
+    indicator_store.add_bars(inputs.raw(spark, data_dir), store)
+    return indicator_store.latest_indicators(spark, store, 50)
+
+
+STORED_OPENING_VIEW_SQL = sql.statement(
+    sql.MARKET,
+    sql.INDICATORS,
+    f"""SELECT *, (row_number() OVER ({sql.BY_SERIES} DESC))::INT AS recency
+    FROM ({sql.INDICATOR_TABLE}) QUALIFY recency <= 50""",
+)
+
+
 def day_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' days, with their first and last bar and the alternation that shades them."""
     return chart.day_sessions(inputs.market(spark, data_dir))

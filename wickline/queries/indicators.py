@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.jobs import publish
+from wickline.jobs import feature_store, publish
 from wickline.operators import averages, candles, joins, macd, packing, prepare, rsi
+from wickline.operators.indicators import long_range_indicators, raw_indicator_table
 from wickline.plans.scratch import materialize, new_workspace
 from wickline.queries import inputs
 from wickline.queries import sql_parts as sql
@@ -32,6 +33,14 @@ def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
 INDICATOR_TABLE_SQL = sql.statement(sql.MARKET, sql.INDICATORS, sql.INDICATOR_TABLE)
 
 
+def indicator_table_in_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator table by the plan for long histories, which copies the market into lanes."""
+    return raw_indicator_table(inputs.raw(spark, data_dir), in_lanes=True)
+
+
+INDICATOR_TABLE_IN_LANES_SQL = INDICATOR_TABLE_SQL
+
+
 def heikin_ashi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed candles and their direction."""
     rows = candles.with_volume_direction(candles.with_heikin_ashi(inputs.market(spark, data_dir)))
@@ -136,6 +145,49 @@ JOIN_BAR_FEATURES_SQL = sql.statement(
 )
 
 
+def stored_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store VWAP, RSI and MACD as bucketed feature tables, and join them without a shuffle."""
+    store = new_workspace(spark, "features")
+    bars = prepare.with_smoothed_close(materialize(inputs.merged(spark, data_dir)))
+    tables = {
+        "value": averages.with_vwap(bars).select(*BAR_KEY, "ha_close", "vwap"),
+        "momentum": rsi.with_cutler_rsi(bars).select(*BAR_KEY, "rsi"),
+        "trend": macd.with_macd(prepare.priced(bars)).select(*BAR_KEY, "macd", "macd_hist"),
+    }
+    for name, rows in tables.items():
+        feature_store.put_features(rows, store, name, spark.sparkContext.defaultParallelism)
+    return feature_store.read_features(spark, store, *tables)
+
+
+STORED_FEATURE_JOIN_SQL = sql.statement(
+    sql.MARKET,
+    sql.INDICATORS,
+    """SELECT series, ts, close AS ha_close, vwap, rsi, macd, macd_hist
+    FROM indicators WHERE close IS NOT NULL""",
+)
+
+
+def long_range_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moving average, VWAP and RSI over 200 and over 5,000 bars."""
+    return long_range_indicators(inputs.merged(spark, data_dir), (200, 5000))
+
+
+def _over_last(n: int) -> str:
+    frame = sql.last(n)
+    return f"""avg(c) {frame} AS sma_partial_{n},
+        sum(c * volume) {frame} / if(sum(volume) {frame} = 0, 1, sum(volume) {frame}) AS vwap_{n},
+        CASE WHEN bar_index >= {n}
+             THEN 100 * sum(gain) {frame} / nullif(sum(gain + loss) {frame}, 0) END AS rsi_{n}"""
+
+
+LONG_RANGE_AVERAGES_SQL = sql.statement(
+    sql.MARKET,
+    sql.MERGED,
+    sql.framed("merged"),
+    f"SELECT series, ts, c AS ha_close, {_over_last(200)}, {_over_last(5000)} FROM changes",
+)
+
+
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's partial 15-bar average and the chart's strict 14-bar one."""
     rows = averages.with_moving_averages(inputs.smoothed(spark, data_dir))

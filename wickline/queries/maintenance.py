@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs import bar_store, indicator_store, point_in_time, publish
-from wickline.operators import corrections
+from wickline.operators import corrections, drift
 from wickline.operators.prepare import all_bars
 from wickline.plans.scratch import new_workspace
 from wickline.queries import inputs
@@ -110,6 +110,46 @@ INDICATOR_RESTATEMENT_SQL = sql.statement(
 )
 
 
+def market_sums_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the option flow and constituent volume of each time, then move them by the corrections."""
+    store = new_workspace(spark, "market-sums")
+    indicator_store.add_bars(inputs.raw(spark, data_dir), store)
+    indicator_store.restate(read_table(spark, data_dir, "bar_updates"), store)
+    return indicator_store.stored_market_sums(spark, store)
+
+
+MARKET_SUMS_RESTATEMENT_SQL = sql.statement(
+    sql.CORRECTED,
+    sql.market("corrected"),
+    sql.MERGED,
+    sql.SENTIMENT,
+    "SELECT ts, bull, bear, adr, n_constituents, volume FROM ratios LEFT JOIN totals USING (ts)",
+)
+
+
+def correction_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the corrections move each series' stored averages, and how many signals they flip."""
+    store = new_workspace(spark, "correction-reach")
+    indicator_store.add_bars(inputs.raw(spark, data_dir), store)
+    before = indicator_store.stored_indicators(spark, store)
+    indicator_store.restate(read_table(spark, data_dir, "bar_updates"), store)
+    return drift.correction_reach(before, indicator_store.stored_indicators(spark, store))
+
+
+CORRECTION_REACH_SQL = f"""
+SELECT series, count(*) AS n_moved, min(ts) AS first_ts, max(ts) AS last_ts,
+       max(move) AS largest_move, count(*) FILTER (is_flipped) AS n_flipped
+FROM (SELECT series, ts,
+             greatest(abs(a.ema_fast - b.ema_fast), abs(a.ema_slow - b.ema_slow),
+                      abs(a.macd_signal - b.macd_signal)) AS move,
+             least(a.macd_hist, b.macd_hist) < -1e-6
+                 AND greatest(a.macd_hist, b.macd_hist) > 1e-6 AS is_flipped
+      FROM ({sql.statement(sql.MARKET, sql.INDICATORS, sql.INDICATOR_TABLE)}) a
+      JOIN ({INDICATOR_RESTATEMENT_SQL}) b USING (series, ts))
+WHERE move > 1e-6 GROUP BY series
+"""
+
+
 def indicator_table_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all versions of the bars, then rebuild the indicators as they stood at a past time."""
     workspace = new_workspace(spark, "as-known")
