@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +64,44 @@ def test_ties_go_to_the_first_of_more_than_eight_languages(spark):
     assert predictions.field("lang_pred").to_pylist() == ["l00", "l08", "l09"]
 
 
+def test_stray_labels_change_no_prediction_but_a_rare_language_is_learnt(spark, labelled, model):
+    strays = [(n, prose(100 + n, 60, lang), f"stray{n}", None) for n, lang in enumerate([*SYLLABLES] * 100)]
+    rare = (0, "καλημέρα κόσμε", "el", None)
+    polluted = fit_language_filter(labelled.union(documents_table(spark, [*strays, rare])))
+    assert set(polluted.languages) == {*SYLLABLES, "el"}
+    held_out = pa.array([prose(900 + n, 1 + n, lang) for lang in SYLLABLES for n in range(30)])
+    assert polluted.predict(held_out) == model.predict(held_out)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    texts = {f"script{n}": chr(0x4E00 + n) * 5 for n in range(300)}
+    rows = [(0, text, label, None) for label, text in texts.items()]
+    model = fit_language_filter(documents_table(spark, rows), slot_bits=14)
+    assert model.predict(pa.array(list(texts.values()))).field("lang_pred").to_pylist() == [*texts]
+
+
+def test_scores_match_plain_sets_of_ngrams(spark):
+    def ngrams(text):
+        words = (f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+        return [w[at : at + n] for w in words for n in (2, 4) for at in range(len(w) - n + 1)]
+
+    corpus = {lang: prose(1, 300, lang) + " " + prose(2, 9, "de") for lang in SYLLABLES}
+    counts = {lang: Counter(ngrams(text)) for lang, text in corpus.items()}
+    shares = {lang: Counter({g: n / c.total() for g, n in c.items()}) for lang, c in counts.items()}
+    # With five texts each, the languages have half their say, so the ratio of 4 becomes 8.
+    typical = {
+        lang: {g for g in own if 8 * own[g] >= max(other[g] for other in shares.values())}
+        for lang, own in shares.items()
+    }
+    rows = [(0, text, lang, None) for lang, text in corpus.items()] * 5
+    texts = [f"{prose(n, 12)}, {prose(n, n, 'de')}! {prose(n, 30 - n, 'ru')}" for n in range(30)]
+    found = fit_language_filter(documents_table(spark, rows), slot_bits=24).predict(pa.array(texts))
+    for text, prediction in zip(texts, found.to_pylist()):
+        hits = {lang: sum(g in typical[lang] for g in ngrams(text)) for lang in typical}
+        assert hits[prediction["lang_pred"]] == max(hits.values())
+        assert prediction["score"] == pytest.approx(max(hits.values()) / len(ngrams(text)), abs=1e-4)
+
+
 def test_only_known_languages_are_kept(spark, model):
     docs = texts_table(spark, enumerate([prose(60, 30), "日本語 の 文章", "1234", None]))
     assert keep_known_languages(docs, model).collect() == docs.take(1)

@@ -9,12 +9,12 @@ allowing for the hits that its filter would give by chance.
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.batches import BATCH_BYTES, batch_function, offsets_of, row_ranges
@@ -23,7 +23,17 @@ from wickline.llm.stages import settle
 from wickline.plans.scratch import scratch_scope
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+
+# Texts are counted along with the n-grams, under a number that no n-gram has.
+_TEXTS = -1
+# A label with fewer texts than this is a stray if one with several times as many explains it.
+_TRUSTED_TEXTS = 100
+_OUTNUMBERED = 4
+# A language's commonest n-grams make up the first share of its text. They explain another label if
+# they make up the second share of that label's text.
+_CORE_SHARE, _EXPLAINED_SHARE = 0.8, 0.65
+# A label with this many texts has half the say in which n-grams belong to other languages.
+_HALF_SAY_TEXTS = 5
 
 # Odd multipliers: one that folds characters into an n-gram's hash, and one per Bloom probe.
 _FOLD = np.uint32(0x9E3779B1)
@@ -70,6 +80,25 @@ class LanguageFilter:
         return hits.reshape(len(texts), -1)[:, : len(self.languages)], totals
 
 
+@dataclass(frozen=True)
+class _Profile:
+    """A label's number of texts, and its frequent n-grams with their shares, commonest first."""
+
+    label: str
+    n_texts: int
+    grams: np.ndarray
+    shares: np.ndarray
+
+    @cached_property
+    def core(self) -> np.ndarray:
+        return self.grams[: np.searchsorted(np.cumsum(self.shares), _CORE_SHARE) + 1]
+
+    def explains(self, other: "_Profile") -> bool:
+        if other.n_texts >= _TRUSTED_TEXTS or self.n_texts < _OUTNUMBERED * other.n_texts:
+            return False
+        return other.shares[np.isin(other.grams, self.core)].sum() >= _EXPLAINED_SHARE
+
+
 def fit_language_filter(
     labelled: DataFrame,
     text_col: str = "text",
@@ -78,54 +107,44 @@ def fit_language_filter(
     min_share: float = 1e-5,
     max_ratio: float = 4.0,
     slot_bits: int = 19,
+    min_support: float = 1e-4,
 ) -> LanguageFilter:
     """Count the n-grams of all labelled texts and put each language's typical ones into a filter.
 
     An n-gram is typical if it makes up ``min_share`` of the language's n-grams and is at most
-    ``max_ratio`` times as common in any other, so quotations and stray labels do no harm. No more
-    than ``1 / min_share`` n-grams per language are collected, and the filter takes
+    ``max_ratio`` times as common in any other. A label on a few texts that read like those of a far
+    more common label, such as ``EN`` beside ``en``, is a stray and is not learnt.
+
+    There may be any number of labels. Those with ``min_support`` of all texts are considered, with
+    at most ``1 / min_share`` n-grams each, which bounds what is collected. The filter takes
     ``2 ** slot_bits`` bits per language. Rows with a null label or without letters teach nothing,
     and repeated rows count as often as they occur.
     """
     examples = labelled.where(F.isnotnull(lang_col)).select(
         F.col(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")
     )
-    with scratch_scope():
-        counts = settle(
-            examples.mapInArrow(partial(_count_ngrams, orders), "lang string, gram long, n long")
-            .groupBy("lang", "gram")
-            .agg(F.sum("n").alias("n"))
-        )
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        languages = sorted(row.lang for row in totals.take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} languages")
-        typical = (
-            counts.join(F.broadcast(totals), "lang")
-            .withColumn("share", F.col("n") / F.col("total"))
-            .where(F.col("share") >= min_share)
-            .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
-            .where(F.col("share") * max_ratio >= F.col("top_share"))
-            .select("lang", "gram")
-            .toArrow()
-        )
+    languages: list[_Profile] = []
+    for profile in _profiles(examples, orders, min_share, min_support):
+        if not any(language.explains(profile) for language in languages):
+            languages.append(profile)
 
     planes = np.zeros((-(-len(languages) // 8), 1 << slot_bits), np.uint8)
     filled = np.zeros(len(languages))
-    for number, language in enumerate(languages):
-        grams = typical.filter(pc.field("lang") == language)["gram"].to_numpy()
-        slots = np.unique(_slots(grams.astype(np.uint32), planes.shape[1]))
+    for number, grams in enumerate(_typical(languages, max_ratio)):
+        slots = np.unique(_slots(grams, planes.shape[1]))
         planes[number // 8, slots] |= 1 << number % 8
         filled[number] = len(slots) / planes.shape[1]
-    return LanguageFilter(tuple(languages), tuple(orders), planes, filled ** len(_PROBES))
+    names = tuple(language.label for language in languages)
+    return LanguageFilter(names, tuple(orders), planes, filled ** len(_PROBES))
 
 
 def with_language(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the estimated share of the text's n-grams in that language.
 
     Null and empty texts and those without a letter get ``und`` and 0, as do all texts if the model
-    knows no language. Ties go to the first language in alphabetical order. Every row is judged by
-    its text alone, so repeated rows agree and an empty table stays empty.
+    knows no language. Ties go to the language with more labelled texts, and then to the first by
+    name. Every row is judged by its whole text alone, so repeated rows agree and an empty table
+    stays empty. Columns with the two new names are replaced, and all others are kept.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -133,21 +152,69 @@ def with_language(docs: DataFrame, model: LanguageFilter, text_col: str = "text"
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageFilter, min_score: float = 0.3, text_col: str = "text"
+    docs: DataFrame,
+    model: LanguageFilter,
+    min_score: float = 0.3,
+    text_col: str = "text",
+    lang_col: str | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose text has a letter and scores ``min_score`` in some language.
+    """The rows whose text has a letter and scores ``min_score`` in some language.
 
-    A model that knows no language has no grounds to reject a text with letters.
+    They are unchanged, except that ``lang_col``, if given, is set to that language. A model that
+    knows no language has no grounds to reject a text with letters or to relabel it.
     """
     if not model.languages:
         return docs.where(whole_text(text_col).rlike(r"\p{L}"))
     name = free_name(docs, "_language")
     found = F.col(name)
-    return (
-        docs.withColumn(name, _predictor(model)(whole_text(text_col)))
-        .where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
-        .drop(name)
+    known = docs.withColumn(name, _predictor(model)(whole_text(text_col))).where(
+        (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)
+    )
+    return (known.withColumn(lang_col, found["lang_pred"]) if lang_col else known).drop(name)
+
+
+def _profiles(
+    examples: DataFrame, orders: Sequence[int], min_share: float, min_support: float
+) -> list[_Profile]:
+    """The supported labels, those with the most texts first."""
+    counts_texts = F.col("gram") == _TEXTS
+    with scratch_scope():
+        counts = settle(
+            examples.mapInArrow(partial(_count_ngrams, orders), "lang string, gram long, n long")
+            .groupBy("lang", "gram")
+            .agg(F.sum("n").alias("n"))
+        )
+        all_texts = counts.where(counts_texts).agg(F.sum("n")).first()[0] or 0
+        sizes = counts.groupBy("lang").agg(
+            F.sum(F.when(counts_texts, F.col("n"))).alias("n_texts"),
+            F.sum(F.when(~counts_texts, F.col("n"))).alias("total"),
+        )
+        supported = sizes.where(F.col("n_texts") >= min_support * all_texts)
+        frequent = (
+            counts.where(~counts_texts)
+            .join(F.broadcast(supported), "lang")
+            .selectExpr("lang", "n_texts", "gram", "n / total AS share")
+            .where(F.col("share") >= min_share)
+            .toArrow()
+        )
+    ordered = frequent.sort_by([("share", "descending"), ("gram", "ascending")]).to_pandas()
+    profiles = (
+        _Profile(label, n_texts, rows["gram"].to_numpy(np.uint32), rows["share"].to_numpy())
+        for (label, n_texts), rows in ordered.groupby(["lang", "n_texts"])
     )
+    return sorted(profiles, key=lambda profile: (-profile.n_texts, profile.label))
+
+
+def _typical(languages: Sequence[_Profile], max_ratio: float) -> Iterator[np.ndarray]:
+    """Each language's n-grams but those that are far more common in another."""
+    grams = np.unique(np.concatenate([np.zeros(0, np.uint32), *(each.grams for each in languages)]))
+    places = [np.searchsorted(grams, language.grams) for language in languages]
+    top_shares = np.zeros(len(grams))
+    for language, own in zip(languages, places):
+        say = language.n_texts / (language.n_texts + _HALF_SAY_TEXTS)
+        top_shares[own] = np.maximum(top_shares[own], say * language.shares)
+    for language, own in zip(languages, places):
+        yield language.grams[language.shares * max_ratio >= top_shares[own]]
 
 
 def _predictor(model: LanguageFilter):
@@ -160,6 +227,8 @@ def _count_ngrams(
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            n_texts = pc.sum(pc.match_substring_regex(texts, r"\pL")).as_py()
+            yield pa.record_batch({"lang": [language], "gram": [_TEXTS], "n": [n_texts]})
             parts = (part for rows in row_ranges(texts) for part in _ngrams(texts[rows], orders))
             for found, _ in parts:
                 grams, counts = np.unique(found, return_counts=True)
