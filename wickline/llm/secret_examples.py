@@ -21,6 +21,8 @@ _SECRET_NAMES = (
     "access_token api_key apiKey auth_token Bearer client_secret credentials DB_PASSWORD key "
     "passphrase password private_key pwd secret SECRET_KEY token TOKEN"
 ).split()
+_PASSWORD_NAMES = [name for name in _SECRET_NAMES if "pass" in name.lower() or name == "pwd"]
+_ASSIGNMENTS = ("{} = ", "{}=", "{}: ", "{}    = ", '"{}": ', "'{}' => ", "--{} ")
 _HARMLESS_NAMES = (
     "build_id checksum commit digest ETag fingerprint hash id integrity md5 order request_id "
     "revision serial sha1 sha256 trace_id uuid version"
@@ -44,37 +46,54 @@ class _Maker(random.Random):
         return candidate, f"{self._prose()} {before}", f"{after} {self._prose()}", path, is_secret
 
     def _secret(self) -> tuple[str, str, str]:
-        kind = self.random()
-        if kind < 0.5:
-            return self._named(_SECRET_NAMES, self._random_string())
-        if kind < 0.65:
-            return self._named(_SECRET_NAMES, self._password())
-        if kind < 0.75:
-            return self._named(_SECRET_NAMES, self._issued_key())
-        if kind < 0.88:
-            return "", self._issued_key(), ""
-        if kind < 0.95:
-            return self._in_url(self._password())
-        lines = [self._draw(_BASE64, 64) for _ in range(self.randint(1, 12))]
-        return "-----BEGIN PRIVATE KEY-----\n", "\n".join(lines), "\n-----END PRIVATE KEY-----"
+        makers = {
+            lambda: self._named(_SECRET_NAMES, self._random_string()): 35,
+            lambda: self._named(_SECRET_NAMES, self._password()): 13,
+            lambda: self._named(_SECRET_NAMES, self._issued_key()): 8,
+            lambda: self._assigned(_PASSWORD_NAMES, self._chosen_password()): 12,
+            lambda: self._assigned(_PASSWORD_NAMES, self._passphrase()): 7,
+            lambda: ("", self._issued_key(), ""): 12,
+            lambda: self._in_url(self.choice([self._password, self._chosen_password])()): 7,
+            self._key_block: 6,
+        }
+        return self.choices(list(makers), makers.values())[0]()
 
     def _false_alarm(self) -> tuple[str, str, str]:
-        kind = self.random()
-        if kind < 0.25:
-            return self._named(_HARMLESS_NAMES, self._random_string())
-        if kind < 0.5:
-            return self._named(_SECRET_NAMES, self.choice([self._placeholder, self._identifier])())
-        if kind < 0.55:
-            return self._in_url(self._placeholder())
+        makers = {
+            lambda: self._named(_HARMLESS_NAMES, self._random_string()): 22,
+            lambda: self._named(_SECRET_NAMES, self._placeholder()): 14,
+            lambda: self._named(_SECRET_NAMES, self._identifier()): 8,
+            lambda: self._assigned(_SECRET_NAMES, self._reference()): 7,
+            lambda: self._assigned(_SECRET_NAMES, self._message()): 6,
+            lambda: (f"{self.choice(_SECRET_NAMES)}: ", self._word_in_sentence(), ""): 5,
+            lambda: self._in_url(self._placeholder()): 4,
+            lambda: self._named(_HARMLESS_NAMES + [self._word()] * 20, self._anything()): 12,
+            lambda: ("", self._anything(), ""): 24,
+        }
+        return self.choices(list(makers), makers.values())[0]()
+
+    def _anything(self) -> str:
         number = self._draw(string.digits, self.randint(8, 24))
         blob = self._draw(_BASE64, self.randint(60, 600))
-        value = self.choice([self._identifier(), self._random_string(), self._word(), number, blob])
-        names = _HARMLESS_NAMES + [self._word()] * 20
-        return self._named(names, value) if kind < 0.7 else ("", value, "")
+        return self.choice([self._identifier(), self._random_string(), self._word(), number, blob])
 
     def _named(self, names: list[str], value: str) -> tuple[str, str, str]:
-        quote, sign = self.choice(['"', '"', "'", ""]), self.choice([" = ", "=", ": ", " "])
-        return f"{self.choice(names)}{sign}{quote}", value, quote
+        if self.random() < 0.2:
+            return f"{self.choice(names)} ", value, ""
+        return self._assigned(names, value)
+
+    def _assigned(self, names: list[str], value: str) -> tuple[str, str, str]:
+        name, quote = self.choice(names), self.choice(['"', "'", '"' if " " in value else ""])
+        if self.random() < 0.1:
+            return f"<{name}>", value, f"</{name}>"
+        return self.choice(_ASSIGNMENTS).format(name) + quote, value, quote
+
+    def _key_block(self) -> tuple[str, str, str]:
+        gap = "\n" + self.choice(["", "", "    "])
+        lines = [self._draw(_BASE64, 64) for _ in range(self.randint(1, 12))]
+        if self.random() < 0.3:
+            lines[:0] = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: {self._draw(_HEX.upper(), 32)}", ""]
+        return f"-----BEGIN PRIVATE KEY-----{gap}", gap.join(lines), f"{gap}-----END PRIVATE KEY-----"
 
     def _in_url(self, password: str) -> tuple[str, str, str]:
         return f"postgres://{self.choice(_WORDS)}:", password, f"@{self._word()}.example.com/"
@@ -92,7 +111,31 @@ class _Maker(random.Random):
         return prefix + self._draw(_ALPHANUMERIC, self.randint(20, 150 if prefix == "eyJ" else 50))
 
     def _password(self) -> str:
-        return self._draw(_ALPHANUMERIC + string.digits + "!#$%*", self.randint(10, 20))
+        return self._draw(_ALPHANUMERIC + string.digits + "!#$%&()*;?@^", self.randint(8, 20))
+
+    def _chosen_password(self) -> str:
+        word = self.choice([str.title, str.title, str.lower])(self._spoken_word())
+        if self.random() < 0.3:
+            word = word.translate(str.maketrans("aeios", "@310$"))
+        return word + self._draw(string.digits, self.randint(1, 4)) + self.choice(["", *"!!#$?"])
+
+    def _passphrase(self) -> str:
+        return self.choice("  -").join(self._spoken_word() for _ in range(self.randint(3, 7)))
+
+    def _reference(self) -> str:
+        forms = ("{}.{}", "{}_{}()", '{}.get("{}")', "{}['{}']", "${}_{}", "{{{{ {}_{} }}}}")
+        return self.choice(forms).format(self._spoken_word(), self.choice(_WORDS))
+
+    def _message(self) -> str:
+        words = [*self.sample(_WORDS, self.randint(2, 5)), self._spoken_word()[: self.randint(2, 6)]]
+        return " ".join(self.sample(words, len(words))).capitalize()
+
+    def _word_in_sentence(self) -> str:
+        return self._spoken_word() + self.choice(["", *",.;"])
+
+    def _spoken_word(self) -> str:
+        sounds = ("bcdfghklmnprstvw", "aeiou", ["", *"lmnrst"])
+        return "".join(self.choice(letters) for letters in sounds * self.randint(2, 3))
 
     def _placeholder(self) -> str:
         words = self.choice("_-").join(self.sample(_WORDS, self.randint(1, 4)))
@@ -103,6 +146,9 @@ class _Maker(random.Random):
 
     def _identifier(self) -> str:
         words = [*self.sample(_WORDS, self.randint(2, 5)), self.choice(["2", "v1", "64", "2024"])]
+        if self.random() < 0.4:
+            words = [self._spoken_word() for _ in range(self.randint(2, 3))]
+            return self.choice(["", "NS", "X"]) + "".join(map(str.title, words))
         return self.choice(["".join(map(str.title, words)), self.choice("_-/.").join(words)])
 
     def _word(self) -> str:

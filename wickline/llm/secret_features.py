@@ -3,9 +3,11 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
+Span = tuple[int, int]
+
 # Words that are common in identifiers and placeholders, and rare in random strings.
 DICTIONARY = frozenset(
     b"""
@@ -37,25 +39,54 @@ HARMLESS_WORDS = frozenset(
 KEY_PREFIXES = tuple(b"AIza AKIA ASIA eyJ gho_ ghp_ glpat- sk- sk_ xox".split())
 
 # How many bytes on either side of a candidate hold its neighbouring words.
-CONTEXT_BYTES = 48
+CONTEXT_BYTES = 64
 
 # No text without a match of this has a candidate.
-HINT = r"[0-9=:]|[a-z][A-Z]|A[KS]IA|PRIVATE KEY"
+HINT = r"[0-9=:<]|--|[a-z][A-Z]|A[KS]IA"
+
+_BEGIN = rb"-----BEGIN\ [A-Z0-9 ]{0,20}PRIVATE\ KEY(?:\ BLOCK)?-----\s*+"
+# A key block runs to its END line. One that is cut off runs as far as headers and Base64 lines go.
+_KEY_BLOCK = re.compile(
+    rb"""
+      %b ((?:(?!-----(?:BEGIN|END))[\s\S])*?\S) \s*+-----END
+    | %b ((?:[\w-]++:\ [^\n]*+\s++)*+ [\w+/=\\]++ (?:\s*?\n\s*+[\w+/=]++(?![^\r\n]))*+)
+    """
+    % (_BEGIN, _BEGIN),
+    re.VERBOSE,
+)
+# What is assigned to a telling name, follows it as an option or fills its element, to its very end.
+_NAME = rb"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth(?:orization)?)"
+_NAMED_VALUE = re.compile(
+    rb"""
+      (?: %b (?:[_.A-Z0-9-][\w.-]{0,24})? ["']?\]? [ \t]*+ (?:=>|:=|=|:(?!//)) [ \t]*+
+        | --[\w-]{0,24}? %b [ \t]++ (?!-) )
+      (?:(?:Bearer|Basic)\ )?+
+      (?: "((?:[^"\\\n]|\\.){4,}+)" | '((?:[^'\\\n]|\\.){4,}+)' | ([^\s"'][^\s]{5,}+) )
+    | <[\w:.-]{0,24}? %b (?:\ [^<>]{0,80})? >\s*+ ([^<]{3,}?[^<\s]) \s*+</
+    """
+    % (_NAME, _NAME, _NAME),
+    re.VERBOSE,
+)
+_URL_PASSWORD = re.compile(rb"://[^\s:/@]{0,64}:([^\s/]{4,})@")
+_DELIMITED = (_KEY_BLOCK, _URL_PASSWORD, _NAMED_VALUE)
 
-_CANDIDATE = re.compile(
+# Any assigned value, and any long string, that has nothing but the characters of a token.
+_TOKEN = re.compile(
     rb"""
-      -----BEGIN\ [A-Z ]{0,20}PRIVATE\ KEY-----\s{0,8} ([A-Za-z0-9+/=\\]+ (?:\r?\n[A-Za-z0-9+/=]+)*)
-    | ://[^\s:/@]{1,64}: ([^\s/@]{4,}) @
-    | [=:]\ {0,2}["'] ([!#-&(-~]{6,}) ["']
+      [=:]\ {0,2}["'] ([!#-&(-~]{6,}) ["']
     | [=:]\ {0,2} (?!//) ([A-Za-z0-9+/_.!@#$%^*~-]{8,}={0,2}) (?![\x80-\xFF:])
     | (?<![A-Za-z0-9+_]) ((?:eyJ[\w-]{1,4096}\.){0,2} [A-Za-z0-9+_][A-Za-z0-9+/_-]{15,}={0,2})
     """,
     re.VERBOSE,
 )
+# Code or a template that fetches a value, instead of the value itself.
+_REFERENCE = re.compile(rb"""[$%]?[{(<\[].*|\$[A-Za-z_]+|[A-Za-z_.]+[.(\[][A-Za-z_.()\[\]"',;]*""")
 _PLAIN_WORD = re.compile(rb"[A-Z]?[a-z]+|(?!A[KS]IA)[A-Z]+")
 _WORD = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_ASSIGNED = re.compile(rb"""[=:] *["']?$""")
-_IN_URL = re.compile(rb"://[^\s:/@]+:$")
+_ASSIGNED = re.compile(rb"""(?:[=:>]|--[\w-]+ )\s*["']?$""")
+_FOR_PASSWORD = re.compile(rb"(?i)(?:pass(?:word|wd|phrase)?|pwd)\W*$")
+_IN_URL = re.compile(rb"://[^\s:/@]*:$")
+_IN_KEY_BLOCK = re.compile(rb"KEY(?: BLOCK)?-----\s*$")
 _LOWER, _UPPER, _DIGIT, _OTHER = range(4)
 _KIND = bytes(
     _LOWER if one.islower() else _UPPER if one.isupper() else _DIGIT if one.isdigit() else _OTHER
@@ -65,12 +96,13 @@ _NEIGHBOURS = 4
 _WORD_LENGTHS = range(12, 2, -1)
 
 
-def find_candidates(text: bytes) -> Iterator[tuple[int, int]]:
-    """The disjoint spans of key blocks, URL passwords, assigned values and long non-words."""
-    for match in _CANDIDATE.finditer(text):
-        stands_alone = match.lastindex == _CANDIDATE.groups
-        if not (stands_alone and _PLAIN_WORD.fullmatch(match[match.lastindex])):
-            yield match.span(match.lastindex)
+def find_candidates(text: bytes) -> Iterator[tuple[Span, Span]]:
+    """Each candidate's span, and the span that has to go if it is a secret.
+
+    A key block, a URL's password or a named value is a candidate from delimiter to delimiter, and
+    also goes whole for any token in it. The spans that go are equal or do not overlap.
+    """
+    return _candidates(text, 0, len(text), _DELIMITED)
 
 
 def describe(candidate: bytes, before: bytes, after: bytes, dictionary: frozenset) -> list[float]:
@@ -83,12 +115,35 @@ def describe(candidate: bytes, before: bytes, after: bytes, dictionary: frozense
         candidate.startswith(KEY_PREFIXES),
         *_distances(_WORD.findall(before)[::-1]),
         *_distances(_WORD.findall(after)),
-        bool(_ASSIGNED.search(before)),
-        bool(_IN_URL.search(before)),
+        *(bool(sign.search(before)) for sign in (_ASSIGNED, _FOR_PASSWORD, _IN_URL, _IN_KEY_BLOCK)),
+        before.endswith((b'"', b"'")),
+        bool(_REFERENCE.fullmatch(candidate)),
     ]
     return list(map(float, features))
 
 
+def _candidates(
+    text: bytes, start: int, end: int, patterns: Sequence[re.Pattern]
+) -> Iterator[tuple[Span, Span]]:
+    """Each pattern searches what those before it have left."""
+    if not patterns:
+        yield from ((token, token) for token in _tokens(text, start, end))
+        return
+    for match in patterns[0].finditer(text, start, end):
+        whole = match.span(match.lastindex)
+        yield from _candidates(text, start, match.start(), patterns[1:])
+        yield from ((part, whole) for part in sorted({whole, *_tokens(text, *whole)}))
+        start = match.end()
+    yield from _candidates(text, start, end, patterns[1:])
+
+
+def _tokens(text: bytes, start: int, end: int) -> Iterator[Span]:
+    for match in _TOKEN.finditer(text, start, end):
+        stands_alone = match.lastindex == _TOKEN.groups
+        if not (stands_alone and _PLAIN_WORD.fullmatch(match[match.lastindex])):
+            yield match.span(match.lastindex)
+
+
 def _characters(candidate: bytes) -> list[float]:
     """Shares of the kinds of characters and of the transitions between them, and their entropy."""
     length, steps = max(len(candidate), 1), max(len(candidate) - 1, 1)

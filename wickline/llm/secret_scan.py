@@ -74,7 +74,9 @@ def fit_secret_model(
         examples = settle(sample.select(features, F.col("is_secret").cast("double").alias("label")))
         if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
             raise ValueError("the findings must include both secrets and false alarms")
-        forest = RandomForestClassifier(numTrees=n_trees, maxDepth=10, seed=seed).fit(examples)
+        forest = RandomForestClassifier(
+            numTrees=n_trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed
+        ).fit(examples)
     return SecretModel(forest, dictionary)
 
 
@@ -87,6 +89,8 @@ def scan_for_secrets(
 ) -> DataFrame:
     """One row per candidate: the id, its ``start`` and ``end`` in UTF-8 bytes, and ``p_secret``.
 
+    A token inside a key block or a named value has the span of that whole block or value.
+
     The candidate itself is left out, so that the report leaks nothing. Texts of any length are
     scanned whole; null and empty ones and an empty table yield no rows. A null path says nothing, a
     null id is passed on, and repeated rows repeat their findings.
@@ -142,10 +146,10 @@ def _scored(
 
 def _describe_candidates(dictionary: frozenset, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     def described(text: bytes) -> Iterator[tuple]:
-        for start, end in find_candidates(text):
+        for (start, end), whole in find_candidates(text):
             before = text[max(start - CONTEXT_BYTES, 0) : start]
             after = text[end : end + CONTEXT_BYTES]
-            yield start, end, describe(text[start:end], before, after, dictionary)
+            yield *whole, describe(text[start:end], before, after, dictionary)
 
     for texts in batches:
         suspects = pc.if_else(pc.match_substring_regex(texts, HINT), texts, b"")
