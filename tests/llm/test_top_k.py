@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from wickline.llm import queries
-from wickline.llm.top_k import search_block, top_k_inner_products
+from wickline.llm import queries, top_k
+from wickline.llm.top_k import Panel, SortedLists, search_block, top_k_inner_products
 
 
 def vectors_table(spark, rows):
@@ -26,6 +27,35 @@ def test_reading_stops_early_when_the_winners_stand_out():
     assert sorted(winners[0]) == [7, 70, 700] and depths[0] == 100
 
 
+def test_beaten_candidates_are_dropped_as_the_lists_are_read():
+    vectors = np.random.default_rng(1).normal(0, 50, (4000, 8)).round()
+    lists = SortedLists(vectors)
+    panel = Panel(np.arange(8), np.maximum(np.hstack([vectors, -vectors]), 0), lists, 5)
+    live = [len(panel.candidates)]
+    for _, gains, leeway in lists.read():
+        if len(panel.queries):
+            panel.advance(gains, leeway)
+            live.append(len(panel.candidates))
+    assert live == sorted(live, reverse=True) and live[-1] == 0
+    assert len(set(live)) > 3 and live[-2] < 100
+
+
+def test_a_huge_vector_is_searched_apart_from_the_others(monkeypatch):
+    slow_pairs = []
+
+    def counting(queries, vectors, k):
+        if top_k._exact_number_type(queries, vectors) is object:
+            slow_pairs.append(len(queries) * len(vectors))
+        return search_block(queries, vectors, k)
+
+    monkeypatch.setattr(top_k, "search_block", counting)
+    values = np.random.default_rng(1).integers(1, 99, (2000, 4))
+    values[1999, 0] = 10**16
+    rows = pa.table({"id": np.arange(2000), "vector": values.tolist()})
+    found = top_k._search_tile(5, True, rows[:40], rows)
+    assert slow_pairs == [40] and found["vec_id"].to_pylist().count(1999) == 40
+
+
 def test_many_tiles_merge_to_the_exact_ranking(spark):
     values = np.random.default_rng(2).integers(-2, 3, (90, 4))
     values[::3] = values[0]

@@ -2,15 +2,18 @@
 
 The method is NRA from Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware"
 (2001). Every dimension is a sorted list, read from the top by queries that weigh it positively and
-from the bottom by the others. What has been read bounds each vector's score from below and above. A
-query stops reading once no outsider can reach its best k, and only those get their exact scores.
+from the bottom by the others. What has been read bounds each vector's score from below and above.
+Lower bounds rise by the newly read entries, and a vector whose upper bound falls behind is dropped.
+A query stops reading once no outsider can reach its best k, and only those get their exact scores.
 
 Spark runs this on tiles of a block of queries and a block of vectors, and merges the tiles'
 winners.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,9 @@ from pyspark.sql import functions as F
 from wickline.llm.batches import expand_ranges
 from wickline.llm.stages import settle
 
-# Bounds are kept for this many pairs of a query and a vector at a time.
-_PAIRS_AT_ONCE = 1 << 20
+# This many queries read the lists together, in panels that each share one set of candidates.
+_READERS = 1024
+_PANEL = 32
 # The shares of the lists after which the bounds are compared. Dense vectors need deep reads.
 _DEPTHS = (1 / 16, 1 / 2, 3 / 4, 7 / 8, 15 / 16, 63 / 64, 1)
 _LONG = np.iinfo(np.int64)
@@ -80,24 +84,61 @@ class SortedLists:
     """A block's vectors as sorted lists, and what reading them to some depth has revealed.
 
     There is one descending list per dimension and one per negated dimension, so that all weights
-    are non-negative. ``lower`` and ``upper`` bound every vector's value in every list.
+    are non-negative. ``bottoms`` are the lists' last values.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
-        values = np.concatenate([vectors.T, -vectors.T])
-        self._owners = np.argsort(-values, axis=1)
-        self._values = np.take_along_axis(values, self._owners, axis=1)
-        self.depth = 0
-        self.lower = np.repeat(self._values[:, -1:], len(vectors), axis=1)
-        self.upper = np.repeat(self._values[:, :1], len(vectors), axis=1)
-
-    def read_to(self, depth: int) -> None:
-        """Read on in every list. An unread value lies between the list's last and its next one."""
-        entries = slice(self.depth, depth)
-        np.put_along_axis(self.lower, self._owners[:, entries], self._values[:, entries], axis=1)
-        frontier = min(depth, self._values.shape[1] - 1)
-        self.upper = np.maximum(self.lower, self._values[:, frontier, None])
-        self.depth = depth
+        values = np.concatenate([vectors, -vectors], axis=1)
+        self._owners = np.argsort(-values, axis=0)
+        self._values = np.take_along_axis(values, self._owners, axis=0)
+        self.bottoms = self._values[-1]
+
+    def __len__(self) -> int:
+        return len(self._values)
+
+    def read(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Read on in all lists, step by step. Yields the depth and two tables by vector and list.
+
+        The first has how far each newly read value lies above its list's bottom, and the second how
+        far each unread one still may.
+        """
+        is_unread, start = np.ones(self._values.shape, bool), 0
+        for depth in sorted({max(int(share * len(self)), 1) for share in _DEPTHS}):
+            owners, gains = self._owners[start:depth], np.zeros_like(self._values)
+            np.put_along_axis(gains, owners, self._values[start:depth] - self.bottoms, axis=0)
+            np.put_along_axis(is_unread, owners, False, axis=0)
+            yield depth, gains, is_unread * (self._values[min(depth, len(self) - 1)] - self.bottoms)
+            start = depth
+
+
+class Panel:
+    """Some ``queries`` that still read, with lower bounds for the ``candidates`` of any of them."""
+
+    def __init__(self, queries: np.ndarray, weights: np.ndarray, lists: SortedLists, k: int) -> None:
+        self.queries, self.candidates = queries, np.arange(len(lists))
+        self._weights, self._k = weights, k
+        self._lower = np.repeat((weights[queries] @ lists.bottoms)[:, None], len(lists), axis=1)
+
+    def advance(self, gains: np.ndarray, leeway: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in a step of reading. Returns the queries that it has decided, and their winners."""
+        weights, rows = self._weights[self.queries], np.arange(len(self.queries))
+        self._lower += weights @ gains[self.candidates].T
+        upper = self._lower + weights @ leeway[self.candidates].T
+
+        outsiders, best = self._lower.copy(), np.zeros((len(rows), self._k), np.int64)
+        for place in range(self._k):
+            best[:, place] = last = outsiders.argmax(axis=1)
+            outsiders[rows, last] = -np.inf
+        # Scores are whole numbers, and a tie goes to the earlier vector.
+        is_later = np.arange(len(self.candidates)) > last[:, None]
+        may_win = upper >= self._lower[rows, last][:, None] + is_later
+        is_open = may_win.sum(axis=1) > self._k
+
+        decided = self.queries[~is_open], self.candidates[best[~is_open]]
+        stays = may_win[is_open].any(axis=0)
+        self.queries, self.candidates = self.queries[is_open], self.candidates[stays]
+        self._lower = self._lower[is_open].compress(stays, axis=1)
+        return decided
 
 
 def search_block(
@@ -112,51 +153,55 @@ def search_block(
     queries = queries.astype(number)
     weights = np.maximum(np.concatenate([queries, -queries], axis=1), 0)
     winners, depths = np.zeros((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
-    step = max(_PAIRS_AT_ONCE // len(vectors), 1)
-    for share in _DEPTHS:
-        reading = np.flatnonzero(depths == 0)
-        if not len(reading):
-            break
-        lists.read_to(max(int(share * len(vectors)), 1))
-        for rows in np.split(reading, range(step, len(reading), step)):
-            best, is_final = _leaders(weights[rows] @ lists.lower, weights[rows] @ lists.upper, k)
-            winners[rows[is_final]], depths[rows[is_final]] = best[is_final], lists.depth
+    for readers in _in_groups(np.arange(len(queries)), _READERS):
+        panels = [Panel(members, weights, lists, k) for members in _in_groups(readers, _PANEL)]
+        for depth, gains, leeway in lists.read():
+            for panel in panels:
+                decided, best = panel.advance(gains, leeway)
+                winners[decided], depths[decided] = best, depth
+            if not (panels := [panel for panel in panels if len(panel.queries)]):
+                break
     return winners, depths
 
 
-def _leaders(lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's best ``k`` by lower bound, and whether no outsider can still displace one."""
-    queries = np.arange(len(lower))
-    best = np.zeros((len(lower), k), np.int64)
-    for place in range(k):
-        best[:, place] = last = lower.argmax(axis=1)
-        threshold = lower[queries, last]
-        lower[queries, last] = upper[queries, last] = -np.inf
-    rival = upper.argmax(axis=1)
-    reach = upper[queries, rival]
-    return best, (reach < threshold) | ((reach == threshold) & (rival > last))
+def _in_groups(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
+
+
+def _by_magnitude(matrix: np.ndarray) -> list[np.ndarray]:
+    """The rows of ordinary size, and apart from them those that may need slow, exact integers."""
+    is_huge = np.abs(matrix.astype(float)).max(axis=1, initial=0) ** 2 * matrix.shape[1] >= 2**50
+    return [rows for rows in map(np.flatnonzero, (~is_huge, is_huge)) if len(rows)]
 
 
 def _exact_number_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """The fastest type in which every bound is an exact integer."""
+    """The fastest type in which every bound, and the gap between any two, is an exact integer."""
     extremes = np.abs(vectors.astype(float)).max(axis=0, initial=1)
     largest = (np.abs(queries.astype(float)) @ extremes).max(initial=extremes.max(initial=0))
-    return np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else object
+    return np.float32 if largest < 2**23 else np.float64 if largest < 2**51 else object
 
 
 def _search_tile(k: int, skip_own_id: bool, queries: pa.Table, vectors: pa.Table) -> pa.Table:
-    query_ids = vector_ids = scores = np.zeros(0, np.int64)
+    found = [_winners(*np.zeros((3, 0), np.int64))]
     if len(queries) and len(vectors):
         sides = (queries, vectors.sort_by("id"))
         width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in sides)
         weights, values = (_matrix(rows, width) for rows in sides)
-        # One more winner than needed makes up for the query's own row.
-        winners, _ = search_block(weights, values, min(k + skip_own_id, len(vectors)))
-        weights = weights.astype(object if _exact_number_type(weights, values) is object else int)
-        scores = np.concatenate([(weights * values[rows]).sum(axis=1) for rows in winners.T])
-        query_ids = np.tile(queries["id"].to_numpy(), winners.shape[1])
-        vector_ids = sides[1]["id"].to_numpy()[winners.T.ravel()]
-    found = pa.table(
+        query_ids, vector_ids = (rows["id"].to_numpy() for rows in sides)
+        for asking, offered in product(_by_magnitude(weights), _by_magnitude(values)):
+            some, others = weights[asking], values[offered]
+            # One more winner than needed makes up for the query's own row.
+            winners, _ = search_block(some, others, min(k + skip_own_id, len(others)))
+            some = some.astype(object if _exact_number_type(some, others) is object else int)
+            for rows in offered[winners.T]:
+                scores = (some * values[rows]).sum(axis=1)
+                found.append(_winners(query_ids[asking], vector_ids[rows], scores))
+    winners = pa.concat_tables(found)
+    return winners.filter(pc.not_equal(*winners.columns[:2])) if skip_own_id else winners
+
+
+def _winners(query_ids: np.ndarray, vector_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    return pa.table(
         {
             "query_id": query_ids,
             "vec_id": vector_ids,
@@ -164,7 +209,6 @@ def _search_tile(k: int, skip_own_id: bool, queries: pa.Table, vectors: pa.Table
             "rough_score": scores.astype(float),
         }
     )
-    return found.filter(query_ids != vector_ids) if skip_own_id else found
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
