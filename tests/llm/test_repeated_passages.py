@@ -73,6 +73,19 @@ def test_a_crowded_passage_is_spread_and_sorted_on_disk_with_the_same_result(spa
     assert_matches_brute_force(result.collect(), rows, 20)
 
 
+def test_shards_stay_small_without_a_mounted_folder_and_beyond_the_task_limit(spark, monkeypatch):
+    docs = texts_table(spark, [(n, f"{prose(n, 40)} {prose(n + 1, 40)}") for n in range(60)])
+    expected = sorted(remove_repeated_passages(docs).collect())
+
+    class Cramped(SpillSpace):
+        def zeros(self, length, dtype):
+            assert length < self.memory_bytes // 2
+            return super().zeros(length, dtype)
+
+    monkeypatch.setattr(repeated_passages, "_MAX_TASKS", 2)
+    assert sorted(remove_repeated_passages(docs, space=Cramped(None, 1 << 15)).collect()) == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(texts_table(spark, [])).collect() == []
 

@@ -8,6 +8,7 @@ are repeats.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
 from typing import IO
 from urllib.parse import urlparse
 
@@ -27,8 +28,8 @@ from wickline.plans.scratch import shared_folder
 
 # Longer documents are spread over several tasks, in sections that overlap by a window.
 _SECTION_BYTES = 1 << 20
-# Spark copes badly with more tasks than this. Beyond it shards grow, and are sorted on disk.
-_MAX_SHARDS = 1 << 17
+# Spark copes badly with more tasks than this. Beyond it, a task takes several shards in turn.
+_MAX_TASKS = 1 << 17
 _SPANS = "owner binary, start long, end long"
 
 
@@ -39,7 +40,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_bytes: int = 4 << 20,
-    max_route_bytes: int = 64 << 20,
+    max_route_bytes: int | None = None,
     space: SpillSpace | None = None,
 ) -> DataFrame:
     """Add ``removed_spans``, ``n_removed`` and ``kept_bytes``, the text without those spans.
@@ -52,12 +53,16 @@ def remove_repeated_passages(
     with the same id stay, so repeated rows get the same result. A row with a null id neither loses
     nor takes anything. Texts of any length are handled whole, and an empty table stays empty.
 
-    Shards aim at ``shard_bytes``. ``space`` says how much of a larger one stays in memory; by
-    default the rest goes to the shared folder, if that is a mounted path.
+    Shards aim at ``shard_bytes`` for a corpus of any size. A passage whose surroundings alone would
+    exceed that, or ``max_route_bytes``, is dealt out window by window. ``space`` says how large an
+    array or queue may be in memory, and by default the rest goes to the shared folder. That must be
+    a mounted path for this; on HDFS or an object store, shards are kept small enough for memory.
     """
     if not MIN_WINDOW <= min_bytes <= MAX_LCP:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_LCP}")
     space = space or SpillSpace(_mounted_shared_folder(docs.sparkSession))
+    if space.folder is None:
+        shard_bytes = min(shard_bytes, space.memory_bytes // np.dtype(np.int64).itemsize)
     data, key = text_bytes(text_col), row_key(id_col, text_col)
     in_shards = partial(_search_shards, min_bytes, shard_bytes, space)
 
@@ -66,7 +71,7 @@ def remove_repeated_passages(
             key.alias("owner"), F.col(id_col).cast("long").alias("doc_id"), data.alias("data")
         )
         pieces = settle(_pieces(texts.where("doc_id IS NOT NULL"), min_bytes))
-        search = partial(_split_crowded_routes, min_bytes, max_route_bytes, in_shards)
+        search = partial(_split_crowded_routes, min_bytes, max_route_bytes or shard_bytes, in_shards)
         return _merged(_search_distinct(pieces, search))
 
     removed = F.col("removed_spans")
@@ -155,8 +160,23 @@ def _search_shards(
 ) -> DataFrame:
     total_bytes = pieces.agg(F.sum(F.length("data"))).first()[0] or 0
     n_shards = max(total_bytes // shard_bytes, pieces.sparkSession.sparkContext.defaultParallelism)
-    shards = pieces.repartition(min(n_shards, _MAX_SHARDS), "route").drop("route")
-    return shards.mapInArrow(partial(_search_shard, window, space), _SPANS)
+    turns = -(-n_shards // _MAX_TASKS)
+    turn = F.pmod(F.xxhash64("route"), F.lit(turns)) if turns > 1 else F.lit(0)
+    tasks = pieces.repartition(min(n_shards, _MAX_TASKS), "route")
+    shards = tasks.withColumn("turn", turn).drop("route").sortWithinPartitions("turn")
+    return shards.mapInArrow(partial(_search_in_turn, window, space), _SPANS)
+
+
+def _search_in_turn(
+    window: int, space: SpillSpace, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parts = (
+        batch.slice(first, count)
+        for batch in batches
+        for _, first, count in zip(*np.unique(batch["turn"], return_index=True, return_counts=True))
+    )
+    for _, shard in groupby(parts, lambda part: part["turn"][0]):
+        yield from _search_shard(window, space, shard)
 
 
 def _search_shard(
