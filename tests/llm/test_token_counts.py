@@ -10,7 +10,7 @@ from tests.llm.corpora import (
     tokenizer_path,
     with_clashes,
 )
-from tests.test_scaling import settings
+from tests.plans import settings
 from wickline.llm import queries
 from wickline.llm.token_counts import cached_counts, update_cache, with_token_counts
 
@@ -73,3 +73,20 @@ def test_a_text_with_very_many_copies_is_looked_up_in_several_tasks(spark, tmp_p
         assert len(counted.collect()) == 60_000
     counted.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_warm_run_shuffles_little_more_than_the_missed_texts(spark, tmp_path):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def run(n_docs):
+        before = shuffled_bytes()
+        docs = texts_table(spark, [(n, prose(n, 1500)) for n in range(n_docs)])
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            n_misses = update_cache(docs, tokenizer_path("byte_bpe_50k.json"), str(tmp_path))
+        return n_misses, shuffled_bytes() - before
+
+    (_, cold), (n_misses, warm) = run(200), run(202)
+    assert n_misses == 2 and 0 < warm < cold / 10

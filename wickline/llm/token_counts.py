@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.batches import batch_function, binaries, flat_bytes, offsets_of, row_ranges
 from wickline.llm.columns import attach, whole_text
+from wickline.llm.sieve import sieve
 from wickline.llm.stages import settle
 from wickline.plans.scratch import scratch_scope
 from wickline.sources.filesystem import Folder
@@ -51,7 +52,8 @@ def update_cache(
 ) -> int:
     """Encode the distinct texts that the cache lacks, append them, and return their number.
 
-    Digests are compared before any text moves, so a run with few misses shuffles only those.
+    Digests are compared before any text moves, and a Bloom filter of the misses keeps nearly all
+    other texts out of the shuffle.
     """
     contents = docs.select(whole_text(text_col).alias("text")).withColumn("digest", _digest("text"))
     known = cached_counts(docs.sparkSession, tokenizer_path, cache_dir)
@@ -59,7 +61,8 @@ def update_cache(
         misses = settle(contents.select("digest").distinct().join(known, "digest", "anti"))
         n_misses = misses.count()
         if n_misses:
-            texts = contents.dropDuplicates(["digest"]).join(misses, "digest", "semi")
+            suspects, _ = sieve(contents, F.col("digest"), misses)
+            texts = suspects.dropDuplicates(["digest"]).join(misses, "digest", "semi")
             counts = texts.select("digest", _counter(tokenizer_path)("text").alias("n_tokens"))
             settle(counts).write.mode("append").parquet(_partition(cache_dir, tokenizer_path))
     return n_misses
