@@ -1,8 +1,14 @@
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import assert_untouched, with_clashes
+from wickline.llm import queries
 from wickline.llm.url_filter import ALLOW, BLOCK, UrlRule, canonical_url, judge_urls, with_listed
+from wickline.sources.tables import read_table
 
 RULES = [
     UrlRule(ALLOW, "org"),
@@ -62,3 +68,28 @@ def test_either_table_may_be_empty(spark):
     some, none = urls(spark, ["http://example.com/"]), urls(spark, [])
     assert [row.verdict for row in judge_urls(some, none).collect()] == [ALLOW]
     assert judge_urls(none, some, RULES).collect() == []
+
+
+def test_a_thousand_rules_match_brute_force(spark):
+    hosts = [".".join(labels) for n in (1, 2, 3, 4) for labels in itertools.product("abc", repeat=n)]
+    paths = ["/" + "".join(steps) for n in range(5) for steps in itertools.product("xy/", repeat=n)]
+    chance, places = random.Random(1), list(itertools.product(hosts, paths))
+    rules = [UrlRule(chance.choice([ALLOW, BLOCK]), *place) for place in chance.sample(places, 1000)]
+    pages = {f"http://{host}{path}": (host, path) for host, path in chance.sample(places, 500)}
+    listed = {url.rstrip("/") for url in chance.sample(list(pages), 200)}
+
+    def verdict(url):
+        host, path = pages[url]
+        fits = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        best = max(fits, key=lambda r: (len(r.host + r.path), r.verdict == BLOCK), default=None)
+        by_list = BLOCK if url.rstrip("/") in listed else ALLOW
+        return (best.host + best.path, best.verdict) if best else (None, by_list)
+
+    result = judge_urls(urls(spark, pages), urls(spark, listed), rules).collect()
+    assert {row.url: (row.rule, row.verdict) for row in result} == {u: verdict(u) for u in pages}
+
+
+def test_the_query_matches_its_sql(spark, sample_dir):
+    blocklist = read_table(spark, sample_dir, "pages").where("page_id % 5 = 0")
+    statement = f"WITH blocklist AS (FROM pages WHERE page_id % 5 = 0) FROM ({queries.URL_VERDICTS_SQL})"
+    assert_same_rows(queries.url_verdicts(spark, sample_dir, blocklist), run_sql(statement, sample_dir))

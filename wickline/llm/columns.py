@@ -1,5 +1,6 @@
 """Column expressions and naming rules that the corpus operators share."""
 
+import json
 import string
 from collections.abc import Callable
 
@@ -31,6 +32,11 @@ def row_key(id_col: str, *content: Column | str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(*content).alias("content"))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested literal, which Spark parses once when it optimises the plan."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if array functions use it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,7 +10,6 @@ The indexed words are mandatory, so the index misses no match. Its size depends
 alone, so it travels with the plan: no text is shuffled, and everything here runs in the JVM.
 """
 
-import json
 import math
 import re
 from collections import defaultdict
@@ -21,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.columns import ascii_lower, let, whole_text, with_fields
+from wickline.llm.columns import ascii_lower, constant, let, whole_text, with_fields
 from wickline.llm.license_templates import TEMPLATES, Template
 
 # In lower-cased text, a word is a run of ASCII letters and digits and of any other characters.
@@ -131,7 +130,7 @@ def _words(text_col: str) -> Column:
 
 def _candidates(words: Column, postings: Mapping[str, list]) -> Column:
     """The votes that postings of every rank have cast."""
-    by_word = _constant(postings, _INDEX_TYPE)
+    by_word = constant(postings, _INDEX_TYPE)
 
     def look_up(word: Column, place: Column) -> Column:
         placed = F.transform(by_word[word], lambda one: one.withField("vote", one["vote"] + place))
@@ -148,7 +147,7 @@ def _candidates(words: Column, postings: Mapping[str, list]) -> Column:
 
 def _verified(words: Column, votes: Column, index: LicenseIndex, slack: int) -> Column:
     """For each vote its scored match, or null if a key phrase is missing."""
-    templates = _constant([_described(each, index.idf) for each in index.templates], _TEMPLATES_TYPE)
+    templates = constant([_described(each, index.idf) for each in index.templates], _TEMPLATES_TYPE)
     shifts = F.lit(sorted(range(-slack, slack + 1), key=abs))
 
     def stands_at(phrase: Column, place: Column) -> Column:
@@ -195,8 +194,3 @@ def _described(template: Template, idf: Mapping[str, float]) -> dict:
         "words": [{"word": word, "weight": idf[word] / total} for word in words],
         "phrases": [{"place": place, "words": phrase} for place, phrase in phrases],
     }
-
-
-def _constant(value: object, data_type: str) -> Column:
-    """A nested literal, which Spark parses once when it optimises the plan."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

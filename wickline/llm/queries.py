@@ -1,7 +1,7 @@
 """Ready-made corpus queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds ``documents``, ``labels`` and ``embeddings`` as ``<name>.parquet``. The ``_SQL``
-constants state results in DuckDB's dialect, without regard to scale, and the tests compare them.
+``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``. The
+``_SQL`` constants state results in DuckDB's dialect, without regard to scale, for the tests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,7 @@ from wickline.llm.secret_scan import fit_secret_model, redact_secrets
 from wickline.llm.stages import settle
 from wickline.llm.token_counts import with_token_counts
 from wickline.llm.top_k import top_k_inner_products
+from wickline.llm.url_filter import judge_urls
 from wickline.plans.scratch import new_workspace
 from wickline.sources.tables import read_table
 
@@ -35,12 +36,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's tokens and whether they exceed the context, counted into a new cache."""
+def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Each document's tokens and whether they exceed the context, by a lasting or a new cache."""
     counted = with_token_counts(
         _documents(spark, data_dir).withColumn("n_bytes", _n_bytes()),
         recipe.tokenizer_path(recipe.COUNTING_TOKENIZER),
-        new_workspace(spark, "token-counts"),
+        cache_dir or new_workspace(spark, "token-counts"),
     )
     over_limit = F.col("n_tokens") > recipe.CONTEXT_TOKENS
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
@@ -113,6 +114,43 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "lang", "source", "epoch", "draw", "n_tokens")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame) -> DataFrame:
+    """Each page's verdict by the recipe's rules and by a table of blocked ``url`` values."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, blocklist, recipe.URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
+URL_VERDICTS_SQL = r"""
+WITH rules(ruling, site, prefix) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+           ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), parts AS (
+    SELECT page_id, url,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           string_split(regexp_extract(url, '://[^?#]*\??([^#]*)', 1), '&') AS parameters
+    FROM (SELECT page_id, url FROM pages UNION ALL SELECT NULL, url FROM blocklist)
+), named AS (
+    SELECT *, nullif(regexp_replace(host, '^(.*@)?(www\.)?(.*?)\.?(:80|:443)?$', '\3'), '')
+              || rtrim(path, '/') || '?' || list_sort([
+                  p FOR p IN parameters
+                  IF NOT regexp_matches(p, '^$|^(utm_[a-z]+|fbclid|gclid|msclkid|ref)(=|$)')
+              ])::VARCHAR AS canonical
+    FROM parts
+), marked AS (
+    SELECT *, coalesce(canonical IN (SELECT canonical FROM named WHERE page_id IS NULL), false)
+              AS listed
+    FROM named WHERE page_id IS NOT NULL
+)
+SELECT page_id, host, path, site || prefix AS rule,
+       coalesce(ruling, CASE WHEN listed THEN 'block' ELSE 'allow' END) AS verdict, listed
+FROM marked LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
+"""
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every vector whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")

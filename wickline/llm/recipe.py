@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from wickline.llm.mixing import Level
+from wickline.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -20,6 +21,14 @@ DOMAIN_WEIGHTS = {"web": 0.6, "books": 0.25, "science": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "es": 0.15, "fr": 0.17}
 OTHER_LANGUAGE_WEIGHT = 0.01
 
+URL_RULES = (
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.columns import free_name, let
+from wickline.llm.columns import constant, free_name, let
 from wickline.llm.stages import settle
 
 ALLOW, BLOCK = "allow", "block"
@@ -24,6 +24,7 @@ _BLOCK_WORDS = 8
 _MAX_BLOCKS = 1 << 20
 # Query parameters that track a visitor and do not select content.
 _TRACKING = "^(utm_[a-z]+|fbclid|gclid|msclkid|ref)(=|$)"
+_RULE = "struct<rank: int, verdict: string, host: string, path: string>"
 
 
 class UrlRule(NamedTuple):
@@ -73,20 +74,22 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, a blocking one. Without a rule, a page
     is blocked if its canonical URL is that of a ``url`` in ``blocklist``. A null URL or one without
     ``://`` has an empty host and path and is allowed. Every row of ``pages`` comes back once,
-    however often it or a list entry is repeated, and either table may be empty.
+    however often it or a list entry is repeated, and either table may be empty. URLs of any length
+    are compared whole. Columns with the five new names are replaced, and all others are kept.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict is {ALLOW!r} or {BLOCK!r}")
     url = F.col(url_col).cast("string")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    names = [F.when(_fits(rule), rule.host + rule.path) for rule in ranked]
-    verdicts = [F.when(_fits(rule), rule.verdict) for rule in ranked]
+    located = with_listed(pages, blocklist, url_col, bits_per_url).withColumns(
+        {"host": url_host(url), "path": url_path(url)}
+    )
+    name = free_name(pages, "_deciding")
     by_list = F.when(F.col("listed"), BLOCK).otherwise(ALLOW)
     return (
-        with_listed(pages, blocklist, url_col, bits_per_url)
-        .withColumns({"host": url_host(url), "path": url_path(url)})
-        .withColumn("rule", F.coalesce(*names, F.lit(None).cast("string")))
-        .withColumn("verdict", F.coalesce(*verdicts, by_list))
+        _with_deciding_rule(located, rules, name)
+        .withColumn("rule", F.concat(F.col(name)["host"], F.col(name)["path"]))
+        .withColumn("verdict", F.coalesce(F.col(name)["verdict"], by_list))
+        .drop(name)
     )
 
 
@@ -115,7 +118,7 @@ def with_listed(
     )
     bits_set = (F.col(words)[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits))
     possible = reduce(and_, bits_set, F.isnotnull(entry)).eqNullSafe(True)
-    hits = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
+    hits = entries.withColumn("listed", F.lit(True))
     checked = probed.where(possible).join(hits, entry, "left").drop(entry, block, words)
     ruled_out = probed.where(~possible).drop(entry, block, words).withColumn("listed", F.lit(False))
     return checked.withColumn("listed", F.isnotnull("listed")).union(ruled_out)
@@ -129,9 +132,30 @@ def _bits_in_block(entry: Column) -> list[Column]:
     return [F.call_function("shiftleft", one, place.cast("int")) for place in places]
 
 
-def _fits(rule: UrlRule) -> Column:
-    on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host.lower()}")
-    return on_host & F.col("path").startswith(rule.path)
+def _with_deciding_rule(pages: DataFrame, rules: Sequence[UrlRule], name: str) -> DataFrame:
+    """Look up each suffix of the host that has as many labels as some rule's, without a shuffle."""
+    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
+    numbered = [
+        {**rule._asdict(), "rank": rank, "host": rule.host.lower()} for rank, rule in enumerate(ranked)
+    ]
+    site, fitting = free_name(pages, "_site"), free_name(pages, "_rules")
+    by_site = (
+        pages.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(constant(numbered, f"array<{_RULE}>")).alias("rule"))
+        .groupBy(F.col("rule.host").alias(site))
+        .agg(F.collect_list("rule").alias(fitting))
+    )
+    best = F.array_min(F.filter(fitting, lambda rule: F.col("path").startswith(rule["path"])))
+    pages = pages.withColumn(name, F.lit(None).cast(_RULE))
+    for n_labels in sorted({rule.host.count(".") + 1 for rule in rules}):
+        # The rules come from the caller's memory, which bounds the broadcast.
+        pages = (
+            pages.withColumn(site, F.substring_index("host", ".", -n_labels))
+            .join(F.broadcast(by_site), site, "left")
+            .withColumn(name, F.least(name, best))
+            .drop(site, fitting)
+        )
+    return pages
 
 
 def _null_if_empty(text: Column) -> Column:
