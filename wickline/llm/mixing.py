@@ -48,7 +48,7 @@ def mix(
     levels: Sequence[Level],
     *,
     budget: int | None = None,
-    corpus_share: float = 1.0,
+    corpus_share: float | None = 1.0,
     max_epochs: int = 1,
     seed: int = 0,
     tokens_col: str | None = None,
@@ -60,13 +60,14 @@ def mix(
     The mix has ``budget`` tokens, or else ``corpus_share`` of the corpus's, as far as
     ``max_epochs`` readings can supply them. Tokens are the text's words unless ``tokens_col`` holds
     a count. Within a leaf, ``(epoch, draw)`` is the reading order. Documents are never cut, so a
-    leaf exceeds its budget by less than its last document, however long that is.
+    leaf exceeds its budget by less than its last document, however long that is. With neither a
+    budget nor a share, the mix is the largest in which the first level has exactly its weights.
 
     Rows without tokens (a null or empty text, or a count that is null or below 1) are never used.
     Null is a node's name like any other. Rows with the same id and text draw the same number and
     are taken or left together. An empty table gives an empty mix.
     """
-    if not levels or max_epochs < 1 or corpus_share < 0 or (budget or 0) < 0:
+    if not levels or max_epochs < 1 or (corpus_share or 0) < 0 or (budget or 0) < 0:
         raise ValueError("need a level, an epoch and a budget that is not negative")
     words = F.regexp_count(whole_text(text_col), F.lit(WORD))
     n_tokens = (F.col(tokens_col) if tokens_col else words).cast("long")
@@ -77,8 +78,12 @@ def mix(
         sizes = docs.select(path.alias("path"), identity.alias("identity"), n_tokens.alias("n"))
         sizes = settle(sizes).where("n > 0")
         leaves = settle(sizes.groupBy("path").agg(F.sum("n").alias("supply")))
-        supply = leaves.agg(F.sum("supply")).first()[0] or 0
-        total = round(supply * corpus_share) if budget is None else budget
+        if budget is not None:
+            total = budget
+        elif corpus_share is None:
+            total = balanced_budget(leaves, levels, max_epochs)
+        else:
+            total = round((leaves.agg(F.sum("supply")).first()[0] or 0) * corpus_share)
         return _stopping_points(sizes, settle(leaf_budgets(leaves, levels, total, max_epochs)))
 
     row_name, stop_name = free_name(docs, "_row"), free_name(docs, "_stop")
@@ -96,6 +101,15 @@ def mix(
     )
 
 
+def balanced_budget(leaves: DataFrame, levels: Sequence[Level], max_epochs: int = 1) -> int:
+    """The tokens of a mix that uses up its scarcest first-level node, given ``(path, supply)``."""
+    name = F.col("path")[0]
+    nodes = _weighted(leaves, levels).groupBy(name, levels[0].weight(name).alias("weight"))
+    supplies = nodes.agg(F.sum("supply").alias("supply"))
+    tokens = supplies.agg(F.expr("min(supply / weight) * sum(weight)")).first()[0]
+    return round((tokens or 0) * max_epochs)
+
+
 def leaf_budgets(
     leaves: DataFrame, levels: Sequence[Level], total: int, max_epochs: int = 1
 ) -> DataFrame:
@@ -104,9 +118,7 @@ def leaf_budgets(
     ``path`` holds one name per level. Leaves under a weight of 0 are left out. The budgets are
     whole numbers that add up to the total, or to all that the leaves can supply.
     """
-    for depth, level in enumerate(levels):
-        leaves = leaves.where(level.weight(F.col("path")[depth]) > 0)
-    budgets = None
+    leaves, budgets = _weighted(leaves, levels), None
     for depth, level in enumerate(levels):
         nodes = (
             leaves.groupBy(F.slice("path", 1, depth + 1).alias("path"))
@@ -123,6 +135,12 @@ def leaf_budgets(
     return budgets
 
 
+def _weighted(leaves: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    for depth, level in enumerate(levels):
+        leaves = leaves.where(level.weight(F.col("path")[depth]) > 0)
+    return leaves
+
+
 def _fill_siblings(nodes: DataFrame, capacity: Column) -> DataFrame:
     """Raise all siblings in proportion to their weights, each until it is full.
 
