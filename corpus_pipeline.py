@@ -2,6 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the
 last return the columns of ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``.
+Other columns are ignored, texts are processed whole, and an empty table stays empty.
 """
 
 from functools import partial
@@ -19,41 +20,62 @@ from wickline.llm.stages import settle_steps
 from wickline.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# The share of the clean corpus's tokens that the mix takes. The rest gives room to rebalance.
-MIX_SHARE = 0.7
 # Spark hands Python up to 64 MB at a time, and both sides keep buffers of several times that size
-# outside the heap. The stages that run Python lower this limit for the session.
+# outside the heap. The stages that run Python lower this limit, and ``run`` restores it.
 ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are in none of the labelled languages."""
+    """Set ``lang`` to the predicted language, and drop the documents that are in no known one.
+
+    Null and empty texts and those without a letter go. Repeated rows share their fate, and a tie
+    goes to the language with more labelled documents.
+    """
     _limit_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return keep_known_languages(docs, fit_language_filter(docs))
+    return keep_known_languages(docs, fit_language_filter(docs), lang_col="lang")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and all texts without words."""
+    """Keep one row, that of the smallest id, of each group of near duplicates or repeated rows.
+
+    Null and empty texts and those without a word resemble nothing, so they stay.
+    """
     _limit_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials and correct those documents' ``n_chars``. Every document stays."""
+    """Redact credentials and correct those documents' ``n_chars``.
+
+    Every row stays, repeated ones too, and null and empty texts are unchanged. A candidate with even
+    odds counts as a secret.
+    """
     _limit_batches(spark)
     redacted = redact_secrets(docs, fit_secret_model(starter_findings(spark)), path_col="source")
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select documents with words to the recipe's weights, each at most once."""
-    return mix(docs, recipe.mixture_levels(), corpus_share=MIX_SHARE).select(*DOCUMENT_COLUMNS)
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, budget: int | None = None
+) -> DataFrame:
+    """Select ``budget`` words' worth of documents to the recipe's weights, each at most once.
+
+    Without a budget, the mix is the largest in which the domains have their weights: it takes all of
+    the scarcest domain, and leaves out only what the others have too much of. Null and empty texts
+    go. Repeated rows tie, and are taken or left together. No document is cut.
+    """
+    mixed = mix(docs, recipe.mixture_levels(), budget=budget, corpus_share=None)
+    return mixed.select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids and by ``decoded``, the text as a model will see it."""
+    """Replace each text by its token ids and by ``decoded``, the text as a model will see it.
+
+    Every row stays, repeated ones too. Null and empty texts have no tokens and decode to nothing.
+    """
     _limit_batches(spark)
     codec = bpe.compile_tokenizer(recipe.tokenizer_path(recipe.TRAINING_TOKENIZER))
     tokenized = bpe.round_trip(docs, codec)
@@ -69,13 +91,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, budget: int | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle_steps(partial(stage, spark, docs, sf_dir))
+    docs, batch_bytes = read_table(spark, sf_dir, "documents"), spark.conf.get(_ARROW_BATCH_SETTING)
+    try:
+        for _, stage in STAGES:
+            options = {"budget": budget} if stage is mix_sources else {}
+            docs = settle_steps(partial(stage, spark, docs, sf_dir, **options))
+    finally:
+        spark.conf.set(_ARROW_BATCH_SETTING, batch_bytes)
     return docs
 
 
 def _limit_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
