@@ -4,6 +4,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import documents_table, edited, prose, tokenizer_path, with_clashes
+from tests.plans import settings
 from wickline.llm import recipe
 from wickline.llm.stages import settle
 
@@ -38,6 +39,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, library):
         return {row.doc_id for row in after[stage]}
 
     assert ids("language_id") == {*range(63), None} and len(after["language_id"]) == 65
+    assert {row.lang for row in after["language_id"] if row.doc_id == 62} == {"en"}
     assert ids("near_dedup") == ids("language_id") - {60} and len(after["near_dedup"]) == 63
     [changed] = set(after["secret_scan"]) - set(after["near_dedup"])
     assert changed.text.endswith('token = "[REDACTED]"') and changed.n_chars == len(changed.text)
@@ -50,7 +52,36 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, library):
     } == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    {
+        "language_id": [3, 4, 4],
+        "near_dedup": [0, 1, 2, 3, 4],
+        "secret_scan": [0, 1, 2, 3, 4, 4],
+        "source_mixing": [3, 4, 4],
+        "bpe_encoding": [0, 1, 2, 3, 4, 4],
+    }.items(),
+)
+def test_each_stage_takes_null_empty_very_long_and_repeated_texts(spark, library, name, kept):
+    rows = [(n, t, "en", None) for n, t in enumerate([None, "", " ", prose(1, 100_000), prose(2, 50)])]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents_table(spark, [*rows, rows[4]]), "")
+    column, texts = "text", [rows[n][1] for n in kept]
+    if name == "bpe_encoding":
+        column, texts = "decoded", [library.decode(library.encode(t or "").ids) for t in texts]
+    assert sorted(result.select("doc_id", column).collect()) == list(zip(kept, texts))
+
+
+def test_the_mix_is_as_large_as_the_scarcest_domain_allows(spark):
+    sources = ["src0"] * 100 + ["src1"] * 50 + ["src5"] * 15
+    docs = documents_table(spark, [(n, prose(n, 10), "en", name) for n, name in enumerate(sources)])
+    for budget, counts in {None: [60, 25, 15], 200: [12, 5, 3]}.items():
+        mixed = corpus_pipeline.mix_sources(spark, docs, "", budget)
+        assert [n for _, n in sorted(mixed.groupBy("source").count().collect())] == counts
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents_table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "12345b"}):
+        result = corpus_pipeline.run(spark, str(tmp_path))
+        assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "12345b"
     assert result.collect() == [] and "token_ids" in result.columns
