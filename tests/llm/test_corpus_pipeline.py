@@ -63,7 +63,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, library):
     }.items(),
 )
 def test_each_stage_takes_null_empty_very_long_and_repeated_texts(spark, library, name, kept):
-    rows = [(n, t, "en", None) for n, t in enumerate([None, "", " ", prose(1, 100_000), prose(2, 50)])]
+    rows = [
+        (n, t, "en", None) for n, t in enumerate([None, "", " ", prose(1, 100_000), prose(2, 50)])
+    ]
     result = dict(corpus_pipeline.STAGES)[name](spark, documents_table(spark, [*rows, rows[4]]), "")
     column, texts = "text", [rows[n][1] for n in kept]
     if name == "bpe_encoding":

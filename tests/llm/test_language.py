@@ -65,7 +65,8 @@ def test_ties_go_to_the_first_of_more_than_eight_languages(spark):
 
 
 def test_stray_labels_change_no_prediction_but_a_rare_language_is_learnt(spark, labelled, model):
-    strays = [(n, prose(100 + n, 60, lang), f"stray{n}", None) for n, lang in enumerate([*SYLLABLES] * 100)]
+    spoken = enumerate([*SYLLABLES] * 100)
+    strays = [(n, prose(100 + n, 60, lang), f"stray{n}", None) for n, lang in spoken]
     rare = (0, "καλημέρα κόσμε", "el", None)
     polluted = fit_language_filter(labelled.union(documents_table(spark, [*strays, rare])))
     assert set(polluted.languages) == {*SYLLABLES, "el"}
@@ -99,7 +100,9 @@ def test_scores_match_plain_sets_of_ngrams(spark):
     for text, prediction in zip(texts, found.to_pylist()):
         hits = {lang: sum(g in typical[lang] for g in ngrams(text)) for lang in typical}
         assert hits[prediction["lang_pred"]] == max(hits.values())
-        assert prediction["score"] == pytest.approx(max(hits.values()) / len(ngrams(text)), abs=1e-4)
+        assert prediction["score"] == pytest.approx(
+            max(hits.values()) / len(ngrams(text)), abs=1e-4
+        )
 
 
 def test_only_known_languages_are_kept(spark, model):

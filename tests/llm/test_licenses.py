@@ -24,16 +24,18 @@ BSD_START = """# Redistribution and use in source and binary forms, with or with
 #    notice, this list of conditions and the following disclaimer in the
 #    documentation and/or other materials provided with the distribution.
 """
-BSD_THIRD_CLAUSE = """#  * Neither the name of Example Ltd nor the names of its contributors may be used
-#    to endorse or promote products derived from this software without specific prior written
-#    permission. """
+BSD_THIRD_CLAUSE = """#  * Neither the name of Example Ltd nor the names of its contributors
+#    may be used to endorse or promote products derived from this software without specific
+#    prior written permission. """
 FILES = {
     GPL_HEADER: {"gpl", "gpl-2.0"},
     GPL_HEADER.replace("GNU", "GNU Affero").replace("2", "3"): {"agpl-3.0"},
     GPL_HEADER.replace("version 2", "edition 2"): {"gpl"},
     BSD_START + "THIS SOFTWARE IS PROVIDED AS IS": {"bsd-2-clause"},
     BSD_START + BSD_THIRD_CLAUSE + "THIS SOFTWARE IS PROVIDED AS IS": {"bsd-3-clause"},
-    "Photo: CC BY-NC-SA 4.0. All rights reserved": {"cc-by", "cc-by-nc-sa-4.0", "all-rights-reserved"},
+    "Photo: CC BY-NC-SA 4.0. All rights reserved": {
+        "cc-by", "cc-by-nc-sa-4.0", "all-rights-reserved"
+    },
     "// SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
     "General Public License, a license by MIT, to submit licenses, MİT License": set(),
     "Permission is hereby granted, free of charge, to park here on Sundays.": set(),
@@ -81,7 +83,8 @@ def test_damaged_wordings_match_brute_force(spark):
         words = parse_wording(wording)[0]
         for _ in range(chance.randint(0, len(words) // 6)):
             place = chance.randrange(len(words))
-            words[place : place + chance.randint(0, 3)] = chance.choices(words, k=chance.randint(0, 3))
+            others = chance.choices(words, k=chance.randint(0, 3))
+            words[place : place + chance.randint(0, 3)] = others
         return " ".join(words[chance.choice([0, 0, 1, 3]) :])
 
     wordings = [each.wording for each in TEMPLATES for _ in range(1 + 9 * (each.kind == NOTICE))]
@@ -111,7 +114,8 @@ def test_odd_rows(spark):
     rows = [(None, text) for text in [*ODD_TEXTS, long, "cc cc by by", "cc cc by by"]]
     docs = with_clashes(texts_table(spark, rows), "word", "licenses", "n_words", "count")
     *odd, long_row, one, other = with_licenses(docs, fit_license_index(docs)).collect()
-    assert [(row.n_words, row.licenses) for row in odd] == [(len(words_of(t)), []) for t in ODD_TEXTS]
+    assert [row.n_words for row in odd] == [len(words_of(text)) for text in ODD_TEXTS]
+    assert all(row.licenses == [] for row in odd)
     assert [match.start for match in long_row.licenses] == list(range(100_000, 140_000, 2))
     assert one.licenses == other.licenses == [(1, 3, "cc-by", "mention", 1.0)]
     assert_untouched(odd, "word", "count")
@@ -120,7 +124,9 @@ def test_odd_rows(spark):
 
 def test_the_query_matches_its_sql_without_python_or_a_shuffle(spark, sample_dir, capsys):
     result = queries.license_findings(spark, sample_dir)
-    assert_same_rows(result.drop("labels", "score"), run_sql(queries.LICENSE_MENTIONS_SQL, sample_dir))
+    assert_same_rows(
+        result.drop("labels", "score"), run_sql(queries.LICENSE_MENTIONS_SQL, sample_dir)
+    )
     labels = {row.labels for row in result.where("score > 0").collect()}
     assert {"apache,apache-2.0", "cc-by,cc-by-nc-4.0", "gpl,gpl-3.0", "mit"} <= labels
     result.explain()

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -81,3 +82,17 @@ def test_the_query_approaches_the_language_weights(spark, sample_dir):
         queries.source_mixture(spark, sample_dir).groupBy("lang").sum("n_tokens").collect()
     )
     assert tokens["en"] / sum(tokens.values()) == pytest.approx(0.5, abs=0.04)
+
+
+def test_budgets_match_handing_out_tokens_one_by_one(spark):
+    chance, weights = random.Random(1), {"en": 3, "de": 1, "fr": 1}
+    supply = {(lang, source): chance.randint(5, 400) for lang in weights for source in "abcd"}
+    leaves = spark.createDataFrame(list(supply.items()), "path array<string>, supply long")
+    given = Counter()
+    for total in range(1, 1801):
+        hungry = (leaf for leaf in supply if given[leaf] < supply[leaf])
+        leaf = min(hungry, key=lambda one: (given[one[0]] / weights[one[0]], one[0], given[one]))
+        given.update([leaf, leaf[0]])
+        if total % 600 == 0:
+            budgets = leaf_budgets(leaves.coalesce(1), LEVELS, total).collect()
+            assert all(abs(row.budget - given[tuple(row.path)]) <= 2 for row in budgets)

@@ -1,4 +1,6 @@
 import math
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +22,22 @@ def holdout(spark, groups):
     )
 
 
+def test_counts_match_brute_force(spark):
+    def counts(text):
+        words, lines = text.split(), [line for line in text.split("\n") if line.split()]
+        windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+        seen = Counter(windows)
+        repeated = {at + n for at, each in enumerate(windows) if seen[each] > 1 for n in range(8)}
+        fails = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        symbols, copies = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        return len(words), len("".join(words)), symbols, copies, len(repeated), fails
+
+    chance, pieces = random.Random(1), ["a ", "a ", "é#\n", "\n", "b|\t"]
+    texts = ["".join(chance.choices(pieces, k=size)) for size in range(150)]
+    signals = quality.with_quality_signals(texts_table(spark, enumerate(texts))).select(*COUNTS)
+    assert list(map(tuple, signals.collect())) == list(map(counts, texts))
+
+
 def test_counts_of_odd_rows(spark):
     eight, filler = "a b c d e f g h", " ".join(f"w{n:05}" for n in range(60_000))
     expected = {

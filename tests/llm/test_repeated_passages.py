@@ -83,7 +83,9 @@ def test_shards_stay_small_without_a_mounted_folder_and_beyond_the_task_limit(sp
             return super().zeros(length, dtype)
 
     monkeypatch.setattr(repeated_passages, "_MAX_TASKS", 2)
-    assert sorted(remove_repeated_passages(docs, space=Cramped(None, 1 << 15)).collect()) == expected
+    assert sorted(
+        remove_repeated_passages(docs, space=Cramped(None, 1 << 15)).collect()
+    ) == expected
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -41,7 +41,9 @@ def distance(one: str, other: str) -> int:
 )
 def test_a_trie_finds_each_pair_at_distance_one_once(words, n_groups):
     tries = FrequencyTries(words, np.zeros(len(words)), n_groups)
-    found = [sorted(pair) for sides in tries.near_pairs(np.arange(len(words))) for pair in zip(*sides)]
+    found = [
+        sorted(pair) for sides in tries.near_pairs(np.arange(len(words))) for pair in zip(*sides)
+    ]
     pairs = itertools.combinations(range(len(words)), 2)
     assert sorted(found) == [[a, b] for a, b in pairs if distance(words[a], words[b]) == 1]
 

@@ -71,10 +71,14 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_a_thousand_rules_match_brute_force(spark):
-    hosts = [".".join(labels) for n in (1, 2, 3, 4) for labels in itertools.product("abc", repeat=n)]
+    hosts = [
+        ".".join(labels) for n in (1, 2, 3, 4) for labels in itertools.product("abc", repeat=n)
+    ]
     paths = ["/" + "".join(steps) for n in range(5) for steps in itertools.product("xy/", repeat=n)]
     chance, places = random.Random(1), list(itertools.product(hosts, paths))
-    rules = [UrlRule(chance.choice([ALLOW, BLOCK]), *place) for place in chance.sample(places, 1000)]
+    rules = [
+        UrlRule(chance.choice([ALLOW, BLOCK]), *place) for place in chance.sample(places, 1000)
+    ]
     pages = {f"http://{host}{path}": (host, path) for host, path in chance.sample(places, 500)}
     listed = {url.rstrip("/") for url in chance.sample(list(pages), 200)}
 
@@ -91,5 +95,8 @@ def test_a_thousand_rules_match_brute_force(spark):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     blocklist = read_table(spark, sample_dir, "pages").where("page_id % 5 = 0")
-    statement = f"WITH blocklist AS (FROM pages WHERE page_id % 5 = 0) FROM ({queries.URL_VERDICTS_SQL})"
-    assert_same_rows(queries.url_verdicts(spark, sample_dir, blocklist), run_sql(statement, sample_dir))
+    statement = f"""WITH blocklist AS (SELECT url FROM pages WHERE page_id % 5 = 0)
+        SELECT * FROM ({queries.URL_VERDICTS_SQL})"""
+    assert_same_rows(
+        queries.url_verdicts(spark, sample_dir, blocklist), run_sql(statement, sample_dir)
+    )

@@ -74,7 +74,7 @@ class FrequencyTries:
                     stack.append((level + 1, words[exists], children[exists], left))
 
     def _frequency_vectors(self, n_groups: int) -> np.ndarray:
-        """One row per group. Letters are dealt out by frequency, so the groups weigh about alike."""
+        """One row per group. Letters are dealt out by frequency, so the groups weigh alike."""
         _, letters, counts = np.unique(self._letters, return_inverse=True, return_counts=True)
         groups = (np.argsort(np.argsort(-counts)) % n_groups)[letters]
         n_words = len(self._lengths)

@@ -2,8 +2,8 @@
 
 Each licence word is weighed by its inverse document frequency (IDF) in the corpus. The index maps
 the words of highest IDF in every template's first key phrase to postings: the template, and the
-word's place in it. A file looks up those of its words that are indexed, and each posting tells where
-its template would have to start. Only a start on which all of a template's postings agree is
+word's place in it. A file looks up those of its words that are indexed, and each posting tells
+where its template would have to start. Only a start on which all of a template's postings agree is
 verified, against the key phrases and then the whole wording.
 
 The indexed words are mandatory, so the index misses no match. Its size depends on the templates
@@ -101,9 +101,9 @@ def with_licenses(
     """Add ``n_words`` and ``licenses``, the matches ``(start, end, label, kind, score)`` in order.
 
     A template matches wherever its first key phrase stands, if its other key phrases stand within
-    ``slack`` words of where they belong and the score reaches ``min_score``. The score is the share,
-    by IDF, of the template's words that are as near to their places. ``start`` and ``end`` count
-    words from 0. Case in A to Z, ASCII punctuation and line breaks make no difference.
+    ``slack`` words of where they belong and the score reaches ``min_score``. The score is the
+    share, by IDF, of the template's words that are as near to their places. ``start`` and ``end``
+    count words from 0. Case in A to Z, ASCII punctuation and line breaks make no difference.
 
     All matches are reported, also those that overlap or tie. Null and empty texts have no words and
     no matches, and time grows in proportion to a text's length. Every row is judged by its text

@@ -28,10 +28,10 @@ def with_periodic_runs(docs: DataFrame, min_words: int = 12, text_col: str = "te
     neighbouring word continues. Runs may overlap, and are ordered by start and then period. The
     collapsed text has, joined by spaces, the words that lie in no run beyond its first lap.
 
-    Null and empty texts have no runs and collapse to an empty text. A text of any length is searched
-    whole; at worst that takes 8 bytes per word for each doubling of its longest repeat. Every row is
-    judged by its text alone, so repeated rows agree and an empty table stays empty. Columns with
-    the three new names are replaced, and all others are kept.
+    Null and empty texts have no runs and collapse to an empty text. A text of any length is
+    searched whole; at worst that takes 8 bytes per word for each doubling of its longest repeat.
+    Every row is judged by its text alone, so repeated rows agree and an empty table stays empty.
+    Columns with the three new names are replaced, and all others are kept.
     """
     if min_words < SHORTEST_RUN:
         raise ValueError(f"min_words must be at least {SHORTEST_RUN}")

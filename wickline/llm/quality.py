@@ -40,7 +40,8 @@ def with_quality_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
     The counts are ``n_words``, ``word_chars``, ``n_symbols`` (any of ``#*$%&|<>``), ``n_dup_lines``
     (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in 8-word windows
     that occur twice). A text fails the base rules with under 20 words or over 30% repeated words.
-    Null and empty texts have zeros throughout and so fail. Repeated rows get the same values.
+    Null and empty texts have zeros throughout and so fail. Repeated rows get the same values, and
+    an empty table stays empty. Columns with the new names are replaced, and all others are kept.
     """
     text = whole_text(text_col)
     word_counts = let(

@@ -1,7 +1,7 @@
 """Ready-made corpus queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``. The
-``_SQL`` constants state results in DuckDB's dialect, without regard to scale, for the tests.
+``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``.
+The ``_SQL`` constants state results in DuckDB's dialect, without regard to scale, for the tests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

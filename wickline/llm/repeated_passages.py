@@ -71,7 +71,9 @@ def remove_repeated_passages(
             key.alias("owner"), F.col(id_col).cast("long").alias("doc_id"), data.alias("data")
         )
         pieces = settle(_pieces(texts.where("doc_id IS NOT NULL"), min_bytes))
-        search = partial(_split_crowded_routes, min_bytes, max_route_bytes or shard_bytes, in_shards)
+        search = partial(
+            _split_crowded_routes, min_bytes, max_route_bytes or shard_bytes, in_shards
+        )
         return _merged(_search_distinct(pieces, search))
 
     removed = F.col("removed_spans")

@@ -93,7 +93,8 @@ class _Maker(random.Random):
         lines = [self._draw(_BASE64, 64) for _ in range(self.randint(1, 12))]
         if self.random() < 0.3:
             lines[:0] = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: {self._draw(_HEX.upper(), 32)}", ""]
-        return f"-----BEGIN PRIVATE KEY-----{gap}", gap.join(lines), f"{gap}-----END PRIVATE KEY-----"
+        begin, end = (f"-----{mark} PRIVATE KEY-----" for mark in ("BEGIN", "END"))
+        return begin + gap, gap.join(lines), gap + end
 
     def _in_url(self, password: str) -> tuple[str, str, str]:
         return f"postgres://{self.choice(_WORDS)}:", password, f"@{self._word()}.example.com/"
@@ -127,7 +128,9 @@ class _Maker(random.Random):
         return self.choice(forms).format(self._spoken_word(), self.choice(_WORDS))
 
     def _message(self) -> str:
-        words = [*self.sample(_WORDS, self.randint(2, 5)), self._spoken_word()[: self.randint(2, 6)]]
+        words = [
+            *self.sample(_WORDS, self.randint(2, 5)), self._spoken_word()[: self.randint(2, 6)]
+        ]
         return " ".join(self.sample(words, len(words))).capitalize()
 
     def _word_in_sentence(self) -> str:

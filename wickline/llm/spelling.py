@@ -166,7 +166,7 @@ def _with_forms(words: DataFrame, pairs: DataFrame, dominance: float) -> DataFra
 
 
 def _roots(formed: DataFrame) -> DataFrame:
-    """``(word, root)`` for the words with a form. Every pass doubles the steps that are followed."""
+    """``(word, root)`` for the words with a form. Every pass doubles the steps followed."""
     paths = formed.where("form IS NOT NULL").selectExpr("word", "form AS root", "true AS moved")
     while not paths.where("moved").isEmpty():
         onward = paths.selectExpr("word AS root", "root AS beyond")

@@ -114,7 +114,9 @@ class SortedLists:
 class Panel:
     """Some ``queries`` that still read, with lower bounds for the ``candidates`` of any of them."""
 
-    def __init__(self, queries: np.ndarray, weights: np.ndarray, lists: SortedLists, k: int) -> None:
+    def __init__(
+        self, queries: np.ndarray, weights: np.ndarray, lists: SortedLists, k: int
+    ) -> None:
         self.queries, self.candidates = queries, np.arange(len(lists))
         self._weights, self._k = weights, k
         self._lower = np.repeat((weights[queries] @ lists.bottoms)[:, None], len(lists), axis=1)

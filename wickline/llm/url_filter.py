@@ -136,7 +136,7 @@ def _with_deciding_rule(pages: DataFrame, rules: Sequence[UrlRule], name: str) -
     """Look up each suffix of the host that has as many labels as some rule's, without a shuffle."""
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
     numbered = [
-        {**rule._asdict(), "rank": rank, "host": rule.host.lower()} for rank, rule in enumerate(ranked)
+        {**rule._asdict(), "rank": n, "host": rule.host.lower()} for n, rule in enumerate(ranked)
     ]
     site, fitting = free_name(pages, "_site"), free_name(pages, "_rules")
     by_site = (
