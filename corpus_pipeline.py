@@ -49,8 +49,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials and correct those documents' ``n_chars``.
 
-    Every row stays, repeated ones too, and null and empty texts are unchanged. A candidate with even
-    odds counts as a secret.
+    Every row stays, repeated ones too, and null and empty texts are unchanged. A candidate with
+    even odds counts as a secret.
     """
     _limit_batches(spark)
     redacted = redact_secrets(docs, fit_secret_model(starter_findings(spark)), path_col="source")
@@ -63,9 +63,9 @@ def mix_sources(
 ) -> DataFrame:
     """Select ``budget`` words' worth of documents to the recipe's weights, each at most once.
 
-    Without a budget, the mix is the largest in which the domains have their weights: it takes all of
-    the scarcest domain, and leaves out only what the others have too much of. Null and empty texts
-    go. Repeated rows tie, and are taken or left together. No document is cut.
+    Without a budget, the mix is the largest in which the domains have their weights: it takes all
+    of the scarcest domain, and leaves out only what the others have too much of. Null and empty
+    texts go. Repeated rows tie, and are taken or left together. No document is cut.
     """
     mixed = mix(docs, recipe.mixture_levels(), budget=budget, corpus_share=None)
     return mixed.select(*DOCUMENT_COLUMNS)
