@@ -102,7 +102,7 @@ def test_columns_widen_to_the_same_table_in_any_order(spark, deliver):
         loaded_records(spark, forwards, {"lots": "bigint"})
 
 
-def test_only_deliveries_with_a_widened_column_are_rewritten_and_a_stop_loses_nothing(spark, deliver):
+def test_widening_rewrites_only_deliveries_with_the_column_and_survives_a_stop(spark, deliver):
     deliver({"1.csv": "id\n1\n"})
     root = deliver({"2.csv": "id,size\n2,5\n"})
     without, narrow = Store(spark, root).paths(inferred_load.RECORDS)

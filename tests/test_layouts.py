@@ -101,7 +101,9 @@ def test_stored_features_join_without_an_exchange_or_a_sort(spark, tmp_path):
         shares = joined.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_numpy()
     assert plan.count("SortMergeJoin") == 2 and not re.search(r"Exchange|- Sort ", plan)
     assert len(shares) == 5 and shares.max() < 0.25 * shares.sum()
-    assert_same_rows(joined, join_bar_features(join_bar_features(tables["a"], tables["b"]), tables["c"]))
+    assert_same_rows(
+        joined, join_bar_features(join_bar_features(tables["a"], tables["b"]), tables["c"])
+    )
     with pytest.raises(ValueError, match="feature_buckets 5"):
         put_features(rows, root, "d", buckets=6)
 

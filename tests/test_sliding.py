@@ -22,7 +22,9 @@ def summed(length):
 def test_frames_of_any_number_of_panes_match_plain_sums(spark):
     values = [*range(1, 30), *[None] * 15, 2.0**200, *[0.0] * 45, *range(7)]
     rows = [("long", START + n * DAY, value) for n, value in enumerate(values)]
-    bars = table(spark, [*rows, ("short", START, 5.0)], "series string, ts timestamp_ntz, value double")
+    bars = table(
+        spark, [*rows, ("short", START, 5.0)], "series string, ts timestamp_ntz, value double"
+    )
     lengths = {f"last_{length}": length for length in (3, 4, 6, 13, 500)}
     sums = add_rolling(bars, {name: summed(length) for name, length in lengths.items()}, max_pane=2)
     result = columns(sums, "series", "ts")
@@ -49,7 +51,9 @@ def test_wide_indicators_follow_the_rules_of_the_short_ones(spark):
         rsi.table_rsi_frames(length),
         rsi.cutler_rsi_frames(length),
     ).toArrow()
-    wide = (averages.with_vwap, averages.with_moving_averages, rsi.with_table_rsi, rsi.with_cutler_rsi)
+    wide = (
+        averages.with_vwap, averages.with_moving_averages, rsi.with_table_rsi, rsi.with_cutler_rsi
+    )
     for operator in wide:
         rows = operator(bars, length)
         assert_same_rows(rows, expected.select(rows.columns))

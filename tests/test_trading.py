@@ -28,7 +28,9 @@ def test_a_search_finds_the_first_value_that_reaches_its_level(values, level):
 
 
 @settings(max_examples=300, deadline=None)
-@given(blocks=st.lists(st.lists(st.tuples(SMALL, SMALL, SMALL), min_size=1), min_size=1, max_size=5))
+@given(
+    blocks=st.lists(st.lists(st.tuples(SMALL, SMALL, SMALL), min_size=1), min_size=1, max_size=5)
+)
 def test_gates_carry_a_trailing_stop_from_block_to_block(blocks):
     is_up, level, inherited, expected = True, -math.inf, [], []
     for block in blocks:
@@ -40,13 +42,14 @@ def test_gates_carry_a_trailing_stop_from_block_to_block(blocks):
             expected.append((is_up, level if is_up else -level))
 
     closes, below, above = np.array(sum(blocks, []), float).T
-    rule = TrailingStop(closes, closes - below, closes + above, np.cumsum([0, *map(len, blocks)]), 0.5)
+    rule = TrailingStop(
+        closes, closes - below, closes + above, np.cumsum([0, *map(len, blocks)]), 0.5
+    )
     assert list(zip(*rule.follow(*map(np.array, zip(*inherited))))) == expected
     gates = list(zip(*rule.gates().values()))
     for number, (start, end) in enumerate(zip(inherited, [*inherited[1:], (is_up, level)])):
-        _, _, _, turns, ends_up, reached = next(
-            gate for gate in gates if gate[:2] == (number, start[0]) and not gate[2] >= start[1] - 0.5
-        )
+        own = (gate[2:] for gate in gates if gate[:2] == (number, start[0]))
+        turns, ends_up, reached = next(rest for price, *rest in own if not price >= start[1] - 0.5)
         assert (ends_up, reached if turns else max(reached, start[1])) == end
 
 
@@ -70,7 +73,9 @@ def test_stops_and_targets_are_exact_and_may_lie_weeks_ahead(spark):
 
 
 def test_a_channel_reaches_back_exactly_its_weeks(spark):
-    times = {START: 30.0, START + MINUTE: 10.0, START + 7 * DAY: 20.0, START + 21 * DAY + MINUTE: 25.0}
+    times = {
+        START: 30.0, START + MINUTE: 10.0, START + 7 * DAY: 20.0, START + 21 * DAY + MINUTE: 25.0
+    }
     bars = [flat_bars([price], start=ts, volume=int(price))[0] for ts, price in times.items()]
     rows = channel_breakouts(prepared(spark, bars), (1, 3, 4)).collect()
     assert sorted(row[1:] for row in rows) == [
@@ -86,10 +91,18 @@ def test_an_order_takes_trades_until_it_is_full_or_ends(spark):
         [("X|EQ", START + n * MINUTE, direction, 10.0) for n, direction in starts.items()],
         "series string, start_ts timestamp_ntz, direction string, close double",
     )
-    trades = [(-1, 1.0, 9), (0, 11.0, 4), (16, 16.0, 2**62), (17, 1.0, 9), (20, 9.0, 3), (1440, 1.0, 9)]
-    ticks = [(n, 1, START + at * MINUTE, START, *terms, None) for n, (at, *terms) in enumerate(trades)]
-    listed = table(spark, [(1, "X", "EQ")], "instrument_id long, symbol string, instrument_type string")
-    rows = columns(fill_orders(orders, table(spark, ticks * 2, TICK_SCHEMA), listed, 10), "start_ts")
+    trades = [
+        (-1, 1.0, 9), (0, 11.0, 4), (16, 16.0, 2**62), (17, 1.0, 9), (20, 9.0, 3), (1440, 1.0, 9)
+    ]
+    ticks = [
+        (n, 1, START + at * MINUTE, START, *terms, None) for n, (at, *terms) in enumerate(trades)
+    ]
+    listed = table(
+        spark, [(1, "X", "EQ")], "instrument_id long, symbol string, instrument_type string"
+    )
+    rows = columns(
+        fill_orders(orders, table(spark, ticks * 2, TICK_SCHEMA), listed, 10), "start_ts"
+    )
     assert (rows["filled"], rows["slippage"]) == ([10, 3, 0], [4, 1, None])
     assert rows["last_fill_ts"] == [START + 16 * MINUTE, START + 20 * MINUTE, None]
 
@@ -99,7 +112,9 @@ def test_actions_adjust_only_earlier_bars(spark):
         return symbol, "EQ", (START + day * DAY).date(), ratio, dividend
 
     effective = [action(2, 2.0), action(5, dividend=4.0), action(5, dividend=10.0)]
-    idle = [action(0, 5.0, 1.0), action(9, 0.0, 50.0), action(9, math.nan), action(9, 3.0, symbol="Y")]
+    idle = [
+        action(0, 5.0, 1.0), action(9, 0.0, 50.0), action(9, math.nan), action(9, 3.0, symbol="Y")
+    ]
     bars = prepared(spark, flat_bars([80, 40, None, 36], 2 * DAY))
     rows = columns(adjust_bars(bars, table(spark, effective + idle, ACTION_SCHEMA)))
     assert rows["price_factor"] == close_to([0.3375, 0.675, 0.675, 1])

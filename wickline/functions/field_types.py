@@ -53,7 +53,9 @@ def type_number(text: Column) -> Column:
     }
     number = F.when(text.isNull(), None)
     for kind, form in _FORMS.items():
-        number = number.when(text.rlike(rf"\A(?:{form})\z") & is_valid[kind], FIELD_TYPES.index(kind))
+        number = number.when(
+            text.rlike(rf"\A(?:{form})\z") & is_valid[kind], FIELD_TYPES.index(kind)
+        )
     return number.otherwise(FIELD_TYPES.index(STRING))
 
 

@@ -64,13 +64,15 @@ def read_series(
     first: dt.datetime | None = None,
     last: dt.datetime | None = None,
 ) -> DataFrame:
-    """The rows of some series, matched exactly, from the ``first`` to the ``last`` time if given."""
+    """The rows of some series, matched exactly, between the times ``first`` and ``last``."""
     rows = store.read(table, [])
     if not store.parts(_ranges(table)):
         rows = store.read(table)
     elif series:
         ranges = store.read(_ranges(table))
-        wanted = ranges.where(F.exists(F.lit(list(series)), lambda key: _overlaps(key, first, last)))
+        wanted = ranges.where(
+            F.exists(F.lit(list(series)), lambda key: _overlaps(key, first, last))
+        )
         [folder] = store.paths(table)
         if files := [f"{folder}/{row.file_name}" for row in wanted.select("file_name").collect()]:
             rows = store.spark.read.schema(rows.schema).parquet(*files)

@@ -51,7 +51,9 @@ _FILE = "_file"
 _AS_WRITTEN = "_as_written"
 
 _MINUTE = dt.timedelta(minutes=1)
-_HISTORY_SCHEMA = "delivery int, column_name string, column_type string, change string, n_values long"
+_HISTORY_SCHEMA = (
+    "delivery int, column_name string, column_type string, change string, n_values long"
+)
 
 
 class ColumnTypeError(ValueError):
@@ -69,7 +71,9 @@ class _Column(NamedTuple):
         return self.kind or FIELD_TYPES[0]
 
 
-def load_inferred(spark: SparkSession, input_dir: str, output: str, utc_offset: dt.timedelta) -> None:
+def load_inferred(
+    spark: SparkSession, input_dir: str, output: str, utc_offset: dt.timedelta
+) -> None:
     """Add the files under ``input_dir`` that the store at ``output`` lacks, as one delivery.
 
     Headers match in any case. Times with an offset become wall-clock times at the exchange's
@@ -116,26 +120,22 @@ def loaded_records(
 def loaded_bars(spark: SparkSession, store_dir: str) -> DataFrame:
     """The table as raw bars for any other job, followed by the files' further columns.
 
-    The vendor's titles count as the bar schema's names, and sizes may be written like ``100.0``.
+    The vendor's titles count as the bar schema's names. A size may be written like ``100.0``, and
+    is null if it has a fraction.
     """
     columns = _columns(Store(spark, store_dir))
-    sources = {
-        field: [title for title in {field.name, VENDOR_TITLES.get(field.name)} if title in columns]
-        for field in BAR_SCHEMA
-    }
-    types = {}
-    for field, titles in sources.items():
+    types, values = {}, []
+    for field in BAR_SCHEMA:
+        titles = sorted(columns.keys() & {field.name, VENDOR_TITLES.get(field.name)})
         for title in titles:
             has_point = field.name in SIZES and columns[title].kind == DOUBLE
             types[title] = DOUBLE if has_point else field.dataType.simpleString()
-    bars = loaded_records(spark, store_dir, types).select(
-        *(
-            F.coalesce(*(named(t).try_cast(field.dataType) for t in sorted(titles))).alias(field.name)
-            for field, titles in sources.items()
-            if titles
-        ),
-        *(named(name) for name in columns if name not in types),
-    )
+        if titles:
+            value = F.coalesce(*map(named, titles))
+            exact = value.try_cast(field.dataType)
+            values.append(F.when(exact == value, exact).alias(field.name))
+    further = (named(name) for name in columns if name not in types)
+    bars = loaded_records(spark, store_dir, types).select(*values, *further)
     require_columns(bars, BAR_SCHEMA.names, "the loaded files")
     return bars
 
@@ -153,7 +153,9 @@ def _take_delivery(store: Store, delivery: int, records: Records) -> None:
         after[name] = _Column(min(known.place, place), common_type(known.kind, kinds[name]))
     store.notes["columns"] = after
 
-    widened = [name for name, column in before.items() if column.kind not in (None, after[name].kind)]
+    widened = [
+        name for name, column in before.items() if column.kind not in (None, after[name].kind)
+    ]
     if widened:
         _widen(store, widened, before)
     filled = {name: after[name].kind for name in kinds if kinds[name]}
@@ -192,7 +194,9 @@ def _widen(store: Store, widened: Sequence[str], before: Mapping[str, _Column])
         .where(F.arrays_overlap("names", F.lit(list(widened))))
     )
     # All parts are opened first, since writing one gives the table that part's schema.
-    parts = [(_label(n), store.read(RECORDS, [_label(n)]), names) for n, names in affected.collect()]
+    parts = [
+        (_label(n), store.read(RECORDS, [_label(n)]), names) for n, names in affected.collect()
+    ]
     for label, stored, names in parts:
         fields = (_as_delivered(name, before[name].kind).alias(name) for name in names)
         kinds = {name: after[name].kind for name in names}
@@ -233,4 +237,6 @@ def _label(delivery: int) -> str:
 def _small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     # Arrow hands the rows straight to the JVM, where a list would go through Python workers.
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), fields.names), fields).coalesce(1)
+    return spark.createDataFrame(
+        pa.table(list(map(list, zip(*rows))), fields.names), fields
+    ).coalesce(1)

@@ -133,7 +133,7 @@ def split_options(raw: DataFrame, output: str) -> DataFrame:
 def build_adjusted_bars(
     raw: DataFrame, actions: DataFrame, output: str, interval: int = INTERVAL
 ) -> DataFrame:
-    """Write ``adjusted_bars``: the market after splits and dividends, with its EMA and histogram."""
+    """Write ``adjusted_bars``: the market after splits and dividends, with EMA and histogram."""
     columns = (*BAR_KEY, "price_factor", *PRICES, "volume")
     with transaction(raw.sparkSession, output) as store:
         adjusted = adjust_bars(materialize(market_bars(raw)), actions).select(*columns)

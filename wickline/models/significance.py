@@ -38,7 +38,11 @@ def macd_significance(
         sum_or_zero("earned").alias("profit"),
     )
     numbered = add_position(moves, "number", length="length").selectExpr(
-        "series", "number - 1 AS place", "length", "int(earned IS NOT NULL) AS weight", "move AS value"
+        "series",
+        "number - 1 AS place",
+        "length",
+        "int(earned IS NOT NULL) AS weight",
+        "move AS value",
     )
     earnings = materialize(cross_correlate(numbered, lane_moves))
     unshifted = earnings.where("shift = 0").selectExpr("series", "total AS unshifted")

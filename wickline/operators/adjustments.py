@@ -23,12 +23,12 @@ def adjust_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def daily_factors(bars: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per series and day with bars: the ``price_factor`` and ``volume_factor`` of all later actions.
+    """Per series and day: the ``price_factor`` and ``volume_factor`` of all later actions.
 
     Every row of ``actions`` counts, and may be a split, a dividend or both. A ``split_ratio`` of 2
     turns one share into two. A ``dividend`` scales earlier prices by one less its share of the last
-    positive close before the ex-date; without such a close, or if it takes all of it, it is ignored.
-    So are ratios and dividends that are not positive numbers, and rows without an ex-date.
+    positive close before the ex-date; without such a close, or if it takes all of it, it is
+    ignored. So are ratios and dividends that are not positive numbers, and rows without an ex-date.
     """
     require_columns(actions, ACTION_SCHEMA.names, "the actions")
     ratio, dividend = (

@@ -30,9 +30,9 @@ def fill_orders(
 ) -> DataFrame:
     """Add the units ``filled``, their mean ``fill_price``, ``last_fill_ts`` and the ``slippage``.
 
-    An order has a ``series``, a unique ``start_ts``, a ``direction`` and the ``close`` that it hopes
-    for. It takes the series' trades in turn until it has ``size`` units, the next order starts or
-    the day ends. Orders on a day without any captured trade of their series are left out.
+    An order has a ``series``, a unique ``start_ts``, a ``direction`` and the ``close`` that it
+    hopes for. It takes the series' trades in turn until it has ``size`` units, the next order
+    starts or the day ends. Orders on a day without any captured trade of their series are left out.
     """
     if size < 1:
         raise ValueError(f"an order needs at least one unit, not {size}")
@@ -49,7 +49,9 @@ def fill_orders(
         .withColumns({"day": trade_date(), "turn": F.struct("ts", "tick_id")})
     )
     days = _in_quarter_hours("series", "day")
-    assigned = add_running(days.split_once(events), {"start_ts": Total(F.max, F.col("start_ts"))}, days)
+    assigned = add_running(
+        days.split_once(events), {"start_ts": Total(F.max, F.col("start_ts"))}, days
+    )
     assigned = materialize(assigned.where(F.isnotnull("units")))
 
     ahead = {"ahead": Total(F.sum, F.col("units"))}

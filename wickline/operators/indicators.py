@@ -139,7 +139,7 @@ def series_indicators(
 def market_indicators(
     ratios: DataFrame, interval: int = INTERVAL, start: DataFrame | None = None
 ) -> DataFrame:
-    """The ``MARKET_COLUMNS`` for each row of ``flow_ratio``, after any earlier ``sentiment_state``."""
+    """The ``MARKET_COLUMNS`` for rows of ``flow_ratio``, after any earlier ``sentiment_state``."""
     return smooth_ratio(ratios, interval, start).select("ts", *MARKET_COLUMNS)
 
 
@@ -189,7 +189,9 @@ def _whole_table(
     if lanes:
         own = series_indicators(lanes.label(merged), interval, extra=extra, timeline=lanes)
     extra_columns = (name for frame in extra for name in frame.columns)
-    return join_market_series(own, market.result(), lanes).select(*INDICATOR_COLUMNS, *extra_columns)
+    return join_market_series(own, market.result(), lanes).select(
+        *INDICATOR_COLUMNS, *extra_columns
+    )
 
 
 def _as_bars(carried: DataFrame | None) -> DataFrame | None:

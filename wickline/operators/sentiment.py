@@ -36,7 +36,7 @@ def with_activity_score(bars: DataFrame) -> DataFrame:
 
 
 def signed_flow_frames() -> Frames:
-    """``flow``: an option bar's score, negated if it is bearish, and null if it is neither side's."""
+    """``flow``: an option bar's score, negated if it is bearish, and null if it did not move."""
     is_option = F.col("instrument_type").isin(*OPTIONS)
     side = F.when(_lean() > 0, 1).when(_lean() < 0, -1)
     return Frames({"flow": F.when(is_option, side * _activity_score())}, before=1)

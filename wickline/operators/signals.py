@@ -46,7 +46,7 @@ def macd_crossovers(bars: DataFrame, interval: int = INTERVAL) -> DataFrame:
 
 
 def channel_breakouts(bars: DataFrame, lookbacks: Sequence[int] = (1, 4, 52)) -> DataFrame:
-    """One row per sound bar and lookback, in ``weeks``, whose high or low the close has left behind.
+    """One row per sound bar and lookback, in ``weeks``, whose high or low the close is beyond.
 
     ``volume_ratio`` compares the bar's volume with the lookback's mean. Negative ones are missing.
     """

@@ -61,7 +61,9 @@ def stop_target_outcomes(bars: DataFrame, target: float = 0.02, stop: float = 0.
         .groupBy("series", "number", "entry_week")
         .agg(F.expr("collect_list(struct(ts, entry, goal_up, goal_down, position)) AS waiting"))
         .join(placed.drop("extremes"), ["series", "number"])
-        .withColumn("exits", _first_touches("points", "waiting", F.expr("array_repeat(0, size(waiting))")))
+        .withColumn(
+            "exits", _first_touches("points", "waiting", F.expr("array_repeat(0, size(waiting))"))
+        )
         .selectExpr(
             "series",
             f"""inline(transform(waiting, (trade, i) -> struct(
@@ -137,7 +139,7 @@ def _weekly_arrays(rows: DataFrame, point: Column) -> DataFrame:
 
 
 def _among_all_weeks(weeks: DataFrame) -> DataFrame:
-    """Each week's ``number`` from 1, the ``offset`` of its first bar, and all weeks' ``extremes``."""
+    """Each week's ``number`` from 1, its first bar's ``offset``, and all weeks' ``extremes``."""
     in_order = Window.partitionBy("series").orderBy(BLOCK)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reaches = (F.array_max(f"points.{name}").alias(name) for name in ("reach_up", "reach_down"))
@@ -152,7 +154,7 @@ def _among_all_weeks(weeks: DataFrame) -> DataFrame:
 
 
 def _first_touches(ranges: str, trades: str, starts: Column) -> Column:
-    """For each of a row's trades: the first of its ranges, from a start on, to touch a goal, or -1."""
+    """For each of a row's trades: the first range, from its start on, to touch a goal, or -1."""
 
     @F.arrow_udf("array<int>")
     def search(starts: pa.Array, *sides: pa.Array) -> pa.Array:
@@ -167,13 +169,17 @@ def _first_touches(ranges: str, trades: str, starts: Column) -> Column:
         within = np.where(found < bounds[rows + 1], found - bounds[rows], -1)
         return pa.ListArray.from_arrays(offsets, within.astype(np.int32))
 
-    sides = (name for way in ("up", "down") for name in (f"{ranges}.reach_{way}", f"{trades}.goal_{way}"))
+    sides = (
+        name for way in ("up", "down") for name in (f"{ranges}.reach_{way}", f"{trades}.goal_{way}")
+    )
     return search(starts, *sides)
 
 
 def _exit(place: str) -> str:
     """The SQL for the struct ``exit``: the bar at a place in ``points``, or null for -1."""
-    fields = ", ".join(f"points[{place}].{name} AS {name}" for name in ("ts", "reach_up", "reach_down"))
+    fields = ", ".join(
+        f"points[{place}].{name} AS {name}" for name in ("ts", "reach_up", "reach_down")
+    )
     return f"if({place} < 0, NULL, struct({fields}, offset + {place} AS position)) AS exit"
 
 
@@ -197,4 +203,6 @@ def _inherited(gates_by_week: Column) -> Column:
         return F.array_append(states, F.struct(gate["is_up"].alias("is_up"), level.alias("level")))
 
     first = F.array(F.struct(F.lit(True), F.lit(-math.inf)))
-    return F.aggregate(gates_by_week, first.cast("array<struct<is_up boolean, level double>>"), advance)
+    return F.aggregate(
+        gates_by_week, first.cast("array<struct<is_up boolean, level double>>"), advance
+    )

@@ -21,8 +21,9 @@ _FULL_TURN = 8 * np.arctan(np.longdouble(1))
 def cross_correlate(rows: DataFrame, lane_length: int = 1 << 18) -> DataFrame:
     """For every ``shift`` of each series, the ``total`` of ``weight[i] * value[(i + shift) % n]``.
 
-    The rows have ``series``, their ``place`` from 0, the series' ``length``, ``weight`` and ``value``.
-    No task holds much more than ``lane_length`` numbers of a series, up to its square in length.
+    The rows have ``series``, their ``place`` from 0, the series' ``length``, ``weight`` and
+    ``value``. No task holds much more than ``lane_length`` numbers of a series, up to its square in
+    length.
     """
     # A second lap of the values turns the circular shifts into plain ones.
     lanes = (
@@ -34,7 +35,9 @@ def cross_correlate(rows: DataFrame, lane_length: int = 1 << 18) -> DataFrame:
         .toDF(*_SHAPE, "number", "steps")
     )
     to_bands = _by_row(_lane_spectra, "array<binary>")
-    bands = _transposed(lanes, to_bands("number", "n_lanes", "length", "steps.weight", "steps.value"))
+    bands = _transposed(
+        lanes, to_bands("number", "n_lanes", "length", "steps.weight", "steps.value")
+    )
     lanes = _transposed(bands, _by_row(_band_product, "array<binary>")("pieces.data"))
     totals = _by_row(_lane_totals, "array<double>")("number", "n_lanes", "pieces.data")
     return (
@@ -55,7 +58,9 @@ def _by_row(function: Callable, returns: str) -> Callable[..., Column]:
 def _transposed(rows: DataFrame, pieces: Column) -> DataFrame:
     """Row ``i`` of a series gets the ``i``-th of the pieces of all its rows, in their order."""
     return (
-        rows.select(*_SHAPE, F.col("number").alias("sender"), F.posexplode(pieces).alias("number", "data"))
+        rows.select(
+            *_SHAPE, F.col("number").alias("sender"), F.posexplode(pieces).alias("number", "data")
+        )
         .groupBy(*_SHAPE, "number")
         .agg(F.sort_array(F.collect_list(F.struct("sender", "data"))).alias("pieces"))
     )

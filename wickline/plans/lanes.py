@@ -2,8 +2,8 @@
 
 This is a fragment-and-replicate join. The series of each week are dealt into *lanes*, and that
 week's market rows are copied into every one of them. A lane is made of whole blocks of series, so
-windows along the series can run on the same partitions: bars that were shuffled into lanes for their
-indicators meet the market there. A crowded time is spread over all lanes, so no key is hot.
+windows along the series can run on the same partitions: bars that were shuffled into lanes for
+their indicators meet the market there. A crowded time is spread over all lanes, so no key is hot.
 """
 
 import datetime as dt
@@ -50,7 +50,9 @@ class Lanes(Timeline):
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = sum(week.bars for week in weeks) // (_LANES_PER_PARTITION * partitions) + 1
         size = min(share, _LANE_BARS)
-        return cls(counts={monday: -(-bars // max(size, 2 * times)) for monday, bars, times in weeks})
+        return cls(
+            counts={monday: -(-bars // max(size, 2 * times)) for monday, bars, times in weeks}
+        )
 
     def label(self, rows: DataFrame) -> DataFrame:
         if BLOCK in rows.columns:

@@ -32,7 +32,7 @@ STORED_INSTRUMENT_CHART_SQL = f"{CHART_DATASET_SQL} WHERE series = '{inputs.PERP
 
 
 def published_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the indicators clustered by series, then fetch the ten most traded from their files."""
+    """Publish the indicators clustered by series, then fetch the ten most traded series."""
     store = new_workspace(spark, "watchlist")
     publish.build_indicator_table(inputs.raw(spark, data_dir), store, clustered=True)
     traded = F.sum(F.col("volume").cast("decimal(38, 0)")).alias("traded")

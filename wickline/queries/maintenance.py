@@ -111,7 +111,7 @@ INDICATOR_RESTATEMENT_SQL = sql.statement(
 
 
 def market_sums_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the option flow and constituent volume of each time, then move them by the corrections."""
+    """Store each time's option flow and constituent volume, then move them by the corrections."""
     store = new_workspace(spark, "market-sums")
     indicator_store.add_bars(inputs.raw(spark, data_dir), store)
     indicator_store.restate(read_table(spark, data_dir, "bar_updates"), store)

@@ -62,7 +62,7 @@ def read_records(
 
 
 def column_names(titles: Sequence[str], reserved: Iterable[str] = ()) -> list[str]:
-    """Titles trimmed and in lower case. A blank one is named by its place, and a repeat numbered."""
+    """Titles trimmed and in lower case. Blank ones are named by place, and repeats numbered."""
     names, taken = [], set(reserved)
     for place, title in enumerate(titles):
         plain = title.strip().lower() or f"_c{place}"

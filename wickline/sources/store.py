@@ -99,7 +99,7 @@ class Store:
     def replace(
         self, table: str, rows: DataFrame, save: Callable[[str], None] | None = None
     ) -> None:
-        """Make ``rows`` the whole table. ``save`` can take over writing them to a Parquet folder."""
+        """Make ``rows`` the whole table. ``save`` can take over writing the Parquet folder."""
         self.forget(table)
         self._register(table, rows.schema, {_WHOLE: self._write(table, save or rows.write.parquet)})
 
