@@ -26,7 +26,9 @@ from wickline.llm.stages import settle
 
 # This many queries read the lists together, in panels that each share one set of candidates.
 _READERS = 1024
-_PANEL = 32
+_PANEL = 128
+# Dropping candidates means copying the others, which pays once less than this share is left.
+_WORTH_PRUNING = 0.75
 # The shares of the lists after which the bounds are compared. Dense vectors need deep reads.
 _DEPTHS = (1 / 16, 1 / 2, 3 / 4, 7 / 8, 15 / 16, 63 / 64, 1)
 _LONG = np.iinfo(np.int64)
@@ -88,9 +90,10 @@ class SortedLists:
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
-        values = np.concatenate([vectors, -vectors], axis=1)
-        self._owners = np.argsort(-values, axis=0)
-        self._values = np.take_along_axis(values, self._owners, axis=0)
+        rising = np.argsort(vectors, axis=0)
+        values = np.take_along_axis(vectors, rising, axis=0)
+        self._owners = np.concatenate([rising[::-1], rising], axis=1)
+        self._values = np.concatenate([values[::-1], -values], axis=1)
         self.bottoms = self._values[-1]
 
     def __len__(self) -> int:
@@ -124,22 +127,33 @@ class Panel:
     def advance(self, gains: np.ndarray, leeway: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in a step of reading. Returns the queries that it has decided, and their winners."""
         weights, rows = self._weights[self.queries], np.arange(len(self.queries))
-        self._lower += weights @ gains[self.candidates].T
-        upper = self._lower + weights @ leeway[self.candidates].T
-
-        outsiders, best = self._lower.copy(), np.zeros((len(rows), self._k), np.int64)
+        if len(self.candidates) < len(gains):
+            gains, leeway = gains[self.candidates], leeway[self.candidates]
+        lower = self._lower
+        lower += weights @ gains.T
+        upper = weights @ leeway.T
+        upper += lower
+
+        best = np.zeros((self._k, len(rows)), np.int64)
+        scores = np.zeros(best.shape, lower.dtype)
         for place in range(self._k):
-            best[:, place] = last = outsiders.argmax(axis=1)
-            outsiders[rows, last] = -np.inf
-        # Scores are whole numbers, and a tie goes to the earlier vector.
-        is_later = np.arange(len(self.candidates)) > last[:, None]
-        may_win = upper >= self._lower[rows, last][:, None] + is_later
-        is_open = may_win.sum(axis=1) > self._k
-
-        decided = self.queries[~is_open], self.candidates[best[~is_open]]
+            best[place] = last = lower.argmax(axis=1)
+            scores[place], lower[rows, last] = lower[rows, last], -np.inf
+        lower[rows, best] = scores
+        may_win = upper >= scores[-1, :, None]
+        # A tie with the last of the best goes to the earlier vector.
+        upper[rows, best] = -np.inf
+        rival = upper.argmax(axis=1)
+        reach = upper[rows, rival]
+        is_open = (reach > scores[-1]) | ((reach == scores[-1]) & (rival < last))
+
+        decided = self.queries[~is_open], self.candidates[best.T[~is_open]]
         stays = may_win[is_open].any(axis=0)
-        self.queries, self.candidates = self.queries[is_open], self.candidates[stays]
-        self._lower = self._lower[is_open].compress(stays, axis=1)
+        self.queries = self.queries[is_open]
+        self._lower = lower if is_open.all() else lower[is_open]
+        if stays.mean() < _WORTH_PRUNING:
+            self.candidates = self.candidates[stays]
+            self._lower = self._lower.compress(stays, axis=1)
         return decided
 
 
