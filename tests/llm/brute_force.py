@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
 
 def spelling_groups(counts: Mapping[str, int], dominance: int = 5) -> list[tuple]:
     """Sorted rows of word, form, root, n, n_near and form_n, by trying every edit of every word."""
@@ -29,15 +31,15 @@ def spelling_groups(counts: Mapping[str, int], dominance: int = 5) -> list[tuple
 
 def runs_of(words: Sequence, min_length: int = 12) -> list[tuple[int, int, int]]:
     """Every run's start, length and period, by comparing the words at every distance."""
-    periods = {}
+    numbers = {word: number for number, word in enumerate(words)}
+    symbols, periods = np.array([numbers[word] for word in words]), {}
     for period in range(1, len(words) // 2 + 1):
-        start = 0
-        for place in range(len(words) - period + 1):
-            end = place + period
-            if end == len(words) or words[place] != words[end]:
-                if end - start >= max(min_length, 2 * period):
-                    periods.setdefault((start, end - start), period)
-                start = place + 1
+        agrees = symbols[period:] == symbols[:-period]
+        starts, ends = np.flatnonzero(np.diff(agrees, prepend=False, append=False)).reshape(-1, 2).T
+        lengths = ends - starts + period
+        is_long = lengths >= max(min_length, 2 * period)
+        for run in zip(starts[is_long].tolist(), lengths[is_long].tolist()):
+            periods.setdefault(run, period)
     return sorted(((*run, period) for run, period in periods.items()), key=lambda run: run[::2])
 
 
