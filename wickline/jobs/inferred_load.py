@@ -237,6 +237,5 @@ def _label(delivery: int) -> str:
 def _small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     # Arrow hands the rows straight to the JVM, where a list would go through Python workers.
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(
-        pa.table(list(map(list, zip(*rows))), fields.names), fields
-    ).coalesce(1)
+    columns = pa.table(list(map(list, zip(*rows))), fields.names)
+    return spark.createDataFrame(columns, fields).coalesce(1)

@@ -49,9 +49,8 @@ def fill_orders(
         .withColumns({"day": trade_date(), "turn": F.struct("ts", "tick_id")})
     )
     days = _in_quarter_hours("series", "day")
-    assigned = add_running(
-        days.split_once(events), {"start_ts": Total(F.max, F.col("start_ts"))}, days
-    )
+    latest_order = {"start_ts": Total(F.max, F.col("start_ts"))}
+    assigned = add_running(days.split_once(events), latest_order, days)
     assigned = materialize(assigned.where(F.isnotnull("units")))
 
     ahead = {"ahead": Total(F.sum, F.col("units"))}

@@ -189,9 +189,8 @@ def _whole_table(
     if lanes:
         own = series_indicators(lanes.label(merged), interval, extra=extra, timeline=lanes)
     extra_columns = (name for frame in extra for name in frame.columns)
-    return join_market_series(own, market.result(), lanes).select(
-        *INDICATOR_COLUMNS, *extra_columns
-    )
+    joined = join_market_series(own, market.result(), lanes)
+    return joined.select(*INDICATOR_COLUMNS, *extra_columns)
 
 
 def _as_bars(carried: DataFrame | None) -> DataFrame | None:
