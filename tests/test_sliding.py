@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import DAY, START, columns, flat_bars, prepared, random_prices, table
 from tests.compare import assert_same_rows
 from wickline.operators import averages, rsi
+from wickline.operators.indicators import carry_over, raw_indicator_table, series_indicators
 from wickline.operators.prepare import with_smoothed_close
 from wickline.plans.scratch import materialize
 from wickline.plans.sliding import NARROW_FRAME, Rolling, add_rolling
@@ -59,6 +60,27 @@ def test_wide_indicators_follow_the_rules_of_the_short_ones(spark):
         assert_same_rows(rows, expected.select(rows.columns))
 
 
+def test_a_long_interval_continues_from_carried_rows(spark):
+    interval = NARROW_FRAME + 20
+    prices = [*random_prices(400), *[None] * 170, *random_prices(230, seed=1)]
+    bars = materialize(prepared(spark, flat_bars(prices, DAY / 9)))
+    whole = materialize(series_indicators(bars, interval))
+    is_later = F.expr(f"ts >= TIMESTAMP_NTZ'{START + 50 * DAY}'")
+    carried = materialize(carry_over(whole.where(~is_later), interval))
+    continued = series_indicators(bars.where(is_later), interval, carried=carried)
+    assert_same_rows(continued, whole.where(is_later))
+
+
+def test_a_long_interval_gives_the_plain_frames_in_lanes_too(spark):
+    interval = NARROW_FRAME + 20
+    bars = sum((flat_bars(random_prices(400, n), DAY / 9, symbol=str(n)) for n in range(6)), [])
+    frames = averages.partial_sma_frames(interval + 1), rsi.table_rsi_frames(interval + 1)
+    expected = add_frames(materialize(with_smoothed_close(prepared(spark, bars))), *frames)
+    rows = raw_indicator_table(table(spark, bars), interval, in_lanes=True)
+    wanted = ["series", "ts", "sma_partial", "rsi_table"]
+    assert_same_rows(rows.select(wanted), expected.select(wanted))
+
+
 def test_five_thousand_bars_cost_about_what_fifteen_do(spark):
     ts = f"TIMESTAMP_NTZ'{START}' + make_dt_interval(0, 0, int(id)) AS ts"
     bars = materialize(spark.range(300_000).selectExpr("'busy' AS series", ts, "sin(id) AS value"))

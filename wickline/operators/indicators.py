@@ -23,12 +23,17 @@ from wickline.operators.prepare import (
     select_instrument,
     with_smoothed_close,
 )
-from wickline.operators.rsi import table_rsi_frames, wide_cutler_rsi, with_price_change
+from wickline.operators.rsi import (
+    table_rsi_frames,
+    wide_cutler_rsi,
+    wide_table_rsi,
+    with_price_change,
+)
 from wickline.operators.sentiment import flow_ratio, raw_flow_ratio, smooth_ratio
 from wickline.plans.joins import fits_broadcast
 from wickline.plans.lanes import Lanes
 from wickline.plans.scratch import materialize, materializing
-from wickline.plans.sliding import add_rolling
+from wickline.plans.sliding import NARROW_FRAME, Rolling, add_rolling
 from wickline.plans.timeline import BLOCK, SERIES, Frames, Timeline, add_frames, latest_rows
 from wickline.schemas import BAR_KEY, INDEX, OPTIONS, PRICES, SIZES
 
@@ -73,6 +78,7 @@ def indicator_table(
     Prices in the result are the Heikin-Ashi ones, and every indicator runs on that smoothed close.
     Index bars carry their constituents' volume and vanish at times without constituents.
     ``extra`` frames over ``ha_close`` are computed in the same pass and add their columns.
+    The frames of a long ``interval`` are summed in panes, so their length adds nothing to the cost.
     """
     bars = materialize(bars)
     with materializing(market_indicators(flow_ratio(bars), interval)) as market:
@@ -113,27 +119,15 @@ def series_indicators(
     carried: DataFrame | None = None,
     extra: Sequence[Frames] = (),
     inputs: Sequence[str] = (),
-    timeline: Timeline = SERIES,
 ) -> DataFrame:
     """The table's columns that depend on one series only, for rows of ``merge_index_bars``.
 
     With the further column ``traded_open``, finished rows are enough to continue a series from:
     ``carried`` is the ``carry_over`` of those that precede each series' bars. ``inputs`` names what
-    the ``extra`` frames need besides prices and volume. Rows that come labelled with their block of
-    the ``timeline`` keep it, and stay split by it.
+    the ``extra`` frames need besides prices and volume.
     """
-    frames = [*_table_frames(interval), *extra]
-    needed = merged.select(*BAR_KEY, *PRICES, "volume", *inputs)
-    blocks = with_smoothed_close(timeline.split_once(needed))
-    framed = add_frames(blocks, *frames, timeline=timeline, history=_as_bars(carried))
-    start = None if carried is None else macd_state(carried)
-    rows = with_macd(framed, interval, start=start, timeline=timeline)
-    return as_smoothed_candles(rows.withColumn("traded_open", F.col("open"))).select(
-        *(name for name in INDICATOR_COLUMNS if name not in MARKET_COLUMNS),
-        *(name for frame in extra for name in frame.columns),
-        "traded_open",
-        *({BLOCK} & set(merged.columns)),
-    )
+    rolled = _with_wide_columns(merged, interval, inputs, carried)
+    return _in_blocks(rolled, interval, carried, extra, inputs)
 
 
 def market_indicators(
@@ -169,7 +163,8 @@ def carry_over(rows: DataFrame, interval: int = INTERVAL) -> DataFrame:
 
 def frame_reach(interval: int = INTERVAL) -> int:
     """How many earlier rows the table's frames look at."""
-    return max(frame.before for frame in _table_frames(interval))
+    frames = [candle_frames(), vwap_frames(), *_interval_frames(interval)]
+    return max(frame.before for frame in frames)
 
 
 def _whole_table(
@@ -182,17 +177,59 @@ def _whole_table(
 ) -> DataFrame:
     """All columns. ``times`` is a table that is cheap to scan and has about one ``ts`` per bar."""
     # This plan is built while the market's job still runs.
-    own = series_indicators(merged, interval, extra=extra)
+    merged = _with_wide_columns(merged, interval)
+    own = _in_blocks(merged, interval, extra=extra)
     if in_lanes is None:
         in_lanes = not fits_broadcast(market.result())
     lanes = Lanes.sized_for(times, market.result()) if in_lanes else None
     if lanes:
-        own = series_indicators(lanes.label(merged), interval, extra=extra, timeline=lanes)
+        own = _in_blocks(lanes.label(merged), interval, extra=extra, timeline=lanes)
     extra_columns = (name for frame in extra for name in frame.columns)
     joined = join_market_series(own, market.result(), lanes)
     return joined.select(*INDICATOR_COLUMNS, *extra_columns)
 
 
+def _with_wide_columns(
+    merged: DataFrame, interval: int, inputs: Sequence[str] = (), carried: DataFrame | None = None
+) -> DataFrame:
+    """The bars with their ``_wide_columns``, of which a short interval has none."""
+    if not (wide := _wide_columns(interval)):
+        return merged
+    needed = (*BAR_KEY, *PRICES, "volume", *inputs)
+    bars = with_smoothed_close(merged.select(*needed, F.lit(True).alias("_is_new")))
+    if carried is not None:
+        bars = bars.unionByName(_as_bars(carried), allowMissingColumns=True)
+    moved = with_price_change(SERIES.split_once(bars)).drop("prev_close", "change")
+    return add_rolling(moved, wide).where("_is_new").select(*needed, *wide)
+
+
+def _in_blocks(
+    rolled: DataFrame,
+    interval: int,
+    carried: DataFrame | None = None,
+    extra: Sequence[Frames] = (),
+    inputs: Sequence[str] = (),
+    timeline: Timeline = SERIES,
+) -> DataFrame:
+    """``series_indicators`` for the rows of ``_with_wide_columns``, in one pass over the blocks.
+
+    Rows that come labelled with their block of the ``timeline`` keep it, and stay split by it.
+    """
+    wide = _wide_columns(interval)
+    frames = [candle_frames(), vwap_frames(), *([] if wide else _interval_frames(interval)), *extra]
+    needed = rolled.select(*BAR_KEY, *PRICES, "volume", *inputs, *wide)
+    blocks = with_smoothed_close(timeline.split_once(needed))
+    framed = add_frames(blocks, *frames, timeline=timeline, history=_as_bars(carried))
+    start = None if carried is None else macd_state(carried)
+    rows = with_macd(framed, interval, start=start, timeline=timeline)
+    return as_smoothed_candles(rows.withColumn("traded_open", F.col("open"))).select(
+        *(name for name in INDICATOR_COLUMNS if name not in MARKET_COLUMNS),
+        *(name for frame in extra for name in frame.columns),
+        "traded_open",
+        *({BLOCK} & set(rolled.columns)),
+    )
+
+
 def _as_bars(carried: DataFrame | None) -> DataFrame | None:
     """Finished rows turned back into the inputs that frames look at."""
     if carried is None:
@@ -200,13 +237,16 @@ def _as_bars(carried: DataFrame | None) -> DataFrame | None:
     return carried.selectExpr(*BAR_KEY, "traded_open AS open", "close AS ha_close", "volume")
 
 
-def _table_frames(interval: int) -> list[Frames]:
-    """The table's frames hold the current bar and ``interval`` more."""
+def _interval_frames(interval: int) -> list[Frames]:
+    """The frames that hold the current bar and ``interval`` more."""
     if interval < 2:
         raise ValueError(f"the interval must be at least 2, not {interval}")
-    return [
-        candle_frames(),
-        vwap_frames(),
-        partial_sma_frames(interval + 1),
-        table_rsi_frames(interval + 1),
-    ]
+    return [partial_sma_frames(interval + 1), table_rsi_frames(interval + 1)]
+
+
+def _wide_columns(interval: int) -> dict[str, Rolling]:
+    """The columns of ``_interval_frames``, if those are too wide for Spark's own windows."""
+    length = interval + 1
+    if length <= NARROW_FRAME:
+        return {}
+    return {"sma_partial": wide_partial_sma(length), "rsi_table": wide_table_rsi(length)}

@@ -41,6 +41,14 @@ def indicator_table_in_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 INDICATOR_TABLE_IN_LANES_SQL = INDICATOR_TABLE_SQL
 
 
+def long_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator table for slow trends: SMA, RSI, MACD and sentiment at an interval of 200."""
+    return raw_indicator_table(inputs.raw(spark, data_dir), interval=200)
+
+
+LONG_INTERVAL_TABLE_SQL = sql.statement(sql.MARKET, sql.indicators(200), sql.INDICATOR_TABLE)
+
+
 def heikin_ashi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed candles and their direction."""
     rows = candles.with_volume_direction(candles.with_heikin_ashi(inputs.market(spark, data_dir)))

@@ -73,8 +73,9 @@ def candles(source: str = "market") -> str:
           FROM {source}))"""
 
 
-def framed(source: str = "market") -> str:
+def framed(source: str = "market", interval: int = 14) -> str:
     """``framed``: ``source`` with its price changes, both SMAs and both RSIs."""
+    frame = last(interval + 1)
     return f"""changes AS (
     SELECT *, c - prev_close AS change,
            CASE WHEN c > prev_close THEN c - prev_close ELSE 0 END AS gain,
@@ -83,9 +84,9 @@ def framed(source: str = "market") -> str:
                  row_number() OVER ({BY_SERIES}) AS bar_index
           FROM {source})),
 sums AS (
-    SELECT *, avg(c) {last(15)} AS sma_partial,
+    SELECT *, avg(c) {frame} AS sma_partial,
            CASE WHEN count(c) {last(14)} = 14 THEN avg(c) {last(14)} END AS sma,
-           avg(gain) {last(15)} AS mean_gain, sum(loss) {last(15)} AS total_loss,
+           avg(gain) {frame} AS mean_gain, sum(loss) {frame} AS total_loss,
            sum(gain) {last(14)} AS rises, sum(loss) {last(14)} AS falls
     FROM changes),
 framed AS (
@@ -131,28 +132,39 @@ FLOW = f"""flow AS (
 FLOW_TOTALS = """coalesce(sum(bull), 0) AS bull, coalesce(sum(bear), 0) AS bear,
     coalesce(sum(bull), 0) / coalesce(nullif(sum(bear), 0), 1) AS adr"""
 
-SENTIMENT = f"""{FLOW},
+
+def sentiment(interval: int = 14) -> str:
+    """``sentiment``: the market's option ratio at each time, and its average."""
+    return f"""{FLOW},
 ratios AS MATERIALIZED (
     SELECT ts, row_number() OVER (ORDER BY ts) AS ts_index, {FLOW_TOTALS}
     FROM flow SEMI JOIN merged USING (ts) GROUP BY ts),
 smoothed_ratios(ts_index, adr_ema) AS (
     SELECT ts_index, adr FROM ratios WHERE ts_index = 1
     UNION ALL
-    SELECT r.ts_index, {ema_step("adr", "adr_ema", 14)}
+    SELECT r.ts_index, {ema_step("adr", "adr_ema", interval)}
     FROM smoothed_ratios s JOIN ratios r ON r.ts_index = s.ts_index + 1),
 sentiment AS (SELECT * FROM ratios JOIN smoothed_ratios USING (ts_index))"""
 
-INDICATORS = f"""{MERGED},
+
+def indicators(interval: int = 14) -> str:
+    """``indicators``: the columns of the table and of the chart, for all of ``market``."""
+    return f"""{MERGED},
 {candles("merged")},
-{framed("candles")},
-{macd("merged")},
-{SENTIMENT},
+{framed("candles", interval)},
+{macd("merged", str(interval))},
+{sentiment(interval)},
 indicators AS (
     SELECT ts, series, rsi_table, sma_partial, vwap, ha_close AS close, ha_open AS open,
            ha_high AS high, ha_low AS low, volume, bar_index, ema_fast, ema_slow, macd.macd,
            macd_signal, macd_hist, ts_index, adr_ema, sma, rsi, rsi_zone, volume_direction
     FROM framed LEFT JOIN macd USING (series, ts) JOIN sentiment USING (ts))"""
 
+
+SENTIMENT = sentiment()
+
+INDICATORS = indicators()
+
 INDICATOR_TABLE = "SELECT * EXCLUDE (sma, rsi, rsi_zone, volume_direction) FROM indicators"
 
 CHART = """SELECT series, ts, ts::DATE AS trade_date, open, high, low, close, volume, ema_fast, sma,
