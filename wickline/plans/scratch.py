@@ -31,6 +31,17 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(spark, shared_folder(spark), purpose).location
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new shared folder that ends with the enclosing ``scratch_scope`` or the application."""
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet and return a scan of it.
 
@@ -38,13 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     only if it is small. The files go when the enclosing ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "scratch")
-    scope = _scope.get()
-    if scope is None:
-        folder.remove_at_exit()
-    else:
-        scope.append(folder)
-    path = f"{folder.location}/rows"
+    path = f"{scratch_folder(spark).location}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
