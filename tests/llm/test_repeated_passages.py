@@ -1,12 +1,14 @@
 import hashlib
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, edited, prose, texts_table, with_clashes
 from wickline.llm import queries, repeated_passages
 from wickline.llm.repeated_passages import remove_repeated_passages
+from wickline.llm.shard_search import repeated_spans
 from wickline.llm.spill import SpillSpace
 
 
@@ -73,19 +75,23 @@ def test_a_crowded_passage_is_spread_and_sorted_on_disk_with_the_same_result(spa
     assert_matches_brute_force(result.collect(), rows, 20)
 
 
-def test_shards_stay_small_without_a_mounted_folder_and_beyond_the_task_limit(spark, monkeypatch):
-    docs = texts_table(spark, [(n, f"{prose(n, 40)} {prose(n + 1, 40)}") for n in range(60)])
-    expected = sorted(remove_repeated_passages(docs).collect())
+def test_shards_stay_small_beyond_the_task_limit(spark, monkeypatch, tmp_path):
+    rows = [(n, f"{prose(n, 40)} {prose(n + 1, 40)}") for n in range(200)]
+    monkeypatch.setattr(repeated_passages, "MAX_TASKS", 2)
+    # Half of these texts would not fit this allowance, and spilling would fail.
+    space = SpillSpace(str(tmp_path / "absent"), 1 << 19)
+    result = remove_repeated_passages(texts_table(spark, rows), shard_bytes=1 << 12, space=space)
+    assert_matches_brute_force(result.collect(), rows)
 
-    class Cramped(SpillSpace):
-        def zeros(self, length, dtype):
-            assert length < self.memory_bytes // 2
-            return super().zeros(length, dtype)
 
-    monkeypatch.setattr(repeated_passages, "_MAX_TASKS", 2)
-    assert sorted(
-        remove_repeated_passages(docs, space=Cramped(None, 1 << 15)).collect()
-    ) == expected
+@pytest.mark.parametrize("memory_bytes", [1 << 12, 1 << 24])
+def test_a_window_with_more_copies_than_a_block_stays_in_its_first_document(tmp_path, memory_bytes):
+    ids = [*range(40, 80), -3, *range(40), 2**63 - 1]
+    pieces = {"owner": ids, "doc_id": ids, "data": [b"%d<same words>%d" % (n, n) for n in ids]}
+    space = SpillSpace(str(tmp_path), memory_bytes)
+    spans = pa.Table.from_batches(repeated_spans([pa.record_batch(pieces)], 12, space))
+    assert set(spans["owner"].to_pylist()) == set(ids) - {-3}
+    assert not list(tmp_path.iterdir())
 
 
 def test_an_empty_table_stays_empty(spark):

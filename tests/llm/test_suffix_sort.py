@@ -2,12 +2,15 @@ import os
 import tracemalloc
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from tests.llm.corpora import prose
-from wickline.llm.spill import BucketQueue, SpillSpace
-from wickline.llm.suffix_sort import sort_suffixes, unpack
+from wickline.llm.spill import BucketQueue, Spill, SpillSpace, Tape, whole
+from wickline.llm.suffix_sort import sort_suffixes
+from wickline.llm.suffix_tuples import unpack
 
 
 def brute_force(text: bytes, max_lcp: int) -> tuple[list[int], list[int]]:
@@ -16,6 +19,38 @@ def brute_force(text: bytes, max_lcp: int) -> tuple[list[int], list[int]]:
     return order, [len(os.path.commonprefix(pair)) for pair in zip([b"", *heads], heads)]
 
 
+def sorted_blocks(text: bytes, max_lcp: int, spill: Spill):
+    tape = Tape(spill, np.uint8, [np.frombuffer(text, np.uint8)])
+    return sort_suffixes(tape, 256, max_lcp)
+
+
+def assert_matches_brute_force(text: bytes, max_lcp: int, space: SpillSpace) -> None:
+    blocks = sorted_blocks(text, max_lcp, Spill(space))
+    starts, lcp = unpack(whole([np.zeros(0, np.int64), *blocks]))
+    assert (starts.tolist(), lcp.tolist()) == brute_force(text, max_lcp)
+
+
+class ObjectStore:
+    """A file system that can only write a new file front to back, read it and delete it."""
+
+    def __init__(self, root):
+        self._files = fs.SubTreeFileSystem(str(root), fs.LocalFileSystem())
+        self._files.create_dir("bucket")
+        self.open_input_file = self._files.open_input_file
+        self.delete_file = self._files.delete_file
+        self.n_written = 0
+
+    def open_output_stream(self, path, *options):
+        assert self._files.get_file_info(path).type == fs.FileType.NotFound
+        self.n_written += 1
+        return self._files.open_output_stream(path, *options)
+
+
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("spill").as_uri()
+
+
 @settings(max_examples=80, deadline=None)
 @given(
     symbols=st.sampled_from([0, 1, 3, 255]).flatmap(
@@ -25,43 +60,52 @@ def brute_force(text: bytes, max_lcp: int) -> tuple[list[int], list[int]]:
     max_lcp=st.sampled_from([1, 5, 50, 255]),
     memory_bytes=st.sampled_from([64, 2048, 1 << 20]),
 )
-def test_suffix_and_lcp_arrays_match_brute_force(symbols, copies, max_lcp, memory_bytes):
-    text = bytes(symbols) * copies
-    space = SpillSpace(None, memory_bytes)
-    starts, lcp = unpack(sort_suffixes(np.frombuffer(text, np.uint8), 256, max_lcp, space))
-    assert (starts.tolist(), lcp.tolist()) == brute_force(text, max_lcp)
+def test_suffix_and_lcp_arrays_match_brute_force(folder, symbols, copies, max_lcp, memory_bytes):
+    assert_matches_brute_force(bytes(symbols) * copies, max_lcp, SpillSpace(folder, memory_bytes))
 
 
 def test_a_fibonacci_word_recurses_deeply_on_disk(tmp_path):
     shorter, text = b"a", b"ab"
     while len(text) < 900:
         shorter, text = text, text + shorter
-    space = SpillSpace(str(tmp_path), 1024)
-    starts, lcp = unpack(sort_suffixes(np.frombuffer(text, np.uint8), 256, 255, space))
-    assert (starts.tolist(), lcp.tolist()) == brute_force(text, 255)
+    assert_matches_brute_force(text, 255, SpillSpace(str(tmp_path), 1024))
 
 
-def test_a_text_larger_than_the_memory_allowance_is_sorted_in_files(tmp_path):
-    text = (prose(1, 15_000) * 2).encode()
+@pytest.mark.parametrize("memory_bytes", [2048, 1 << 20])
+def test_slopes_longer_than_the_carried_symbols(folder, memory_bytes):
+    up, plateau = bytes(range(200)), b"m" * 300
+    terraces = b"".join(bytes([0, step]) for step in [*range(1, 40), *range(40, 0, -1)])
+    text = up + up[::-1] + plateau + b"z" + plateau + b"a" + plateau + b"zz" + terraces * 2 + up
+    assert_matches_brute_force(text, 255, SpillSpace(folder, memory_bytes))
+
+
+def test_a_text_twenty_times_the_allowance_is_sorted_on_an_object_store(tmp_path):
+    store, allowance = ObjectStore(tmp_path), 1 << 16
+    spill = Spill(SpillSpace("bucket", allowance, store))
+    # Blocks in the usual proportion to so small an allowance would make this test slow.
+    spill.block = allowance // 4
+    text = prose(1, 150_000).encode()[: 10 * allowance] * 2
+    suffixes, filled = np.zeros(20 * allowance, np.int64), 0
     tracemalloc.start()
-    suffixes = sort_suffixes(
-        np.frombuffer(text, np.uint8), 256, 50, SpillSpace(str(tmp_path), 1 << 17)
-    )
+    for block in sorted_blocks(text, 50, spill):
+        suffixes[filled : filled + len(block)] = block
+        filled += len(block)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
 
     starts = unpack(suffixes)[0]
     rank = np.append(np.argsort(starts), -1)
     keys = np.frombuffer(text, np.uint8)[starts].astype(int) * (len(text) + 1) + rank[starts + 1]
-    assert sorted(starts.tolist()) == list(range(len(text))) and (np.diff(keys) > 0).all()
-    assert peak < suffixes.nbytes
-    assert not list(tmp_path.iterdir())
-
-
-def test_the_queue_keeps_arrival_order_within_a_priority(tmp_path):
-    with SpillSpace(str(tmp_path), 16).file() as file:
-        queue = BucketQueue(file, block=2)
-        queue.push(np.array([0, 1, 1, 1]), np.array([9, 3, 2, 1]))
-        queue.push(np.array([1]), np.array([7]))
-        assert np.concatenate(list(queue.drain(1))).tolist() == [3, 2, 1, 7]
-        assert np.concatenate(list(queue.drain(0))).tolist() == [9]
+    assert np.array_equal(np.sort(starts), np.arange(len(text))) and (np.diff(keys) > 0).all()
+    assert peak < suffixes.nbytes / 2
+    assert store.n_written > 100 and not list((tmp_path / "bucket").iterdir())
+
+
+def test_the_queue_keeps_arrival_order_within_a_priority(folder):
+    priorities = np.random.default_rng(0).choice([0, 1, 255, 256, 700, 70_000], 500)
+    queue = BucketQueue(Spill(SpillSpace(folder, 1024)))
+    for arrivals in np.split(np.arange(500), 25):
+        queue.push(priorities[arrivals], arrivals[:, None])
+    for priority in np.unique(priorities).tolist():
+        drained = whole(queue.drain(priority))[:, 0]
+        assert drained.tolist() == np.flatnonzero(priorities == priority).tolist()

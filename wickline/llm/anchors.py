@@ -27,8 +27,11 @@ from wickline.llm.batches import (
 )
 
 MIN_WINDOW = 8
+# Spark copes badly with more tasks in a stage than this.
+MAX_TASKS = 1 << 17
 
 _BLOCK_BYTES = 4 << 20
+_BLOCKS_PER_TASK = 2
 _HASHING_BYTES = 1 << 16
 # Pieces also end before one anchor in so many, which makes the inside of a passage the same piece
 # wherever it is quoted, and after so many windows.
@@ -55,16 +58,21 @@ def routed_pieces(sections: DataFrame, window: int, total_bytes: int) -> DataFra
     Anchors are compared per block of text, so a frequent one is reported once per block.
     """
     n_blocks = total_bytes // _BLOCK_BYTES + 1
+    cores = sections.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(n_blocks // _BLOCKS_PER_TASK, cores), MAX_TASKS)
     identity = F.xxhash64("owner", "start")
     placed = sections.withColumns({"home": identity, "block": F.pmod(identity, F.lit(n_blocks))})
+    placed = placed.repartition(n_tasks, "block")
     shared = (
         placed.groupBy("block")
         .applyInArrow(
             lambda block: _report_anchors(block, window, n_blocks // 2 + 1),
             "bucket long, block long, sightings binary",
         )
+        .repartition(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_find_shared, "block long, sightings binary")
+        .repartition(n_tasks, "block")
     )
     schema = sections.withColumn("route", F.lit(0).cast("long")).schema
     return (

@@ -9,27 +9,23 @@ are repeats.
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
-from typing import IO
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.anchors import MIN_WINDOW, routed_pieces
-from wickline.llm.batches import expand_ranges, flat_bytes
+from wickline.llm.anchors import MAX_TASKS, MIN_WINDOW, routed_pieces
 from wickline.llm.columns import attach, replace_spans, row_key, text_bytes
+from wickline.llm.shard_search import repeated_spans
 from wickline.llm.spill import SpillSpace
 from wickline.llm.stages import settle, settle_steps
-from wickline.llm.suffix_sort import MAX_LCP, sort_suffixes, unpack
+from wickline.llm.suffix_tuples import MAX_LCP
 from wickline.plans.joins import join_lookup
-from wickline.plans.scratch import shared_folder
+from wickline.plans.scratch import scratch_folder
 
 # Longer documents are spread over several tasks, in sections that overlap by a window.
 _SECTION_BYTES = 1 << 20
-# Spark copes badly with more tasks than this. Beyond it, a task takes several shards in turn.
-_MAX_TASKS = 1 << 17
 _SPANS = "owner binary, start long, end long"
 
 
@@ -54,19 +50,16 @@ def remove_repeated_passages(
     nor takes anything. Texts of any length are handled whole, and an empty table stays empty.
 
     Shards aim at ``shard_bytes`` for a corpus of any size. A passage whose surroundings alone would
-    exceed that, or ``max_route_bytes``, is dealt out window by window. ``space`` says how large an
-    array or queue may be in memory, and by default the rest goes to the shared folder. That must be
-    a mounted path for this; on HDFS or an object store, shards are kept small enough for memory.
+    exceed that, or ``max_route_bytes``, is dealt out window by window. ``space`` says how much a task
+    may keep in memory, and by default the rest goes to the shared folder, on any file system.
     """
     if not MIN_WINDOW <= min_bytes <= MAX_LCP:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_LCP}")
-    space = space or SpillSpace(_mounted_shared_folder(docs.sparkSession))
-    if space.folder is None:
-        shard_bytes = min(shard_bytes, space.memory_bytes // np.dtype(np.int64).itemsize)
     data, key = text_bytes(text_col), row_key(id_col, text_col)
-    in_shards = partial(_search_shards, min_bytes, shard_bytes, space)
 
     def find_spans() -> DataFrame:
+        room = space or SpillSpace(scratch_folder(docs.sparkSession).url())
+        in_shards = partial(_search_shards, min_bytes, shard_bytes, room)
         texts = docs.select(
             key.alias("owner"), F.col(id_col).cast("long").alias("doc_id"), data.alias("data")
         )
@@ -85,12 +78,6 @@ def remove_repeated_passages(
     )
 
 
-def _mounted_shared_folder(spark: SparkSession) -> str | None:
-    location = urlparse(shared_folder(spark))
-    default_scheme = urlparse(spark._jsc.hadoopConfiguration().get("fs.defaultFS")).scheme
-    return location.path if (location.scheme or default_scheme) == "file" else None
-
-
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
     by_id = texts.groupBy("doc_id").agg(
         F.count("*").alias("n"), F.sum(F.length("data")).alias("size")
@@ -160,11 +147,12 @@ def _split_crowded_routes(
 def _search_shards(
     window: int, shard_bytes: int, space: SpillSpace, pieces: DataFrame
 ) -> DataFrame:
+    """Beyond ``MAX_TASKS`` shards, a task takes several in turn."""
     total_bytes = pieces.agg(F.sum(F.length("data"))).first()[0] or 0
     n_shards = max(total_bytes // shard_bytes, pieces.sparkSession.sparkContext.defaultParallelism)
-    turns = -(-n_shards // _MAX_TASKS)
+    turns = -(-n_shards // MAX_TASKS)
     turn = F.pmod(F.xxhash64("route"), F.lit(turns)) if turns > 1 else F.lit(0)
-    tasks = pieces.repartition(min(n_shards, _MAX_TASKS), "route")
+    tasks = pieces.repartition(min(n_shards, MAX_TASKS), "route")
     shards = tasks.withColumn("turn", turn).drop("route").sortWithinPartitions("turn")
     return shards.mapInArrow(partial(_search_in_turn, window, space), _SPANS)
 
@@ -178,72 +166,7 @@ def _search_in_turn(
         for _, first, count in zip(*np.unique(batch["turn"], return_index=True, return_counts=True))
     )
     for _, shard in groupby(parts, lambda part: part["turn"][0]):
-        yield from _search_shard(window, space, shard)
-
-
-def _search_shard(
-    window: int, space: SpillSpace, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The spans of a shard's pieces whose windows also occur in a piece of a smaller ``doc_id``."""
-    with space.file() as spool:
-        length = _spool(batches, spool)
-        if not length:
-            return
-        text, doc_at = space.zeros(length, np.uint8), space.zeros(length, np.int64)
-        is_window = space.zeros(length, bool)
-        for batch, data, offsets in _replay(spool):
-            sizes = np.diff(offsets)
-            text[offsets[0] : offsets[-1]] = data
-            doc_at[offsets[0] : offsets[-1]] = np.repeat(batch["doc_id"].to_numpy(), sizes)
-            is_window[expand_ranges(offsets[:-1], sizes - window + 1)] = True
-
-        suffixes = sort_suffixes(text, 256, window, space)
-        groups = partial(_equal_windows, suffixes, is_window, window, space)
-        first_doc, is_repeat = space.zeros(length + 1, np.int64), space.zeros(length, bool)
-        first_doc[:] = np.iinfo(np.int64).max
-        for starts, group in groups():
-            np.minimum.at(first_doc, group, doc_at[starts])
-        for starts, group in groups():
-            is_repeat[starts] = doc_at[starts] > first_doc[group]
-
-        for batch, _, offsets in _replay(spool):
-            edges = np.diff(is_repeat[offsets[0] : offsets[-1]], prepend=False)
-            first, after = (np.flatnonzero(edges) + offsets[0]).reshape(-1, 2).T
-            rows = np.searchsorted(offsets, first, "right") - 1
-            spans = [first - offsets[rows], after - offsets[rows] + window - 1]
-            yield pa.record_batch([batch["owner"].take(rows), *spans], ["owner", "start", "end"])
-
-
-def _equal_windows(
-    suffixes: np.ndarray, is_window: np.ndarray, window: int, space: SpillSpace
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The starts of all windows in sorted order, with a number that equal windows share."""
-    n_groups = 0
-    for part in space.blocks(len(suffixes)):
-        starts, lcp = unpack(suffixes[part])
-        group = n_groups + np.cumsum(lcp < window)
-        n_groups, inside = group[-1], is_window[starts]
-        yield starts[inside], group[inside]
-
-
-def _spool(batches: Iterator[pa.RecordBatch], file: IO[bytes]) -> int:
-    """Write the batches to the file, and return the number of bytes in their pieces."""
-    length, writer = 0, None
-    for batch in batches:
-        writer = writer or pa.ipc.new_stream(file, batch.schema)
-        writer.write(batch)
-        length += len(flat_bytes(batch["data"])[0])
-    return length
-
-
-def _replay(file: IO[bytes]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """The spooled batches, with their pieces' bytes and offsets in the shard's text."""
-    file.seek(0)
-    position = 0
-    for batch in pa.ipc.open_stream(file):
-        data, offsets = flat_bytes(batch["data"])
-        yield batch, data, position + offsets
-        position += len(data)
+        yield from repeated_spans(shard, window, space)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

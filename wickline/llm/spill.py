@@ -1,74 +1,297 @@
-"""Arrays and a priority queue that move to disk when they outgrow a task's memory allowance."""
+"""Arrays and priority queues that move to shared storage when a task's memory allowance is used up.
 
-import tempfile
+Whatever does not fit is written front to back, as a *run*: a file that is never changed and is read
+in ranges. That is all that HDFS and object stores offer, so no folder has to be mounted.
+"""
+
+import re
+import uuid
+import weakref
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import IO
+from functools import cached_property
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 from numpy.typing import DTypeLike
+from pyarrow.fs import FileSystem
 
 from wickline.llm.batches import run_starts
 
+_MAX_BLOCK = 1 << 18
+# What NumPy needs for an array besides its items.
+_ARRAY_BYTES = 128
+# A queue keeps this many priorities apart, and files later ones in groups of as many.
+_FAN_OUT = 256
+_MAX_WINDOW = 256
+
 
 @dataclass(frozen=True)
 class SpillSpace:
-    """Whatever exceeds ``memory_bytes`` goes to a file in ``folder``; without one, nothing does.
+    """What a task stores beyond ``memory_bytes`` goes to the existing ``folder``.
 
-    The files have no names and end with the task attempt, so a retry finds nothing left over.
+    That is an absolute path or a URL that PyArrow can open, or a path on the given ``filesystem``.
+    Working on the stored data takes up to about twice ``memory_bytes`` more.
     """
 
-    folder: str | None
-    memory_bytes: int = 32 << 20
+    folder: str
+    memory_bytes: int = 128 << 20
+    filesystem: FileSystem | None = None
+
+
+class Spill:
+    """One task's use of a space. ``block`` is how many items it should work on at a time."""
+
+    def __init__(self, space: SpillSpace) -> None:
+        self.space = space
+        self.block = min(max(space.memory_bytes // 128, 8), _MAX_BLOCK)
+        self.shelves: weakref.WeakSet[Shelf] = weakref.WeakSet()
+        self._held_at_most = 0
+
+    @cached_property
+    def location(self) -> tuple[FileSystem, str]:
+        if self.space.filesystem is not None:
+            return self.space.filesystem, self.space.folder
+        return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.space.folder))
+
+    def account(self, n_bytes: int) -> None:
+        """Note that a shelf has grown, and have the largest written out if all are too large."""
+        self._held_at_most += n_bytes
+        while self._held_at_most > self.space.memory_bytes:
+            self._held_at_most = sum(shelf.held_bytes for shelf in self.shelves)
+            if self._held_at_most > self.space.memory_bytes:
+                max(self.shelves, key=lambda shelf: shelf.held_bytes).write_out()
+
+
+class _Run:
+    """A file of rows, which goes when nothing refers to it. No two task attempts share a name."""
+
+    def __init__(self, spill: Spill, arrays: list[np.ndarray]) -> None:
+        self._filesystem, folder = spill.location
+        self._path = f"{folder}/{uuid.uuid4().hex}.run"
+        self._row = np.dtype((arrays[0].dtype, arrays[0].shape[1:]))
+        with self._filesystem.open_output_stream(self._path, None, 8 * spill.block) as stream:
+            for rows in arrays:
+                stream.write(rows)
+        weakref.finalize(self, self._filesystem.delete_file, self._path)
+
+    def read(self, first: int, count: int) -> np.ndarray:
+        size = self._row.itemsize
+        with self._filesystem.open_input_file(self._path) as file:
+            return np.frombuffer(file.read_at(count * size, first * size), self._row)
+
 
-    @property
-    def block(self) -> int:
-        """How many items to work on at a time."""
-        return max(self.memory_bytes // 128, 8)
+class Shelf:
+    """Rows of one type, filed under numbers in order of arrival."""
 
-    def blocks(self, length: int) -> list[slice]:
-        return [slice(at, min(at + self.block, length)) for at in range(0, length, self.block)]
+    def __init__(self, spill: Spill) -> None:
+        self.held_bytes = 0
+        self._spill = spill
+        self._held: dict[int, deque[np.ndarray]] = defaultdict(deque)
+        self._written: dict[int, deque[tuple[_Run, int, int]]] = defaultdict(deque)
+        spill.shelves.add(self)
 
-    def file(self) -> IO[bytes]:
-        limit = self.memory_bytes if self.folder else 0
-        return tempfile.SpooledTemporaryFile(limit, dir=self.folder)
+    def add(self, key: int, rows: np.ndarray) -> None:
+        self._held[key].append(rows.copy())
+        self.held_bytes += rows.nbytes + _ARRAY_BYTES
+        self._spill.account(rows.nbytes + _ARRAY_BYTES)
 
-    def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
-        if not self.folder or length * np.dtype(dtype).itemsize <= self.memory_bytes:
-            return np.zeros(length, dtype)
-        with tempfile.TemporaryFile(dir=self.folder) as file:
-            return np.asarray(np.memmap(file, dtype, "w+", shape=length))
+    def peek(self, key: int) -> np.ndarray:
+        """A key's rows, which stay on the shelf."""
+        written = (run.read(first, count) for run, first, count in self._written.get(key, ()))
+        return np.concatenate([*written, *self._held.get(key, ())])
+
+    def drain(self, key: int) -> Iterator[np.ndarray]:
+        """Remove a key's rows in blocks, including those that are added meanwhile."""
+        while self._has(key):
+            parts, room = [], self._spill.block
+            while room and self._has(key):
+                parts.append(self._pop(key, room))
+                room -= len(parts[-1])
+            rows, parts = np.concatenate(parts), None
+            yield rows
+        self._held.pop(key, None)
+        self._written.pop(key, None)
+
+    def write_out(self) -> None:
+        """Move all rows that are in memory to one new run."""
+        run, first = _Run(self._spill, list(chain.from_iterable(self._held.values()))), 0
+        for key, arrays in self._held.items():
+            if count := sum(map(len, arrays)):
+                self._written[key].append((run, first, count))
+                first += count
+        self._held.clear()
+        self.held_bytes = 0
+
+    def _has(self, key: int) -> bool:
+        return bool(self._written.get(key) or self._held.get(key))
+
+    def _pop(self, key: int, most: int) -> np.ndarray:
+        if written := self._written.get(key):
+            run, first, count = written.popleft()
+            if count > most:
+                written.appendleft((run, first + most, count - most))
+            return run.read(first, min(count, most))
+        rows = self._held[key].popleft()
+        if len(rows) > most:
+            self._held[key].appendleft(rows[most:])
+        else:
+            self.held_bytes -= _ARRAY_BYTES
+        self.held_bytes -= rows[:most].nbytes
+        return rows[:most]
 
 
 class BucketQueue:
-    """A priority queue of 64-bit items in a file. Equal priorities leave in order of arrival."""
-
-    def __init__(self, file: IO[bytes], block: int) -> None:
-        self._file, self._block = file, block
-        self._written = 0
-        self._runs: dict[int, deque[tuple[int, int]]] = defaultdict(deque)
-
-    def push(self, priorities: np.ndarray, items: np.ndarray) -> None:
-        """Add items that are grouped by priority."""
-        self._file.seek(8 * self._written)
-        self._file.write(items.astype(np.int64, copy=False).tobytes())
-        firsts = np.flatnonzero(run_starts(priorities))
-        runs = zip((firsts + self._written).tolist(), np.diff(firsts, append=len(items)).tolist())
-        for priority, run in zip(priorities[firsts].tolist(), runs):
-            self._runs[priority].append(run)
-        self._written += len(items)
+    """A priority queue of rows of 64-bit integers. Equal priorities leave in order of arrival.
+
+    It is a radix heap: priorities are drained in ascending order from 0, and none may be pushed
+    after its turn. Distant ones wait in a coarser queue, so a run never has many short ranges.
+    """
+
+    def __init__(self, spill: Spill) -> None:
+        self._spill, self._near, self._group = spill, Shelf(spill), 0
+
+    @cached_property
+    def _far(self) -> "BucketQueue":
+        return BucketQueue(self._spill)
+
+    def push(self, priorities: np.ndarray, rows: np.ndarray) -> None:
+        order = stable_order(priorities)
+        self.push_sorted(priorities.take(order), rows.take(order, 0))
+
+    def push_sorted(self, priorities: np.ndarray, rows: np.ndarray) -> None:
+        firsts = np.flatnonzero(run_starts(priorities)).tolist()
+        for priority, first, end in zip(priorities[firsts].tolist(), firsts, [*firsts[1:], None]):
+            if priority // _FAN_OUT > self._group:
+                later = priorities[first:]
+                self._far.push_sorted(later // _FAN_OUT, np.column_stack([rows[first:], later]))
+                return
+            self._near.add(priority, rows[first:end])
 
     def drain(self, priority: int) -> Iterator[np.ndarray]:
-        """Remove one priority's items in blocks, including those that are pushed meanwhile."""
-        runs = self._runs[priority]
-        while runs:
-            data = bytearray()
-            while runs and len(data) < 8 * self._block:
-                first, count = runs.popleft()
-                if count > self._block:
-                    runs.appendleft((first + self._block, count - self._block))
-                self._file.seek(8 * first)
-                data += self._file.read(8 * min(count, self._block))
-            yield np.frombuffer(data, np.int64)
-        del self._runs[priority]
+        """Remove one priority's rows in blocks, including those that are pushed meanwhile."""
+        if priority // _FAN_OUT > self._group:
+            self._group = priority // _FAN_OUT
+            for rows in self._far.drain(self._group):
+                self.push(rows[:, -1], rows[:, :-1])
+        return self._near.drain(priority)
+
+
+class _Stretch(NamedTuple):
+    """The items of a tape from place ``first`` on, in memory."""
+
+    first: int
+    items: np.ndarray
+
+    def windows(self, places: np.ndarray, width: int) -> np.ndarray:
+        items, size = self.items, self.items.itemsize
+        kind = np.int64 if width * size == 8 else f"V{width * size}"
+        sliding = np.ndarray(len(items) - width + 1, kind, items, strides=size)
+        return sliding[places.ravel() - self.first].view(items.dtype).reshape(*places.shape, width)
+
+
+class Tape:
+    """An array that is written once, from front to back, and kept in pages of one block.
+
+    A *window* is up to 256 consecutive items that fill whole 64-bit words. Beyond the ends of the
+    tape it holds zeros.
+    """
+
+    def __init__(self, spill: Spill, dtype: DTypeLike, parts: Iterable[np.ndarray]) -> None:
+        self.spill, self.dtype = spill, np.dtype(dtype)
+        self._shelf, self._length = Shelf(spill), 0
+        self._section = max(spill.space.memory_bytes // (2 * self.dtype.itemsize), spill.block)
+        for items in parts:
+            while len(items):
+                page, used = divmod(self._length, spill.block)
+                fitting, items = items[: spill.block - used], items[spill.block - used :]
+                self._shelf.add(page, fitting.astype(dtype, copy=False))
+                self._length += len(fitting)
+        self.n_pages = -(-self._length // spill.block)
+        self.fits_memory = self._length <= self._section
+
+    def __len__(self) -> int:
+        return self._length
+
+    def pages(self) -> Iterator[np.ndarray]:
+        return map(self._shelf.peek, range(self.n_pages))
+
+    def unwind(self) -> Iterator[np.ndarray]:
+        """Remove the items in blocks, from last to first."""
+        for page in reversed(range(self.n_pages)):
+            yield whole(self._shelf.drain(page))[::-1]
+
+    def windows_at(self, places: np.ndarray, width: int) -> np.ndarray:
+        """The windows at a few places. Each page that has one is read."""
+        if self.fits_memory:
+            return self._loaded.windows(places, width)
+        found = np.empty((len(places), width), self.dtype)
+        firsts = places - places % self.spill.block
+        for first in np.unique(firsts):
+            page = self._load(first, first + self.spill.block)
+            found[firsts == first] = page.windows(places[firsts == first], width)
+        return found
+
+    def look_up(
+        self,
+        blocks: Iterable[np.ndarray],
+        places_of: Callable[[np.ndarray], np.ndarray],
+        width: int,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each block with the windows at its places, for the price of one scan of the tape.
+
+        The places queue up by the section of the tape that they lie in, and the windows by block.
+        """
+        if self.fits_memory:
+            for block in blocks:
+                yield block, self._loaded.windows(places_of(block), width)
+            return
+
+        def sections(places: np.ndarray) -> np.ndarray:
+            return np.maximum(places.ravel(), 0) // self._section
+
+        waiting, n_blocks = Shelf(self.spill), 0
+        asked, answered = BucketQueue(self.spill), BucketQueue(self.spill)
+        for block in blocks:
+            places = places_of(block).ravel()
+            waiting.add(n_blocks, block)
+            asked.push(sections(places), np.column_stack([places, np.full_like(places, n_blocks)]))
+            n_blocks += 1
+        for section, first in enumerate(range(0, len(self), self._section)):
+            stretch = self._load(first, first + self._section)
+            for questions in asked.drain(section):
+                for part in np.array_split(questions, width * self.dtype.itemsize // 32 + 1):
+                    windows = stretch.windows(part[:, 0], width)
+                    answered.push_sorted(part[:, 1], windows.view(np.int64))
+            del stretch
+        for number in range(n_blocks):
+            block = whole(waiting.drain(number))
+            places = places_of(block)
+            found = np.empty((places.size, width), self.dtype)
+            found[stable_order(sections(places))] = whole(answered.drain(number)).view(self.dtype)
+            yield block, found.reshape(*places.shape, width)
+
+    @cached_property
+    def _loaded(self) -> _Stretch:
+        return self._load(0, len(self))
+
+    def _load(self, first: int, end: int) -> _Stretch:
+        first, end, size = first - _MAX_WINDOW, end + _MAX_WINDOW, self.spill.block
+        items = np.zeros(end - first, self.dtype)
+        for start in range(max(first, 0) // size * size, min(end, len(self)), size):
+            page = self._shelf.peek(start // size)[max(first - start, 0) : end - start]
+            items[max(start - first, 0) :][: len(page)] = page
+        return _Stretch(first, items)
+
+
+def whole(blocks: Iterable[np.ndarray]) -> np.ndarray:
+    """A few blocks as one array."""
+    return np.concatenate(list(blocks))
+
+
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The stable order of numbers from 0 up. NumPy sorts the narrowest types in linear time."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
+    return np.argsort(narrow, kind="stable")

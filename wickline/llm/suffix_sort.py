@@ -10,145 +10,151 @@ one that starts a symbol earlier, together with that suffix's LCP. A downward sw
 for the rising ones. The valleys are ordered by naming the stretches between them and sorting the
 suffixes of the text of names, which is at most half as long, in the same way.
 
-A suffix travels as one integer, its start followed by eight bits of LCP. Queues and arrays beyond
-the memory allowance are files; the text is read through a memory map.
+Queued suffixes carry the symbols before them (``suffix_tuples``), and every array is a tape that is
+scanned (``spill``). So neither the text nor its alphabet has to fit into memory.
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from wickline.llm.batches import run_starts
-from wickline.llm.spill import BucketQueue, SpillSpace
+from wickline.llm.spill import BucketQueue, Tape, stable_order
+from wickline.llm.suffix_tuples import (
+    MAX_LCP,
+    Tuples,
+    pack,
+    starts_of,
+    unpack,
+    window_width,
+    with_lcp,
+)
 
-MAX_LCP = 255
+# A symbol with more suffixes than this is worth a turn of its own.
+_FREQUENT = 1 << 13
 
+# A block of suffixes in a sweep's order, and which of them were given to it as seeds.
+_Visit = tuple[Tuples, np.ndarray]
 
-def sort_suffixes(text: np.ndarray, alphabet: int, max_lcp: int, space: SpillSpace) -> np.ndarray:
-    """All suffixes of a text of integers below ``alphabet``, in order; see ``unpack``.
 
-    Each comes with the length of the prefix it shares with the one before, up to ``max_lcp``.
-    """
-    if not 1 <= max_lcp <= MAX_LCP:
-        raise ValueError(f"max_lcp must be from 1 to {MAX_LCP}")
-    if len(text) < 2:
-        return np.zeros(len(text), np.int64)
-    level = _Level(text, alphabet, space)
-    descending = level.induce(level.sorted_valleys(max_lcp), max_lcp)
-    return _store(_reverse(descending, space), len(text), space)
+class _Measure(NamedTuple):
+    """What two suffixes have in common: it grows by ``step`` per equal symbol, up to ``limit``."""
 
+    step: int
+    limit: int
 
-def unpack(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes' starts and their LCP values."""
-    return suffixes >> 8, suffixes.astype(np.uint8)
 
+# In place of an LCP, 1 if two suffixes are equal up to their next valleys and else 0.
+_SAME_STRETCH = _Measure(step=0, limit=1)
 
-def _pack(starts: np.ndarray, lcp: np.ndarray | int) -> np.ndarray:
-    return starts << 8 | lcp
 
+def sort_suffixes(text: Tape, alphabet: int, max_lcp: int) -> Iterator[np.ndarray]:
+    """Blocks of all suffixes of a text of integers below ``alphabet``, in order; see ``unpack``.
 
-class _Level:
-    """One text of the recursion, with its suffixes classified and its alphabet cut into ranges."""
+    Each comes with the length of the prefix it shares with the one before, up to ``max_lcp``.
+    """
+    if not 1 <= max_lcp <= MAX_LCP:
+        raise ValueError(f"max_lcp must be from 1 to {MAX_LCP}")
+    if not len(text):
+        return iter(())
+    level = _Level(text, alphabet)
+    visits = level.induce(level.sorted_valleys(max_lcp), _Measure(1, max_lcp))
+    return _reverse(Tape(text.spill, np.int64, (tuples.suffixes for tuples, _ in visits)))
 
-    def __init__(self, text: np.ndarray, alphabet: int, space: SpillSpace) -> None:
-        self.text, self.alphabet, self.space = text, alphabet, space
-        self.rising = self._classify()
-        self.valleys = _store(self._find_valleys(), len(text) // 2, space)
-        self.range_bounds = self._cut_alphabet()
 
-    def induce(self, valleys: Iterable[np.ndarray], max_lcp: int) -> np.ndarray:
+class _Level:
+    """One text of the recursion, with its valleys found and its alphabet cut into ranges."""
+
+    def __init__(self, text: Tape, alphabet: int) -> None:
+        self.text, self.spill = text, text.spill
+        self._valleys = Tape(self.spill, np.int64, self._find_valleys())
+        self._bounds = self._cut_alphabet(alphabet)
+        self.range_widths = np.diff(self._bounds)
+        n_ranges = len(self.range_widths)
+        numbers = np.arange(n_ranges, dtype=np.min_scalar_type(n_ranges))
+        is_small = alphabet <= 8 * self.spill.block
+        self._range_table = np.repeat(numbers, self.range_widths) if is_small else None
+
+    def range_of(self, symbols: np.ndarray) -> np.ndarray:
+        if self._range_table is None:
+            return np.searchsorted(self._bounds, symbols, "right") - 1
+        return self._range_table.take(symbols)
+
+    def induce(self, valleys: Iterable[np.ndarray], measure: _Measure) -> Iterator[_Visit]:
         """All suffixes in descending order, as far as the valleys' ascending order decides it."""
-        upward = _Sweep(self, False, max_lcp).run(valleys)
-        falling = _store(upward, len(self.text), self.space)
-        downward = _Sweep(self, True, max_lcp).run(_reverse(falling, self.space))
-        return _store(downward, len(self.text), self.space)
+        upward = _Sweep(self, False, measure).run(valleys)
+        falling = (tuples.suffixes[~is_seed] for tuples, is_seed in upward)
+        return _Sweep(self, True, measure).run(_reverse(Tape(self.spill, np.int64, falling)))
 
     def sorted_valleys(self, max_lcp: int) -> Iterator[np.ndarray]:
         """The valleys in order. Their LCP in names, from the recursion, becomes one in symbols."""
-        valleys, space = self.valleys, self.space
-        names, n_names = self._name_stretches()
-        if n_names < len(names):
-            ordered = sort_suffixes(names, n_names, (max_lcp + 1) // 2, space)
-        else:
-            ordered = space.zeros(len(names), np.int64)
-            for part in space.blocks(len(names)):
-                ordered[names[part]] = _pack(np.arange(part.start, part.stop), 0)
-
-        for part in space.blocks(len(ordered)):
-            numbers, equal_names = unpack(ordered[part])
-            previous = np.append(ordered[part.start - 1] >> 8, numbers[:-1])
-            rest, other_rest = valleys[numbers + equal_names], valleys[previous + equal_names]
-            lcp = np.minimum(rest - valleys[numbers], max_lcp)
-            lcp += self.common_prefix(rest, other_rest, max_lcp - lcp)
-            yield _pack(valleys[numbers], lcp)
-
-    def common_prefix(
-        self, one: np.ndarray, other: np.ndarray, limit: np.ndarray | int
-    ) -> np.ndarray:
-        """The LCP of pairs of suffixes, up to ``limit``, by comparing their symbols."""
-        limit = np.minimum(limit, len(self.text) - np.maximum(one, other))
-        lcp = np.maximum(limit, 0)
-        pairs, depth = np.flatnonzero(lcp), 0
-        while len(pairs):
-            equal = self.text[one[pairs] + depth] == self.text[other[pairs] + depth]
-            lcp[pairs[~equal]] = depth
-            depth += 1
-            pairs = pairs[equal & (limit[pairs] > depth)]
-        return lcp
-
-    def _name_stretches(self) -> tuple[np.ndarray, int]:
+        ordered = sort_suffixes(*self._name_stretches(), (max_lcp + 1) // 2)
+        width = window_width(self.text, max_lcp + 1)
+        triples = (
+            part
+            for _, found in self._valleys.look_up(_first_differences(ordered), np.asarray, 1)
+            for part in np.array_split(found[:, :, 0], width * self.text.dtype.itemsize // 16 + 1)
+            if len(part)
+        )
+        for valleys, rests in self.text.look_up(triples, lambda v: starts_of(v[:, 1:]), width):
+            start, rest, other_rest = starts_of(valleys).T
+            differs = rests[:, 0] != rests[:, 1]
+            differs[:, max_lcp] = True
+            further = np.minimum(differs.argmax(1), len(self.text) - np.maximum(rest, other_rest))
+            yield with_lcp(valleys[:, 0], np.minimum(rest - start + further, max_lcp))
+
+    def _name_stretches(self) -> tuple[Tape, int]:
         """Each valley's rank by its symbols up to the next valley, and the number of ranks."""
-        valleys, space = self.valleys, self.space
-        number_type = np.int32 if len(valleys) < 2**31 else np.int64
-        number_at = space.zeros(len(self.text), number_type)
-        for part in space.blocks(len(valleys)):
-            number_at[valleys[part]] = np.arange(part.start, part.stop) + 1
-        unordered = (_pack(valleys[part], 0) for part in space.blocks(len(valleys)))
-
-        names, n_names = space.zeros(len(valleys), number_type), 0
-        last_start = last_length = 0
-        for suffixes in _reverse(self.induce(unordered, 0), space):
-            following = number_at.take(suffixes >> 8)
-            following = following[following > 0]
-            if not len(following):
-                continue
-            starts = valleys[following - 1]
-            # The last stretch runs into the text's end and equals no other: only it gets length 1.
-            lengths = valleys.take(following, mode="clip") - starts + 1
-            to_compare = lengths * (lengths == np.append(last_length, lengths[:-1]))
-            shared = self.common_prefix(starts, np.append(last_start, starts[:-1]), to_compare)
-            ranks = n_names + np.cumsum(shared < lengths)
-            names[following - 1] = ranks - 1
-            n_names, last_start, last_length = int(ranks[-1]), starts[-1], lengths[-1]
-        return names, n_names
-
-    def _classify(self) -> np.ndarray:
-        rising = self.space.zeros(len(self.text), bool)
-        for part in reversed(self.space.blocks(len(self.text) - 1)):
-            here, after = self.text[part], self.text[part.start + 1 : part.stop + 1]
-            # A run of equal symbols takes the direction of the first step after it.
-            steps = np.flatnonzero(here != after)
-            directions = np.append((here < after)[steps], rising[part.stop])
-            rising[part] = np.repeat(directions, np.diff(steps, prepend=-1, append=len(here) - 1))
-        return rising
+        by_page = BucketQueue(self.spill)
+        n_groups = last_group = n_names = 0
+        unordered = (with_lcp(valleys, 1) for valleys in self._valleys.pages())
+        for tuples, is_falling in self.induce(unordered, _SAME_STRETCH):
+            turns = ~is_falling & (tuples.before > tuples.symbols) & tuples.have_symbol_before()
+            groups = n_groups + np.cumsum(tuples.lcp == 0)
+            n_groups = groups[-1]
+            if len(valleys := np.flatnonzero(turns)):
+                groups, starts = groups[valleys], starts_of(tuples.suffixes[valleys])
+                from_the_top = n_names + np.cumsum(np.diff(groups, prepend=last_group) > 0)
+                by_page.push(starts // self.spill.block, np.column_stack([starts, from_the_top]))
+                last_group, n_names = groups[-1], int(from_the_top[-1])
+
+        def in_text_order() -> Iterator[np.ndarray]:
+            for page in range(self.text.n_pages):
+                ranks = np.zeros(min(self.spill.block, len(self.text)), np.int64)
+                for rows in by_page.drain(page):
+                    ranks[rows[:, 0] - page * self.spill.block] = rows[:, 1]
+                yield n_names - ranks[np.flatnonzero(ranks > 0)]
+
+        return Tape(self.spill, np.int32 if n_names < 2**31 else np.int64, in_text_order()), n_names
 
     def _find_valleys(self) -> Iterator[np.ndarray]:
-        for part in self.space.blocks(len(self.text) - 1):
-            turns = ~self.rising[part] & self.rising[part.start + 1 : part.stop + 1]
-            yield np.flatnonzero(turns) + part.start + 1
-
-    def _cut_alphabet(self) -> np.ndarray:
+        """A valley begins a run of equal symbols that lies between two greater ones."""
+        starts, symbols = np.zeros(0, np.int64), np.zeros(0, self.text.dtype)
+        for number, page in enumerate(self.text.pages()):
+            starts = np.append(starts[-2:], number * self.spill.block + np.arange(len(page)))
+            symbols = np.append(symbols[-2:], page)
+            runs = np.flatnonzero(run_starts(symbols))
+            starts, symbols = starts[runs], symbols[runs]
+            low = np.flatnonzero(np.minimum(symbols[:-2], symbols[2:]) > symbols[1:-1]) + 1
+            yield pack(starts[low], starts[low + 1] - starts[low])
+
+    def _cut_alphabet(self, alphabet: int) -> np.ndarray:
         """Bounds of ranges that are one symbol, or have few enough suffixes to sort in memory."""
-        space = self.space
-        counts = space.zeros(self.alphabet, np.int64)
-        for part in space.blocks(len(self.text)):
-            np.add.at(counts, self.text[part], 1)
-        bounds, total = [[0, self.alphabet]], 0
-        for part in space.blocks(self.alphabet):
-            before = total + np.cumsum(counts[part]) - counts[part]
-            total += counts[part].sum()
-            frequent = np.flatnonzero(counts[part] > max(space.block // 32, 2)) + part.start
-            filled = np.flatnonzero(run_starts(before // (space.block // 2))) + part.start
+        block, tallies = self.spill.block, BucketQueue(self.spill)
+        for page in self.text.pages():
+            wide = page.astype(np.promote_types(page.dtype, np.int32))
+            symbols, counts = np.unique(wide, return_counts=True)
+            tallies.push_sorted(symbols // block, np.column_stack([symbols, counts]))
+        bounds, total = [[0, alphabet]], 0
+        for first in range(0, alphabet, block):
+            counts = np.zeros(min(block, alphabet - first), np.int64)
+            for rows in tallies.drain(first // block):
+                np.add.at(counts, rows[:, 0] - first, rows[:, 1])
+            before = total + np.cumsum(counts) - counts
+            total += counts.sum()
+            frequent = np.flatnonzero(counts > min(block // 2, _FREQUENT)) + first
+            filled = np.flatnonzero(run_starts(before // (block // 2))) + first
             bounds += [frequent, frequent + 1, filled]
         return np.unique(np.concatenate(bounds))
 
@@ -156,149 +162,156 @@ class _Level:
 class _Sweep:
     """One pass through the alphabet that induces the falling or, downward, the rising suffixes.
 
-    For every symbol, the induced suffixes come first and the seeds, whose order is given, last.
+    A suffix's priority is the turn of its first symbol's range. For every symbol, the induced
+    suffixes come first and the seeds, whose order is given, last. A queued LCP refers to the suffix
+    that was queued for the same turn just before, as if both began with the same symbol.
     """
 
-    def __init__(self, level: _Level, downward: bool, max_lcp: int) -> None:
-        self._level, self._downward, self._max_lcp = level, downward, max_lcp
-        self._last_visited = len(level.text)
-        # Visits are numbered from 2. A symbol's last push is 0 if there was none.
-        self._clock = 2
-        self._last_push = level.space.zeros(level.alphabet if max_lcp else 0, np.int64)
-        self._last_lcp_at_most = np.zeros(max_lcp + 1, np.int64)
-
-    def run(self, seeds: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        """The induced suffixes in the sweep's order; downward, with the seeds among them."""
-        level, space = self._level, self._level.space
-        with space.file() as induced_file, space.file() as seed_file:
-            self._induced = BucketQueue(induced_file, space.block)
-            self._seeds = BucketQueue(seed_file, space.block)
-            self._start(seeds)
-            widths = list(enumerate(np.diff(level.range_bounds)))
-            for number, width in reversed(widths) if self._downward else widths:
-                yield from self._one_symbol(number) if width == 1 else self._many_symbols(number)
-
-    def _start(self, seeds: Iterable[np.ndarray]) -> None:
+    def __init__(self, level: _Level, downward: bool, measure: _Measure) -> None:
+        self._level, self._downward, self._measure = level, downward, measure
+        self._widths = level.range_widths[::-1] if downward else level.range_widths
+        self._induced, self._seeds = BucketQueue(level.spill), BucketQueue(level.spill)
+        self._last_symbol = self._last_run = 0
+        # For each turn, the least LCP visited since its last push, and -1 before the first.
+        self._least_since_push = np.full(len(self._widths), -1, np.int16)
+
+    def run(self, seeds: Iterable[np.ndarray]) -> Iterator[_Visit]:
+        """The seeds and all that they induce, in the sweep's order."""
         text = self._level.text
-        for suffixes in seeds:
-            symbols, order = _stable_sort(text.take(suffixes >> 8))
-            self._push(self._seeds, symbols, suffixes.take(order))
+        for tuples in Tuples.equipped(text, seeds):
+            self._seeds.push(self._turns(tuples.symbols), tuples.rows)
         if not self._downward:
             # The empty suffix is the least of all and induces the last one.
-            self._push(self._induced, text[-1:], _pack(np.array([len(text) - 1]), 0))
-            if self._max_lcp:
-                self._last_push[text[-1]] = 1
-
-    def _one_symbol(self, number: int) -> Iterator[np.ndarray]:
-        for suffixes in self._induced.drain(number):
-            self._visit(*unpack(suffixes))
-            yield suffixes
-        for place, suffixes in enumerate(self._seeds.drain(number)):
-            starts, lcp = unpack(suffixes)
-            if place == 0:
-                self._measure_seams(starts, lcp, np.array([0]))
-            self._visit(starts, lcp)
-            if self._downward:
-                yield _pack(starts, lcp)
-
-    def _many_symbols(self, number: int) -> Iterator[np.ndarray]:
+            [last] = Tuples.equipped(text, [pack(np.array([len(text) - 1]), np.array([1]))])
+            self._induced.push(self._turns(last.symbols), last.rows)
+            self._least_since_push[self._turns(last.symbols)] = 0
+        for turn, width in enumerate(self._widths):
+            yield from self._one_symbol(turn) if width == 1 else self._many_symbols(turn)
+
+    def _one_symbol(self, turn: int) -> Iterator[_Visit]:
+        for queue in (self._induced, self._seeds):
+            for number, rows in enumerate(queue.drain(turn)):
+                tuples = Tuples(self._level.text, rows)
+                is_seed = np.full(len(rows), queue is self._seeds)
+                if queue is self._seeds and number == 0:
+                    self._measure_seams(tuples, np.array([0]))
+                self._visit(tuples, self._induces(tuples, is_seed))
+                yield tuples, is_seed
+
+    def _many_symbols(self, turn: int) -> Iterator[_Visit]:
         """Take a range of rare symbols at once, with all that its suffixes induce inside it."""
-        queued, seeds = list(self._induced.drain(number)), list(self._seeds.drain(number))
-        if not queued and not seeds:
+        roots = list(self._induced.drain(turn))
+        n_queued = sum(map(len, roots))
+        roots += self._seeds.drain(turn)
+        if not roots:
             return
-        roots, known_lcp = unpack(np.concatenate(queued + seeds))
-        starts, inducer = self._follow_chains(roots, *self._level.range_bounds[number : number + 2])
-        symbols = self._level.text.take(starts).astype(np.int64)
+        roots = Tuples(self._level.text, np.concatenate(roots))
+        tuples, inducer = self._follow_chains(roots, n_queued, turn)
 
         # Within a symbol: what was queued, then what is induced here, then the seeds.
-        count, n_queued = len(starts), sum(map(len, queued))
-        turn = np.arange(count)
-        turn[n_queued:] += 1
-        turn[len(roots) :] = n_queued
+        count, symbols = len(tuples), tuples.symbols.astype(np.int64)
+        place = np.arange(count)
+        place[n_queued:] += 1
+        place[len(roots) :] = n_queued
         along_sweep = -symbols if self._downward else symbols
-        rank = _rank_by_doubling(along_sweep * (count + 1) + turn, inducer)
+        rank = _rank_by_doubling(along_sweep * (count + 1) + place, inducer)
         order = np.empty(count, np.int64)
         order[rank] = np.arange(count)
 
-        starts, symbols = starts[order], symbols[order]
+        tuples, symbols = tuples.take(order), symbols[order]
+        queued, inner = np.flatnonzero(order < n_queued), np.flatnonzero(order >= len(roots))
         is_seed = (order >= n_queued) & (order < len(roots))
-        inner = np.flatnonzero(order >= len(roots))
         inner_sources = rank[inducer[order[inner]]]
-        lcp = np.zeros(count, np.uint8)
-        if self._max_lcp:
-            lcp[rank[: len(roots)]] = known_lcp
-            seams = is_seed & (run_starts(is_seed) | run_starts(symbols))
-            self._measure_seams(starts, lcp, np.flatnonzero(seams))
-            self._settle_inner_lcp(lcp, inner, inner_sources, symbols[inner])
-        self._visit(starts, lcp, inner_sources)
-        yield _pack(starts, lcp) if self._downward else _pack(starts, lcp)[~is_seed]
-
-    def _follow_chains(
-        self, roots: np.ndarray, low: int, high: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The roots, then all they induce among the symbols from ``low`` up to ``high``.
-
-        The second array gives the place of each suffix's inducer, and for a root its own.
+        since = _after_previous(order[queued], symbols[queued])
+        tuples.lcp[queued] = _range_minima(roots.lcp, since, order[queued])
+        seams = is_seed & (run_starts(is_seed) | run_starts(symbols))
+        self._measure_seams(tuples, np.flatnonzero(seams))
+        self._settle_inner_lcp(tuples, inner, inner_sources)
+        induces = self._induces(tuples, is_seed)
+        induces[inner_sources] = False
+        self._visit(tuples, induces)
+        yield tuples, is_seed
+
+    def _follow_chains(self, roots: Tuples, n_queued: int, turn: int) -> tuple[Tuples, np.ndarray]:
+        """The roots, then all that they induce for the same turn.
+
+        The array gives the place of each suffix's inducer, and for a root its own.
         """
-        starts, inducers, first = [roots], [np.arange(len(roots))], 0
-        while len(newest := starts[-1]):
-            sources = np.flatnonzero(self._induces(newest))
-            symbols = self._level.text.take(newest[sources] - 1)
-            sources = sources[(symbols >= low) & (symbols < high)]
-            starts.append(newest[sources] - 1)
+        rows, inducers, first = [roots.rows], [np.arange(len(roots))], 0
+        newest, is_seed = roots, inducers[0] >= n_queued
+        while len(newest):
+            sources = np.flatnonzero(self._induces(newest, is_seed))
+            sources = sources[self._turns(newest.before[sources]) == turn]
             inducers.append(first + sources)
             first += len(newest)
-        return np.concatenate(starts), np.concatenate(inducers)
+            newest, is_seed = newest.preceding(sources), np.False_
+            rows.append(newest.rows)
+        return Tuples(roots.text, np.concatenate(rows)), np.concatenate(inducers)
 
-    def _settle_inner_lcp(
-        self, lcp: np.ndarray, inner: np.ndarray, sources: np.ndarray, symbols: np.ndarray
-    ) -> None:
-        """These values depend on earlier ones of their kind, so lower them until they hold."""
-        lcp[inner] = self._max_lcp
-        while not np.array_equal(lcp[inner], better := self._induced_lcp(lcp, sources, symbols)):
-            lcp[inner] = better
+    def _settle_inner_lcp(self, tuples: Tuples, inner: np.ndarray, sources: np.ndarray) -> None:
+        """These values depend on earlier ones of their kind, so lower them until they hold.
 
-    def _measure_seams(self, starts: np.ndarray, lcp: np.ndarray, seams: np.ndarray) -> None:
+        A value is final once it was made from final ones, or is no more than the steps taken.
+        """
+        (step, limit), lcp, final = self._measure, tuples.lcp.copy(), 0
+        firsts = _after_previous(sources, tuples.symbols[inner])
+        lcp[inner] = np.where(run_starts(tuples.symbols)[inner], 0, limit)
+        while len(inner):
+            known = lcp[inner]
+            better = np.minimum(_range_minima(lcp, firsts, sources).astype(np.int16) + step, known)
+            if np.array_equal(known, better):
+                break
+            lcp[inner], final = better, final + step
+            is_open = inner.searchsorted(firsts) < inner.searchsorted(sources, "right")
+            is_open &= better > final
+            inner, firsts, sources = inner[is_open], firsts[is_open], sources[is_open]
+        tuples.lcp[:] = lcp
+
+    def _measure_seams(self, tuples: Tuples, seams: np.ndarray) -> None:
         """A symbol's first seed follows a suffix of the other kind, and shares at most a run."""
-        previous = np.where(seams > 0, starts[seams - 1], self._last_visited)
-        lcp[seams] = self._level.common_prefix(starts[seams], previous, self._max_lcp)
-
-    def _visit(self, starts: np.ndarray, lcp: np.ndarray, done: np.ndarray | None = None) -> None:
-        """Push what a block of consecutive suffixes induces, except those that are ``done``."""
-        induces = self._induces(starts)
-        if done is not None:
-            induces[done] = False
+        symbols = np.where(seams > 0, tuples.symbols[seams - 1], self._last_symbol)
+        runs = np.where(seams > 0, tuples.run[seams - 1], self._last_run)
+        shared = np.minimum(runs, tuples.run[seams]) * (symbols == tuples.symbols[seams])
+        tuples.lcp[seams] = np.minimum(shared * self._measure.step, self._measure.limit)
+
+    def _visit(self, tuples: Tuples, induces: np.ndarray) -> None:
+        """Push the suffixes that a block induces, each with the least LCP since its turn's last."""
         sources = np.flatnonzero(induces)
-        symbols, order = _stable_sort(self._level.text.take(starts.take(sources) - 1))
-        sources = sources.take(order)
-        induced_lcp = 0
-        if self._max_lcp:
-            induced_lcp = self._induced_lcp(lcp, sources, symbols)
-            np.maximum.at(self._last_push, symbols, self._clock + sources)
-            np.maximum.at(self._last_lcp_at_most, lcp, self._clock + np.arange(len(lcp)))
-            self._last_lcp_at_most = np.maximum.accumulate(self._last_lcp_at_most)
-        self._push(self._induced, symbols, _pack(starts.take(sources) - 1, induced_lcp))
-        self._clock += len(starts)
-        self._last_visited = starts[-1]
-
-    def _induced_lcp(self, lcp: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """One more than the least LCP visited since the symbol's last push, or 0 for its first."""
-        firsts = np.flatnonzero(run_starts(symbols))
-        since = np.roll(sources, 1) + 1
-        since[firsts] = 0
-        least = _range_minima(lcp, since, sources).astype(np.int16)
-        last_push = self._last_push[symbols[firsts]]
-        in_earlier_blocks = np.searchsorted(self._last_lcp_at_most, last_push, "right")
-        least[firsts] = np.where(last_push > 0, np.minimum(least[firsts], in_earlier_blocks), -1)
-        return np.minimum(least + 1, self._max_lcp).astype(np.uint8)
-
-    def _induces(self, starts: np.ndarray) -> np.ndarray:
-        return (self._level.rising.take(starts - 1) == self._downward) & (starts > 0)
-
-    def _push(self, queue: BucketQueue, symbols: np.ndarray, suffixes: np.ndarray) -> None:
-        """Queue suffixes, sorted by their first ``symbols``, under the number of their range."""
-        sizes = np.diff(np.searchsorted(symbols, self._level.range_bounds))
-        queue.push(np.repeat(np.arange(len(sizes)), sizes), suffixes)
+        turns = self._turns(tuples.before[sources])
+        order = stable_order(turns)
+        sources, turns = sources.take(order), turns.take(order)
+        firsts = np.flatnonzero(run_starts(turns))
+
+        lcp, earlier = np.append(tuples.lcp, np.uint8(MAX_LCP)), self._least_since_push
+        least = _range_minima(lcp, _after_previous(sources, turns), sources).astype(np.int16)
+        least[firsts] = np.minimum(least[firsts], earlier[turns[firsts]])
+        from_here_on = np.minimum.accumulate(lcp[::-1])[::-1]
+        np.minimum(earlier, from_here_on[0], out=earlier)
+        earlier[turns[firsts - 1]] = from_here_on[sources[firsts - 1] + 1]
+
+        induced = tuples.preceding(sources)
+        induced.lcp[:] = np.minimum(np.maximum(least + self._measure.step, 0), self._measure.limit)
+        self._induced.push_sorted(turns, induced.rows)
+        self._last_symbol, self._last_run = tuples.symbols[-1], tuples.run[-1]
+
+    def _induces(self, tuples: Tuples, is_seed: np.ndarray) -> np.ndarray:
+        """Whether the suffix before is of the sweep's kind. Equal symbols keep the direction."""
+        before, symbols = tuples.before.copy(), tuples.symbols.copy()
+        is_further = before < symbols if self._downward else before > symbols
+        return (is_further | (before == symbols) & ~is_seed) & tuples.have_symbol_before()
+
+    def _turns(self, symbols: np.ndarray) -> np.ndarray:
+        ranges = self._level.range_of(symbols)
+        return len(self._widths) - 1 - ranges if self._downward else ranges
+
+
+def _first_differences(ordered: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each suffix: its start, and where it and the suffix before it end their common prefix."""
+    previous = 0
+    for suffixes in ordered:
+        starts, lcp = unpack(suffixes)
+        yield np.column_stack([starts, starts + lcp, np.append(previous, starts[:-1]) + lcp])
+        previous = starts[-1]
 
 
 def _rank_by_doubling(keys: np.ndarray, link: np.ndarray) -> np.ndarray:
@@ -317,6 +330,14 @@ def _rank_by_doubling(keys: np.ndarray, link: np.ndarray) -> np.ndarray:
     return rank
 
 
+def _after_previous(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For places that are grouped by key: the one after the key's previous place, or else 0."""
+    firsts = np.zeros_like(places)
+    firsts[1:] = places[:-1] + 1
+    firsts[run_starts(keys)] = 0
+    return firsts
+
+
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     """The least value from each of ``firsts`` through ``lasts``, by a sparse table."""
     levels = np.frexp(lasts - firsts + 1)[1].astype(np.int64) - 1
@@ -329,26 +350,10 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) ->
     return np.minimum(table.take(rows + firsts), table.take(rows + lasts + 1 - (1 << levels)))
 
 
-def _stable_sort(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols in order and where each came from. A plain sort of pairs beats ``argsort``."""
-    bits = len(symbols).bit_length()
-    kind = np.int32 if 8 * symbols.itemsize + bits < 32 else np.int64
-    pairs = np.sort(symbols.astype(kind) << bits | np.arange(len(symbols), dtype=kind))
-    return pairs >> bits, pairs & (1 << bits) - 1
-
-
-def _reverse(suffixes: np.ndarray, space: SpillSpace) -> Iterator[np.ndarray]:
-    """Blocks of the suffixes from last to first, each LCP moved to the pair's other side."""
-    carried = 0
-    for part in reversed(space.blocks(len(suffixes))):
-        starts, lcp = unpack(suffixes[part][::-1])
-        yield _pack(starts, np.append(np.uint8(carried), lcp[:-1]))
+def _reverse(tape: Tape) -> Iterator[np.ndarray]:
+    """Blocks of a tape's suffixes from last to first, each LCP moved to the pair's other side."""
+    carried = np.uint8(0)
+    for suffixes in tape.unwind():
+        lcp = suffixes.astype(np.uint8)
+        yield with_lcp(suffixes, np.append(carried, lcp[:-1]))
         carried = lcp[-1]
-
-
-def _store(blocks: Iterable[np.ndarray], capacity: int, space: SpillSpace) -> np.ndarray:
-    stored, length = space.zeros(capacity, np.int64), 0
-    for block in blocks:
-        stored[length : length + len(block)] = block
-        length += len(block)
-    return stored[:length]
