@@ -1,13 +1,13 @@
 """CSV files of any layout, read as text under the names that their headers give.
 
 Files are comma-separated UTF-8, quoted as in RFC 4180. Those with the same header share one scan,
-which splits a large file over many tasks. Only a file with a line break inside a field is read by a
-single task, because nothing in the middle of it tells where a record begins.
+which splits a large file over many tasks. Files with a line break inside a field are split too,
+once ``multiline_csv`` has found where their records begin.
 """
 
 import csv
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from operator import and_
 from typing import NamedTuple
@@ -16,7 +16,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.plans.scratch import materialize
 from wickline.sources.filesystem import without_wildcards
+from wickline.sources.multiline_csv import has_content, leaves_quote_open, whole_records
 
 # Every record has the struct (file, defect, text) under this name. The last two are null if it is
 # well formed.
@@ -47,13 +49,12 @@ def read_records(
     """The records of all ``files``, or None if they have nothing but blank lines.
 
     Empty fields, and the columns that a file lacks, are null. A record is defective if it has more
-    or fewer fields than its header, or repeats that header.
+    or fewer fields than its header, repeats that header, or opens a quote that is never closed.
     """
     scans, places = [], {}
-    for layout in _layouts(spark, files):
-        titles = next(csv.reader([layout.header]))
-        names = column_names(titles, [ORIGIN, *reserved])
-        scans.append(_scan(spark, layout, titles).toDF(ORIGIN, *names))
+    for layout, fields in _parsed_layouts(spark, files):
+        names = column_names(_titles(layout), [ORIGIN, *reserved])
+        scans.append(_with_origin(fields, layout).toDF(ORIGIN, *names))
         for place, name in enumerate(names):
             places[name] = min(place, places.get(name, place))
     if not scans:
@@ -72,54 +73,96 @@ def column_names(titles: Sequence[str], reserved: Iterable[str] = ()) -> list[st
     return names
 
 
-def _layouts(spark: SparkSession, files: Sequence[str]) -> list[Row]:
-    """Files grouped by ``header`` and by whether a field ``spans_lines``, with the longest line."""
+def _parsed_layouts(spark: SparkSession, files: Sequence[str]) -> Iterator[tuple[Row, DataFrame]]:
+    """Each layout with the fields of its records, their ``file``, ``misfit`` and ``unclosed``."""
+    multiline = []
+    for layout in _layouts(_lines(spark, files)):
+        if layout.has_open_quote:
+            multiline += layout.files
+        else:
+            yield layout, _scan(spark, layout)
+    if multiline:
+        records = materialize(whole_records(spark, _paths(multiline)))
+        for layout in _layouts(records.withColumn("turn", F.when(F.col("is_header"), 0))):
+            yield layout, _parse(records, layout)
+
+
+def _lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The files' lines. Of those that have a ``turn``, the one with the least is the header."""
     line = F.col("value")
-    is_early = (F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^\x00-\x20]")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_early = (F.col("_metadata.file_block_start") == 0) & has_content(line)
+    return spark.read.text(_paths(files)).select(
+        F.col("_metadata.file_path").alias("file"),
+        line.alias("text"),
+        F.when(is_early, F.monotonically_increasing_id()).alias("turn"),
+        leaves_quote_open(line).alias("is_unclosed"),
+    )
+
+
+def _layouts(texts: DataFrame) -> list[Row]:
+    """Files grouped by ``header`` and by whether a text ``has_open_quote``, with the longest."""
     return (
-        spark.read.text(_paths(files))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            line,
-            F.when(is_early, F.monotonically_increasing_id()).alias("turn"),
-        )
-        .groupBy("file")
+        texts.groupBy("file")
         .agg(
-            F.min_by(line, "turn").alias("header"),
-            F.array_contains(F.collect_set(quotes % 2), 1).alias("spans_lines"),
-            F.max(F.octet_length(line)).alias("longest"),
+            F.min_by("text", "turn").alias("header"),
+            F.array_contains(F.collect_set("is_unclosed"), True).alias("has_open_quote"),
+            F.max(F.octet_length("text")).alias("longest"),
         )
         .where(F.isnotnull("header"))
-        .groupBy("header", "spans_lines")
+        .groupBy("header", "has_open_quote")
         .agg(F.collect_list("file").alias("files"), F.max("longest").alias("longest"))
         .collect()
     )
 
 
-def _scan(spark: SparkSession, layout: Row, titles: Sequence[str]) -> DataFrame:
-    fields = [f"field{place}" for place in range(len(titles))]
-    records = spark.read.csv(
-        _paths(layout.files),
-        ", ".join(f"{name} string" for name in [*fields, "misfit"]),
-        header=True,
-        escape='"',
-        # Left unset, this is the NUL character, which would then vanish from quoted fields.
-        charToEscapeQuoteEscaping='"',
-        multiLine=layout.spans_lines,
-        columnNameOfCorruptRecord="misfit",
-        # The parser fails the whole job on a record with more fields than this.
-        maxColumns=layout.longest + 20480,
+def _scan(spark: SparkSession, layout: Row) -> DataFrame:
+    records = spark.read.options(**_dialect(layout)).csv(_paths(layout.files), _schema(layout))
+    return records.selectExpr("*", "_metadata.file_path AS file", "string(NULL) AS unclosed")
+
+
+def _parse(records: DataFrame, layout: Row) -> DataFrame:
+    return records.where(F.col("file").isin(layout.files) & ~F.col("is_header")).select(
+        F.inline(F.array(F.from_csv("text", _schema(layout), _dialect(layout)))),
+        "file",
+        F.when(F.col("is_unclosed"), F.col("text")).alias("unclosed"),
     )
+
+
+def _with_origin(records: DataFrame, layout: Row) -> DataFrame:
+    titles, fields = _titles(layout), _fields(layout)
     matches = (F.lower(name) == title.lower() for name, title in zip(fields, titles) if title)
     is_header = reduce(and_, matches, F.lit(any(titles)))
-    defect = F.when(F.isnotnull("misfit"), "wrong_field_count").when(is_header, "repeated_header")
-    origin = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        defect.alias("defect"),
-        F.coalesce("misfit", F.when(is_header, F.concat_ws(",", *fields))).alias("text"),
+    defect = (
+        F.when(F.isnotnull("unclosed"), "unclosed_quote")
+        .when(F.isnotnull("misfit"), "wrong_field_count")
+        .when(is_header, "repeated_header")
     )
-    return records.select(origin, *fields)
+    text = F.coalesce("unclosed", "misfit", F.when(is_header, F.concat_ws(",", *fields)))
+    return records.select(F.struct("file", defect.alias("defect"), text.alias("text")), *fields)
+
+
+def _titles(layout: Row) -> list[str]:
+    return next(csv.reader([layout.header]))
+
+
+def _fields(layout: Row) -> list[str]:
+    return [f"field{place}" for place in range(len(_titles(layout)))]
+
+
+def _schema(layout: Row) -> str:
+    return ", ".join(f"{name} string" for name in [*_fields(layout), "misfit"])
+
+
+def _dialect(layout: Row) -> dict[str, str]:
+    return {
+        "header": "true",
+        "escape": '"',
+        # Left unset, this is the NUL character, which would then vanish from quoted fields.
+        "charToEscapeQuoteEscaping": '"',
+        "columnNameOfCorruptRecord": "misfit",
+        # The parser fails the whole job on a record with more fields than this.
+        "maxColumns": str(layout.longest + 20480),
+    }
 
 
 def _paths(files: Sequence[str]) -> list[str]:
