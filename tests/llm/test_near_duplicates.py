@@ -92,3 +92,12 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_matches_its_sql(spark, sample_dir):
     expected = run_sql(queries.NEAR_DUPLICATE_GROUPS_SQL, sample_dir)
     assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
+
+
+def test_the_forest_recalls_pairs_right_at_the_threshold(spark):
+    # Each pair shares 30 of its 40 shingles, and none with any other pair.
+    n_pairs = 20_000
+    word = "concat_ws('_', id div 2, place, if(place < 34, 0, id % 2))"
+    text = f"array_join(transform(sequence(0, 38), place -> {word}), ' ') AS text"
+    groups = with_duplicate_groups(spark.range(2 * n_pairs).selectExpr("id AS doc_id", text))
+    assert groups.where("component_id = doc_id - doc_id % 2").count() == 2 * n_pairs

@@ -50,8 +50,8 @@ def remove_repeated_passages(
     nor takes anything. Texts of any length are handled whole, and an empty table stays empty.
 
     Shards aim at ``shard_bytes`` for a corpus of any size. A passage whose surroundings alone would
-    exceed that, or ``max_route_bytes``, is dealt out window by window. ``space`` says how much a task
-    may keep in memory, and by default the rest goes to the shared folder, on any file system.
+    exceed that, or ``max_route_bytes``, is dealt out window by window. ``space`` says how much a
+    task may keep in memory, and by default the rest goes to the shared folder, on any file system.
     """
     if not MIN_WINDOW <= min_bytes <= MAX_LCP:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_LCP}")

@@ -33,7 +33,7 @@ class SpillSpace:
     """What a task stores beyond ``memory_bytes`` goes to the existing ``folder``.
 
     That is an absolute path or a URL that PyArrow can open, or a path on the given ``filesystem``.
-    Working on the stored data takes up to about twice ``memory_bytes`` more.
+    Working on the stored data takes a few times ``memory_bytes`` more.
     """
 
     folder: str
@@ -266,12 +266,15 @@ class Tape:
                     windows = stretch.windows(part[:, 0], width)
                     answered.push_sorted(part[:, 1], windows.view(np.int64))
             del stretch
-        for number in range(n_blocks):
-            block = whole(waiting.drain(number))
-            places = places_of(block)
+
+        def answers(number: int, places: np.ndarray) -> np.ndarray:
             found = np.empty((places.size, width), self.dtype)
             found[stable_order(sections(places))] = whole(answered.drain(number)).view(self.dtype)
-            yield block, found.reshape(*places.shape, width)
+            return found.reshape(*places.shape, width)
+
+        for number in range(n_blocks):
+            block = whole(waiting.drain(number))
+            yield block, answers(number, places_of(block))
 
     @cached_property
     def _loaded(self) -> _Stretch:

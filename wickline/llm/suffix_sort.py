@@ -177,6 +177,11 @@ class _Sweep:
 
     def run(self, seeds: Iterable[np.ndarray]) -> Iterator[_Visit]:
         """The seeds and all that they induce, in the sweep's order."""
+        self._start(seeds)
+        for turn, width in enumerate(self._widths):
+            yield from self._one_symbol(turn) if width == 1 else self._many_symbols(turn)
+
+    def _start(self, seeds: Iterable[np.ndarray]) -> None:
         text = self._level.text
         for tuples in Tuples.equipped(text, seeds):
             self._seeds.push(self._turns(tuples.symbols), tuples.rows)
@@ -185,8 +190,6 @@ class _Sweep:
             [last] = Tuples.equipped(text, [pack(np.array([len(text) - 1]), np.array([1]))])
             self._induced.push(self._turns(last.symbols), last.rows)
             self._least_since_push[self._turns(last.symbols)] = 0
-        for turn, width in enumerate(self._widths):
-            yield from self._one_symbol(turn) if width == 1 else self._many_symbols(turn)
 
     def _one_symbol(self, turn: int) -> Iterator[_Visit]:
         for queue in (self._induced, self._seeds):
@@ -200,37 +203,45 @@ class _Sweep:
 
     def _many_symbols(self, turn: int) -> Iterator[_Visit]:
         """Take a range of rare symbols at once, with all that its suffixes induce inside it."""
-        roots = list(self._induced.drain(turn))
-        n_queued = sum(map(len, roots))
-        roots += self._seeds.drain(turn)
-        if not roots:
+        parts = list(self._induced.drain(turn))
+        n_queued = sum(map(len, parts))
+        parts += self._seeds.drain(turn)
+        if not (n_roots := sum(map(len, parts))):
             return
-        roots = Tuples(self._level.text, np.concatenate(roots))
-        tuples, inducer = self._follow_chains(roots, n_queued, turn)
+        tuples = Tuples(self._level.text, np.concatenate(parts))
+        parts.clear()
+        tuples, inducer = self._follow_chains(tuples, n_queued, turn)
+        is_seed, induces = self._put_in_order(tuples, inducer, n_queued, n_roots)
+        self._visit(tuples, induces)
+        yield tuples, is_seed
 
+    def _put_in_order(
+        self, tuples: Tuples, inducer: np.ndarray, n_queued: int, n_roots: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Sort a range and set its LCPs. Return which are seeds, and which induce beyond it."""
         # Within a symbol: what was queued, then what is induced here, then the seeds.
-        count, symbols = len(tuples), tuples.symbols.astype(np.int64)
-        place = np.arange(count)
-        place[n_queued:] += 1
-        place[len(roots) :] = n_queued
-        along_sweep = -symbols if self._downward else symbols
-        rank = _rank_by_doubling(along_sweep * (count + 1) + place, inducer)
+        count = len(tuples)
+        keys = np.arange(count)
+        keys[n_queued:] += 1
+        keys[n_roots:] = n_queued
+        keys += tuples.symbols.astype(np.int64) * (-(count + 1) if self._downward else count + 1)
+        rank = _rank_by_doubling(keys, inducer)
         order = np.empty(count, np.int64)
         order[rank] = np.arange(count)
 
-        tuples, symbols = tuples.take(order), symbols[order]
-        queued, inner = np.flatnonzero(order < n_queued), np.flatnonzero(order >= len(roots))
-        is_seed = (order >= n_queued) & (order < len(roots))
+        lcp_as_queued = tuples.lcp[:n_queued].copy()
+        tuples.rows[:] = tuples.rows.take(order, 0)
+        queued, inner = np.flatnonzero(order < n_queued), np.flatnonzero(order >= n_roots)
+        is_seed = (order >= n_queued) & (order < n_roots)
         inner_sources = rank[inducer[order[inner]]]
-        since = _after_previous(order[queued], symbols[queued])
-        tuples.lcp[queued] = _range_minima(roots.lcp, since, order[queued])
-        seams = is_seed & (run_starts(is_seed) | run_starts(symbols))
+        since = _after_previous(order[queued], tuples.symbols[queued])
+        tuples.lcp[queued] = _range_minima(lcp_as_queued, since, order[queued])
+        seams = is_seed & (run_starts(is_seed) | run_starts(tuples.symbols))
         self._measure_seams(tuples, np.flatnonzero(seams))
         self._settle_inner_lcp(tuples, inner, inner_sources)
         induces = self._induces(tuples, is_seed)
         induces[inner_sources] = False
-        self._visit(tuples, induces)
-        yield tuples, is_seed
+        return is_seed, induces
 
     def _follow_chains(self, roots: Tuples, n_queued: int, turn: int) -> tuple[Tuples, np.ndarray]:
         """The roots, then all that they induce for the same turn.

@@ -7,6 +7,7 @@ the text, and last its own first one. So inducing the next suffix needs no look
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import starmap
 
 import numpy as np
 
@@ -60,13 +61,13 @@ class Tuples:
     def equipped(cls, text: Tape, blocks: Iterable[np.ndarray]) -> Iterator["Tuples"]:
         """Blocks of suffixes with their symbols, from one scan of the text."""
         width = window_width(text, _CARRIED[text.fits_memory])
-        for suffixes, symbols in text.look_up(blocks, lambda s: starts_of(s) + 1 - width, width):
+
+        def equip(suffixes: np.ndarray, symbols: np.ndarray) -> "Tuples":
             tuples = cls(text, np.column_stack([suffixes, symbols.view(np.int64)]))
             tuples._n_carried[:] = width
-            yield tuples
+            return tuples
 
-    def take(self, places: np.ndarray) -> "Tuples":
-        return Tuples(self.text, self.rows.take(places, 0))
+        return starmap(equip, text.look_up(blocks, lambda own: starts_of(own) + 1 - width, width))
 
     def have_symbol_before(self) -> np.ndarray:
         return self.suffixes >= 1 << _START_BIT
@@ -76,7 +77,7 @@ class Tuples:
 
         Only a suffix on a slope longer than what it carried has to go back to the text for more.
         """
-        earlier = self.take(places)
+        earlier = Tuples(self.text, self.rows.take(places, 0))
         runs = np.minimum(earlier.run, MAX_LCP - 1) * (earlier.before == earlier.symbols) + 1
         suffixes = earlier.suffixes - (1 << _START_BIT | 1 << _CARRIED_BIT)
         flat = earlier.rows.reshape(-1).view(self.text.dtype)
