@@ -12,7 +12,7 @@ The store holds four tables:
 
 * ``records``: the typed rows, in one part per delivery.
 * ``column_history``: after each delivery, every column with its type and what happened to it.
-* ``rejected_records``: those with the wrong number of fields or an open quote, and repeated headers.
+* ``rejected_records``: repeated headers, and records with an open quote or a wrong field count.
 * ``delivered_files``: each file's delivery. A file is loaded once and must not change afterwards.
 """
 

@@ -24,8 +24,8 @@ def pack_weeks(bars: DataFrame, column: str, packed: str) -> DataFrame:
 def pack_series(bars: DataFrame, column: str, packed: str) -> DataFrame:
     """One row per series with ``n_bars`` and all its values of ``column`` in time order.
 
-    Weeks are sorted and packed in parallel, so the last step only joins finished arrays. A row is
-    limited to 2 GB, which is about eight years of one bar every second.
+    Weeks are sorted and packed in parallel, so the last step only joins finished arrays. That step
+    holds a whole series: a heap of 1.8 GB is enough for 15 million bars, but not for 30 million.
     """
     in_order = F.sort_array(F.collect_list(F.struct("week_start", packed)))[packed]
     return (
