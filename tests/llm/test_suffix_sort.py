@@ -48,7 +48,8 @@ class ObjectStore:
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    return tmp_path_factory.mktemp("spill").as_uri()
+    """A folder as Hadoop names it, with characters that a strict URL would escape."""
+    return f"file:{tmp_path_factory.mktemp('spill é%20#')}"
 
 
 @settings(max_examples=80, deadline=None)

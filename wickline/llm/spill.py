@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 from numpy.typing import DTypeLike
@@ -32,7 +33,7 @@ _MAX_WINDOW = 256
 class SpillSpace:
     """What a task stores beyond ``memory_bytes`` goes to the existing ``folder``.
 
-    That is an absolute path or a URL that PyArrow can open, or a path on the given ``filesystem``.
+    That is an absolute path or a URL as Hadoop writes it, or a path on the given ``filesystem``.
     Working on the stored data takes a few times ``memory_bytes`` more.
     """
 
@@ -54,7 +55,9 @@ class Spill:
     def location(self) -> tuple[FileSystem, str]:
         if self.space.filesystem is not None:
             return self.space.filesystem, self.space.folder
-        return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.space.folder))
+        # Unlike PyArrow, Hadoop escapes no characters and has its own schemes for S3.
+        url = re.sub(r"^s3[an]:", "s3:", quote(self.space.folder, safe="/:@"))
+        return FileSystem.from_uri(f"file:{url}" if url.startswith("/") else url)
 
     def account(self, n_bytes: int) -> None:
         """Note that a shelf has grown, and have the largest written out if all are too large."""
