@@ -4,6 +4,7 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, edited, prose, texts_table, with_clashes
 from wickline.llm import queries, repeated_passages
@@ -75,6 +76,29 @@ def test_a_crowded_passage_is_spread_and_sorted_on_disk_with_the_same_result(spa
     assert_matches_brute_force(result.collect(), rows, 20)
 
 
+def test_no_route_outgrows_its_limit_and_splitting_adds_little_text(spark, monkeypatch):
+    original, passage = prose(0, 300), prose(1, 12)
+    texts = [
+        *(edited(original, seed, 5) for seed in range(150)),
+        *(f"{prose(n // 2, 6, 'de')} {passage} {prose(n // 3, 6, 'ru')}" for n in range(300)),
+    ]
+    loads, search = [], repeated_passages._search_shards
+
+    def recording(window, shard_bytes, space, pieces):
+        by_route = pieces.groupBy("route").agg(F.sum(F.length("data")))
+        loads.append([load for _, load in by_route.collect()])
+        return search(window, shard_bytes, space, pieces)
+
+    monkeypatch.setattr(repeated_passages, "_search_shards", recording)
+    rows = list(enumerate(texts))
+    for limit in (1 << 30, 1500):
+        result = remove_repeated_passages(texts_table(spark, rows), max_route_bytes=limit)
+        assert_matches_brute_force(result.collect(), rows)
+    whole, split = loads
+    assert max(whole) > 10 * 1500 and max(split) <= 1500
+    assert sum(split) < 5 * sum(whole)
+
+
 def test_shards_stay_small_beyond_the_task_limit(spark, monkeypatch, tmp_path):
     rows = [(n, f"{prose(n, 40)} {prose(n + 1, 40)}") for n in range(200)]
     monkeypatch.setattr(repeated_passages, "MAX_TASKS", 2)

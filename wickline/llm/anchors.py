@@ -82,6 +82,24 @@ def routed_pieces(sections: DataFrame, window: int, total_bytes: int) -> DataFra
     )
 
 
+def cut_by_anchor(pieces: DataFrame, window: int) -> DataFrame:
+    """Cut pieces ``(owner, doc_id, data)`` into runs of windows, each routed by its own anchor.
+
+    That makes about five times the bytes. The new ``start`` counts within the old piece.
+    """
+    schema = "owner binary, doc_id long, start long, data binary, route long"
+    return pieces.select("owner", "doc_id", "data").mapInArrow(partial(_cut_runs, window), schema)
+
+
+def cut_by_window(pieces: DataFrame, window: int) -> DataFrame:
+    """Like ``cut_by_anchor``, but into single windows, of which only equal ones share a route."""
+    return (
+        pieces.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("data") - window)))
+        .withColumn("data", F.substring("data", F.col("start") + 1, window))
+        .withColumn("route", F.xxhash64("data"))
+    )
+
+
 def anchor_runs(texts: pa.Array, window: int) -> Runs:
     """The runs of all windows that lie inside one of the binary ``texts``."""
     return Runs(*map(np.concatenate, zip(*_runs_by_batch(texts, window))))
@@ -162,18 +180,36 @@ def _cut_pieces(window: int, block: pa.Table, replies: pa.Table) -> pa.Table:
     sizes = np.minimum(np.repeat(n_windows, n_pieces) - skipped, _PIECE_WINDOWS) + window - 1
     firsts = np.repeat(firsts, n_pieces)
     rows, starts = runs.row[firsts], runs.start[firsts] + skipped
-    data, offsets = flat_bytes(texts)
     return pa.table(
         {
             "owner": block["owner"].take(rows),
             "doc_id": block["doc_id"].take(rows),
             "start": block["start"].to_numpy()[rows] + starts,
-            "data": binaries(data[expand_ranges(offsets[rows] + starts, sizes)], offsets_of(sizes)),
+            "data": _excerpts(texts, rows, starts, sizes),
             "route": routes[firsts].astype(np.int64),
         }
     )
 
 
+def _cut_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pieces in (batch[rows] for batch in batches for rows in row_ranges(batch["data"])):
+        rows, starts, n_windows, anchors = anchor_runs(pieces["data"], window)
+        yield pa.record_batch(
+            {
+                "owner": pieces["owner"].take(rows),
+                "doc_id": pieces["doc_id"].take(rows),
+                "start": starts,
+                "data": _excerpts(pieces["data"], rows, starts, n_windows + window - 1),
+                "route": anchors.view(np.int64),
+            }
+        )
+
+
+def _excerpts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    return binaries(data[expand_ranges(offsets[rows] + starts, sizes)], offsets_of(sizes))
+
+
 def _shared_runs(runs: Runs, replies: pa.Table) -> tuple[Runs, np.ndarray]:
     """The runs whose anchors the replies name, and their homes."""
     shared = flat_bytes(replies["sightings"].combine_chunks())[0].view(_SIGHTING)

@@ -7,15 +7,15 @@ are repeats.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.anchors import MAX_TASKS, MIN_WINDOW, routed_pieces
+from wickline.llm.anchors import MAX_TASKS, MIN_WINDOW, cut_by_anchor, cut_by_window, routed_pieces
 from wickline.llm.columns import attach, replace_spans, row_key, text_bytes
 from wickline.llm.shard_search import repeated_spans
 from wickline.llm.spill import SpillSpace
@@ -26,6 +26,8 @@ from wickline.plans.scratch import scratch_folder
 
 # Longer documents are spread over several tasks, in sections that overlap by a window.
 _SECTION_BYTES = 1 << 20
+# A route of this size is sorted in less time than another pass would take to split it.
+_SMALL_ROUTE_BYTES = 1 << 17
 _SPANS = "owner binary, start long, end long"
 
 
@@ -49,9 +51,10 @@ def remove_repeated_passages(
     with the same id stay, so repeated rows get the same result. A row with a null id neither loses
     nor takes anything. Texts of any length are handled whole, and an empty table stays empty.
 
-    Shards aim at ``shard_bytes`` for a corpus of any size. A passage whose surroundings alone would
-    exceed that, or ``max_route_bytes``, is dealt out window by window. ``space`` says how much a
-    task may keep in memory, and by default the rest goes to the shared folder, on any file system.
+    Shards aim at ``shard_bytes`` for a corpus of any size. A passage whose surroundings exceed
+    ``max_route_bytes`` is dealt out over many shards. That limit defaults to a shard, or to one
+    shuffle partition's share of the work if that is less. ``space`` says how much a task may keep
+    in memory, and by default the rest goes to the shared folder, on any file system.
     """
     if not MIN_WINDOW <= min_bytes <= MAX_LCP:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_LCP}")
@@ -64,10 +67,9 @@ def remove_repeated_passages(
             key.alias("owner"), F.col(id_col).cast("long").alias("doc_id"), data.alias("data")
         )
         pieces = settle(_pieces(texts.where("doc_id IS NOT NULL"), min_bytes))
-        search = partial(
-            _split_crowded_routes, min_bytes, max_route_bytes or shard_bytes, in_shards
-        )
-        return _merged(_search_distinct(pieces, search))
+        distinct = _distinct(pieces)
+        limit = max_route_bytes or min(shard_bytes, _even_share(distinct))
+        return _merged(_search_evenly(pieces, distinct, min_bytes, limit, in_shards))
 
     removed = F.col("removed_spans")
     return (
@@ -97,59 +99,78 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
     return routed_pieces(sections, window, total_bytes or 0)
 
 
-def _search_distinct(pieces: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The repeated ``(owner, start, end)`` of pieces, searching each distinct piece only once.
+def _distinct(pieces: DataFrame) -> DataFrame:
+    """Each distinct piece once, owned by its digest and standing for its first document."""
+    copies = pieces.groupBy(_digest().alias("owner"), "route", "data")
+    return settle(copies.agg(F.min("doc_id").alias("doc_id")))
+
+
+def _search_evenly(
+    pieces: DataFrame,
+    distinct: DataFrame,
+    window: int,
+    max_bytes: int,
+    search: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The repeated ``(owner, start, end)`` of pieces, found without a route beyond ``max_bytes``.
 
-    It stands for its first document. In all later ones, the whole piece is a repeat.
+    A passage that is quoted in very many different surroundings would fill one shard. Its pieces
+    are cut again by anchor, and those of an anchor that is still crowded by window. Each cut makes
+    more of them equal, and all that is left is searched together.
     """
-    pieces = pieces.withColumn("digest", F.unhex(F.sha2("data", 256)))
-    distinct = settle(
-        pieces.groupBy(F.col("digest").alias("owner"), "route", "data").agg(
-            F.min("doc_id").alias("doc_id")
-        )
-    )
-    own_spans = F.array_agg(F.struct("start", "end")).alias("own")
-    found = search(distinct).groupBy("owner").agg(own_spans)
+    levels, uncrowded = [(pieces, distinct)], []
+    for cut in (cut_by_anchor, cut_by_window):
+        loads = distinct.groupBy("route").agg(F.sum(F.length("data")).alias("load"))
+        crowded = settle(loads.where(F.col("load") > max_bytes))
+        if crowded.isEmpty():
+            break
+        uncrowded.append(join_lookup(distinct, crowded, ["route"], "anti"))
+        pieces = settle(cut(join_lookup(distinct, crowded, ["route"], "semi"), window))
+        distinct = _distinct(pieces)
+        levels.append((pieces, distinct))
+
+    found = settle(search(reduce(DataFrame.unionByName, uncrowded, distinct)))
+    spans = found.limit(0)
+    for level in reversed(levels):
+        spans = _in_all_copies(*level, found.unionByName(spans))
+    return spans
+
+
+def _in_all_copies(pieces: DataFrame, distinct: DataFrame, spans: DataFrame) -> DataFrame:
+    """Pass the spans of distinct pieces to their first document. Later ones repeat them whole."""
+    found = spans.groupBy("owner").agg(F.array_agg(F.struct("start", "end")).alias("own"))
     verdicts = distinct.join(found, "owner", "left").select(
         F.col("owner").alias("digest"), F.col("doc_id").alias("first_id"), "own"
     )
+    copies = pieces.withColumns({"digest": _digest(), "size": F.length("data")}).drop("data")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
     repeats = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("own"))
     return (
-        join_lookup(pieces.withColumn("size", F.length("data")).drop("data"), verdicts, ["digest"])
+        join_lookup(copies, verdicts, ["digest"])
         .withColumn("span", F.explode(repeats))
         .selectExpr("owner", "start + span.start AS start", "start + span.end AS end")
     )
 
 
-def _split_crowded_routes(
-    window: int, max_bytes: int, search: Callable[[DataFrame], DataFrame], pieces: DataFrame
-) -> DataFrame:
-    """Search all pieces, but deal those of a crowded route out window by window.
+def _digest() -> Column:
+    return F.unhex(F.sha2("data", 256))
 
-    A passage that is quoted in very many different surroundings would otherwise fill one shard.
-    """
-    loads = pieces.groupBy("route").agg(F.sum(F.length("data")).alias("load"))
-    crowded = loads.where(F.col("load") > max_bytes)
-    if crowded.isEmpty():
-        return search(pieces)
-    starts = F.sequence(F.lit(0), F.length("data") - window)
-    windows = (
-        join_lookup(pieces, crowded, ["route"], "semi")
-        .withColumn("start", F.explode(starts))
-        .withColumn("data", F.substring("data", F.col("start") + 1, window))
-        .withColumn("route", F.xxhash64("data"))
-    )
-    others = join_lookup(pieces, crowded, ["route"], "anti")
-    return search(others).unionByName(_search_distinct(windows, search))
+
+def _total_bytes(pieces: DataFrame) -> int:
+    return pieces.agg(F.sum(F.length("data"))).first()[0] or 0
+
+
+def _even_share(pieces: DataFrame) -> int:
+    n_partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(_total_bytes(pieces) // n_partitions, _SMALL_ROUTE_BYTES)
 
 
 def _search_shards(
     window: int, shard_bytes: int, space: SpillSpace, pieces: DataFrame
 ) -> DataFrame:
     """Beyond ``MAX_TASKS`` shards, a task takes several in turn."""
-    total_bytes = pieces.agg(F.sum(F.length("data"))).first()[0] or 0
-    n_shards = max(total_bytes // shard_bytes, pieces.sparkSession.sparkContext.defaultParallelism)
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(_total_bytes(pieces) // shard_bytes, cores)
     turns = -(-n_shards // MAX_TASKS)
     turn = F.pmod(F.xxhash64("route"), F.lit(turns)) if turns > 1 else F.lit(0)
     tasks = pieces.repartition(min(n_shards, MAX_TASKS), "route")
