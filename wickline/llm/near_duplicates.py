@@ -213,8 +213,10 @@ def _to_centres(crowded: DataFrame, sets: DataFrame) -> DataFrame:
         .agg(typical)
         .select("region", "other", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"))
     )
-    parts = crowded.withColumn("part", F.pmod(F.xxhash64("node"), n_parts))
-    return join_lookup(parts, centres, ["region", "part"]).select("node", "other")
+    parts = crowded.select("region", "node", F.pmod(F.xxhash64("node"), n_parts).alias("part"))
+    # Asking for the shuffle keeps the parts apart even if Spark broadcasts the centres.
+    dealt = parts.repartition("region", "part")
+    return dealt.join(centres, ["region", "part"]).select("node", "other")
 
 
 def _open_in_leaves(leaves: DataFrame, percent: int) -> DataFrame:
