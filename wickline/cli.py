@@ -64,7 +64,9 @@ def _adjust(options: argparse.Namespace) -> None:
 
 def _latest(options: argparse.Namespace) -> None:
     """Fetch the last rows of all series, or of some, from a table that is kept current."""
-    rows = indicator_store.latest_indicators(_spark(), options.store, options.count, options.series)
+    rows = indicator_store.latest_indicators(
+        _spark(), options.store, options.count, options.series, options.before
+    )
     _deliver(rows, options.output)
 
 
@@ -222,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--store", **store)
     sub.add_argument("--count", type=int, default=50, help="rows per series (default 50)")
     sub.add_argument("--series", action="append", help="one series; may be repeated")
+    sub.add_argument("--before", type=dt.datetime.fromisoformat, help="only rows before this time")
     sub.add_argument("--output", **output)
 
     sub = command(_chart)
