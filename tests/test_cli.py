@@ -24,6 +24,16 @@ def test_a_stream_takes_what_has_arrived_and_ends(spark, tmp_path):
     assert columns(results(spark, store, MACD))["bar_index"] == [1, 2]
 
 
+def test_a_maintained_table_serves_the_page_before_a_time(spark, tmp_path):
+    bars, store, page = (str(tmp_path / name) for name in ("bars", "store", "page"))
+    rows = flat_bars([1, 2, 3, 4, 5])
+    table(spark, rows).write.parquet(bars)
+    main(["update", "--store", store, "--bars", bars])
+    before = str(rows[3].ts)
+    main(["latest", "--store", store, "--count", "2", "--before", before, "--output", page])
+    assert columns(spark.read.parquet(page))["bar_index"] == [2, 3]
+
+
 def test_a_listed_query_writes_its_result(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert "series_extent" in capsys.readouterr().out
