@@ -7,14 +7,15 @@ spectra are multiplied there, and the same steps in reverse give all lags. A sho
 lane and one band. Extended precision keeps equal sums equal to well below a millionth.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-_SHAPE = ("series", "length", "n_lanes")
+_LANE = ("series", "number")
+_PIECES = "series string, length long, n_lanes int, sender int, number int, data binary"
+_TOTALS = "series string, shift long, total double"
 _FULL_TURN = 8 * np.arctan(np.longdouble(1))
 
 
@@ -22,48 +23,81 @@ def cross_correlate(rows: DataFrame, lane_length: int = 1 << 18) -> DataFrame:
     """For every ``shift`` of each series, the ``total`` of ``weight[i] * value[(i + shift) % n]``.
 
     The rows have ``series``, their ``place`` from 0, the series' ``length``, ``weight`` and
-    ``value``. No task holds much more than ``lane_length`` numbers of a series, up to its square in
-    length.
+    ``value``. A task works on one lane or band at a time, however many it is given. That is not
+    much more than ``lane_length`` numbers, for a series of up to its square in length.
     """
     # A second lap of the values turns the circular shifts into plain ones.
-    lanes = (
-        rows.selectExpr("*", f"int(ceil(2 * length / {lane_length})) AS n_lanes")
-        .withColumn("lap", F.explode(F.lit([0, 1])))
-        .withColumn("place", F.expr("place + lap * length"))
-        .groupBy(*_SHAPE, F.expr("int(place % n_lanes) AS number"))
-        .agg(F.expr("sort_array(collect_list(struct(place, weight * (1 - lap) AS weight, value)))"))
-        .toDF(*_SHAPE, "number", "steps")
+    n_lanes = f"int(ceil(2 * length / {lane_length}))"
+    shaped = rows.selectExpr(
+        "series", "bigint(length) AS length", f"{n_lanes} AS n_lanes", "place", "weight", "value"
     )
-    to_bands = _by_row(_lane_spectra, "array<binary>")
-    bands = _transposed(
-        lanes, to_bands("number", "n_lanes", "length", "steps.weight", "steps.value")
-    )
-    lanes = _transposed(bands, _by_row(_band_product, "array<binary>")("pieces.data"))
-    totals = _by_row(_lane_totals, "array<double>")("number", "n_lanes", "pieces.data")
-    return (
-        lanes.select(*_SHAPE, "number", F.posexplode(totals).alias("step", "total"))
-        .withColumn("shift", F.expr("number + bigint(step) * n_lanes"))
-        .where("shift < length")
-        .select("series", "shift", "total")
+    laps = (
+        shaped.where("n_lanes > 1")
+        .selectExpr("*", "explode(array(0, 1)) AS lap")
+        .selectExpr(
+            "series",
+            "length",
+            "n_lanes",
+            "int((place + lap * length) % n_lanes) AS number",
+            "place + lap * length AS place",
+            "weight * (1 - lap) AS weight",
+            "value",
+        )
     )
+    bands = laps.groupBy(*_LANE).applyInArrow(_lane_to_bands, _PIECES)
+    lanes = bands.groupBy(*_LANE).applyInArrow(_band_to_lanes, _PIECES)
+    long = lanes.groupBy(*_LANE).applyInArrow(_lane_to_totals, _TOTALS)
+    short = shaped.where("n_lanes = 1").groupBy("series").applyInArrow(_in_one_lane, _TOTALS)
+    return long.unionByName(short)
 
 
-def _by_row(function: Callable, returns: str) -> Callable[..., Column]:
-    def apply(*columns: pd.Series) -> pd.Series:
-        return pd.Series(list(map(function, *columns)))
+def _in_one_lane(steps: pa.Table) -> pa.Table:
+    """A single lane has nothing to exchange, so its spectra stay in the task."""
+    weights, values = _sides(steps)
+    laps = np.pad(weights, (0, len(steps))), np.tile(values, 2)
+    spectra = _lane_spectra(0, 1, len(steps), *laps)
+    return _as_totals(steps, 0, _lane_totals(0, 1, _band_product(spectra)))
 
-    return F.pandas_udf(apply, returns).asNondeterministic()
 
+def _lane_to_bands(steps: pa.Table) -> pa.Table:
+    shape = _common(steps, "number", "n_lanes", "length")
+    return _as_pieces(steps, _lane_spectra(*shape, *_sides(steps)))
 
-def _transposed(rows: DataFrame, pieces: Column) -> DataFrame:
-    """Row ``i`` of a series gets the ``i``-th of the pieces of all its rows, in their order."""
-    return (
-        rows.select(
-            *_SHAPE, F.col("number").alias("sender"), F.posexplode(pieces).alias("number", "data")
-        )
-        .groupBy(*_SHAPE, "number")
-        .agg(F.sort_array(F.collect_list(F.struct("sender", "data"))).alias("pieces"))
-    )
+
+def _band_to_lanes(pieces: pa.Table) -> pa.Table:
+    return _as_pieces(pieces, _band_product(_received(pieces)))
+
+
+def _lane_to_totals(pieces: pa.Table) -> pa.Table:
+    lane, n_lanes = _common(pieces, "number", "n_lanes")
+    return _as_totals(pieces, lane, _lane_totals(lane, n_lanes, _received(pieces)))
+
+
+def _common(group: pa.Table, *names: str) -> list[int]:
+    return [group[name][0].as_py() for name in names]
+
+
+def _sides(steps: pa.Table) -> list[np.ndarray]:
+    order = np.argsort(steps["place"].to_numpy())
+    return [steps[name].to_numpy()[order] for name in ("weight", "value")]
+
+
+def _received(pieces: pa.Table) -> list[bytes]:
+    return pieces.sort_by("sender")["data"].to_pylist()
+
+
+def _as_pieces(group: pa.Table, pieces: Sequence[bytes]) -> pa.Table:
+    """Address piece ``i`` to the lane or band ``i`` of the group's series."""
+    copied = {name: group[name][0] for name in ("series", "length", "n_lanes")}
+    copied["sender"] = group["number"][0]
+    columns = {name: pa.repeat(value, len(pieces)) for name, value in copied.items()}
+    return pa.table(columns | {"number": np.arange(len(pieces), dtype=np.int32), "data": pieces})
+
+
+def _as_totals(group: pa.Table, lane: int, totals: np.ndarray) -> pa.Table:
+    shifts = np.arange(lane, *_common(group, "length", "n_lanes"))
+    series = pa.repeat(group["series"][0], len(shifts))
+    return pa.table({"series": series, "shift": shifts, "total": totals[: len(shifts)]})
 
 
 def _lane_spectra(lane: int, n_lanes: int, length: int, *sides: np.ndarray) -> list[bytes]:
@@ -72,13 +106,13 @@ def _lane_spectra(lane: int, n_lanes: int, length: int, *sides: np.ndarray) -> l
     return [band.tobytes() for band in np.array_split(spectra, n_lanes, axis=1)]
 
 
-def _band_product(pieces: np.ndarray) -> list[bytes]:
+def _band_product(pieces: Sequence[bytes]) -> list[bytes]:
     lanes = np.array([np.frombuffer(piece, np.clongdouble) for piece in pieces])
     weights, values = np.split(np.fft.fft(lanes, axis=0), 2, axis=1)
     return [lane.tobytes() for lane in np.fft.ifft(weights.conj() * values, axis=0)]
 
 
-def _lane_totals(lane: int, n_lanes: int, pieces: np.ndarray) -> np.ndarray:
+def _lane_totals(lane: int, n_lanes: int, pieces: Sequence[bytes]) -> np.ndarray:
     spectrum = np.frombuffer(b"".join(pieces), np.clongdouble)
     return np.fft.ifft(spectrum / _phases(lane, n_lanes, len(spectrum))).real.astype(float)
 
