@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, edited, prose, texts_table, with_clashes
 from wickline.llm import queries, repeated_passages
+from wickline.llm.anchors import cut_by_window
 from wickline.llm.repeated_passages import remove_repeated_passages
 from wickline.llm.shard_search import repeated_spans
 from wickline.llm.spill import SpillSpace
@@ -99,6 +100,23 @@ def test_no_route_outgrows_its_limit_and_splitting_adds_little_text(spark, monke
     assert sum(split) < 5 * sum(whole)
 
 
+def test_the_spans_of_a_cut_piece_are_united_before_they_reach_its_document(spark, monkeypatch):
+    original = prose(0, 150)
+    rows = [(seed, edited(original, seed, 3)) for seed in range(80)]
+    counts, merge = [], repeated_passages._merged
+
+    def counting(spans):
+        counts.append(spans.count())
+        return merge(spans)
+
+    monkeypatch.setattr(repeated_passages, "_merged", counting)
+    for limit in (1 << 30, 500):
+        result = remove_repeated_passages(texts_table(spark, rows), max_route_bytes=limit)
+        assert_matches_brute_force(result.collect(), rows)
+    uncut, cut = counts
+    assert cut < 1.1 * uncut
+
+
 def test_shards_stay_small_beyond_the_task_limit(spark, monkeypatch, tmp_path):
     rows = [(n, f"{prose(n, 40)} {prose(n + 1, 40)}") for n in range(200)]
     monkeypatch.setattr(repeated_passages, "MAX_TASKS", 2)
@@ -118,6 +136,14 @@ def test_a_window_with_more_copies_than_a_block_stays_in_its_first_document(tmp_
     assert not list(tmp_path.iterdir())
 
 
+def test_a_task_passes_on_a_shared_window_for_its_earliest_document_alone(spark):
+    rows = [(b"%d" % n, n // 2, b"<same words>%c" % (65 + n), 0) for n in range(20)]
+    pieces = spark.createDataFrame(rows, "owner binary, doc_id long, data binary, route long")
+    windows = cut_by_window(pieces.coalesce(1), 12).select("owner", "start", "data").collect()
+    shared = [(b"0", 0, b"<same words>"), (b"1", 0, b"<same words>")]
+    assert sorted(windows) == sorted(shared + [(owner, 1, data[1:]) for owner, _, data, _ in rows])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(texts_table(spark, [])).collect() == []
 

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ MAX_TASKS = 1 << 17
 _BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_TASK = 2
 _HASHING_BYTES = 1 << 16
+_THINNING_BYTES = 1 << 18
 # Pieces also end before one anchor in so many, which makes the inside of a passage the same piece
 # wherever it is quoted, and after so many windows.
 _ANCHORS_PER_CUT = 32
@@ -92,10 +94,15 @@ def cut_by_anchor(pieces: DataFrame, window: int) -> DataFrame:
 
 
 def cut_by_window(pieces: DataFrame, window: int) -> DataFrame:
-    """Like ``cut_by_anchor``, but into single windows, of which only equal ones share a route."""
+    """Like ``cut_by_anchor``, but into single windows, of which only equal ones share a route.
+
+    Crowded pieces share most of their windows, so a task leaves out each one for which it has an
+    earlier document at hand. Such a window is a repeat, and can be no other's first copy.
+    """
+    schema = "owner binary, doc_id long, start long, data binary"
     return (
-        pieces.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("data") - window)))
-        .withColumn("data", F.substring("data", F.col("start") + 1, window))
+        pieces.sortWithinPartitions("route")
+        .mapInArrow(partial(_earliest_windows, window), schema)
         .withColumn("route", F.xxhash64("data"))
     )
 
@@ -205,6 +212,30 @@ def _cut_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         )
 
 
+def _earliest_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pieces in (b[rows] for b in batches for rows in row_ranges(b["data"], _THINNING_BYTES)):
+        data, offsets = flat_bytes(pieces["data"])
+        n_windows = np.diff(offsets).astype(np.int64) - window + 1
+        rows = np.repeat(np.arange(len(pieces)), n_windows)
+        starts = expand_ranges(np.zeros_like(n_windows), n_windows)
+        texts = sliding_window_view(data, window)[offsets[rows] + starts]
+        windows = binaries(texts.ravel(), np.arange(len(rows) + 1) * window)
+
+        kinds = windows.dictionary_encode().indices.to_numpy()
+        doc_ids = pieces["doc_id"].to_numpy()[rows]
+        least = np.full(len(rows), np.iinfo(np.int64).max)
+        np.minimum.at(least, kinds, doc_ids)
+        kept = np.flatnonzero(doc_ids == least[kinds])
+        yield pa.record_batch(
+            {
+                "owner": pieces["owner"].take(rows[kept]),
+                "doc_id": doc_ids[kept],
+                "start": starts[kept],
+                "data": windows.take(kept),
+            }
+        )
+
+
 def _excerpts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     data, offsets = flat_bytes(texts)
     return binaries(data[expand_ranges(offsets[rows] + starts, sizes)], offsets_of(sizes))

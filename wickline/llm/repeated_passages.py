@@ -29,6 +29,7 @@ _SECTION_BYTES = 1 << 20
 # A route of this size is sorted in less time than another pass would take to split it.
 _SMALL_ROUTE_BYTES = 1 << 17
 _SPANS = "owner binary, start long, end long"
+_SPAN_LIST = "array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
@@ -118,40 +119,97 @@ def _search_evenly(
     are cut again by anchor, and those of an anchor that is still crowded by window. Each cut makes
     more of them equal, and all that is left is searched together.
     """
-    levels, uncrowded = [(pieces, distinct)], []
+    uncut, levels, uncrowded = distinct, [], []
     for cut in (cut_by_anchor, cut_by_window):
         loads = distinct.groupBy("route").agg(F.sum(F.length("data")).alias("load"))
         crowded = settle(loads.where(F.col("load") > max_bytes))
         if crowded.isEmpty():
             break
         uncrowded.append(join_lookup(distinct, crowded, ["route"], "anti"))
-        pieces = settle(cut(join_lookup(distinct, crowded, ["route"], "semi"), window))
-        distinct = _distinct(pieces)
-        levels.append((pieces, distinct))
+        wholes = join_lookup(distinct, crowded, ["route"], "semi")
+        cuts = settle(cut(wholes, window))
+        distinct = _distinct(cuts)
+        levels.append((wholes, cuts, distinct))
 
     found = settle(search(reduce(DataFrame.unionByName, uncrowded, distinct)))
     spans = found.limit(0)
     for level in reversed(levels):
-        spans = _in_all_copies(*level, found.unionByName(spans))
-    return spans
+        spans = _in_cut_pieces(*level, found.unionByName(spans), window)
+    return _in_all_copies(pieces, uncut, found.unionByName(spans))
+
+
+def _in_cut_pieces(
+    wholes: DataFrame, cuts: DataFrame, distinct: DataFrame, spans: DataFrame, window: int
+) -> DataFrame:
+    """The maximal spans of pieces that were cut up, from the ``spans`` of the distinct cuts.
+
+    Each window lies in exactly one cut, and a later copy of a cut repeats it whole. So only first
+    copies report back, and all windows in the gaps between them are repeats.
+    """
+    verdicts = _verdicts(distinct, spans).withColumnRenamed("first_id", "doc_id")
+    start = F.col("start")
+    firsts = join_lookup(_copies(cuts), verdicts, ["digest", "doc_id"]).select(
+        "owner",
+        _span(start, start + F.col("size") - window + 1).alias("windows"),
+        F.transform("own", lambda span: _span(start + span.start, start + span.end)).alias("own"),
+    )
+    n_windows = F.length("data").cast("long") - window + 1
+    ends = wholes.select("owner", _span(n_windows, n_windows).alias("windows"))
+    gaps = F.zip_with(
+        F.concat(F.array(F.lit(0)), "windows.end"),
+        "windows.start",
+        lambda first, after: _span(first, after + window - 1),
+    )
+    repeats = F.concat("own", F.filter(gaps, lambda gap: gap.end - gap.start >= window))
+    return (
+        firsts.unionByName(ends, allowMissingColumns=True)
+        .groupBy("owner")
+        .agg(
+            F.sort_array(F.array_agg("windows")).alias("windows"),
+            F.flatten(F.array_agg("own")).alias("own"),
+        )
+        .select("owner", F.inline(_united(repeats)))
+    )
 
 
 def _in_all_copies(pieces: DataFrame, distinct: DataFrame, spans: DataFrame) -> DataFrame:
     """Pass the spans of distinct pieces to their first document. Later ones repeat them whole."""
-    found = spans.groupBy("owner").agg(F.array_agg(F.struct("start", "end")).alias("own"))
-    verdicts = distinct.join(found, "owner", "left").select(
-        F.col("owner").alias("digest"), F.col("doc_id").alias("first_id"), "own"
-    )
-    copies = pieces.withColumns({"digest": _digest(), "size": F.length("data")}).drop("data")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
     repeats = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("own"))
     return (
-        join_lookup(copies, verdicts, ["digest"])
+        join_lookup(_copies(pieces), _verdicts(distinct, spans), ["digest"])
         .withColumn("span", F.explode(repeats))
         .selectExpr("owner", "start + span.start AS start", "start + span.end AS end")
     )
 
 
+def _verdicts(distinct: DataFrame, spans: DataFrame) -> DataFrame:
+    found = spans.groupBy("owner").agg(F.array_agg(F.struct("start", "end")).alias("own"))
+    return distinct.join(found, "owner", "left").select(
+        F.col("owner").alias("digest"), F.col("doc_id").alias("first_id"), "own"
+    )
+
+
+def _copies(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumns({"digest": _digest(), "size": F.length("data")}).drop("data")
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _united(spans: Column) -> Column:
+    """Like ``_merged``, for an array of the spans of one piece, whose size bounds their number."""
+
+    def extend(runs: Column, span: Column) -> Column:
+        last = F.try_element_at(runs, F.lit(-1))
+        longer = _span(last.start, F.greatest(last.end, span.end))
+        extended = F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))
+        return F.when(span.start <= last.end, extended).otherwise(F.concat(runs, F.array(span)))
+
+    return F.aggregate(F.sort_array(spans), F.array().cast(_SPAN_LIST), extend)
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("data", 256))
 
