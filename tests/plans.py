@@ -3,8 +3,10 @@
 import io
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
+from unittest import mock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 @contextmanager
@@ -29,3 +31,23 @@ def final_plan(rows: DataFrame) -> str:
         with redirect_stdout(io.StringIO()) as printed:
             rows.explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def tables_written() -> Iterator[list[tuple[str, DataFrame]]]:
+    """Record the rows of every Parquet write, with the name of their table or ``scratch``."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        written.append((Path(path).parent.name.partition("-")[0], writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield written
+
+
+def planned(rows: DataFrame) -> str:
+    """The plan of a DataFrame, without running it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
