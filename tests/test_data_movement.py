@@ -1,15 +1,18 @@
 """How often the jobs shuffle and write each bar."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import DAY, flat_bars, prepared, random_prices, table
+from tests.builders import DAY, START, flat_bars, prepared, random_prices, table
 from tests.compare import assert_same_rows
 from tests.plans import planned, tables_written
 from wickline.jobs import bar_store, indicator_store, layout
 from wickline.jobs.bar_store import BARS
 from wickline.jobs.indicator_store import INDICATOR_ROWS, stored_indicators
 from wickline.operators.indicators import indicator_table
+from wickline.schemas import UPDATE_SCHEMA
 from wickline.sources.store import Store
 
 MARKET = [
@@ -54,3 +57,23 @@ def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(spark, tmp
         bar_store.load_bars(table(spark, versions), tmp_path)
     assert "partial_max(struct(" in planned(dict(written)[BARS])
     assert [row.volume for row in bar_store.stored_bars(spark, tmp_path).collect()] == [100]
+
+
+def test_recomputed_rows_go_to_the_store_without_a_scratch_copy(spark, loaded, tmp_path):
+    root, fixed = shutil.copytree(loaded[0], tmp_path / "store"), MARKET[-60]._replace(close=3.0)
+    with tables_written() as written:
+        indicator_store.restate(table(spark, [(1, START, "upsert", *fixed)], UPDATE_SCHEMA), root)
+    assert {name for name, rows in written if "macd_hist" in rows.columns} == {INDICATOR_ROWS}
+    rebuilt = indicator_table(prepared(spark, [*MARKET[:-60], fixed, *MARKET[-59:]]))
+    assert_same_rows(stored_indicators(spark, root), rebuilt)
+
+
+def test_only_uncommitted_parts_can_be_extended(spark, tmp_path):
+    store, rows = Store(spark, tmp_path), spark.range(30)
+    tens = (rows.id / 10).cast("int")
+    store.put_parts("t", rows.where("id < 15"), tens)
+    store.extend_parts("t", rows.where("id >= 15"), tens)
+    store.commit()
+    assert_same_rows(Store(spark, tmp_path).read("t"), rows)
+    with pytest.raises(ValueError, match="still being written"):
+        store.extend_parts("t", rows, tens)
