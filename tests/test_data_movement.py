@@ -77,3 +77,9 @@ def test_only_uncommitted_parts_can_be_extended(spark, tmp_path):
     assert_same_rows(Store(spark, tmp_path).read("t"), rows)
     with pytest.raises(ValueError, match="still being written"):
         store.extend_parts("t", rows, tens)
+
+
+def test_the_series_own_columns_are_read_without_a_join(spark, loaded, expected):
+    rows = stored_indicators(spark, loaded[0], market=False)
+    assert "Exchange" not in planned(rows)
+    assert_same_rows(rows, expected.drop_columns(["ts_index", "adr_ema"]))

@@ -131,9 +131,10 @@ def correction_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the corrections move each series' stored averages, and how many signals they flip."""
     store = new_workspace(spark, "correction-reach")
     indicator_store.add_bars(inputs.raw(spark, data_dir), store)
-    before = indicator_store.stored_indicators(spark, store)
+    before = indicator_store.stored_indicators(spark, store, market=False)
     indicator_store.restate(read_table(spark, data_dir, "bar_updates"), store)
-    return drift.correction_reach(before, indicator_store.stored_indicators(spark, store))
+    after = indicator_store.stored_indicators(spark, store, market=False)
+    return drift.correction_reach(before, after)
 
 
 CORRECTION_REACH_SQL = f"""
