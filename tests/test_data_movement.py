@@ -1,5 +1,6 @@
 """How often the jobs shuffle and write each bar."""
 
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -83,3 +84,13 @@ def test_the_series_own_columns_are_read_without_a_join(spark, loaded, expected)
     rows = stored_indicators(spark, loaded[0], market=False)
     assert "Exchange" not in planned(rows)
     assert_same_rows(rows, expected.drop_columns(["ts_index", "adr_ema"]))
+
+
+def test_a_stored_bar_meets_its_challenger_with_one_copy_of_its_values(spark, loaded, tmp_path):
+    root = shutil.copytree(loaded[0], tmp_path / "store")
+    with tables_written() as written:
+        bar_store.load_bars(table(spark, [MARKET[0]._replace(volume=101)]), root)
+    [winners] = (rows for _, rows in written if "before" in rows.columns)
+    assert not re.search("Join.* AS before#", planned(winners), re.DOTALL)
+    volumes = [row.volume for row in bar_store.stored_bars(spark, root).collect()]
+    assert sorted(volumes) == [100] * (len(MARKET) - 1) + [101]
