@@ -8,8 +8,8 @@ import pytest
 
 from tests.builders import DAY, START, flat_bars, prepared, random_prices, table
 from tests.compare import assert_same_rows
-from tests.plans import planned, tables_written
-from wickline.jobs import bar_store, indicator_store, layout
+from tests.plans import planned, settings, tables_written
+from wickline.jobs import bar_store, indicator_store, layout, publish
 from wickline.jobs.bar_store import BARS
 from wickline.jobs.indicator_store import INDICATOR_ROWS, stored_indicators
 from wickline.operators.indicators import indicator_table
@@ -94,3 +94,19 @@ def test_a_stored_bar_meets_its_challenger_with_one_copy_of_its_values(spark, lo
     assert not re.search("Join.* AS before#", planned(winners), re.DOTALL)
     volumes = [row.volume for row in bar_store.stored_bars(spark, root).collect()]
     assert sorted(volumes) == [100] * (len(MARKET) - 1) + [101]
+
+
+@pytest.fixture(scope="module")
+def published(spark, tmp_path_factory):
+    """A clustered table made without broadcasts, and the writes of rows with indicators."""
+    root = tmp_path_factory.mktemp("published")
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, tables_written() as written:
+        publish.build_indicator_table(table(spark, MARKET), root, clustered=True)
+    return root, [(name, rows) for name, rows in written if "macd_hist" in rows.columns]
+
+
+def test_a_clustered_table_is_neither_copied_nor_shuffled_once_computed(spark, published, expected):
+    root, [(name, rows)] = published
+    assert name == publish.INDICATORS and "rangepartitioning" not in planned(rows)
+    assert_same_rows(Store(spark, root).read(name), expected)

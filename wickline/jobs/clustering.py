@@ -3,7 +3,7 @@
 Rows are cut into files by ranges of series and time, and sorted within them, so a busy series
 spreads over several files and all others lie in one or two. A lookup narrows down in three steps:
 
-1. A small side table of each file's range names the files to open.
+1. A small side table of each file's ranges names the files to open.
 2. Row groups are skipped by their least and greatest series, and by a Bloom filter on the series,
    which rules out a key that falls within the range but is not there.
 3. Parquet's page index leaves only the pages that hold the series.
@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import wall_time
+from wickline.plans.ranges import Ranges
 from wickline.plans.scratch import materialize
+from wickline.plans.timeline import BLOCK
 from wickline.schemas import BAR_KEY
 from wickline.sources.store import Store
 
@@ -37,22 +39,32 @@ _PARQUET_OPTIONS = {
 
 
 def put_clustered(
-    store: Store, table: str, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
+    store: Store,
+    table: str,
+    rows: DataFrame,
+    rows_per_file: int = ROWS_PER_FILE,
+    ranges: Ranges | None = None,
 ) -> None:
-    """Make ``rows`` the whole table, clustered by series and time, as part of a transaction."""
-    # Ranges are found from a sample, for which Spark would compute the rows a second time.
-    rows = materialize(rows)
-    n_files = max(-(-rows.count() // rows_per_file), store.spark.sparkContext.defaultParallelism)
-    ordered = rows.repartitionByRange(n_files, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    """Make ``rows`` the whole table, clustered by series and time, as part of a transaction.
+
+    Rows that come split by ``ranges`` are written as they lie, without a copy or a shuffle.
+    """
+    if ranges is None:
+        # Ranges are found from a sample, for which Spark would compute the rows a second time.
+        rows = materialize(rows)
+        cores = store.spark.sparkContext.defaultParallelism
+        rows = rows.repartitionByRange(max(-(-rows.count() // rows_per_file), cores), *BAR_KEY)
+    ordered = rows.sortWithinPartitions(*BAR_KEY)
     store.replace(table, ordered, ordered.write.options(**_PARQUET_OPTIONS).parquet)
 
     key = F.struct(*BAR_KEY)
-    by_file = store.read(table).groupBy(F.col("_metadata.file_name").alias("file_name"))
-    store.replace(_ranges(table), by_file.agg(F.min(key).alias("first"), F.max(key).alias("last")))
+    keys = (ranges or Ranges()).label(store.read(table).select("_metadata.file_name", *BAR_KEY))
+    ends = keys.groupBy(BLOCK, "file_name").agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    store.replace(_ranges(table), ends.drop(BLOCK))
 
 
 def put_unclustered(store: Store, table: str, rows: DataFrame) -> None:
-    """Make ``rows`` the whole table as they come, which saves a shuffle and slows lookups."""
+    """Make ``rows`` the whole table as they come, which is cheaper and slows lookups."""
     store.replace(table, rows)
     store.forget(_ranges(table))
 
@@ -74,8 +86,8 @@ def read_series(
             F.exists(F.lit(list(series)), lambda key: _overlaps(key, first, last))
         )
         [folder] = store.paths(table)
-        if files := [f"{folder}/{row.file_name}" for row in wanted.select("file_name").collect()]:
-            rows = store.spark.read.schema(rows.schema).parquet(*files)
+        if files := {f"{folder}/{row.file_name}" for row in wanted.select("file_name").collect()}:
+            rows = store.spark.read.schema(rows.schema).parquet(*sorted(files))
     if first is not None:
         rows = rows.where(F.col("ts") >= wall_time(first))
     if last is not None:

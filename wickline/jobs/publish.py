@@ -23,7 +23,15 @@ from wickline.operators.index_volume import merged_bars
 from wickline.operators.indicators import candles_with_vwap, raw_indicator_table
 from wickline.operators.macd import with_macd
 from wickline.operators.packing import pack_series
-from wickline.operators.prepare import all_bars, market_bars, select_instrument, with_smoothed_close
+from wickline.operators.prepare import (
+    all_bars,
+    clean,
+    market_bars,
+    select_instrument,
+    with_smoothed_close,
+    without_external,
+)
+from wickline.plans.ranges import Ranges
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import SERIES
 from wickline.schemas import BAR_KEY, BAR_SCHEMA, PRICES
@@ -39,10 +47,10 @@ def build_indicator_table(
 ) -> DataFrame:
     """From raw typed bars to the table ``indicators``.
 
-    A ``clustered`` table costs one more shuffle, after which a series is read from its own files.
+    A ``clustered`` table costs up to one more shuffle, and serves a series from its own files.
     """
     with transaction(raw.sparkSession, output) as store:
-        return write_indicators(store, raw_indicator_table(raw, interval), interval, clustered)
+        return _publish_indicators(store, raw, interval, clustered)
 
 
 def build_indicator_table_from_csv(
@@ -61,7 +69,7 @@ def build_indicator_table_from_csv(
     recipe = f"{__version__} {interval} {clustered} {fingerprint(spark, input_dir, by_header)}"
     with transaction(spark, output, recipe) as store:
         raw = file_lines(store, parse_files(spark, input_dir, by_header), replace=True).bars
-        return write_indicators(store, raw_indicator_table(raw, interval), interval, clustered)
+        return _publish_indicators(store, raw, interval, clustered)
 
 
 def instrument_chart_from_csv(
@@ -158,10 +166,21 @@ def build_packed_closes(bars: DataFrame, output: str) -> DataFrame:
 
 
 def write_indicators(
-    store: Store, table: DataFrame, interval: int, clustered: bool = False
+    store: Store, table: DataFrame, interval: int, ranges: Ranges | None = None
 ) -> DataFrame:
-    """Make ``table`` the store's ``indicators``, as part of a transaction, and read it back."""
-    put = put_clustered if clustered else put_unclustered
-    put(store, INDICATORS, table)
+    """Make ``table`` the store's ``indicators``, as part of a transaction, and read it back.
+
+    A table that comes split by ``ranges`` is stored clustered.
+    """
+    if ranges is None:
+        put_unclustered(store, INDICATORS, table)
+    else:
+        put_clustered(store, INDICATORS, table, ranges=ranges)
     store.notes["interval"] = interval
     return store.read(INDICATORS)
+
+
+def _publish_indicators(store: Store, raw: DataFrame, interval: int, clustered: bool) -> DataFrame:
+    ranges = Ranges.sized_for(without_external(clean(raw))) if clustered else None
+    table = raw_indicator_table(raw, interval, ranges=ranges)
+    return write_indicators(store, table, interval, ranges)

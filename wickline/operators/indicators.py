@@ -32,6 +32,7 @@ from wickline.operators.rsi import (
 from wickline.operators.sentiment import flow_ratio, raw_flow_ratio, smooth_ratio
 from wickline.plans.joins import fits_broadcast
 from wickline.plans.lanes import Lanes
+from wickline.plans.ranges import Ranges
 from wickline.plans.scratch import materialize, materializing
 from wickline.plans.sliding import NARROW_FRAME, Rolling, add_rolling
 from wickline.plans.timeline import BLOCK, SERIES, Frames, Timeline, add_frames, latest_rows
@@ -92,6 +93,7 @@ def raw_indicator_table(
     extra: Sequence[Frames] = (),
     series: str | None = None,
     in_lanes: bool | None = None,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """``indicator_table`` straight from stored raw bars, for all series or a single one.
 
@@ -99,7 +101,8 @@ def raw_indicator_table(
     are narrowed to their instrument types, so one series costs no more than those and its own bars.
 
     The market's columns are broadcast if they measure small enough, and are otherwise copied into
-    the ``Lanes`` in which the bars are worked on. ``in_lanes`` overrules that choice.
+    the ``Lanes`` in which the bars are worked on. ``in_lanes`` overrules that choice. With
+    ``ranges``, the bars are worked on in those instead, and come out split by them.
     """
     bars = market_bars(raw) if series is None else bars_of_series(raw, series)
     with materializing(market_indicators(raw_flow_ratio(raw), interval)) as market:
@@ -108,6 +111,8 @@ def raw_indicator_table(
         elif series.endswith(INDEX):
             with_volume = select_instrument(raw_index_bars(raw), series)
             bars = materialize(merge_index_bars(bars, with_volume))
+        if ranges is not None:
+            return _in_ranges(bars, market, interval, extra, ranges)
         times = raw.select(F.col("ts").cast("timestamp_ntz")) if series is None else bars
         return _whole_table(bars, times, market, interval, extra, in_lanes)
 
@@ -190,6 +195,20 @@ def _whole_table(
     return joined.select(*INDICATOR_COLUMNS, *extra_columns)
 
 
+def _in_ranges(
+    merged: DataFrame,
+    market: Future[DataFrame],
+    interval: int,
+    extra: Sequence[Frames],
+    ranges: Ranges,
+) -> DataFrame:
+    """All columns. A range spans all times, so the bars meet the market while they are narrow."""
+    joined = join_market_series(_with_wide_columns(merged, interval), market.result())
+    frames = [*extra, Frames({name: F.col(name) for name in MARKET_COLUMNS})]
+    rows = _in_blocks(joined, interval, extra=frames, inputs=MARKET_COLUMNS, timeline=ranges)
+    return rows.select(*INDICATOR_COLUMNS, *(name for frame in extra for name in frame.columns))
+
+
 def _with_wide_columns(
     merged: DataFrame, interval: int, inputs: Sequence[str] = (), carried: DataFrame | None = None
 ) -> DataFrame:
