@@ -110,3 +110,14 @@ def test_a_clustered_table_is_neither_copied_nor_shuffled_once_computed(spark, p
     root, [(name, rows)] = published
     assert name == publish.INDICATORS and "rangepartitioning" not in planned(rows)
     assert_same_rows(Store(spark, root).read(name), expected)
+
+
+def test_a_chart_opens_only_the_files_of_its_ranges_and_each_once(spark, published):
+    root, writes = published
+    files = Store(spark, root).read(publish.INDICATORS).inputFiles()
+    rows = publish.select_stored(spark, root, ["2|CE"])
+    assert len(writes) == 1 and len(rows.inputFiles()) < len(files)
+    times = [row.ts for row in publish.stored_instrument_chart(spark, root, "2|CE").collect()]
+    assert times == [bar.ts for bar in MARKET if bar.symbol == "2"]
+    every_series = sorted({f"{bar.symbol}|{bar.instrument_type}" for bar in MARKET})
+    assert publish.select_stored(spark, root, every_series).count() == len(MARKET)
