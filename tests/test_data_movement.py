@@ -9,7 +9,7 @@ import pytest
 from tests.builders import DAY, START, flat_bars, prepared, random_prices, table
 from tests.compare import assert_same_rows
 from tests.plans import planned, settings, tables_written
-from wickline.jobs import bar_store, indicator_store, layout, publish
+from wickline.jobs import bar_store, indicator_store, layout, point_in_time, publish
 from wickline.jobs.bar_store import BARS
 from wickline.jobs.indicator_store import INDICATOR_ROWS, stored_indicators
 from wickline.operators.indicators import indicator_table
@@ -121,3 +121,24 @@ def test_a_chart_opens_only_the_files_of_its_ranges_and_each_once(spark, publish
     assert times == [bar.ts for bar in MARKET if bar.symbol == "2"]
     every_series = sorted({f"{bar.symbol}|{bar.instrument_type}" for bar in MARKET})
     assert publish.select_stored(spark, root, every_series).count() == len(MARKET)
+
+
+def test_the_history_and_the_bars_known_from_it_stay_sorted_by_series(spark, tmp_path, expected):
+    wrong, history = MARKET[0]._replace(close=1.0), tmp_path / "history"
+    changes = [
+        (START, "upsert", wrong),
+        (START, "upsert", MARKET[0]),
+        (START + 99 * DAY, "delete", wrong),
+    ]
+    updates = [(number, sent, kind, *bar) for number, (sent, kind, bar) in enumerate(changes)]
+    raw = table(spark, [wrong, *MARKET[1:]])
+    point_in_time.store_history(raw, table(spark, updates, UPDATE_SCHEMA), history)
+    with tables_written() as written:
+        rows = point_in_time.build_indicators_as_known(
+            spark, history, START + 50 * DAY, tmp_path / "table"
+        )
+    assert_same_rows(rows, expected)
+    assert re.search(r"Exchange hashpartitioning\((\w+)", planned(written[0][1]))[1] == "_block"
+    for file in history.rglob("*.parquet"):
+        keys = pq.read_table(file, columns=["series", "ts"])
+        assert keys == keys.sort_by([("series", "ascending"), ("ts", "ascending")])

@@ -5,12 +5,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.clock import week_start
+from wickline.jobs.bar_store import standing_in_lanes
 from wickline.jobs.publish import write_indicators
 from wickline.jobs.transaction import transaction
 from wickline.operators.averages import INTERVAL
 from wickline.operators.corrections import all_revisions, bars_as_known
 from wickline.operators.indicators import indicator_table
 from wickline.operators.prepare import without_external
+from wickline.schemas import BAR_KEY
 from wickline.sources.store import Store
 
 REVISIONS = "bar_revisions"
@@ -20,7 +22,11 @@ def store_history(raw: DataFrame, updates: DataFrame, history_dir: str) -> None:
     """Store every version of every bar, deletions included, so that it serves any past time."""
     with transaction(raw.sparkSession, history_dir) as store:
         store.forget(REVISIONS)
-        store.put_parts(REVISIONS, all_revisions(raw, updates), week_start())
+        revisions = all_revisions(raw, updates, standing_in_lanes)
+        delivered = revisions.where("update_id IS NULL")
+        corrections = revisions.where("update_id IS NOT NULL")
+        store.put_parts(REVISIONS, delivered, week_start(), BAR_KEY, rebalance=False)
+        store.extend_parts(REVISIONS, corrections, week_start(), BAR_KEY)
 
 
 def build_indicators_as_known(

@@ -6,12 +6,19 @@ makes merging independent of order and repeats, as long as deletions are kept as
 """
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import wall_time
-from wickline.operators.prepare import PREPARED_COLUMNS, VERSION_ORDER, best_versions, clean
+from wickline.operators.prepare import (
+    PREPARED_COLUMNS,
+    VERSION_ORDER,
+    best_in_blocks,
+    best_versions,
+    clean,
+)
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import BLOCK, Frames, Timeline, add_frames, add_position
 from wickline.schemas import BAR_KEY, BAR_VALUES
@@ -53,10 +60,17 @@ def current_bars(standing: DataFrame) -> DataFrame:
     return standing.where("NOT is_deleted").drop("is_deleted")
 
 
-def all_revisions(raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each delivered bar and each correction once, deletions included, with its ``sent_at``."""
+def all_revisions(
+    raw: DataFrame,
+    updates: DataFrame,
+    standing: Callable[[DataFrame], DataFrame] = standing_revisions,
+) -> DataFrame:
+    """Each delivered bar and each correction once, deletions included, with its ``sent_at``.
+
+    ``standing`` can supply another way to the delivered bars' ``standing_revisions``.
+    """
     corrections = update_revisions(updates, "sent_at").distinct()
-    return standing_revisions(bar_revisions(raw)).unionByName(corrections, allowMissingColumns=True)
+    return standing(bar_revisions(raw)).unionByName(corrections, allowMissingColumns=True)
 
 
 def bars_as_known(revisions: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -68,7 +82,10 @@ def bars_as_known(revisions: DataFrame, as_of: dt.datetime) -> DataFrame:
         raise ValueError(f"{as_of} is not a whole second on the exchange's wall clock")
     was_sent = F.isnull("update_id") | (F.col("sent_at") <= wall_time(as_of))
     known = revisions.where((F.col("ts") < wall_time(as_of)) & was_sent).drop("sent_at")
-    return current_bars(standing_revisions(known)).drop("update_id")
+    # Only corrections can come in floods. Sorted bars take far less room in the steps that follow.
+    corrections = standing_revisions(known.where(F.isnotnull("update_id")))
+    contenders = known.where(F.isnull("update_id")).unionByName(corrections)
+    return current_bars(best_in_blocks(contenders, PRECEDENCE)).drop("update_id")
 
 
 def version_history(bars: DataFrame, updates: DataFrame) -> DataFrame:
