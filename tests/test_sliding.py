@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, START, columns, flat_bars, prepared, random_prices, table
 from tests.compare import assert_same_rows
+from tests.plans import tables_written
 from wickline.operators import averages, rsi
 from wickline.operators.indicators import carry_over, raw_indicator_table, series_indicators
 from wickline.operators.prepare import with_smoothed_close
@@ -37,6 +38,21 @@ def test_frames_of_any_number_of_panes_match_plain_sums(spark):
         add_rolling(bars, {"none": summed(0)})
 
 
+@pytest.mark.parametrize("length", [1, 5])
+def test_frames_of_one_length_cross_stretches_without_a_scratch_copy(spark, length):
+    values = [*range(1, 30), *[None] * 15, 2.0**200, *[0.0] * 28, *range(8)]
+    rows = [("long", START + n * DAY, value) for n, value in enumerate(values)]
+    bars = table(
+        spark, [*rows, ("short", START, 5.0)], "series string, ts timestamp_ntz, value double"
+    )
+    with tables_written() as written:
+        result = columns(add_rolling(bars, {"total": summed(length)}, max_pane=5), "series", "ts")
+    frames = (values[max(end - length, 0) : end] for end in range(1, len(values) + 1))
+    present = ([value for value in frame if value is not None] for frame in frames)
+    assert result["total"] == [*(math.fsum(frame) if frame else None for frame in present), 5]
+    assert not written
+
+
 def test_wide_indicators_follow_the_rules_of_the_short_ones(spark):
     length = NARROW_FRAME + 2
     prices = [*random_prices(300), None, *random_prices(50), *[None] * 140, *[7.0] * 300]

@@ -219,7 +219,9 @@ def _with_wide_columns(
     bars = with_smoothed_close(merged.select(*needed, F.lit(True).alias("_is_new")))
     if carried is not None:
         bars = bars.unionByName(_as_bars(carried), allowMissingColumns=True)
-    moved = with_price_change(SERIES.split_once(bars)).drop("prev_close", "change")
+    # Spark would infer this filter for one consumer only, which then could not share the shuffle.
+    blocks = SERIES.split_once(bars.where(F.isnotnull("series")))
+    moved = with_price_change(blocks).drop("prev_close", "change")
     return add_rolling(moved, wide).where("_is_new").select(*needed, *wide)
 
 

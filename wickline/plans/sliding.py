@@ -6,8 +6,11 @@ than the frame. A frame then consists of a prefix of the row's own pane, and of
 lingering rows are a suffix of those copies, plus totals for whatever outlasts the whole pane.
 Prefixes and suffixes are running aggregates (van Herk, 1992; Gil and Werman, 1993).
 
+Frames that all have the length of a pane need no such copies. Their panes are shuffled in
+*stretches*, each with the pane before it, and a row looks its suffix up one pane back.
+
 Nothing is ever subtracted. So a huge value leaves no trace once it is out of the frame, a frame of
-zeros sums to exactly zero, and one of nulls to null. No task holds more than a pane and its copies.
+zeros sums to exactly zero, and one of nulls to null. No window holds more than a stretch or a pane.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -24,6 +27,8 @@ from wickline.plans.timeline import BLOCK, SERIES, Timeline, Total, add_position
 NARROW_FRAME = 128
 
 _MAX_PANE = 1 << 16
+# Each stretch borrows a pane, so this bounds the share of the rows that are shuffled twice.
+_MIN_STRETCH_PANES = 4
 _PANES = Timeline(SERIES.keys, order="_place")
 _MERGE = {
     F.sum: lambda one, other: F.coalesce(one + other, one, other),
@@ -52,8 +57,12 @@ def add_rolling(
         terms |= sums
         lengths |= dict.fromkeys(sums, column.length)
         results[name] = column.finish(*map(F.col, sums))
-    numbered = add_position(rows.withColumns(terms), "_place", length="_length").drop(BLOCK)
-    summed = _slide(numbered.withColumn("_place", F.col("_place") - 1), lengths, max_pane)
+    numbered = add_position(rows, "_place", length="_length").drop(BLOCK)
+    numbered = numbered.withColumn("_place", F.col("_place") - 1)
+    if (longest := max(lengths.values())) == min(max_pane, *lengths.values()):
+        summed = _slide_by_one_pane(numbered, terms, longest, max_pane)
+    else:
+        summed = _slide(numbered.withColumns(terms), lengths, max_pane)
     finished = SERIES.label(summed).withColumns(results)
     return finished.select(*dict.fromkeys([*rows.columns, *columns]))
 
@@ -87,6 +96,26 @@ def add_lookbacks(rows: DataFrame, totals: Mapping[str, Total], weeks: Sequence[
     return combined.select(*rows.columns, *wanted)
 
 
+def _slide_by_one_pane(
+    numbered: DataFrame, terms: Mapping[str, Column], pane: int, max_pane: int
+) -> DataFrame:
+    """Add the sums of ``terms`` over frames of ``pane`` rows, to rows like those of ``_slide``."""
+    size = pane * max(max_pane // pane, _MIN_STRETCH_PANES)
+    reached = F.expr(f"sequence(_place div {size}, least(_place + {pane}, _length - 1) div {size})")
+    in_pane = Window.partitionBy(BLOCK, "series", "_pane")
+    later = in_pane.orderBy(F.desc("_place")).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_pane.orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    lingering = {name: F.lag(f"_rest_{name}", pane).over(_PANES.window) for name in terms}
+    return (
+        _PANES.split(numbered.withColumn(BLOCK, F.explode(reached)))
+        .withColumns({**terms, "_pane": F.expr(f"_place div {pane}")})
+        .withColumns({f"_rest_{name}": F.sum(name).over(later) for name in terms})
+        .withColumns({name: F.sum(name).over(so_far) for name in terms})
+        .withColumns({name: _MERGE[F.sum](F.col(name), lingering[name]) for name in terms})
+        .where(f"_place div {size} = {BLOCK}")
+    )
+
+
 def _slide(numbered: DataFrame, lengths: Mapping[str, int], max_pane: int) -> DataFrame:
     """Replace columns by their sums over frames of ``lengths``.
 
