@@ -109,7 +109,11 @@ def published(spark, tmp_path_factory):
 def test_a_clustered_table_is_neither_copied_nor_shuffled_once_computed(spark, published, expected):
     root, [(name, rows)] = published
     assert name == publish.INDICATORS and "rangepartitioning" not in planned(rows)
-    assert_same_rows(Store(spark, root).read(name), expected)
+    stored = Store(spark, root).read(name)
+    assert_same_rows(stored, expected)
+    by_key = [("series", "ascending"), ("ts", "ascending")]
+    found, wanted = (each.sort_by(by_key)["macd_signal"] for each in (stored.toArrow(), expected))
+    assert found.to_pylist() == wanted.to_pylist()
 
 
 def test_a_chart_opens_only_the_files_of_its_ranges_and_each_once(spark, published):

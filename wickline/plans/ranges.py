@@ -1,4 +1,4 @@
-"""A timeline whose blocks are ranges of series and time.
+"""A timeline whose blocks are ranges of series and whole weeks.
 
 Indicators that are computed in these blocks come out clustered by key. So only the narrow bars are
 shuffled into their ranges, and the far wider result is written where it is made.
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import to_epoch_seconds
+from wickline.functions.clock import week_start
 from wickline.plans.timeline import BLOCK, Timeline
 from wickline.schemas import BAR_KEY
 
@@ -22,7 +22,7 @@ _SAMPLES_PER_RANGE = 32
 
 @dataclass(frozen=True)
 class Ranges(Timeline):
-    """``starts`` holds the series and epoch second at which each range but the first begins.
+    """``starts`` holds the series and ``week_number`` at which each range but the first begins.
 
     They only balance the work: any starts give the same rows. A busy series spans many ranges.
     """
@@ -36,9 +36,12 @@ class Ranges(Timeline):
         count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
         size = min(count // (_RANGES_PER_CORE * cores), ROWS_PER_RANGE)
         is_sampled = F.xxhash64(*BAR_KEY) % (size // _SAMPLES_PER_RANGE + 1) == 0
-        sample = rows.where(is_sampled).select("series", to_epoch_seconds("ts")).distinct()
-        keys = sorted(map(tuple, sample.collect()))
-        return cls(starts=tuple(keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
+        sample = rows.where(is_sampled).select(*BAR_KEY).distinct()
+        keys = sorted(map(tuple, sample.select("series", cls().week_number()).collect()))
+        return cls(starts=tuple(sorted(set(keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))))
+
+    def week_number(self) -> Column:
+        return F.unix_date(week_start()).cast("long")
 
     def label(self, rows: DataFrame) -> DataFrame:
         return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, self._number())
@@ -49,12 +52,12 @@ class Ranges(Timeline):
     def _number(self) -> Column:
         """How many of the starts a row has reached, by binary search."""
         names = F.lit([series for series, _ in self.starts]).cast("array<string>")
-        seconds = F.lit([second for _, second in self.starts]).cast("array<long>")
+        weeks = F.lit([week for _, week in self.starts]).cast("array<long>")
         steps = [1 << bit for bit in reversed(range(len(self.starts).bit_length()))]
 
         def advance(reached: Column, step: Column) -> Column:
-            name, second = (F.get(each, reached + step - 1) for each in (names, seconds))
-            is_later = (F.col("series") == name) & (to_epoch_seconds("ts") >= second)
+            name, week = (F.get(each, reached + step - 1) for each in (names, weeks))
+            is_later = (F.col("series") == name) & (self.week_number() >= week)
             return F.when((F.col("series") > name) | is_later, reached + step).otherwise(reached)
 
         return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), advance)

@@ -98,10 +98,15 @@ def _cut_into_segments(
     """Give each row its segment and, if it has values, its step ``i`` and its terms of the sums.
 
     For each average, the growth is ``_SCALE / d**i`` and the inflow is ``w * x[i]`` times that.
+    Blocks of several weeks are cut at each one, so that their layout changes no digit.
     """
     sources = sorted({average.source for average in averages.values()})
     has_values = " AND ".join(f"`{source}` IS NOT NULL" for source in sources)
     so_far = timeline.window.rowsBetween(Window.unboundedPreceding, 0)
+    segment = F.expr(f"greatest(_seen - 1, 0) div {length}")
+    if (week := timeline.week_number()) is not None:
+        so_far = so_far.partitionBy(BLOCK, *timeline.keys, week)
+        segment += F.shiftleft(week, 32)
     growths = (
         f"{_SCALE}D * pow({a.decay}D, -_step) AS _growth_{name}" for name, a in averages.items()
     )
@@ -111,11 +116,8 @@ def _cut_into_segments(
     )
     return (
         blocks.withColumn("_seen", F.count_if(F.expr(has_values)).over(so_far))
-        .selectExpr(
-            "*",
-            f"greatest(_seen - 1, 0) div {length} AS _segment",
-            f"if({has_values}, (_seen - 1) % {length}, NULL) AS _step",
-        )
+        .withColumn("_segment", segment)
+        .withColumn("_step", F.expr(f"if({has_values}, (_seen - 1) % {length}, NULL)"))
         .selectExpr("*", *growths)
         .selectExpr("*", *inflows)
     )
