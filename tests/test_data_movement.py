@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,9 @@ from tests.plans import planned, settings, tables_written
 from wickline.jobs import bar_store, indicator_store, layout, point_in_time, publish
 from wickline.jobs.bar_store import BARS
 from wickline.jobs.indicator_store import INDICATOR_ROWS, stored_indicators
+from wickline.operators.corrections import bar_revisions
 from wickline.operators.indicators import indicator_table
+from wickline.plans import joins
 from wickline.schemas import UPDATE_SCHEMA
 from wickline.sources.store import Store
 
@@ -96,6 +99,56 @@ def test_a_stored_bar_meets_its_challenger_with_one_copy_of_its_values(spark, lo
     assert sorted(volumes) == [100] * (len(MARKET) - 1) + [101]
 
 
+def test_a_merge_shuffles_only_contested_bars_until_a_part_is_scattered(spark, tmp_path):
+    bars = flat_bars(random_prices(30))
+    bar_store.load_bars(table(spark, bars), tmp_path)
+    spy = mock.patch.object(bar_store, "best_in_blocks", wraps=bar_store.best_in_blocks)
+    shuffled, files = [], []
+    for number, most_files in enumerate([3, 2]):
+        bars[number] = bars[number]._replace(volume=101)
+        store = Store(spark, tmp_path)
+        with spy as picked, mock.patch.object(layout, "FILES_PER_PART", most_files):
+            bar_store.merge_revisions(store, bar_revisions(table(spark, [bars[number]])))
+        store.commit()
+        shuffled.append(picked.call_args.args[0].count())
+        files.append(len(store.read(BARS).inputFiles()))
+        stored = bar_store.stored_bars(spark, tmp_path).drop("update_id")
+        assert_same_rows(stored, prepared(spark, bars))
+    assert shuffled == [2, 31] and files == [2, 1]
+
+
+def test_a_crowded_sieve_lets_more_rows_through_and_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 2)
+    sides = joins.sift(spark.range(1000), spark.range(100), ["id"])
+    candidates, others = ([row.id for row in side.collect()] for side in sides)
+    assert set(candidates) > set(range(100)) and others
+    assert sorted(candidates + others) == list(range(1000))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_widespread_fixes_take_one_pass_and_leave_other_rows_in_place_if_they_can(
+    spark, loaded, tmp_path, threshold
+):
+    root = shutil.copytree(loaded[0], tmp_path / "store")
+    fixed = [bar._replace(close=3.0) for bar in MARKET[-60:]]
+    updates = table(spark, [(n, START, "upsert", *b) for n, b in enumerate(fixed)], UPDATE_SCHEMA)
+    broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold})
+    with broadcasts, tables_written() as written:
+        indicator_store.restate(updates, root)
+    assert not any("episode" in rows.columns for _, rows in written)
+    assert ("REBALANCE" in planned(dict(written)[INDICATOR_ROWS])) == (threshold == "-1")
+    rebuilt = indicator_table(prepared(spark, [*MARKET[:-60], *fixed]))
+    assert_same_rows(stored_indicators(spark, root), rebuilt)
+
+
+def test_parts_keep_no_dictionary_of_doubles(spark, tmp_path):
+    rows = spark.range(100).selectExpr("'X' AS series", "1.5D AS close")
+    Store(spark, tmp_path).put_parts("t", rows, rows.series)
+    [file] = tmp_path.rglob("*.parquet")
+    chunks = pq.read_metadata(file).row_group(0)
+    assert [chunks.column(n).has_dictionary_page for n in range(2)] == [True, False]
+
+
 @pytest.fixture(scope="module")
 def published(spark, tmp_path_factory):
     """A clustered table made without broadcasts, and the writes of rows with indicators."""
