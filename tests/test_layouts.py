@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, MINUTE, START, flat_bars, random_prices, table
 from tests.compare import assert_same_rows, run_sql
-from tests.plans import final_plan, settings
+from tests.plans import final_plan, planned, settings
 from wickline.jobs.clustering import put_clustered, put_unclustered, read_series
 from wickline.jobs.feature_store import put_features, read_features
 from wickline.jobs.transaction import transaction
+from wickline.operators import indicators
 from wickline.operators.indicators import raw_indicator_table
 from wickline.operators.joins import join_bar_features, join_market_series
+from wickline.operators.prepare import clean
 from wickline.plans.lanes import Lanes
+from wickline.plans.ranges import Ranges
 from wickline.plans.scratch import materialize
 from wickline.plans.timeline import BLOCK
 
@@ -140,3 +143,40 @@ def test_without_broadcasts_the_indicator_table_needs_no_third_shuffle_of_the_ba
     assert keys.count("ts, series") == 1 and set(keys) == {"ts, series", "series", BLOCK}
     assert sum("_packed" in source for _, source in exchanges) <= 1
     assert len(re.findall(r"FileScan parquet \[ts#\d+,symbol#", plan)) == 1
+
+
+@pytest.fixture(scope="module")
+def with_rivals(spark):
+    """Raw bars with copies and rival versions, some under another spelling of their series."""
+    bars = [
+        bar
+        for n, kind in enumerate(["Index", "N50_CONS", "CE", "PE"])
+        for bar in flat_bars(
+            random_prices(30, n), DAY / 2, symbol="A|B", instrument_type=kind, open_interest=9
+        )
+    ]
+    finished = [bar._replace(volume=101, close=7.0) for bar in bars[::4]]
+    respelt = [
+        bar._replace(symbol="A", instrument_type=f"B|{bar.instrument_type}", volume=n % 2 * 200)
+        for n, bar in enumerate(bars[::5])
+    ]
+    return materialize(table(spark, [*bars, *bars[::3], *finished, *respelt]))
+
+
+@pytest.mark.parametrize("interval", [14, 130])
+def test_one_shuffle_picks_the_versions_and_joins_the_market_before_the_ranges(
+    spark, with_rivals, interval
+):
+    ranges = Ranges.sized_for(clean(with_rivals))
+    with settings(spark, NO_BROADCASTS):
+        rows = raw_indicator_table(with_rivals, interval, ranges=ranges)
+        assert not re.search(r"hashpartitioning\(ts#\d+, \d+\)", planned(rows))
+        found = rows.toArrow()
+    assert_same_rows(raw_indicator_table(with_rivals, interval), found)
+
+
+def test_a_flood_is_thinned_out_on_the_way_into_ranges(with_rivals, monkeypatch):
+    monkeypatch.setattr(indicators, "FLOODED_BLOCK", 5)
+    monkeypatch.setattr(indicators, "market_versions", None)
+    rows = raw_indicator_table(with_rivals, ranges=Ranges.sized_for(clean(with_rivals)))
+    assert_same_rows(rows, raw_indicator_table(with_rivals))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import week_start
-from wickline.plans.timeline import BLOCK, Timeline
+from wickline.plans.timeline import BLOCK, Timeline, block_sizes
 from wickline.schemas import BAR_KEY
 
 ROWS_PER_RANGE = 1 << 18
@@ -25,20 +25,24 @@ class Ranges(Timeline):
     """``starts`` holds the series and ``week_number`` at which each range but the first begins.
 
     They only balance the work: any starts give the same rows. A busy series spans many ranges.
+    ``largest_block`` is the most rows that one series has in a week.
     """
 
     keys: tuple[str, ...] = ("series",)
     starts: tuple[tuple[str, int], ...] = ()
+    largest_block: int = 0
 
     @classmethod
     def sized_for(cls, rows: DataFrame) -> "Ranges":
         """Ranges of about equal size for ``rows``. A few keys per range are collected."""
-        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        size = min(count // (_RANGES_PER_CORE * cores), ROWS_PER_RANGE)
+        count, largest = block_sizes(rows).agg(F.sum("n_rows"), F.max("n_rows")).first()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        size = min((count or 0) // (_RANGES_PER_CORE * cores), ROWS_PER_RANGE)
         is_sampled = F.xxhash64(*BAR_KEY) % (size // _SAMPLES_PER_RANGE + 1) == 0
         sample = rows.where(is_sampled).select(*BAR_KEY).distinct()
         keys = sorted(map(tuple, sample.select("series", cls().week_number()).collect()))
-        return cls(starts=tuple(sorted(set(keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))))
+        starts = sorted(set(keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
+        return cls(starts=tuple(starts), largest_block=largest or 0)
 
     def week_number(self) -> Column:
         return F.unix_date(week_start()).cast("long")
