@@ -27,7 +27,6 @@ from wickline.sources.store import Store
 ROWS_PER_FILE = 1 << 21
 
 _PARQUET_OPTIONS = {
-    "compression": "zstd",
     "parquet.block.size": 32 << 20,
     "parquet.page.row.count.limit": 2048,
     "parquet.bloom.filter.enabled#series": "true",
