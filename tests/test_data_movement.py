@@ -7,7 +7,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import DAY, START, flat_bars, prepared, random_prices, table
+from tests.builders import DAY, START, Bar, flat_bars, prepared, random_prices, table
 from tests.compare import assert_same_rows
 from tests.plans import planned, settings, tables_written
 from wickline.jobs import bar_store, indicator_store, layout, point_in_time, publish
@@ -117,6 +117,43 @@ def test_a_merge_shuffles_only_contested_bars_until_a_part_is_scattered(spark, t
     assert shuffled == [2, 31] and files == [2, 1]
 
 
+def test_new_bars_are_scanned_for_one_summary_the_table_and_the_volume_alone(
+    spark, loaded, tmp_path
+):
+    root = shutil.copytree(loaded[0], tmp_path / "store")
+    later = [bar._replace(ts=bar.ts + 12 * DAY) for bar in MARKET]
+    odd = [
+        Bar(ts=None),
+        Bar(instrument_type=None),
+        Bar(instrument_type="EXT"),
+        Bar(instrument_type="Y|EXT"),
+        Bar(START, None, "N50_CONS", None, None, None, None, None, None),
+        MARKET[60]._replace(volume=101),
+        MARKET[61]._replace(volume=99),
+        MARKET[62],
+    ]
+    with tables_written() as written:
+        indicator_store.add_bars(table(spark, [*later, *odd] * 2), root)
+    scans_winners = re.compile(r"FileScan parquet \[[^\]]*\bafter#")
+    assert sum(len(scans_winners.findall(planned(rows))) for _, rows in written) == 2
+    # Stored bars are sifted by the few contested ones, not by the whole delivery again.
+    contested, bars = written[1][1], dict(written)[BARS]
+    delivery = {file for file in contested.inputFiles() if "/scratch-" in file}
+    assert delivery and delivery.isdisjoint(bars.inputFiles())
+    rebuilt = indicator_table(prepared(spark, [*MARKET, *later, *odd]))
+    assert_same_rows(stored_indicators(spark, root), rebuilt)
+
+
+def test_winning_revisions_that_alter_no_market_bar_recompute_nothing(spark, loaded, tmp_path):
+    root = shutil.copytree(loaded[0], tmp_path / "store")
+    changes = [("upsert", MARKET[60]), ("upsert", Bar(instrument_type="EXT")), ("delete", Bar())]
+    updates = [(number, START, kind, *bar) for number, (kind, bar) in enumerate(changes)]
+    for batch, rewritten in ([], set()), (updates, {BARS}):
+        with tables_written() as written:
+            indicator_store.restate(table(spark, batch, UPDATE_SCHEMA), root)
+        assert dict(written).keys() - {"scratch", bar_store.REJECTED_UPDATES} == rewritten
+
+
 def test_a_crowded_sieve_lets_more_rows_through_and_loses_none(spark, monkeypatch):
     monkeypatch.setattr(joins, "_SIEVE_WORDS", 2)
     sides = joins.sift(spark.range(1000), spark.range(100), ["id"])
