@@ -1,11 +1,12 @@
 """Tables and joins that are laid out to save reading and shuffling."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, MINUTE, START, flat_bars, random_prices, table
+from tests.builders import DAY, MINUTE, START, Bar, flat_bars, random_prices, table
 from tests.compare import assert_same_rows, run_sql
 from tests.plans import final_plan, planned, settings
 from wickline.jobs.clustering import put_clustered, put_unclustered, read_series
@@ -15,6 +16,7 @@ from wickline.operators import indicators
 from wickline.operators.indicators import raw_indicator_table
 from wickline.operators.joins import join_bar_features, join_market_series
 from wickline.operators.prepare import clean
+from wickline.operators.sentiment import raw_flow_ratio
 from wickline.plans.lanes import Lanes
 from wickline.plans.ranges import Ranges
 from wickline.plans.scratch import materialize
@@ -122,6 +124,33 @@ def test_lanes_join_like_a_plain_join_and_spread_a_crowded_time(spark):
     assert lanes.label(crowd).groupBy(BLOCK).count().agg(F.max("count")).first()[0] < 1000
 
 
+def test_the_whole_table_sizes_its_lanes_without_another_scan_of_the_bars(spark):
+    crowd = [Bar(symbol=str(n), instrument_type="Index") for n in range(39)]
+    raw = materialize(table(spark, [*crowd, Bar(instrument_type="N50_CONS")]))
+    collect = mock.patch.object(type(raw), "collect", autospec=True, side_effect=type(raw).collect)
+    join = mock.patch.object(indicators, "join_market_series", wraps=join_market_series)
+    with collect as collected, join as joined:
+        rows = raw_indicator_table(raw, in_lanes=True)
+    [sizes] = (call.args[0] for call in collected.call_args_list)
+    assert set(sizes.inputFiles()).isdisjoint(raw.inputFiles())
+    _, market, lanes = joined.call_args.args
+    assert market.columns == ["ts", "ts_index", "adr_ema"]
+    assert lanes.counts == Lanes.sized_for(raw, market).counts == {START.date(): 20}
+    assert rows.count() == 40
+
+
+def test_counting_the_bars_adds_no_time_to_the_market(spark):
+    kinds = [["CE", "Index", "EXT"], ["Index"], ["EXT", None], ["Y|Index"], [""]]
+    bars = [Bar(START + n * MINUTE, None, kind) for n, each in enumerate(kinds) for kind in each]
+    # Both spell the same series, and the index's version wins.
+    rivals = [Bar(START - MINUTE, "X|Y", "Index", volume=101), Bar(START - MINUTE, "X", "Y|Index")]
+    raw = table(spark, [*bars, *rivals, Bar(ts=None)] * 2)
+    expected = [(START + n * MINUTE, 0, 0, 0, count) for n, count in [(0, 2), (3, 1), (4, 2)]]
+    assert sorted(raw_flow_ratio(raw, counted=True).collect()) == expected
+    assert sorted(raw_flow_ratio(raw).collect()) == [row[:-1] for row in expected]
+    assert raw_indicator_table(table(spark, []), in_lanes=True).count() == 0
+
+
 def test_without_broadcasts_the_indicator_table_needs_no_third_shuffle_of_the_bars(spark):
     kinds = ["Index", "N50_CONS", "CE", "PE"] * 5
     bars = [

chart_dataset: size the lanes without scanning the bars

Symptom: Once the market's columns were too large to broadcast, all raw bars were scanned a fifth time only to count them by week.
Evidence: the profiler on 288,570 bars read 1,778,387 rows; 288,570 of them served that count, although the sentiment's pass already groups all market bars by time.
Fix: That pass now counts the bars as well. Its result, one row per time, is stored once and feeds both the smoothing and the sizes of the lanes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2291 -> 2028 s, shuffle 7.29 -> 7.27 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.66 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 11716 -> 8048 s, shuffle 44.70 -> 44.52 GB, spill 0.03 -> 0.27 GB, read 21.97 -> 21.79 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 1711 -> 2114 MB; with hot keys, at 1 GB of input CPU 2546 -> 1700 s, shuffle 7.24 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.64 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -111,14 +111,20 @@ def raw_indicator_table(
     in_blocks = ranges is not None and ranges.largest_block <= FLOODED_BLOCK
     all_series = market_versions if in_blocks else market_bars
     bars = all_series(raw) if series is None else bars_of_series(raw, series)
-    ratios = raw_flow_ratio(raw, in_blocks=in_blocks)
+    if series is None and ranges is None:
+        # The sentiment's pass meets every bar, so its counts size the lanes without another scan.
+        ratios = times = materialize(raw_flow_ratio(raw, counted=True))
+    else:
+        ratios = raw_flow_ratio(raw, in_blocks=in_blocks)
+        times = raw.select(F.col("ts").cast("timestamp_ntz"))
     with materializing(market_indicators(ratios, interval)) as market:
         if series is None:
             bars = merge_index_bars(bars, materialize(raw_index_bars(raw)))
         elif series.endswith(INDEX):
             with_volume = select_instrument(raw_index_bars(raw), series)
             bars = materialize(merge_index_bars(bars, with_volume))
-        times = raw.select(F.col("ts").cast("timestamp_ntz")) if series is None else bars
+        if series is not None:
+            times = bars
         if ranges is not None:
             joined = _best_with_market(bars, times, market.result(), in_lanes)
             return _in_ranges(joined, interval, extra, ranges)
@@ -189,7 +195,7 @@ def _whole_table(
     extra: Sequence[Frames],
     in_lanes: bool | None = None,
 ) -> DataFrame:
-    """All columns. ``times`` is a table that is cheap to scan and has about one ``ts`` per bar."""
+    """All columns. ``times`` stands in for the bars in ``Lanes.sized_for``, at less cost."""
     # This plan is built while the market's job still runs.
     merged = _with_wide_columns(merged, interval)
     own = _in_blocks(merged, interval, extra=extra)

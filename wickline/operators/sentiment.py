@@ -19,6 +19,7 @@ from wickline.operators.prepare import (
     with_smoothed_close,
     without_external,
 )
+from wickline.plans.lanes import BARS_AT_TIME
 from wickline.plans.smoothing import Average, add_averages
 from wickline.plans.timeline import BLOCK, MARKET, SERIES, Frames, add_frames
 from wickline.schemas import INDEX, OPTIONS, PUT
@@ -70,19 +71,21 @@ def flow_ratio(bars: DataFrame, history: DataFrame | None = None) -> DataFrame:
 
     A time without options has a ratio of 0. One with nothing but index bars is not in the table.
     """
-    return _totals_at_all_times(option_flow(bars, history), bars)
+    return _totals_at_all_times(option_flow(bars, history), bars).drop(BARS_AT_TIME)
 
 
-def raw_flow_ratio(raw: DataFrame, *, in_blocks: bool = False) -> DataFrame:
+def raw_flow_ratio(raw: DataFrame, *, in_blocks: bool = False, counted: bool = False) -> DataFrame:
     """``flow_ratio`` from raw bars. Of all but options and indexes, only the times are read.
 
     Picking the versions ``in_blocks`` saves a shuffle, and suits bars without floods of copies.
+    ``counted`` adds the market's ``BARS_AT_TIME``, in which repeated rows may count too.
     """
     type_matters = may_be_of_type(*OPTIONS, INDEX)
     versions = clean(raw.where(type_matters))
     bars = best_in_blocks(SERIES.label(versions)) if in_blocks else best_versions(versions)
     others = without_external(clean(raw.where(~type_matters)))
-    return _totals_at_all_times(option_flow(bars), bars.drop(BLOCK).unionByName(others))
+    totals = _totals_at_all_times(option_flow(bars), bars.drop(BLOCK).unionByName(others))
+    return totals if counted else totals.drop(BARS_AT_TIME)
 
 
 def smooth_ratio(
@@ -118,6 +121,11 @@ def _lean() -> Column:
 
 
 def _totals_at_all_times(flows: DataFrame, bars: DataFrame) -> DataFrame:
-    times = bars.where(F.col("instrument_type") != INDEX).select("ts")
+    times = bars.select("ts", (F.col("instrument_type") == INDEX).alias("is_index"))
     rows = flows.select("ts", "bull", "bear").unionByName(times, allowMissingColumns=True)
-    return rows.groupBy("ts").agg(*flow_totals())
+    totals = rows.groupBy("ts").agg(
+        *flow_totals(),
+        F.count("is_index").alias(BARS_AT_TIME),
+        F.every("is_index").alias("only_index"),
+    )
+    return totals.where("NOT only_index").drop("only_index")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import EPOCH, week_start
 from wickline.plans.timeline import BLOCK, Timeline
 
+# In a table with one row per time, the number of all series' bars at that time.
+BARS_AT_TIME = "bars_at_time"
+
 # A lane aims at no more bars than this, unless its week has over half as many times.
 _LANE_BARS = 1 << 20
 # Hashing balances the partitions only if each gets several lanes.
@@ -36,14 +39,20 @@ class Lanes(Timeline):
     def sized_for(cls, rows: DataFrame, market: DataFrame) -> "Lanes":
         """Lanes of about equal size for ``rows``, of which only the times are read.
 
+        The rows may come counted already: one per time of the market, with its ``BARS_AT_TIME``.
+
         Every further lane of a week stands for at least twice as many bars as the week has market
         rows, so the copies stay below half of the bars. One row per crowded week is collected.
         """
-        sides = rows.selectExpr("ts", "true AS is_bar").union(market.selectExpr("ts", "false"))
+        if BARS_AT_TIME in rows.columns:
+            counts = rows.selectExpr("ts", f"{BARS_AT_TIME} AS n_bars", "1 AS n_times")
+        else:
+            of_bars = rows.selectExpr("ts", "1 AS n_bars", "0 AS n_times")
+            counts = of_bars.union(market.selectExpr("ts", "0", "1"))
         weeks = (
-            sides.where(F.year("ts").between(dt.MINYEAR + 1, dt.MAXYEAR))
+            counts.where(F.year("ts").between(dt.MINYEAR + 1, dt.MAXYEAR))
             .groupBy(week_start())
-            .agg(F.count_if("is_bar").alias("bars"), F.count_if(~F.col("is_bar")).alias("times"))
+            .agg(F.sum("n_bars").alias("bars"), F.sum("n_times").alias("times"))
             .where("bars > 2 * times")
             .collect()
         )
